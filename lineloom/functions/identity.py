@@ -1,9 +1,7 @@
-"""The names under which the catalog knows warehouse objects and lineage processes.
-
-An object is passed around as one struct column of host, database, schema, name and domain.
-"""
+"""The names under which the catalog knows warehouse objects and lineage processes."""
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,27 +26,29 @@ STAGE_LOAD_SUPERTYPES = ["DataSet", "Process"]
 PROCESS_TYPES = [PLAIN_PROCESS, STAGE_LOAD_PROCESS]
 
 
-def warehouse_object(
-    host: Column, database: Column, schema: Column, name: Column, domain: Column
-) -> Column:
-    """Bundle the five values that identify an object."""
-    return F.struct(
-        host.alias("host"),
-        database.alias("database"),
-        schema.alias("schema"),
-        name.alias("name"),
-        domain.alias("domain"),
-    )
+class ObjectColumns(NamedTuple):
+    """The five columns that identify a warehouse object."""
+
+    host: Column
+    database: Column
+    schema: Column
+    name: Column
+    domain: Column
+
+    @classmethod
+    def named(cls, *names: str) -> "ObjectColumns":
+        """The columns of these five names."""
+        return cls(*map(F.col, names))
 
 
-def source_object() -> Column:
+def source_object() -> ObjectColumns:
     """The upstream end of an edge row."""
-    return warehouse_object(F.col(HOST_COLUMN), *map(F.col, SOURCE_COLUMNS))
+    return ObjectColumns.named(HOST_COLUMN, *SOURCE_COLUMNS)
 
 
-def target_object() -> Column:
+def target_object() -> ObjectColumns:
     """The downstream end of an edge row."""
-    return warehouse_object(F.col(HOST_COLUMN), *map(F.col, TARGET_COLUMNS))
+    return ObjectColumns.named(HOST_COLUMN, *TARGET_COLUMNS)
 
 
 def dotted_name(database: Column, schema: Column, name: Column) -> Column:
@@ -58,41 +58,41 @@ def dotted_name(database: Column, schema: Column, name: Column) -> Column:
     )
 
 
-def display_name(obj: Column) -> Column:
+def display_name(obj: ObjectColumns) -> Column:
     """The lower-case dotted name shown to people."""
-    return F.lower(dotted_name(obj["database"], obj["schema"], obj["name"]))
+    return F.lower(dotted_name(obj.database, obj.schema, obj.name))
 
 
-def qualified_name(obj: Column) -> Column:
+def qualified_name(obj: ObjectColumns) -> Column:
     """The object's URL in the catalog. Its kind keeps spaces, as in ``materialized views``."""
     return fill(
         OBJECT_URL,
-        host=obj["host"],
-        database=_spelled(obj["database"]),
-        schema=_spelled(obj["schema"]),
-        kind=F.lower(obj["domain"]),
-        name=F.concat(F.when(_is_stage(obj), STAGE_MARK).otherwise(""), obj["name"]),
+        host=obj.host,
+        database=_spelled(obj.database),
+        schema=_spelled(obj.schema),
+        kind=F.lower(obj.domain),
+        name=F.concat(F.when(_is_stage(obj), STAGE_MARK).otherwise(""), obj.name),
     )
 
 
-def type_name(obj: Column) -> Column:
+def type_name(obj: ObjectColumns) -> Column:
     """The object's catalog type. The catalog files materialized views as plain views."""
-    words = F.lower(F.concat(F.lit(OBJECT_TYPE_PREFIX), obj["domain"]))
+    words = F.lower(F.concat(F.lit(OBJECT_TYPE_PREFIX), obj.domain))
     return F.replace(F.replace(words, F.lit(" "), F.lit("_")), F.lit("materialized_"))
 
 
-def process_type(source: Column, target: Column) -> Column:
+def process_type(source: ObjectColumns, target: ObjectColumns) -> Column:
     """The stage-load type if either end is a stage, else the plain process type."""
     loads_stage = _is_stage(source) | _is_stage(target)
     return F.when(loads_stage, STAGE_LOAD_PROCESS).otherwise(PLAIN_PROCESS)
 
 
-def process_name(source: Column, target: Column) -> Column:
+def process_name(source: ObjectColumns, target: ObjectColumns) -> Column:
     """The title of the process between two objects."""
     return fill(PROCESS_NAME, source=display_name(source), target=display_name(target))
 
 
-def process_qualified_name(source: Column, target: Column) -> Column:
+def process_qualified_name(source: ObjectColumns, target: ObjectColumns) -> Column:
     """The qualified name of the process between two objects."""
     return fill(
         PROCESS_QUALIFIED_NAME, source=qualified_name(source), target=qualified_name(target)
@@ -110,20 +110,20 @@ def placeholder_guid(entity_type: Column, entity_name: Column) -> Column:
     return F.concat(F.lit("-"), F.md5(F.concat_ws(":", entity_type, entity_name)))
 
 
-def process_end(obj: Column, run_time: datetime) -> Column:
+def process_end(obj: ObjectColumns, run_time: datetime) -> Column:
     """An element of a process's inputs or outputs, which the catalog resolves by its key."""
     created = run_time.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
     return F.struct(
         F.lit(None).cast("string").alias("guid"),
         type_name(obj).alias("type_name"),
         qualified_name(obj).alias("qualified_name"),
-        obj["name"].alias("name"),
+        obj.name.alias("name"),
         F.lit(created).alias("create_time"),
     )
 
 
-def _is_stage(obj: Column) -> Column:
-    return obj["domain"] == "STAGE"
+def _is_stage(obj: ObjectColumns) -> Column:
+    return obj.domain == "STAGE"
 
 
 def _spelled(piece: Column) -> Column:

@@ -9,7 +9,8 @@ from lineloom.rules import LineageRules
 
 def name_pieces(name: Column) -> list[Column]:
     """Database, schema and object. A missing piece is empty and further pieces are dropped."""
-    return [F.split_part(name, F.lit("."), F.lit(position)) for position in (1, 2, 3)]
+    padded = F.concat(name, F.lit(".."))
+    return [F.substring_index(F.substring_index(padded, ".", count), ".", -1) for count in (1, 2, 3)]
 
 
 def database_of(name: Column) -> Column:

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether all of ``text`` matches a pattern in which only ``%`` and ``_`` are special.
+    """Whether all of ``text`` matches a pattern in which only ``%`` and ``_`` are special."""
+    return may_match(text, pattern) & text.like(pattern.replace("\\", "\\\\"))
 
-    A pattern with ``_`` runs as a regular expression that no source can evaluate. It is guarded
-    by a test for one of its literal pieces, which is cheap and reaches Parquet and JDBC scans.
+
+def may_match(text: Column, pattern: str) -> Column:
+    """Whether ``text`` has one of the pattern's literal pieces, as every match must.
+
+    A pattern with ``_`` runs as a regular expression that no source can evaluate. This weaker test
+    is cheap, and reaches Parquet and JDBC scans.
     """
     literals = re.split("[%_]", pattern)
-    guard = text.startswith(literals[0]) if literals[0] else text.contains(max(literals, key=len))
-    return guard & text.like(pattern.replace("\\", "\\\\"))
+    return text.startswith(literals[0]) if literals[0] else text.contains(max(literals, key=len))
 
 
 def matches_any(text: Column, patterns: Iterable[str]) -> Column:

@@ -3,13 +3,12 @@
 This is the Louvain method (Blondel et al., "Fast unfolding of communities in large networks",
 2008) with all nodes moving at once. Nodes join the neighbouring community that raises modularity
 most; then each community becomes one node and the search repeats on that smaller graph.
-Modularity expects many links at a hub, so a table that everyone reads does not glue all together.
 """
 
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.names import name_pieces
@@ -21,7 +20,14 @@ from lineloom.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
-SWEEPS_PER_LEVEL = 4
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+LINK_WEIGHT = 100
+# A link says less the busier its ends are. Beyond this degree it is weakened in proportion, so
+# that a table which everyone reads does not glue all domains together.
+HUB_DEGREE = 10
+# Plain modularity prefers ever larger communities as the graph grows. Gains are therefore judged
+# as if the graph had at most this many links, which keeps domains at the size of a team's work.
+RESOLUTION_LINKS = 2_500
 MIN_IMPROVEMENT = 0.02
 
 
@@ -45,23 +51,35 @@ def propose_domains(links: DataFrame) -> DataFrame:
 
 def communities(links: DataFrame) -> DataFrame:
     """Each ``object_name`` with an arbitrary ``group`` number. Direction is ignored."""
-    ties = both_ways(links.select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst"))
-    ties = materialize(ties.distinct().withColumn("weight", F.lit(1).cast("long")))
+    ties = _weighted_ties(links)
     nodes, total, modularity = _weigh(ties)
+    scale = min(total, 2 * RESOLUTION_LINKS * LINK_WEIGHT)
     merges = []
     for level in count():
-        merges.append(_move_nodes(ties, nodes, total))
-        merged = relabel(ties, merges[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        ties = keep(merged).rows
+        merges.append(_move_nodes(ties, nodes, scale, level))
+        merged = relabel(ties, merges[-1]).groupBy("src", "dst")
+        ties = keep(merged.agg(F.sum("weight").alias("weight"))).rows
         previous = modularity
-        nodes, total, modularity = _weigh(ties)
+        nodes, _, modularity = _weigh(ties)
         logger.info("modularity after level %d: %.3f", level, modularity)
         if modularity - previous < MIN_IMPROVEMENT:
             break
-    names = nodes_of(links).select(F.col("node").alias("object_name"), F.xxhash64("node").alias("node"))
+    names = nodes_of(links).toDF("object_name").withColumn("node", F.xxhash64("object_name"))
     return names.join(compose(merges), "node").drop("node")
 
 
+def _weighted_ties(links: DataFrame) -> DataFrame:
+    """Each linked pair in both directions, between hashed names, with its weight."""
+    hashed = links.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
+    ties = both_ways(hashed).distinct()
+    degrees = ties.groupBy("src").count()
+    for end in ("src", "dst"):
+        ties = lookup_join(ties, degrees.toDF(end, f"{end}_degree"), [end])
+    busiest = F.greatest("src_degree", "dst_degree", F.lit(HUB_DEGREE))
+    weight = F.ceil(LINK_WEIGHT * HUB_DEGREE / busiest)
+    return keep(ties.select("src", "dst", weight.alias("weight"))).rows
+
+
 def _weigh(ties: DataFrame) -> tuple[DataFrame, int, float]:
     """The nodes' degrees, their sum, and the modularity with each node as a community."""
     inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
@@ -77,19 +95,24 @@ def _weigh(ties: DataFrame) -> tuple[DataFrame, int, float]:
     return nodes.drop("inner"), total, sums["inner"] / total - sums["squares"] / total**2
 
 
-def _move_nodes(ties: DataFrame, nodes: DataFrame, total: int) -> Sized:
-    """Start with each node alone and let all move a few times.
+def _move_nodes(ties: DataFrame, nodes: DataFrame, scale: int, level: int) -> Sized:
+    """Start with each node alone and let the nodes move three times.
 
-    Sweeps alternate between moves to lower and to higher group numbers, so that two nodes cannot
-    keep swapping places.
+    If all moved freely at once they would chase each other. So they first move only towards
+    heavier groups, and then half of them may correct their choice.
     """
+    to_heavier = (F.col("mass") > F.col("own_mass")) | (
+        (F.col("mass") == F.col("own_mass")) & (F.col("choice") > F.col("group"))
+    )
+    every_other = F.pmod(F.xxhash64("node", F.lit(level)), 2) == 0
     state = keep(nodes.withColumn("group", F.col("node")))
-    for sweep in range(SWEEPS_PER_LEVEL):
-        state = keep(_sweep(ties, state, total, upward=sweep % 2 == 1))
+    for may_move in (to_heavier, to_heavier, every_other):
+        state = keep(_sweep(ties, state, scale, may_move))
     return Sized(state.rows.select("node", "group"), state.size_bytes)
 
 
-def _sweep(ties: DataFrame, state: Sized, total: int, upward: bool) -> DataFrame:
+def _sweep(ties: DataFrame, state: Sized, scale: int, may_move: Column) -> DataFrame:
+    """Put each node in the best of its own group and the neighbouring ones open to it."""
     neighbours = state.for_join().select(F.col("node").alias("dst"), F.col("group").alias("choice"))
     pulls = (
         lookup_join(ties.where(F.col("src") != F.col("dst")), neighbours, ["dst"])
@@ -98,17 +121,16 @@ def _sweep(ties: DataFrame, state: Sized, total: int, upward: bool) -> DataFrame
         .groupBy(F.col("src").alias("node"), "choice")
         .agg(F.sum("weight").alias("pull"))
     )
-    masses = state.rows.groupBy(F.col("group").alias("choice")).agg(F.sum("degree").alias("mass"))
-    options = lookup_join(
-        lookup_join(pulls, state.for_join(), ["node"]),
-        Sized(masses, state.size_bytes).for_join(),
-        ["choice"],
-    )
+    # There are no more groups than nodes, so the state's size bounds that of their masses.
+    masses = Sized(state.rows.groupBy("group").sum("degree"), state.size_bytes).for_join()
+    options = lookup_join(pulls, state.for_join(), ["node"])
+    options = lookup_join(options, masses.toDF("group", "own_mass"), ["group"])
+    options = lookup_join(options, masses.toDF("choice", "mass"), ["choice"])
     stays = F.col("choice") == F.col("group")
     mass_of_others = F.col("mass") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (mass_of_others / total)
+    gain = F.col("pull") - F.col("degree") * (mass_of_others / scale)
     return (
-        options.where(stays | ((F.col("choice") > F.col("group")) == upward))
+        options.where(stays | may_move)
         .groupBy("node", "degree")
         .agg(F.max(F.struct(gain, stays, "choice"))["choice"].alias("group"))
     )

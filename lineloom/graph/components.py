@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.graph.links import NumberedGraph, both_ways
+from lineloom.graph.links import both_ways
 from lineloom.graph.merging import compose, describe_groups, relabel
 from lineloom.graph.passes import keep
 from lineloom.scaling.joins import Sized
@@ -18,8 +18,7 @@ from lineloom.scaling.joins import Sized
 
 def components(links: DataFrame) -> DataFrame:
     """Each object with the smallest name and the size of its component."""
-    graph = NumberedGraph.of(links)
-    remaining = graph.links
+    remaining = links
     merges = []
     for seed in count():
         merges.append(Sized.of(_choose_groups(remaining, seed)))
@@ -27,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         if contracted.is_empty:
             break
         remaining = contracted.rows
-    return describe_groups(graph.named(compose(merges)), "component")
+    return describe_groups(compose(merges).toDF("object_name", "group"), "component")
 
 
 def _choose_groups(links: DataFrame, seed: int) -> DataFrame:

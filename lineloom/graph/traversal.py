@@ -16,22 +16,25 @@ def breadth_first(seeds: DataFrame, *legs: DataFrame) -> DataFrame:
         seeds: rows of ``origin`` and ``node``. An origin may start at many nodes.
         legs: tables of links. One hop follows a link of each in turn.
     """
-    frontier = keep(seeds.select("origin", "node").distinct().withColumn("hops", F.lit(0)))
-    reached = Pile(frontier.rows)
+    frontier = keep(seeds.select("origin", "node").distinct().withColumn("is_new", F.lit(True)))
+    seen = frontier.rows
+    reached = Pile(seen.select("origin", "node", F.lit(0).alias("hops")))
     for hops in count(1):
-        if frontier.is_empty:
-            return reached.rows
         step = _follow(frontier.for_join(), legs[0])
         for leg in legs[1:]:
             step = _follow(step.distinct(), leg)
-        frontier = keep(
-            step.withColumn("hops", F.col("hops") + 1)
-            .unionByName(reached.rows)
+        if frontier.is_small:
+            # Forget the origins that are done, so that a few deep ones do not drag all along.
+            seen = seen.join(frontier.for_join().select("origin"), "origin", "left_semi")
+        seen, frontier = keep_with_part(
+            step.unionByName(seen.withColumn("is_new", F.lit(False)))
             .groupBy("origin", "node")
-            .agg(F.min("hops").alias("hops"))
-            .where(F.col("hops") == hops)
+            .agg(F.every("is_new").alias("is_new")),
+            F.col("is_new"),
         )
-        reached.add(frontier.rows)
+        if frontier.is_empty:
+            return reached.rows
+        reached.add(frontier.rows.select("origin", "node", F.lit(hops).alias("hops")))
 
 
 def spread(

@@ -1,15 +1,11 @@
-"""Table-to-table edges observed in the access log.
-
-Everything before the final ``distinct`` works row by row, so the log is scanned once and the
-same steps serve batch and streaming jobs.
-"""
+"""Table-to-table edges observed in the access log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.names import is_denied, name_pieces
-from lineloom.functions.text import matches
-from lineloom.operators.flows import flow_records
+from lineloom.functions.text import matches, may_match
+from lineloom.operators.flows import distinct_flows, flow_records
 from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.schemas import EDGE_COLUMNS, FLOW_COLUMNS, LINK_COLUMNS
 
@@ -24,11 +20,25 @@ OBSERVED_TAGS = {
 
 def observed_edges(history: DataFrame, rules: LineageRules = DEFAULT_RULES) -> DataFrame:
     """The distinct edges that the access log shows."""
-    return tag_observed(observed_records(history, rules).select(*LINK_COLUMNS).distinct())
+    return observed_rows(history, rules).distinct()
+
+
+def observed_rows(history: DataFrame, rules: LineageRules) -> DataFrame:
+    """One edge per flow that counts as lineage. Flows that differ only in dropped pieces repeat.
+
+    The log is by far the largest input and repeats the same flows day after day. It is scanned
+    once, for two columns and a prefix, and reduced to its distinct flows on the map side. Patterns
+    are matched and names split only after that.
+    """
+    promising = history.where(may_match(F.col("source_object_name"), rules.source_pattern))
+    # Unpacking each row from a list of one keeps the optimiser from moving the later steps back
+    # down to the individual records.
+    flows = distinct_flows(promising).select(F.inline(F.array(F.struct(*FLOW_COLUMNS))))
+    return tag_observed(observed_records(flows, rules))
 
 
 def observed_records(history: DataFrame, rules: LineageRules = DEFAULT_RULES) -> DataFrame:
-    """The access records that count as lineage, with their names split."""
+    """The records that count as lineage, with their names split. Works on a batch or a stream."""
     return split_names(without_denied(from_allowed_sources(flow_records(history), rules), rules))
 
 

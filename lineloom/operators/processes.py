@@ -7,24 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions import identity
-from lineloom.schemas import ENTITY_KEY, HOST_COLUMN
+from lineloom.schemas import ENTITY_KEY, HOST_COLUMN, SOURCE_COLUMNS, TARGET_COLUMNS
+
+OBJECT_COLUMNS = [HOST_COLUMN, "object_database", "object_schema", "object_name", "object_domain"]
 
 
 def edge_objects(edges: DataFrame) -> DataFrame:
-    """The distinct objects at either end of an edge, as the struct column ``object``."""
-    ends = F.array(identity.source_object(), identity.target_object())
-    return edges.select(F.inline(ends)).distinct().select(F.struct("*").alias("object"))
+    """The distinct objects at either end of an edge."""
+    ends = [
+        F.struct(*[F.col(old).alias(new) for old, new in zip(end, OBJECT_COLUMNS[1:], strict=True)])
+        for end in (SOURCE_COLUMNS, TARGET_COLUMNS)
+    ]
+    return edges.select(HOST_COLUMN, F.inline(F.array(*ends))).distinct()
 
 
 def object_identities(edges: DataFrame) -> DataFrame:
     """Every object at the end of an edge, with its catalog type and names."""
-    obj = F.col("object")
+    obj = identity.ObjectColumns.named(*OBJECT_COLUMNS)
     return edge_objects(edges).select(
-        obj["host"].alias(HOST_COLUMN),
-        obj["database"].alias("object_database"),
-        obj["schema"].alias("object_schema"),
-        obj["name"].alias("object_name"),
-        obj["domain"].alias("object_domain"),
+        *OBJECT_COLUMNS,
         identity.type_name(obj).alias("type_name"),
         identity.qualified_name(obj).alias("qualified_name"),
         identity.display_name(obj).alias("display_name"),
@@ -33,12 +34,11 @@ def object_identities(edges: DataFrame) -> DataFrame:
 
 def catalog_key(part: str) -> dict[str, Column]:
     """The catalog key of an edge's ``source``, ``target`` or ``process``, as two named columns."""
-    source, target = identity.source_object(), identity.target_object()
+    ends = {"source": identity.source_object(), "target": identity.target_object()}
     if part == "process":
-        key = identity.process_type(source, target), identity.process_qualified_name(source, target)
+        key = identity.process_type(**ends), identity.process_qualified_name(**ends)
     else:
-        end = {"source": source, "target": target}[part]
-        key = identity.type_name(end), identity.qualified_name(end)
+        key = identity.type_name(ends[part]), identity.qualified_name(ends[part])
     return {f"{part}_{name}": value for name, value in zip(ENTITY_KEY, key, strict=True)}
 
 
@@ -51,15 +51,15 @@ def build_processes(
     supplies it, and those columns are kept beside it. ``run_time`` defaults to now.
     """
     run_time = run_time or datetime.now(UTC)
-    key = dict(zip(ENTITY_KEY, catalog_key("process").values(), strict=True))
-    edge = F.struct(
-        *first_by, identity.source_object().alias("source"), identity.target_object().alias("target")
-    )
-    source, target = F.col("edge.source"), F.col("edge.target")
+    source, target = identity.source_object(), identity.target_object()
+    edge = F.struct(*first_by, HOST_COLUMN, *SOURCE_COLUMNS, *TARGET_COLUMNS)
     return (
-        edges.withColumns(key)
-        .groupBy(*ENTITY_KEY)
+        edges.groupBy(
+            identity.process_type(source, target).alias("type_name"),
+            identity.process_qualified_name(source, target).alias("qualified_name"),
+        )
         .agg(F.min(edge).alias("edge"))
+        .select(*ENTITY_KEY, "edge.*")
         .select(
             identity.placeholder_guid(*map(F.col, ENTITY_KEY)).alias("guid"),
             *ENTITY_KEY,
@@ -68,7 +68,7 @@ def build_processes(
             F.array(identity.process_end(target, run_time)).alias("outputs"),
             F.lit(None).cast("array<string>").alias("classifications"),
             F.lit(run_time).alias("updated_at"),
-            *[F.col("edge")[name].alias(name) for name in first_by],
+            *first_by,
         )
     )
 

@@ -107,5 +107,5 @@ def similar_targets(
 
 
 def _table_path(host: str, database: Column, schema: Column, name: Column) -> Column:
-    table = identity.warehouse_object(F.lit(host), database, schema, name, F.lit("TABLE"))
+    table = identity.ObjectColumns(F.lit(host), database, schema, name, F.lit("TABLE"))
     return identity.qualified_name(table).alias("qualified_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.text import matches
 from lineloom.operators.declared import declared_rows
-from lineloom.operators.observed import observed_records, tag_observed
+from lineloom.operators.observed import observed_rows
 from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.scaling.joins import lookup_join
 from lineloom.scaling.ordered import running_total
@@ -19,12 +19,12 @@ def lineage_edges(
     history: DataFrame,
     rules: LineageRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """All distinct edges, with one shuffle shared by both kinds.
+    """All distinct edges.
 
     A link that is both declared and observed keeps two rows, since their URLs differ.
     """
     declared = declared_rows(dependencies, stages, rules)
-    return declared.unionByName(tag_observed(observed_records(history, rules))).distinct()
+    return declared.unionByName(observed_rows(history, rules)).distinct()
 
 
 def publish_view(edges: DataFrame, name: str) -> DataFrame:

@@ -106,28 +106,29 @@ def focus_object(spark: SparkSession, tables: str, focus: str = FOCUS) -> DataFr
 
 def qualified_name(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
     """Every object of the lineage view with the qualified name that it is looked up by."""
-    objects = processes.edge_objects(hosted_edges(spark, tables, host))
-    return objects.select("object.*", identity.qualified_name(objects.object).alias("qualified_name"))
+    objects = processes.object_identities(hosted_edges(spark, tables, host))
+    return objects.select(*processes.OBJECT_COLUMNS, "qualified_name")
 
 
 def entity_type_name(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
     """Every object of the lineage view with the type that it is looked up by."""
-    objects = processes.edge_objects(hosted_edges(spark, tables, host))
-    return objects.select("object.*", identity.type_name(objects.object).alias("type_name"))
+    objects = processes.object_identities(hosted_edges(spark, tables, host))
+    return objects.select(*processes.OBJECT_COLUMNS, "type_name")
 
 
 def display_name(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
     """Every object of the lineage view with the name that it has in process titles."""
-    objects = processes.edge_objects(hosted_edges(spark, tables, host))
-    return objects.select("object.*", identity.display_name(objects.object).alias("display_name"))
+    objects = processes.object_identities(hosted_edges(spark, tables, host))
+    return objects.select(*processes.OBJECT_COLUMNS, "display_name")
 
 
 def process_ends(
     spark: SparkSession, tables: str, host: str = HOST, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Every object of the lineage view as it is listed among a process's inputs or outputs."""
+    end = identity.process_end(identity.ObjectColumns.named(*processes.OBJECT_COLUMNS), run_time)
     objects = processes.edge_objects(hosted_edges(spark, tables, host))
-    return objects.select(identity.process_end(objects.object, run_time).alias("end")).select("end.*")
+    return objects.select(end.alias("end")).select("end.*")
 
 
 def process_identity(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:

@@ -1,6 +1,10 @@
 """What counts as lineage in a deployment."""
 
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
+
+from lineloom.errors import SettingsError
 
 
 @dataclass(frozen=True)
@@ -26,5 +30,25 @@ class LineageRules:
         ("temp", "%TEMP_%"),
     )
 
+    @classmethod
+    def from_file(cls, path: str) -> "LineageRules":
+        """Read rules from TOML, with ``deny_patterns`` as a table. Absent ones keep their default."""
+        try:
+            given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot read the rules in {path}: {error}") from None
+        rules = {}
+        for name, value in given.items():
+            match name, value:
+                case "databases", list():
+                    rules[name] = tuple(value)
+                case "deny_patterns", dict():
+                    rules[name] = tuple(value.items())
+                case "source_pattern" | "storage_integration_pattern", str():
+                    rules[name] = value
+                case _:
+                    raise SettingsError(f"{name} in {path} is unknown or of the wrong type")
+        return cls(**rules)
+
 
 DEFAULT_RULES = LineageRules()

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from lineloom.errors import require_settings
 from lineloom.jobs.sync import publish
-from lineloom.operators.observed import observed_records, tag_observed
+from lineloom.operators.flows import flow_records
+from lineloom.operators.observed import observed_edges
 from lineloom.operators.reconcile import PROCESS_KEY, mark_known, new_processes
 from lineloom.operators.view import attach_host
 from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.scaling.joins import lookup_join
-from lineloom.schemas import ENTITY_KEY, LINK_COLUMNS, text_fields
+from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS, text_fields
 from lineloom.scratch import materialize
 from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import CatalogCopy
@@ -44,10 +45,10 @@ class ContinuousSync(StreamJob):
         self.destination = destination
 
     def transform(self, history: DataFrame) -> DataFrame:
-        return observed_records(history, self.rules).select(*LINK_COLUMNS)
+        return flow_records(history).select(*FLOW_COLUMNS)
 
     def apply(self, batch: DataFrame) -> None:
-        edges = attach_host(tag_observed(materialize(batch.distinct())), self.host)
+        edges = attach_host(observed_edges(batch, self.rules), self.host)
         publish(self.catalog, new_processes(edges, self.catalog.entities.read()), self.destination)
 
     def read(self) -> DataFrame:
@@ -80,13 +81,13 @@ class PendingEdges(StreamJob):
         )
 
     def transform(self, history: DataFrame, changes: DataFrame) -> DataFrame:
-        links = observed_records(history, self.rules).select(*LINK_COLUMNS)
+        flows = flow_records(history).select(*FLOW_COLUMNS)
         created = changes.where(F.col("change_type") == "CREATE").select(*ENTITY_KEY, "changed_at")
-        return links.unionByName(created.dropna(), allowMissingColumns=True)
+        return flows.unionByName(created.dropna(), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
         arrivals = materialize(
-            batch.groupBy(*LINK_COLUMNS, *ENTITY_KEY).agg(F.min("changed_at").alias("announced_at"))
+            batch.groupBy(*FLOW_COLUMNS, *ENTITY_KEY).agg(F.min("changed_at").alias("announced_at"))
         )
         announced = arrivals.select(*ENTITY_KEY, "announced_at").dropna()
         waits = materialize(self._waits_of(arrivals.where(F.isnull("announced_at"))))
@@ -101,9 +102,9 @@ class PendingEdges(StreamJob):
     def read(self) -> DataFrame:
         return self.released.read()
 
-    def _waits_of(self, links: DataFrame) -> DataFrame:
+    def _waits_of(self, flows: DataFrame) -> DataFrame:
         """One row per process that the catalog lacks and end of it that the catalog lacks."""
-        edges = attach_host(tag_observed(links), self.host)
+        edges = attach_host(observed_edges(flows, self.rules), self.host)
         ends = [
             F.struct(*[F.col(f"{end}_{name}").alias(name) for name in [*ENTITY_KEY, "known"]])
             for end in ("source", "target")
