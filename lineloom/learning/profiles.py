@@ -35,5 +35,6 @@ def usage_clusters(history: DataFrame, clusters: int = 6, seed: int = 1) -> Data
     if count == 0:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, USAGE_COUNTS))))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver, Spark's choice for dense points, fails on fewer distinct points than k.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return k_means.setPredictionCol("cluster_id").fit(points).transform(points).drop("features")

@@ -1,8 +1,9 @@
 """Suggest sources for catalogued objects that have no upstream process.
 
 A pair of objects is a candidate if the warehouse declares it, if the log shows it, if the source
-is a usual one for the target's schema, or if both have one name, as a stage and its table do.
-Objects that have upstream processes teach the model which candidates are recorded as lineage.
+is a usual one for the target's schema, or if both have one name, as a table has with its stage or
+with its original in another system. Objects that have upstream processes teach the model which
+candidates are recorded as lineage.
 """
 
 from functools import partial, reduce
@@ -18,7 +19,7 @@ from lineloom.operators.catalog_health import SCHEMA_URL_PATTERN
 from lineloom.operators.flows import flow_records
 from lineloom.operators.reconcile import object_keys
 from lineloom.scaling.joins import lookup_join
-from lineloom.schemas import FLOW_COLUMNS, SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS
+from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS, SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS
 from lineloom.scratch import materialize
 
 PAIR = ["source", "target"]
@@ -27,6 +28,8 @@ EVIDENCE = ["declared", "observed", "days_observed", "schema_share", "namesake"]
 # schema at most twenty usual sources.
 USUAL_SHARE = 0.05
 HELD_OUT_ONE_IN = 5
+# Stands for the database in the dotted name of an object outside the warehouse.
+OUTSIDE = "outside"
 
 
 def suggest_sources(
@@ -38,10 +41,13 @@ def suggest_sources(
     per_object: int = 3,
 ) -> Evaluated:
     """The likeliest sources of each of a warehouse's objects that lack upstream lineage."""
-    objects = materialize(_catalogued_objects(catalog, host))
-    candidates = _with_known_lineage(_candidates(objects, history, dependencies), catalog)
+    pairs = _candidates(
+        materialize(_warehouse_objects(catalog, host)),
+        materialize(_outside_objects(catalog)),
+        materialize(_direct_evidence(history, dependencies)),
+    )
     features = _features()
-    candidates = materialize(candidates.withColumns(features))
+    candidates = materialize(_with_known_lineage(pairs, catalog).withColumns(features))
 
     judged = F.col("has_upstream")
     held_out = F.pmod(F.xxhash64("target"), HELD_OUT_ONE_IN) == 0
@@ -71,7 +77,7 @@ def suggest_sources(
     return Evaluated(suggestions, held_out_auc(tested, "source suggestions"))
 
 
-def _catalogued_objects(catalog: DataFrame, host: str) -> DataFrame:
+def _warehouse_objects(catalog: DataFrame, host: str) -> DataFrame:
     """The host's objects with their upper-case dotted ``name``, which ignores kind and case."""
     pattern = f"{SCHEMA_URL_PATTERN}[^/]+/{identity.STAGE_MARK}?(.+)"
     url = F.col("qualified_name")
@@ -83,6 +89,21 @@ def _catalogued_objects(catalog: DataFrame, host: str) -> DataFrame:
     )
 
 
+def _outside_objects(catalog: DataFrame) -> DataFrame:
+    """Objects of other systems that the last two pieces of their URL identify beyond doubt."""
+    folder_and_leaf = F.substring_index("qualified_name", "/", -2)
+    name = F.concat(F.lit(f"{OUTSIDE}."), F.upper(F.translate(folder_and_leaf, "/", ".")))
+    return (
+        catalog.where(F.isnull("inputs") & F.isnull("outputs"))
+        .where(~F.col("type_name").startswith(identity.OBJECT_TYPE_PREFIX))
+        .select(F.struct(*ENTITY_KEY).alias("key"), name.alias("name"))
+        .groupBy("name")
+        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
+        .where(F.col("first") == F.col("last"))
+        .select("first.*", "name")
+    )
+
+
 def _direct_evidence(history: DataFrame, dependencies: DataFrame) -> DataFrame:
     """Pairs of dotted names that the log shows or that the warehouse declares."""
     span = elapsed(F.min("query_start_time"), F.max("query_start_time"), DAY)
@@ -99,23 +120,27 @@ def _direct_evidence(history: DataFrame, dependencies: DataFrame) -> DataFrame:
     return _merge_evidence(observed, declared)
 
 
-def _candidates(objects: DataFrame, history: DataFrame, dependencies: DataFrame) -> DataFrame:
+def _candidates(objects: DataFrame, outside: DataFrame, direct: DataFrame) -> DataFrame:
     """Pairs of catalogued objects with any evidence, and the catalog keys of both."""
-    direct = materialize(_direct_evidence(history, dependencies))
+    targets = objects.select(F.col("name").alias("target"))
+    _, schema, name = name_pieces(F.col("target"))
+    same_names = F.array("target", identity.dotted_name(F.lit(OUTSIDE), schema, name))
+    namesakes = targets.select("*", F.explode(same_names).alias("source"), F.lit(1.0).alias("namesake"))
+    usual = targets.withColumn("schema", _schema_of("target")).join(_usual_sources(direct), "schema")
+    pairs = _merge_evidence(direct, usual.drop("schema"), namesakes)
+    for end, keys in (("source", objects.unionByName(outside)), ("target", objects)):
+        pairs = pairs.join(keys.toDF(f"{end}_type_name", f"{end}_qualified_name", end), end)
+    return pairs.where(F.col("source_qualified_name") != F.col("target_qualified_name"))
+
+
+def _usual_sources(direct: DataFrame) -> DataFrame:
     feeds = direct.groupBy(_schema_of("target").alias("schema"), "source").count()
     totals = feeds.groupBy("schema").agg(F.sum("count").alias("links"))
-    usual = (
+    return (
         lookup_join(feeds, totals, ["schema"])
         .select("schema", "source", (F.col("count") / F.col("links")).alias("schema_share"))
         .where(F.col("schema_share") >= USUAL_SHARE)
     )
-    targets = objects.select(F.col("name").alias("target"), _schema_of("name").alias("schema"))
-    namesakes = objects.select("name", "name", F.lit(1.0)).toDF(*PAIR, "namesake")
-    pairs = _merge_evidence(direct, targets.join(usual, "schema").drop("schema"), namesakes)
-    for end in PAIR:
-        keys = objects.toDF(f"{end}_type_name", f"{end}_qualified_name", end)
-        pairs = pairs.join(keys, end)
-    return pairs.where(F.col("source_qualified_name") != F.col("target_qualified_name"))
 
 
 def _merge_evidence(*parts: DataFrame) -> DataFrame:
