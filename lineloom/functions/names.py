@@ -18,6 +18,11 @@ def database_of(name: Column) -> Column:
     return F.substring_index(name, ".", 1)
 
 
+def schema_path(name: Column) -> Column:
+    """``DATABASE.SCHEMA``: the text before the second dot."""
+    return F.substring_index(name, ".", 2)
+
+
 def unquoted(name: Column) -> Column:
     """The name without its double quotes."""
     return F.replace(name, F.lit('"'))

@@ -88,3 +88,8 @@ class NumberedGraph:
     def named(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Replace ``node`` by ``object_name``. With ``left``, nodes without a value stay."""
         return self.names.rows.join(values, "node", how).drop("node")
+
+    def named_links(self, links: DataFrame) -> DataFrame:
+        """Replace the numbers in ``src`` and ``dst`` by names."""
+        by_number = self.names.rows.select("node", "object_name")
+        return relabel(links, Sized(by_number, self.names.size_bytes))

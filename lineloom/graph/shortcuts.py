@@ -1,109 +1,115 @@
 """Links that a longer path already implies.
 
-Each link is searched from both ends at once, and in every pass only the end with fewer links
-to follow advances. The search stops when the two sides meet or either runs out. A hub is thus
-usually met from the other side instead of being expanded, and no full closure is built.
+Each link is searched from both ends, forward from its source and back from its target, until the
+two sides meet or either runs out. A side with many more links to follow than the other waits. A
+hub is thus usually met from the other side instead of being expanded, and no closure is built.
+
+The state has one row per link and node visited. For each side it holds the node's ``depth``, if
+that side has reached it, and as ``cost`` the number of moves still to be made from it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.graph.passes import Pile, keep, keep_with_part
-from lineloom.scaling.joins import lookup_join
+from lineloom.graph.links import NumberedGraph, reverse
+from lineloom.graph.passes import Pile, keep
+from lineloom.scaling.joins import Sized, lookup_join
 from lineloom.schemas import FLOW_COLUMNS
-from lineloom.scratch import materialize
 
 LINK = ["src", "dst"]
+SIDES = ["forward", "back"]
+MARKS = [f"{side}_{mark}" for side in SIDES for mark in ("depth", "cost")]
+# A side with no more moves than this never waits, which saves passes.
+CHEAP_MOVES = 8
 
 
 def shortcuts(links: DataFrame) -> DataFrame:
     """Each link whose target can be reached without it, with the length of the shortest detour."""
-    moves = _moves(links)
-    # A visit is a node found ``depth`` steps forward from a link's source or back from its target.
-    # ``cost`` counts the moves still to be made from it, other than along the link itself.
-    visits = moves.select(
-        *LINK,
-        (~F.col("forward")).alias("forward"),
-        F.col("next").alias("node"),
-        F.lit(0).alias("depth"),
-        (F.col("back_cost") - 1).alias("cost"),
-    )
-    found = Pile(links.limit(0).withColumn("detour_hops", F.lit(0)))
-    while True:
-        progress, open_searches = keep_with_part(
-            _progress(visits), F.isnull("detour_hops") & (F.col("cost") > 0)
-        )
-        found.add(progress.select(*LINK, "detour_hops").dropna())
-        if open_searches.is_empty:
-            return found.rows.toDF(*FLOW_COLUMNS, "detour_hops")
-        turns = open_searches.for_join().select(*LINK, "forward_next")
-        visits = keep(_advance(lookup_join(visits, turns, LINK), moves)).rows
+    graph = NumberedGraph.of(links)
+    moves = Sized.of(_moves(graph.links))
+    visits = keep(_first_visits(moves.rows))
+    meetings = Pile(_meetings(visits.rows))
+    while not visits.is_empty:
+        visits = keep(_advance(visits, moves))
+        meetings.add(_meetings(visits.rows))
+    detours = meetings.rows.groupBy(*LINK).agg(F.min("hops"))
+    return graph.named_links(detours).toDF(*FLOW_COLUMNS, "detour_hops")
 
 
 def _moves(links: DataFrame) -> DataFrame:
-    """Each link as a move from ``node`` to ``next``, once forward and once back.
-
-    ``next_cost`` and ``back_cost`` count the moves from ``next`` in the same and in the opposite
-    direction.
-    """
-    ways = [
-        F.struct(
-            F.lit(forward).alias("forward"), F.col(near).alias("node"), F.col(far).alias("next")
-        )
-        for forward, near, far in ((True, "src", "dst"), (False, "dst", "src"))
-    ]
-    moves = links.select(*LINK, F.inline(F.array(*ways)))
-    degrees = moves.groupBy(F.col("node").alias("next")).agg(
-        F.count_if("forward").alias("outgoing"), F.count("*").alias("degree")
-    )
-    onward = F.when(F.col("forward"), F.col("outgoing")).otherwise(
-        F.col("degree") - F.col("outgoing")
-    )
-    costs = {"next_cost": onward, "back_cost": F.col("degree") - onward}
-    return materialize(
-        lookup_join(moves, degrees, ["next"]).withColumns(costs).drop("outgoing", "degree")
+    """Each link as a move of either side, with the ``choices`` before and the ``onward`` after it."""
+    moves = (
+        links.withColumn("side", F.lit("forward"))
+        .union(reverse(links).withColumn("side", F.lit("back")))
+        .toDF("node", "next", "side")
     )
+    degrees = moves.groupBy("node", "side").count()
+    moves = lookup_join(moves, degrees.toDF("node", "side", "choices"), ["node", "side"])
+    moves = lookup_join(moves, degrees.toDF("next", "side", "onward"), ["next", "side"], "left")
+    return moves.fillna({"onward": 0})
 
 
-def _progress(visits: DataFrame) -> DataFrame:
-    """Per link: the detour if its sides have met, and the cheaper side with its cost."""
-    forward = F.col("forward")
-    return (
-        visits.groupBy(*LINK, "node")
-        .agg(
-            F.when(F.count("*") == 2, F.sum("depth")).cast("int").alias("detour_hops"),
-            F.sum(F.when(forward, F.col("cost"))).alias("forward_cost"),
-            F.sum(F.when(~forward, F.col("cost"))).alias("back_cost"),
-        )
-        .groupBy(*LINK)
-        .agg(
-            F.min("detour_hops").alias("detour_hops"),
-            F.least(F.sum("forward_cost"), F.sum("back_cost")).alias("cost"),
-            (F.sum("forward_cost") <= F.sum("back_cost")).alias("forward_next"),
-        )
+def _first_visits(moves: DataFrame) -> DataFrame:
+    """Each link's two ends. The link itself is one of their choices, and does not count."""
+    is_forward = F.col("side") == "forward"
+    return moves.select(
+        F.when(is_forward, F.col("node")).otherwise(F.col("next")).alias("src"),
+        F.when(is_forward, F.col("next")).otherwise(F.col("node")).alias("dst"),
+        "node",
+        *_marks_of_side(F.lit(0), F.col("choices") - 1),
     )
 
 
-def _advance(visits: DataFrame, moves: DataFrame) -> DataFrame:
-    """Make all pending moves on each link's chosen side. A node seen before stays as it was."""
-    chosen = F.col("forward") == F.col("forward_next")
-    is_link_itself = (F.col("move_src") == F.col("src")) & (F.col("move_dst") == F.col("dst"))
+def _advance(visits: Sized, moves: Sized) -> DataFrame:
+    """Drop the finished searches, and make all pending moves of the sides whose turn it is."""
+    # There are fewer links than visits, so the visits' size bounds that of the turns.
+    turns = Sized(_turns(visits.rows), visits.size_bytes)
+    live = lookup_join(visits.rows, turns.for_join(), LINK)
+    leaving = {side: F.col(f"{side}_goes") & (F.col(f"{side}_cost") > 0) for side in SIDES}
+    side = F.coalesce(*[F.when(leaves, side) for side, leaves in leaving.items()])
+    depth = F.coalesce("forward_depth", "back_depth")
+    is_link_itself = (depth == 0) & F.col("next").isin(F.col("src"), F.col("dst"))
     arrivals = (
-        visits.where(chosen & (F.col("cost") > 0))
-        .join(moves.withColumnsRenamed({"src": "move_src", "dst": "move_dst"}), ["node", "forward"])
+        live.withColumn("side", side)
+        .join(moves.for_join(), ["node", "side"])
         .where(~is_link_itself)
-        .select(
-            *LINK,
-            "forward",
-            F.col("next").alias("node"),
-            (F.col("depth") + 1).alias("depth"),
-            F.col("next_cost").alias("cost"),
-        )
+        .select(*LINK, F.col("next").alias("node"), *_marks_of_side(depth + 1, F.col("onward")))
     )
+    spent = {
+        f"{side}_cost": F.when(leaves, 0).otherwise(F.col(f"{side}_cost"))
+        for side, leaves in leaving.items()
+    }
+    # Taking minima leaves a node that was visited before at its depth and with nothing to do.
     return (
-        visits.withColumn("cost", F.when(chosen, 0).otherwise(F.col("cost")))
-        .drop("forward_next")
-        .unionByName(arrivals)
-        .groupBy(*LINK, "forward", "node")
-        .agg(F.min("depth").alias("depth"), F.min("cost").alias("cost"))
+        live.withColumns(spent)
+        .select(*arrivals.columns)
+        .union(arrivals)
+        .groupBy(*LINK, "node")
+        .agg(*[F.min(mark).alias(mark) for mark in MARKS])
     )
+
+
+def _turns(visits: DataFrame) -> DataFrame:
+    """The links whose sides have neither met nor run out, and which of their sides move next."""
+    costs = [F.sum(f"{side}_cost") for side in SIDES]
+    limit = F.greatest(F.least(*costs), F.lit(CHEAP_MOVES))
+    is_open = (F.least(*costs) > 0) & (F.count(_detour()) == 0)
+    goes = [(cost <= limit).alias(f"{side}_goes") for side, cost in zip(SIDES, costs, strict=True)]
+    return visits.groupBy(*LINK).agg(is_open.alias("is_open"), *goes).where("is_open")
+
+
+def _meetings(visits: DataFrame) -> DataFrame:
+    return visits.select(*LINK, _detour().alias("hops")).dropna()
+
+
+def _detour() -> Column:
+    return F.col("forward_depth") + F.col("back_depth")
+
+
+def _marks_of_side(depth: Column, cost: Column) -> list[Column]:
+    """The four state columns, filled for the row's ``side`` and null for the other."""
+    return [
+        F.when(F.col("side") == side, value).alias(f"{side}_{mark}")
+        for side in SIDES
+        for mark, value in (("depth", depth), ("cost", cost))
+    ]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lineloom.operators.flows import flow_records
 from lineloom.schemas import FLOW_COLUMNS, text_fields
-from lineloom.scratch import materialize
 from lineloom.sinks.tables import KeyedTable, SnapshotTable
 
 RUN_KEY = [*FLOW_COLUMNS, "query_id"]
@@ -29,29 +28,24 @@ class FlowStatistics:
 
     def apply(self, records: DataFrame, delivery: int) -> None:
         """Upsert the flows of one delivery; the rows of other flows are not rewritten."""
-        runs = materialize(
-            flow_records(records)
-            .groupBy(*RUN_KEY)
-            .agg(
-                F.min("query_start_time").alias("first_seen"),
-                F.max("query_start_time").alias("last_seen"),
-            )
-        )
-        self._ledger.append(runs.select(*RUN_KEY).join(self._ledger.read(), RUN_KEY, "left_anti"))
+        records = flow_records(records)
+        self._remember(records.select(*RUN_KEY))
         counts = self._ledger.read().groupBy(*FLOW_COLUMNS).agg(F.count("*").alias("statements"))
-        delivered = runs.withColumns(dict.fromkeys(["first_delivery", "last_delivery"], F.lit(delivery)))
-        touched = (
-            delivered.unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy(*FLOW_COLUMNS)
-            .agg(
-                *[F.min(name).alias(name) for name in ("first_seen", "first_delivery")],
-                *[F.max(name).alias(name) for name in ("last_seen", "last_delivery")],
-                F.count("query_id").alias("delivered_runs"),
+        delivered = records.groupBy(*FLOW_COLUMNS).agg(
+            F.min("query_start_time").alias("earliest"), F.max("query_start_time").alias("latest")
+        )
+        self.table.upsert(
+            delivered.join(counts, FLOW_COLUMNS)
+            .join(self.table.read().drop("statements"), FLOW_COLUMNS, "left")
+            .select(
+                *FLOW_COLUMNS,
+                F.least("first_seen", "earliest").alias("first_seen"),
+                F.greatest("last_seen", "latest").alias("last_seen"),
+                "statements",
+                F.least("first_delivery", F.lit(delivery)).alias("first_delivery"),
+                F.greatest("last_delivery", F.lit(delivery)).alias("last_delivery"),
             )
-            .where(F.col("delivered_runs") > 0)
-            .drop("delivered_runs")
         )
-        self.table.upsert(touched.join(counts, FLOW_COLUMNS))
 
     def effect_of(self, delivery: int) -> DataFrame:
         """The table, with whether the latest delivery inserted, updated or kept each flow."""
@@ -63,3 +57,13 @@ class FlowStatistics:
         return self.table.read().select(
             *FLOW_COLUMNS, "first_seen", "last_seen", "statements", result.alias("merge_result")
         )
+
+    def _remember(self, runs: DataFrame) -> None:
+        """Add the runs that the ledger lacks.
+
+        Only the delivery's range of statement ids is compared. Ids usually grow with time, so
+        most of a long ledger is skipped unread.
+        """
+        lowest, highest = runs.agg(F.min("query_id"), F.max("query_id")).first()
+        known = self._ledger.read().where(F.col("query_id").between(lowest, highest))
+        self._ledger.append(runs.distinct().join(known, RUN_KEY, "left_anti"))

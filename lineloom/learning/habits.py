@@ -1,80 +1,92 @@
 """Learn each user's habits from the access log and flag the statements that break them.
 
 A habit is the share of a user's active days on which they showed a trait: read from a schema or
-an object, wrote to a database or an object, or worked around some hour. A statement is judged by
-the user's other days only, so a burst of odd statements in one night cannot vouch for itself.
+an object, wrote to a database or an object, or worked around some hour. Days are counted rather
+than statements, so a burst of odd statements in one night cannot vouch for itself.
+
+The log is first reduced to its patterns of user, source, target and hour. Habits are learned and
+applied on those, and only the few surprising patterns are joined back to their statements.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.names import database_of
-from lineloom.functions.times import HOUR, time_slot, utc_day
+from lineloom.functions.names import database_of, schema_path
+from lineloom.functions.times import DAY, HOUR, time_slot
 from lineloom.operators.flows import flow_records
 from lineloom.scaling.joins import Sized, lookup_join
+from lineloom.schemas import FLOW_COLUMNS
 from lineloom.scratch import materialize
 
 TRAITS = ["source_schema", "source", "target_database", "target", "hour"]
-HABIT_KEY = ["user_name", "trait", "value"]
-STATEMENT = ["query_id", "query_start_time", "user_name"]
+PATTERN = ["user_name", *FLOW_COLUMNS, "hour"]
+HABIT = ["user_name", "trait", "value"]
+DAYS_PER_WORD = 64
 
 
 def unusual_statements(history: DataFrame, min_surprise: float = 18.0) -> DataFrame:
-    """Data-moving statements whose ``surprise`` reaches ``min_surprise`` bits.
+    """Data-moving statements with a flow of ``min_surprise`` bits, each shown by its oddest flow.
 
-    The surprise adds up, over the five traits, how rare the statement's rarest value is for its
-    user. Something never seen on 60 other days is worth 6 bits, so the default asks for about
-    three such novelties at once; ``novel_traits`` names them. A user with little history cannot
-    surprise much. Statements without a user count as those of one system user.
+    The surprise adds up how rare the flow's five traits are for its user. Something seen on one
+    day in 64 is worth 6 bits, so the default asks for about three novelties at once;
+    ``novel_traits`` names those seen on no other day. A user with little history cannot surprise
+    much. Statements without a user count as those of one system user.
     """
-    habits = Sized.of(learn_habits(history))
-    judged = lookup_join(_traits(flow_records(history)), habits.for_join(), HABIT_KEY)
-    is_trait = {trait: F.col("trait") == trait for trait in TRAITS}
-    rarest = [F.max(F.when(test, F.col("bits"))) for test in is_trait.values()]
-    novel = [F.when(F.some(test & (F.col("days") == 1)), name) for name, test in is_trait.items()]
-    return (
-        judged.groupBy(*STATEMENT)
+    records = history.withColumn("hour", F.pmod(time_slot("query_start_time", HOUR), 24))
+    calendars = materialize(_calendars(records))
+    patterns = flow_records(calendars).select(*PATTERN).distinct()
+    novel = [F.when(F.some((F.col("trait") == name) & (F.col("days") == 1)), name) for name in TRAITS]
+    surprising = Sized.of(
+        lookup_join(_with_traits(patterns), _habits(calendars), HABIT)
+        .groupBy(*PATTERN)
         .agg(
-            sum(rarest).alias("surprise"),
+            F.round(F.sum("bits"), 3).alias("surprise"),
             F.concat_ws(",", *novel).alias("novel_traits"),
-            *[_rarest_value(trait).alias(f"rarest_{trait}") for trait in ("source", "target")],
         )
         .where(F.col("surprise") >= min_surprise)
     )
+    statement = ["query_id", "query_start_time", "user_name"]
+    return (
+        lookup_join(flow_records(records), surprising.for_join(), PATTERN)
+        .groupBy(*statement)
+        .agg(F.max(F.struct("surprise", "novel_traits", *FLOW_COLUMNS)).alias("oddest"))
+        .select(*statement, "oddest.*")
+    )
 
 
-def learn_habits(history: DataFrame) -> DataFrame:
+def _calendars(records: DataFrame) -> DataFrame:
+    """The days on which each pattern occurs, as one bit per day, which makes unions cheap."""
+    day = time_slot("query_start_time", DAY)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, DAYS_PER_WORD).cast("int"))
+    word = time_slot("query_start_time", DAYS_PER_WORD * DAY).alias("word")
+    return records.groupBy(*PATTERN, word).agg(F.bit_or(bit).alias("day_bits"))
+
+
+def _habits(calendars: DataFrame) -> DataFrame:
     """Per user, trait and value: the ``days`` that show it, and its rarity in ``bits``.
 
     Activity also counts for the hour before and after, so a job that drifts a little is no news.
     """
-    nearby_hours = [_trait("hour", _hour_of_day(shift)) for shift in (-1, 1)]
-    days = materialize(
-        _traits(history, *nearby_hours, _trait("any", F.lit("")))
-        .groupBy(*HABIT_KEY)
-        .agg(F.count_distinct(utc_day("query_start_time")).alias("days"))
-    )
-    active = days.where(F.col("trait") == "any").select("user_name", F.col("days").alias("active"))
-    return lookup_join(days.where(F.col("trait") != "any"), active, ["user_name"]).select(
-        *HABIT_KEY, "days", F.log2(F.col("active") / F.col("days")).alias("bits")
+    nearby_hours = [_trait("hour", F.pmod(F.col("hour") + shift, 24)) for shift in (-1, 1)]
+    shown = _count_days(_with_traits(calendars, *nearby_hours), HABIT, "days")
+    active = _count_days(calendars, ["user_name"], "active_days")
+    return lookup_join(shown, active, ["user_name"]).select(
+        *HABIT, "days", F.log2(F.col("active_days") / F.col("days")).alias("bits")
     )
 
 
-def _traits(history: DataFrame, *extra: Column) -> DataFrame:
-    """One row per record and trait that it has."""
-    source, target = F.col("source_object_name"), F.col("modified_object_name")
-    values = [F.substring_index(source, ".", 2), source, database_of(target), target, _hour_of_day()]
-    traits = [_trait(name, value) for name, value in zip(TRAITS, values, strict=True)]
-    return history.select(*STATEMENT, F.inline(F.array(*traits, *extra))).dropna(subset=["value"])
-
-
-def _trait(name: str, value: Column) -> Column:
-    return F.struct(F.lit(name).alias("trait"), value.alias("value"))
+def _count_days(calendars: DataFrame, keys: list[str], name: str) -> DataFrame:
+    per_word = calendars.groupBy(*keys, "word").agg(F.bit_count(F.bit_or("day_bits")).alias(name))
+    return per_word.groupBy(*keys).agg(F.sum(name).alias(name))
 
 
-def _hour_of_day(shift: int = 0) -> Column:
-    return F.pmod(time_slot("query_start_time", HOUR) + shift, 24).cast("string")
+def _with_traits(patterns: DataFrame, *extra: Column) -> DataFrame:
+    """One row per pattern and trait that it has."""
+    source, target = map(F.col, FLOW_COLUMNS)
+    values = [schema_path(source), source, database_of(target), target, F.col("hour")]
+    traits = [_trait(name, value) for name, value in zip(TRAITS, values, strict=True)]
+    return patterns.select("*", F.inline(F.array(*traits, *extra))).dropna(subset=["value"])
 
 
-def _rarest_value(trait: str) -> Column:
-    return F.max(F.when(F.col("trait") == trait, F.struct("bits", "value")))["value"]
+def _trait(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("trait"), value.cast("string").alias("value"))

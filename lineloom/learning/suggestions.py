@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions import identity
-from lineloom.functions.names import name_pieces, unquoted
+from lineloom.functions.names import name_pieces, schema_path, unquoted
 from lineloom.functions.times import DAY, elapsed
 from lineloom.learning.classifier import Classifier, Evaluated, held_out_auc
 from lineloom.operators.catalog_health import SCHEMA_URL_PATTERN
@@ -126,7 +126,7 @@ def _candidates(objects: DataFrame, outside: DataFrame, direct: DataFrame) -> Da
     _, schema, name = name_pieces(F.col("target"))
     same_names = F.array("target", identity.dotted_name(F.lit(OUTSIDE), schema, name))
     namesakes = targets.select("*", F.explode(same_names).alias("source"), F.lit(1.0).alias("namesake"))
-    usual = targets.withColumn("schema", _schema_of("target")).join(_usual_sources(direct), "schema")
+    usual = targets.withColumn("schema", schema_path(F.col("target"))).join(_usual_sources(direct), "schema")
     pairs = _merge_evidence(direct, usual.drop("schema"), namesakes)
     for end, keys in (("source", objects.unionByName(outside)), ("target", objects)):
         pairs = pairs.join(keys.toDF(f"{end}_type_name", f"{end}_qualified_name", end), end)
@@ -134,7 +134,7 @@ def _candidates(objects: DataFrame, outside: DataFrame, direct: DataFrame) -> Da
 
 
 def _usual_sources(direct: DataFrame) -> DataFrame:
-    feeds = direct.groupBy(_schema_of("target").alias("schema"), "source").count()
+    feeds = direct.groupBy(schema_path(F.col("target")).alias("schema"), "source").count()
     totals = feeds.groupBy("schema").agg(F.sum("count").alias("links"))
     return (
         lookup_join(feeds, totals, ["schema"])
@@ -184,7 +184,3 @@ def _evidence_text() -> Column:
         "namesake": "same_name",
     }
     return F.concat_ws(",", *[F.when(F.col(kind) > 0, label) for kind, label in labels.items()])
-
-
-def _schema_of(name: str) -> Column:
-    return F.substring_index(name, ".", 2)

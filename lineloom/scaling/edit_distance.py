@@ -12,7 +12,7 @@ Two exact filters propose the pairs that are then measured:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import lookup_join, scatter
 from lineloom.scratch import materialize
 
 MAX_EDITS = 2
@@ -25,35 +25,40 @@ def close_texts(
 ) -> DataFrame:
     """Pair each ``probe`` with every ``entry`` of its group at a ``distance`` of at most two.
 
-    A pair may be listed more than once. ``crowded`` only chooses between the two filters and has
-    no effect on the result.
+    ``crowded`` only chooses between the two filters and has no effect on the result.
     """
-    probes = materialize(probes.select(*group, "probe").distinct())
-    entries = materialize(
-        lookup_join(entries, probes.select(*group).distinct(), group, "left_semi")
-        .select(*group, "entry")
-        .distinct()
-    )
+    probes = _numbered(probes, group, "probe")
+    relevant = lookup_join(entries, probes.select(*group).distinct(), group, "left_semi")
+    entries = _numbered(relevant, group, "entry")
     segments = _segment_keys(entries, group, "entry", slack=0)
     substrings = _segment_keys(probes, group, "probe", slack=MAX_EDITS)
     busy = materialize(segments.groupBy("key").count().where(F.col("count") > crowded).drop("count"))
 
-    by_segment = substrings.join(lookup_join(segments, busy, ["key"], "left_anti"), [*group, "key"])
-    busy_probes, busy_entries = (
-        lookup_join(keyed, busy, ["key"], "left_semi").drop("key").distinct()
-        for keyed in (substrings, segments)
-    )
-    by_variant = _variant_keys(busy_probes, group, "probe").join(
-        _variant_keys(busy_entries, group, "entry").hint("merge"), ["key", *group]
-    )
-    distance = F.levenshtein("probe", "entry", MAX_EDITS)
+    def variants(texts: DataFrame, keys: DataFrame, text: str) -> DataFrame:
+        in_crowd = lookup_join(keys, busy, ["key"], "left_semi")
+        return _variant_keys(texts.join(in_crowd, f"{text}_id", "left_semi"), group, text)
+
+    by_segment = substrings.join(lookup_join(segments, busy, ["key"], "left_anti"), "key")
+    # The optimiser does not know how much the variants multiply, and must not broadcast them.
+    entry_variants = variants(entries, segments, "entry").hint("merge")
+    by_variant = variants(probes, substrings, "probe").join(entry_variants, "key")
     return (
         by_segment.unionByName(by_variant)
-        .select(*group, "probe", "entry", distance.alias("distance"))
+        .select("probe_id", "entry_id")
+        .distinct()
+        .join(probes, "probe_id")
+        .join(entries, ["entry_id", *group])
+        .select(*group, "probe", "entry", F.levenshtein("probe", "entry", MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
     )
 
 
+def _numbered(texts: DataFrame, group: list[str], text: str) -> DataFrame:
+    """The distinct texts with a pinned id, which is all that their many keys have to carry."""
+    distinct = texts.select(*group, text).distinct()
+    return materialize(distinct.withColumn(f"{text}_id", F.monotonically_increasing_id()))
+
+
 def _segment_keys(texts: DataFrame, group: list[str], text: str, slack: int) -> DataFrame:
     """Hash each place where a segment of a text within ``slack`` edits of this one could lie.
 
@@ -74,7 +79,7 @@ def _segment_keys(texts: DataFrame, group: list[str], text: str, slack: int) ->
     start, end = (F.floor(length * (F.col("index") + step) / SEGMENTS) for step in (0, 1))
     segment = F.substring(text, start + F.col("shift") + 1, end - start)
     return texts.select("*", F.inline(F.array(*places))).select(
-        *texts.columns, F.xxhash64(*group, length, "index", segment).alias("key")
+        f"{text}_id", F.xxhash64(*group, length, "index", segment).alias("key")
     )
 
 
@@ -85,10 +90,12 @@ def _variant_keys(texts: DataFrame, group: list[str], text: str) -> DataFrame:
     """
     past_end = F.length(text) + 1
     variant = _without(_without(F.col(text), F.col("first")), F.col("second"))
+    halfway = texts.withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
     return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
+        scatter(halfway, f"{text}_id", "first")
         .withColumn("second", F.explode(F.sequence("first", F.greatest("first", past_end - 1))))
-        .select(*texts.columns, F.xxhash64(*group, variant).alias("key"))
+        .select(f"{text}_id", F.xxhash64(*group, variant).alias("key"))
+        .distinct()
     )
 
 

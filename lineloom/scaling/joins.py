@@ -61,6 +61,19 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows that are about to multiply among all tasks.
+
+    Adaptive execution sizes tasks by their input, and would give so few rows to a single one.
+    """
+    return rows.repartition(task_count(rows), *keys)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -74,7 +87,7 @@ def tiled_join(
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     salted = lookup_join(left, tiles, keys).select(*left.columns, own_tile.alias("_tile"))
     copied = lookup_join(right, tiles, keys).select(*right.columns, every_tile.alias("_tile"))
-    return salted.join(copied, [*keys, "_tile"]).drop("_tile")
+    return scatter(salted, *keys, "_tile").join(copied, [*keys, "_tile"]).drop("_tile")
 
 
 def prefix_join(rows: DataFrame, url: Column, prefixes: DataFrame, prefix: str) -> DataFrame:

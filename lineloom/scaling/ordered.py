@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineloom.scaling.joins import task_count
 from lineloom.scratch import materialize
 
 
@@ -31,9 +32,10 @@ def running_max(
 def _running(
     rows: DataFrame, group: list[str], order: list[str], name: str, combine: Callable[[str], Column]
 ) -> DataFrame:
+    slices = task_count(rows)
     # Slice bounds come from a sample, so they are pinned before they are used twice.
     sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
     )
     so_far = (
         Window.partitionBy("_slice", *group)
@@ -44,6 +46,7 @@ def _running(
     return (
         sliced.withColumn("_carried", F.lit(False))
         .unionByName(carried, allowMissingColumns=True)
+        .repartitionById(slices, "_slice")
         .withColumn(name, combine(name).over(so_far))
         .where(~F.col("_carried"))
         .select(*rows.columns)

@@ -9,8 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lineloom.errors import require_settings
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State goes to RocksDB, so that it may outgrow the heap, and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -61,12 +67,12 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which may outgrow the heap, unless a store is configured."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    """Apply those state settings that the session leaves open, for as long as a stream starts."""
+    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in added:
+            spark.conf.unset(name)

@@ -117,7 +117,7 @@ def test_a_night_of_copying_out_is_flagged_and_routine_is_not(spark):
     ]
     flagged = unusual_statements(frame(spark, routine + burst * 2 + harmless, "access_history"))
     assert values(flagged, "query_id") == sorted(row["query_id"] for row in burst)
-    assert set(bag(flagged, "novel_traits", "rarest_source")) == {
+    assert set(bag(flagged, "novel_traits", "source_object_name")) == {
         ("source_schema,source,target_database,target,hour", "PRD.HR.PAY")
     }
 

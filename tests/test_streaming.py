@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from lineloom.plans import streams
 from lineloom.sinks.commits import CommitFolder
 from lineloom.sources.tables import stream_table
-from lineloom.streaming.job import STATE_STORE_SETTING
+from lineloom.streaming.job import STATE_SETTINGS
 from lineloom.streaming.live_tables import HourlyActivity
 from tests import odd_tables
 from tests.support import Stop, access, add_file, assert_matches_sql, at, bag, write_tables
@@ -46,7 +46,7 @@ def test_batches_order_and_a_stop_do_not_change_the_result(spark, tmp_path, stor
     result = plan(spark, tables, store)
     assert not result.isEmpty()
     assert_matches_sql(result, tables, plan.__name__)
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
 def test_a_late_write_joins_two_sessions_and_replaces_them(spark, tmp_path, store):
