@@ -64,7 +64,8 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sync_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sync the access records that have arrived since the last run of this command."""
-    ScheduledSync(_ready_catalog(spark, args), args.host, args.rules, args.destination).run(args.until)
+    job = ScheduledSync(_ready_catalog(spark, args), args.host, args.rules, args.destination)
+    job.run(args.until)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +114,7 @@ def _sync_settings(args: argparse.Namespace, focus: str | None = None) -> SyncSe
         login = {name: _variable(f"jdbc-{name}") for name in ("user", "password")}
         properties = {name: value for name, value in login.items() if value}
         view = DatabaseView(args.jdbc_url, args.jdbc_view, properties)
-    return SyncSettings(args.host, args.tables, args.store, focus, view, args.rules)
+    return SyncSettings(args.host, args.tables, args.store, focus, view, args.rules, args.respell)
 
 
 def _ready_catalog(spark: SparkSession, args: argparse.Namespace) -> CatalogCopy:
@@ -123,7 +124,7 @@ def _ready_catalog(spark: SparkSession, args: argparse.Namespace) -> CatalogCopy
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, store, warehouse, database, delivery, output = (
+    tables, store, warehouse, edges, delivery, output = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     _setting(tables, "tables", "folder of the input tables", required=True)
@@ -132,10 +133,15 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument(
         "--rules", type=LineageRules.from_file, default=DEFAULT_RULES, help="TOML file of rules"
     )
-    _setting(database, "jdbc-url", "read the edges over this connection instead of deriving them")
-    _setting(database, "jdbc-view", "the lineage view to read over that connection")
+    _setting(edges, "jdbc-url", "read the edges over this connection instead of deriving them")
+    _setting(edges, "jdbc-view", "the lineage view to read over that connection")
+    edges.add_argument(
+        "--respell", action="store_true", help="accept ends catalogued under another kind or case"
+    )
     either = delivery.add_mutually_exclusive_group()
-    either.add_argument("--batches", dest="destination", metavar="FOLDER", help="write JSON batches")
+    either.add_argument(
+        "--batches", dest="destination", metavar="FOLDER", help="write JSON batches here"
+    )
     either.add_argument(
         "--sender",
         dest="destination",
@@ -154,11 +160,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    sync = add("sync", _sync, tables, store, warehouse, database, delivery, output)
+    sync = add("sync", _sync, tables, store, warehouse, edges, delivery, output)
     _setting(sync, "focus", "sync only the edges around objects whose name matches this pattern")
-    add("mirror", _mirror, tables, store, warehouse, database, output)
+    add("mirror", _mirror, tables, store, warehouse, edges, output)
     sync_new = add("sync-new", _sync_new, tables, store, warehouse, delivery)
-    sync_new.add_argument("--until", type=_moment, help="take only records that arrived before this")
+    sync_new.add_argument("--until", type=_moment, help="leave records that arrived from then on")
     follow = add("follow", _follow, tables, store, warehouse, delivery)
     follow.add_argument("--every", help="interval such as '1 minute'; without it, stop when done")
     add("sync-exports", _sync_exports, tables, store, delivery, output)

@@ -7,7 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lineloom.functions.text import fill
-from lineloom.schemas import HOST_COLUMN, SOURCE_COLUMNS, TARGET_COLUMNS
+from lineloom.schemas import (
+    HOST_COLUMN,
+    SOURCE_COLUMNS,
+    SOURCE_NAME_COLUMNS,
+    TARGET_COLUMNS,
+    TARGET_NAME_COLUMNS,
+)
 
 # The catalog's spelling of objects and processes. Lookups are exact, so these cannot vary.
 WAREHOUSE_URL = "snowflake://{host}"
@@ -58,6 +64,11 @@ def dotted_name(database: Column, schema: Column, name: Column) -> Column:
     )
 
 
+def dotted_ends() -> list[Column]:
+    """The dotted names of the source and the target of an edge or a dependency."""
+    return [dotted_name(*map(F.col, end)) for end in (SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS)]
+
+
 def display_name(obj: ObjectColumns) -> Column:
     """The lower-case dotted name shown to people."""
     return F.lower(dotted_name(obj.database, obj.schema, obj.name))
@@ -75,6 +86,15 @@ def qualified_name(obj: ObjectColumns) -> Column:
     )
 
 
+def parse_qualified_name(url: Column) -> ObjectColumns:
+    """The object that a qualified name spells, taking domains to be upper case."""
+    pieces = F.split(url, "/", 9)
+    host, database, schema, folder, leaf = (F.get(pieces, index) for index in (2, 4, 6, 7, 8))
+    name = F.when(folder == "stages", F.substr(leaf, F.lit(len(STAGE_MARK) + 1))).otherwise(leaf)
+    domain = F.upper(F.left(folder, F.length(folder) - 1))
+    return ObjectColumns(host, database, schema, name, domain)
+
+
 def type_name(obj: ObjectColumns) -> Column:
     """The object's catalog type. The catalog files materialized views as plain views."""
     words = F.lower(F.concat(F.lit(OBJECT_TYPE_PREFIX), obj.domain))

@@ -10,7 +10,8 @@ from lineloom.rules import LineageRules
 def name_pieces(name: Column) -> list[Column]:
     """Database, schema and object. A missing piece is empty and further pieces are dropped."""
     padded = F.concat(name, F.lit(".."))
-    return [F.substring_index(F.substring_index(padded, ".", count), ".", -1) for count in (1, 2, 3)]
+    openings = [F.substring_index(padded, ".", count) for count in (1, 2, 3)]
+    return [F.substring_index(opening, ".", -1) for opening in openings]
 
 
 def database_of(name: Column) -> Column:

@@ -41,4 +41,5 @@ def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, groups: Sized) -> DataFrame:
     """The distinct links between different groups."""
     between = relabel(links, groups).where(F.col("src") != F.col("dst"))
-    return between.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct()
+    ordered = between.select(F.least("src", "dst"), F.greatest("src", "dst"))
+    return ordered.toDF("src", "dst").distinct()

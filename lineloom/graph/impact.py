@@ -42,6 +42,18 @@ def upstream_roots(links: DataFrame) -> DataFrame:
     )
 
 
+def column_origins(column_links: DataFrame) -> DataFrame:
+    """Each written column with the original columns that it is computed from, at any distance."""
+    source, target = (
+        F.struct(F.col(f"{end}_object").alias("object"), F.col(f"{end}_column").alias("column"))
+        for end in ("source", "target")
+    )
+    roots = upstream_roots(links_between(column_links, source, target))
+    return roots.select("object_name.*", "root_name.*", "hops").toDF(
+        "target_object", "target_column", "origin_object", "origin_column", "hops"
+    )
+
+
 def bridged_flows(links: DataFrame, rules: LineageRules = DEFAULT_RULES) -> DataFrame:
     """Pairs of allowed objects joined by a path that runs through denied objects only."""
     from_denied, to_denied = is_denied(F.col("src"), rules), is_denied(F.col("dst"), rules)

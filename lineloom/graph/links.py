@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.identity import dotted_name
+from lineloom.functions.identity import dotted_ends
 from lineloom.graph.merging import relabel
 from lineloom.operators.catalog_health import process_ends
 from lineloom.scaling.joins import Sized, row_bytes
-from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS, SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS
+from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS
 from lineloom.scratch import materialize, materialize_measured
 
 
@@ -21,8 +21,7 @@ def links_between(rows: DataFrame, src: Column | str, dst: Column | str) -> Data
 
 def view_links(edges: DataFrame) -> DataFrame:
     """The lineage view, between dotted object names."""
-    ends = [dotted_name(*map(F.col, end)) for end in (SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS)]
-    return links_between(edges, *ends)
+    return links_between(edges, *dotted_ends())
 
 
 def flow_links(history: DataFrame) -> DataFrame:

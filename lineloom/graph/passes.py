@@ -55,4 +55,5 @@ def _without_estimate(kept: DataFrame) -> DataFrame:
     within a few dozen passes and planning grinds to a halt. The rows stay in the JVM.
     """
     spark, java_rows = kept.sparkSession, kept._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(java_rows.rdd(), java_rows.schema()), spark)
+    unestimated = spark._jsparkSession.createDataFrame(java_rows.rdd(), java_rows.schema())
+    return DataFrame(unestimated, spark)

@@ -37,7 +37,7 @@ def shortcuts(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame) -> DataFrame:
-    """Each link as a move of either side, with the ``choices`` before and the ``onward`` after it."""
+    """Each link as a move of either side, and how many moves there are before and after it."""
     moves = (
         links.withColumn("side", F.lit("forward"))
         .union(reverse(links).withColumn("side", F.lit("back")))

@@ -72,7 +72,8 @@ def along(links: DataFrame, values: DataFrame) -> DataFrame:
 def closure(links: DataFrame) -> DataFrame:
     """The least ``hops`` from every ``origin`` to every other ``node`` that it reaches."""
     beyond_first = breadth_first(links.toDF("origin", "node"), links)
-    return beyond_first.where(F.col("origin") != F.col("node")).withColumn("hops", F.col("hops") + 1)
+    others = beyond_first.where(F.col("origin") != F.col("node"))
+    return others.withColumn("hops", F.col("hops") + 1)
 
 
 def _follow(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def sync_exports(
 
     Returns one row per export. A new process is credited to the earliest export that has it.
     """
-    exports = check_columns(exports)
+    exports = check_columns(exports).select(*EXPORT_COLUMNS)
     verdicts = Sized.of(export_verdicts(exports))
     reasons = verdicts.for_join().select("extract_id", "reason")
     judged = lookup_join(exports, reasons, ["extract_id"])

@@ -77,7 +77,8 @@ class ScheduledSync:
         edges = validated(attach_host(observed_edges(records, self.rules), self.host))
         run_number = previous.run_number + 1
         processes = new_processes(edges, self.catalog.entities.read())
-        publish(self.catalog, processes.withColumn("run_number", F.lit(run_number)), self.destination)
+        numbered = processes.withColumn("run_number", F.lit(run_number))
+        publish(self.catalog, numbered, self.destination)
         bounds = [bound for bound in (previous.covered_micros, end) if bound is not None]
         return Progress(run_number, max(bounds, default=None))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.errors import SettingsError, require_settings
 from lineloom.functions import identity
+from lineloom.operators.endpoints import respell_ends
 from lineloom.operators.processes import build_processes
 from lineloom.operators.reconcile import between_known_ends, new_processes
 from lineloom.operators.validation import validated
@@ -36,6 +37,7 @@ class SyncSettings:
         focus: a pattern for one bare object name; only edges that touch it are synced.
         database_view: read the edges from this view instead of deriving them from the tables.
         rules: what counts as lineage when the edges are derived.
+        respell: also accept an end that the catalog has, once, under another kind or case.
     """
 
     host: str
@@ -44,6 +46,7 @@ class SyncSettings:
     focus: str | None = None
     database_view: DatabaseView | None = None
     rules: LineageRules = DEFAULT_RULES
+    respell: bool = False
 
     def __post_init__(self) -> None:
         require_settings(host=self.host, tables=self.tables, store=self.store)
@@ -58,8 +61,9 @@ def run_sync(
     """
     catalog = CatalogCopy(spark, settings.tables, settings.store)
     register_stage_load_type(catalog)
-    edges = load_edges(spark, settings)
-    return publish(catalog, new_processes(edges, catalog.entities.read()), destination)
+    entities = catalog.entities.read()
+    edges = _load_edges(spark, settings, entities)
+    return publish(catalog, new_processes(edges, entities), destination)
 
 
 def run_mirror(spark: SparkSession, settings: SyncSettings) -> DataFrame:
@@ -71,7 +75,7 @@ def run_mirror(spark: SparkSession, settings: SyncSettings) -> DataFrame:
         raise SettingsError("a mirror needs all edges; with a focus it would delete the others")
     catalog = CatalogCopy(spark, settings.tables, settings.store)
     entities = catalog.entities.read()
-    wanted = build_processes(between_known_ends(load_edges(spark, settings), entities))
+    wanted = build_processes(between_known_ends(_load_edges(spark, settings, entities), entities))
     managed = entities.where(
         F.col("type_name").isin(identity.PROCESS_TYPES)
         & F.col("qualified_name").startswith(identity.uploaded_process_prefix(settings.host))
@@ -108,14 +112,6 @@ def derive_edges(
     return lineage_edges(*[read_table(spark, tables, name) for name in names], rules)
 
 
-def load_edges(spark: SparkSession, settings: SyncSettings) -> DataFrame:
-    """The validated edges that the settings describe, with their host."""
-    if settings.database_view:
-        return extract_edges(spark, settings.database_view, settings.host, settings.focus)
-    edges = focus_on(derive_edges(spark, settings.tables, settings.rules), settings.focus)
-    return validated(attach_host(edges, settings.host))
-
-
 def register_stage_load_type(catalog: CatalogCopy) -> None:
     """Insert or overwrite the definition of the process type that links a stage to a table."""
     definition = catalog.spark.range(1, numPartitions=1).select(
@@ -139,3 +135,13 @@ def publish(
     published = catalog.entities.append(processes)
     logger.info("published %d new processes", published.count)
     return published
+
+
+def _load_edges(spark: SparkSession, settings: SyncSettings, entities: DataFrame) -> DataFrame:
+    """The validated edges that the settings describe, with their host."""
+    if settings.database_view:
+        edges = extract_edges(spark, settings.database_view, settings.host, settings.focus)
+    else:
+        derived = focus_on(derive_edges(spark, settings.tables, settings.rules), settings.focus)
+        edges = validated(attach_host(derived, settings.host))
+    return respell_ends(edges, entities) if settings.respell else edges

@@ -35,7 +35,8 @@ def unusual_statements(history: DataFrame, min_surprise: float = 18.0) -> DataFr
     records = history.withColumn("hour", F.pmod(time_slot("query_start_time", HOUR), 24))
     calendars = materialize(_calendars(records))
     patterns = flow_records(calendars).select(*PATTERN).distinct()
-    novel = [F.when(F.some((F.col("trait") == name) & (F.col("days") == 1)), name) for name in TRAITS]
+    once_only = F.col("days") == 1
+    novel = [F.when(F.some(once_only & (F.col("trait") == name)), name) for name in TRAITS]
     surprising = Sized.of(
         lookup_join(_with_traits(patterns), _habits(calendars), HABIT)
         .groupBy(*PATTERN)
@@ -56,8 +57,8 @@ def unusual_statements(history: DataFrame, min_surprise: float = 18.0) -> DataFr
 
 def _calendars(records: DataFrame) -> DataFrame:
     """The days on which each pattern occurs, as one bit per day, which makes unions cheap."""
-    day = time_slot("query_start_time", DAY)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, DAYS_PER_WORD).cast("int"))
+    day_in_word = F.pmod(time_slot("query_start_time", DAY), DAYS_PER_WORD).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_in_word)
     word = time_slot("query_start_time", DAYS_PER_WORD * DAY).alias("word")
     return records.groupBy(*PATTERN, word).agg(F.bit_or(bit).alias("day_bits"))
 

@@ -15,11 +15,10 @@ from lineloom.functions import identity
 from lineloom.functions.names import name_pieces, schema_path, unquoted
 from lineloom.functions.times import DAY, elapsed
 from lineloom.learning.classifier import Classifier, Evaluated, held_out_auc
-from lineloom.operators.catalog_health import SCHEMA_URL_PATTERN
 from lineloom.operators.flows import flow_records
 from lineloom.operators.reconcile import object_keys
 from lineloom.scaling.joins import lookup_join
-from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS, SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS
+from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS
 from lineloom.scratch import materialize
 
 PAIR = ["source", "target"]
@@ -79,13 +78,11 @@ def suggest_sources(
 
 def _warehouse_objects(catalog: DataFrame, host: str) -> DataFrame:
     """The host's objects with their upper-case dotted ``name``, which ignores kind and case."""
-    pattern = f"{SCHEMA_URL_PATTERN}[^/]+/{identity.STAGE_MARK}?(.+)"
-    url = F.col("qualified_name")
-    pieces = [F.regexp_extract(url, pattern, group) for group in (2, 3, 4)]
+    obj = identity.parse_qualified_name(F.col("qualified_name"))
     return (
         object_keys(catalog)
-        .where(url.startswith(f"{identity.WAREHOUSE_URL.format(host=host)}/") & url.rlike(pattern))
-        .withColumn("name", F.upper(identity.dotted_name(*pieces)))
+        .where((obj.host == host) & obj.name.isNotNull())
+        .withColumn("name", F.upper(identity.dotted_name(obj.database, obj.schema, obj.name)))
     )
 
 
@@ -115,9 +112,8 @@ def _direct_evidence(history: DataFrame, dependencies: DataFrame) -> DataFrame:
         .toDF(*PAIR, "days_observed")
         .withColumn("observed", F.lit(1.0))
     )
-    ends = [identity.dotted_name(*map(F.col, end)) for end in (SOURCE_NAME_COLUMNS, TARGET_NAME_COLUMNS)]
-    declared = dependencies.select(*map(F.upper, ends), F.lit(1.0)).toDF(*PAIR, "declared")
-    return _merge_evidence(observed, declared)
+    declared = dependencies.select(*map(F.upper, identity.dotted_ends()), F.lit(1.0))
+    return _merge_evidence(observed, declared.toDF(*PAIR, "declared"))
 
 
 def _candidates(objects: DataFrame, outside: DataFrame, direct: DataFrame) -> DataFrame:
@@ -125,9 +121,13 @@ def _candidates(objects: DataFrame, outside: DataFrame, direct: DataFrame) -> Da
     targets = objects.select(F.col("name").alias("target"))
     _, schema, name = name_pieces(F.col("target"))
     same_names = F.array("target", identity.dotted_name(F.lit(OUTSIDE), schema, name))
-    namesakes = targets.select("*", F.explode(same_names).alias("source"), F.lit(1.0).alias("namesake"))
-    usual = targets.withColumn("schema", schema_path(F.col("target"))).join(_usual_sources(direct), "schema")
-    pairs = _merge_evidence(direct, usual.drop("schema"), namesakes)
+    namesakes = targets.select("*", F.explode(same_names), F.lit(1.0))
+    by_schema = targets.withColumn("schema", schema_path(F.col("target")))
+    pairs = _merge_evidence(
+        direct,
+        by_schema.join(_usual_sources(direct), "schema").drop("schema"),
+        namesakes.toDF("target", "source", "namesake"),
+    )
     for end, keys in (("source", objects.unionByName(outside)), ("target", objects)):
         pairs = pairs.join(keys.toDF(f"{end}_type_name", f"{end}_qualified_name", end), end)
     return pairs.where(F.col("source_qualified_name") != F.col("target_qualified_name"))

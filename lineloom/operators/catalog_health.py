@@ -88,7 +88,8 @@ def repoint_ends(catalog: DataFrame, surplus: DataFrame) -> DataFrame:
     )
 
     def repointed(end: Column) -> Column:
-        return end.withField("guid", F.coalesce(F.try_element_at("moved", end["guid"]), end["guid"]))
+        survivor = F.try_element_at("moved", end["guid"])
+        return end.withField("guid", F.coalesce(survivor, end["guid"]))
 
     return (
         catalog.join(replacements, "guid", "left")

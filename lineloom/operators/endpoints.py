@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.functions import identity
 from lineloom.functions.urls import folder_of, leaf_of, loose_form
-from lineloom.operators.reconcile import mark_known
+from lineloom.operators.reconcile import mark_known, object_keys
 from lineloom.scaling.edit_distance import close_texts
-from lineloom.schemas import ENTITY_KEY
+from lineloom.scaling.joins import lookup_join
+from lineloom.schemas import ENTITY_KEY, SOURCE_COLUMNS, TARGET_COLUMNS
+from lineloom.scratch import materialize
 
 
 def missing_endpoints(edges: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,6 +51,26 @@ def near_misses(missing: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def respell_ends(edges: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give each end the domain and case under which the catalog has it, if there is only one.
+
+    The access log calls everything a table, and the catalog files materialized views as views.
+    Without this step, edges with such ends are never published.
+    """
+    spellings = materialize(_sole_spellings(catalog))
+    for end, columns in (
+        (identity.source_object(), SOURCE_COLUMNS),
+        (identity.target_object(), TARGET_COLUMNS),
+    ):
+        keyed = edges.withColumn("loose", loose_form(identity.qualified_name(end)))
+        respelled = {
+            name: F.coalesce(F.get("spelling", index), name) for index, name in enumerate(columns)
+        }
+        edges = lookup_join(keyed, spellings, ["loose"], "left").withColumns(respelled)
+        edges = edges.drop("loose", "spelling")
+    return edges
+
+
 def rename_candidates(missing: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each missing object, the nearest name one or two edits away in its type and folder."""
     name = F.col("qualified_name")
@@ -67,3 +90,18 @@ def rename_candidates(missing: DataFrame, catalog: DataFrame) -> DataFrame:
             "nearest.distance",
         )
     )
+
+
+def _sole_spellings(catalog: DataFrame) -> DataFrame:
+    """Database, schema, name and domain of each object that is alone under its loose form."""
+    obj = identity.parse_qualified_name(F.col("qualified_name"))
+    gives_same_key = (identity.type_name(obj) == F.col("type_name")) & (
+        identity.qualified_name(obj) == F.col("qualified_name")
+    )
+    return (
+        object_keys(catalog)
+        .groupBy(loose_form(F.col("qualified_name")).alias("loose"))
+        .agg(*[F.min(name).alias(name) for name in ENTITY_KEY], F.count("*").alias("objects"))
+        .where((F.col("objects") == 1) & gives_same_key)
+        .select("loose", F.array(obj.database, obj.schema, obj.name, obj.domain).alias("spelling"))
+    )

@@ -16,7 +16,7 @@ from lineloom.schemas import FLOW_COLUMNS, SOURCE_NAME_COLUMNS
 
 
 def object_touches(history: DataFrame) -> DataFrame:
-    """Each record once per object it names, with ``is_write`` and the ``partner`` at its other end."""
+    """Each record once per object that it names, with ``is_write`` and the other as ``partner``."""
     source, target = FLOW_COLUMNS
     sides = [
         F.struct(

@@ -1,4 +1,4 @@
-"""Ready-made plans. Each is a function of a session and a folder of tables, and returns a DataFrame.
+"""Ready-made plans: functions from a session and a folder of tables to a DataFrame.
 
 A plan that stores something does so in a new folder under ``spark.checkpoint.dir``, so it can be
 tried out without touching earlier results. Scheduled work should call the job behind it, in

@@ -50,7 +50,7 @@ def stage_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def flatten_statements(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """The nested statement log as read and write pairs, stored by day. A rerun replaces its days."""
+    """The statement log as read and write pairs, stored by day. A rerun replaces its days."""
     flat = DailyTable(spark, store or new_folder(spark, "flat_log"), statements.FLAT_RECORDS)
     records = statements.flatten(read_table(spark, tables, "access_statements"))
     flat.replace_days(records.withColumn(flat.DAY_COLUMN, utc_day("query_start_time")))

@@ -1,5 +1,7 @@
 """Plans over the edge exports of many warehouse accounts."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.jobs.exports import sync_exports
@@ -40,7 +42,8 @@ def catalog_lookup(spark: SparkSession, tables: str) -> DataFrame:
 
 def sync_extracts(spark: SparkSession, tables: str) -> DataFrame:
     """Publish all valid exports and reject the others whole. Returns one row per export."""
-    return sync_exports(fresh_catalog(spark, tables), read_as_stored(spark, tables, "edge_extracts"))
+    unchecked = read_as_stored(spark, tables, "edge_extracts")
+    return sync_exports(fresh_catalog(spark, tables), unchecked)
 
 
 def publish_process_batches(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,3 +65,11 @@ def extract_diff(spark: SparkSession, tables: str) -> DataFrame:
 def edge_history(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Store and return the periods in which each edge existed, for lookups as of any date."""
     return write_through(exports.edge_versions(read_table(spark, tables, "edge_extracts")), folder)
+
+
+def lineage_as_of(
+    spark: SparkSession, tables: str, moment: datetime = datetime(2025, 2, 10, tzinfo=UTC)
+) -> DataFrame:
+    """Every account's edges as they stood at a past moment, with the period of each."""
+    versions = exports.edge_versions(read_table(spark, tables, "edge_extracts"))
+    return exports.edges_as_of(versions, moment)

@@ -13,6 +13,7 @@ from lineloom.graph.shortcuts import shortcuts
 from lineloom.graph.traversal import closure
 from lineloom.graph.waves import rebuild_waves
 from lineloom.jobs.sync import derive_edges
+from lineloom.operators.statements import column_links
 from lineloom.plans.defaults import KEY_TABLE
 from lineloom.scratch import write_through
 from lineloom.sources.tables import read_table
@@ -28,6 +29,11 @@ def upstream_roots(spark: SparkSession, tables: str) -> DataFrame:
     return impact.upstream_roots(view_links(derive_edges(spark, tables)))
 
 
+def column_origins(spark: SparkSession, tables: str) -> DataFrame:
+    """Every written column with the original columns that it is computed from."""
+    return impact.column_origins(column_links(read_table(spark, tables, "access_statements")))
+
+
 def lineage_components(spark: SparkSession, tables: str) -> DataFrame:
     """The independent islands of the lineage graph, which can be migrated or retired separately."""
     return components(view_links(derive_edges(spark, tables)))

@@ -7,7 +7,8 @@ FROM (
         WHEN s = t THEN 'self_loop'
         WHEN s NOT LIKE 'PRD_%' THEN 'source_prefix'
         ELSE coalesce(
-            (SELECT arg_min(label, priority) FROM deny_rules WHERE s LIKE pattern OR t LIKE pattern),
+            (SELECT arg_min(label, priority) FROM deny_rules
+             WHERE s LIKE pattern OR t LIKE pattern),
             'kept')
     END AS reason
     FROM (SELECT source_object_name AS s, modified_object_name AS t FROM access_history)

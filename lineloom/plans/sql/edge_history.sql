@@ -1,6 +1,7 @@
 -- uses: snapshot_edges
 WITH held AS (
-    SELECT * EXCLUDE (extracted_at, snapshot), list(snapshot) AS seen FROM snapshot_edges GROUP BY ALL
+    SELECT * EXCLUDE (extracted_at, snapshot), list(snapshot) AS seen
+    FROM snapshot_edges GROUP BY ALL
 ), runs AS (
     SELECT * EXCLUDE (seen),
            list_min(list_filter(seen, lambda n: n >= opening AND NOT list_contains(seen, n + 1)))

@@ -5,7 +5,8 @@ WITH RECURSIVE ties AS (
     SELECT DISTINCT src, src FROM ties
     UNION ALL
     SELECT dst, min(l.component_name)
-    FROM labels l JOIN ties ON src = l.object_name JOIN recurring.labels held ON held.object_name = dst
+    FROM labels l JOIN ties ON src = l.object_name
+    JOIN recurring.labels held ON held.object_name = dst
     WHERE l.component_name < held.component_name
     GROUP BY dst
 )

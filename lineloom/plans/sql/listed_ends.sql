@@ -4,5 +4,6 @@ FROM (
            generate_subscripts(inputs, 1)::INT AS list_position, unnest(inputs) AS e
     FROM catalog_entities
     UNION ALL
-    SELECT guid, 'output', generate_subscripts(outputs, 1)::INT, unnest(outputs) FROM catalog_entities
+    SELECT guid, 'output', generate_subscripts(outputs, 1)::INT, unnest(outputs)
+    FROM catalog_entities
 )

@@ -7,12 +7,14 @@ WITH ends AS (
           referencing_object_domain]],
         lambda o: {
             'database': o[1], 'schema': o[2], 'name': o[3], 'domain': o[4],
-            'type_name': replace(replace(lower('snowflake_' || o[4]), ' ', '_'), 'materialized_', ''),
+            'type_name':
+                replace(replace(lower('snowflake_' || o[4]), ' ', '_'), 'materialized_', ''),
             'qualified_name': printf(
                 'snowflake://%s/databases/%s/schemas/%s/%ss/%s%s', snowflake_host,
                 ifnull(o[1], 'None'), ifnull(o[2], 'None'), lower(o[4]),
                 if(o[4] = 'STAGE', '@', ''), o[3]),
-            'display_name': lower(printf('%s.%s.%s', ifnull(o[1], 'None'), ifnull(o[2], 'None'), o[3]))
+            'display_name':
+                lower(printf('%s.%s.%s', ifnull(o[1], 'None'), ifnull(o[2], 'None'), o[3]))
         }) AS pair
     FROM (SELECT * FROM hosted_edges UNION ALL BY NAME SELECT * FROM valid_exported_edges)
 ), named AS (

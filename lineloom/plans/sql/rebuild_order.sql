@@ -1,7 +1,8 @@
 -- uses: dependency_links, dependency_paths
 WITH RECURSIVE stuck AS (
     SELECT descendant_id FROM dependency_paths
-    WHERE ancestor_id IN (SELECT ancestor_id FROM dependency_paths WHERE ancestor_id = descendant_id)
+    WHERE ancestor_id IN (
+        SELECT ancestor_id FROM dependency_paths WHERE ancestor_id = descendant_id)
 ), walks(object_id, steps) AS (
     SELECT unnest([referenced_object_id, referencing_object_id]), 0 FROM object_dependencies
     UNION

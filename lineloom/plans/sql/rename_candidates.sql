@@ -2,7 +2,8 @@
 -- DuckDB measures edits in bytes, so each pair's characters are first mapped to single bytes.
 WITH pairs AS (
     SELECT m.type_name, m.qualified_name, c.qualified_name AS candidate_qualified_name,
-           string_split(m.qualified_name, '/')[-1] AS a, string_split(c.qualified_name, '/')[-1] AS b
+           string_split(m.qualified_name, '/')[-1] AS a,
+           string_split(c.qualified_name, '/')[-1] AS b
     FROM missing_endpoints m JOIN catalog_entities c
       ON m.type_name = c.type_name
      AND string_split(m.qualified_name, '/')[:-2] = string_split(c.qualified_name, '/')[:-2]

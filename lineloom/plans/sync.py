@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lineloom.jobs.scheduled_sync import ScheduledSync
 from lineloom.jobs.sync import SyncSettings, derive_edges, run_mirror, run_sync
 from lineloom.operators import endpoints, reconcile
-from lineloom.operators.processes import process_summary
+from lineloom.operators.processes import catalog_key, process_summary
 from lineloom.operators.validation import validated
 from lineloom.operators.view import attach_host
 from lineloom.plans.defaults import FOCUS, HOST, fresh_catalog
@@ -91,6 +91,15 @@ def near_miss_endpoints(spark: SparkSession, tables: str, host: str = HOST) -> D
     return endpoints.near_misses(missing_endpoints(spark, tables, host), catalog)
 
 
+def recoverable_processes(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
+    """The further processes that a sync publishes if it adopts the catalog's spelling of ends."""
+    edges = validated(hosted_edges(spark, tables, host))
+    catalog = read_table(spark, tables, "catalog_entities")
+    respelled = reconcile.new_processes(endpoints.respell_ends(edges, catalog), catalog)
+    as_spelled = edges.select(*catalog_key("process").values()).toDF(*ENTITY_KEY)
+    return process_summary(respelled.join(as_spelled, ENTITY_KEY, "left_anti"))
+
+
 def rename_candidates(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
     """For each missing object, the catalog entity that it was probably renamed from."""
     catalog = read_table(spark, tables, "catalog_entities")

@@ -32,7 +32,7 @@ class LineageRules:
 
     @classmethod
     def from_file(cls, path: str) -> "LineageRules":
-        """Read rules from TOML, with ``deny_patterns`` as a table. Absent ones keep their default."""
+        """Override defaults from a TOML file, in which ``deny_patterns`` is a table."""
         try:
             given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         except (OSError, tomllib.TOMLDecodeError) as error:

@@ -32,7 +32,8 @@ def close_texts(
     entries = _numbered(relevant, group, "entry")
     segments = _segment_keys(entries, group, "entry", slack=0)
     substrings = _segment_keys(probes, group, "probe", slack=MAX_EDITS)
-    busy = materialize(segments.groupBy("key").count().where(F.col("count") > crowded).drop("count"))
+    sharers = segments.groupBy("key").count()
+    busy = materialize(sharers.where(F.col("count") > crowded).select("key"))
 
     def variants(texts: DataFrame, keys: DataFrame, text: str) -> DataFrame:
         in_crowd = lookup_join(keys, busy, ["key"], "left_semi")
@@ -42,13 +43,14 @@ def close_texts(
     # The optimiser does not know how much the variants multiply, and must not broadcast them.
     entry_variants = variants(entries, segments, "entry").hint("merge")
     by_variant = variants(probes, substrings, "probe").join(entry_variants, "key")
+    distance = F.levenshtein("probe", "entry", MAX_EDITS)
     return (
         by_segment.unionByName(by_variant)
         .select("probe_id", "entry_id")
         .distinct()
         .join(probes, "probe_id")
         .join(entries, ["entry_id", *group])
-        .select(*group, "probe", "entry", F.levenshtein("probe", "entry", MAX_EDITS).alias("distance"))
+        .select(*group, "probe", "entry", distance.alias("distance"))
         .where(F.col("distance") >= 0)
     )
 

@@ -66,7 +66,8 @@ def frequent_pairs(sets: DataFrame, min_owners: int) -> DataFrame:
     """
     folded = materialize(_fold_equal_sets(materialize(sets)))
     totals = folded.groupBy("member").agg(F.sum("weight").alias("total"))
-    members = materialize(lookup_join(folded, totals.where(F.col("total") >= min_owners), ["member"]))
+    common = totals.where(F.col("total") >= min_owners)
+    members = materialize(lookup_join(folded, common, ["member"]))
 
     largest_first = Window.partitionBy("member").orderBy(F.desc("size"), "owner")
     aside = materialize(

@@ -77,11 +77,11 @@ def _json_batches(processes: DataFrame, count: int, batch_size: int) -> DataFram
     Processes are hashed by their unique key into lanes of a few batches each and numbered within
     the lane. That needs no global order, and gives the same batches whenever it is repeated.
     """
-    lanes = count // (batch_size * BATCHES_PER_LANE) + 1
+    lane = F.pmod(F.xxhash64(*ENTITY_KEY), count // (batch_size * BATCHES_PER_LANE) + 1)
     position = F.row_number().over(Window.partitionBy("lane").orderBy("entity.guid")) - 1
     entity = F.struct("guid", *ENTITY_KEY, "name", "inputs", "outputs").cast(WIRE_PROCESS)
     return (
-        processes.select(F.pmod(F.xxhash64(*ENTITY_KEY), lanes).alias("lane"), entity.alias("entity"))
+        processes.select(lane.alias("lane"), entity.alias("entity"))
         .withColumn("batch", F.floor(position / batch_size))
         .groupBy("lane", "batch")
         .agg(F.sort_array(F.collect_list("entity")).alias("entities"))

@@ -8,6 +8,7 @@ derive a table's next version from its current one.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineloom.scaling.joins import lookup_join
 from lineloom.sinks.commits import DELTA, FULL, CommitFolder, Written
 
 MAX_DELTAS = 16
@@ -72,14 +73,17 @@ class KeyedTable:
         self.max_deltas = max_deltas
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Filters on any column reach the snapshot's scan."""
         folders = [self.storage.folder(commit) for commit in self.storage.live_commits()]
-        versions = self.storage.read(folders, f"{self.schema}, withdrawn boolean")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = versions.where(F.col("_age") == 1).drop("_age")
-        return versions.where(~F.col("withdrawn")).drop("withdrawn", "commit")
+        schema = f"{self.schema}, withdrawn boolean"
+        rows = self.storage.read(folders[:1], schema)
+        if folders[1:]:
+            changes = self.storage.read(folders[1:], schema)
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
+            latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            unchanged = lookup_join(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(latest)
+        return rows.where(~F.col("withdrawn")).drop("withdrawn", "commit")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, which hold each key once.

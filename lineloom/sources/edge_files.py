@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lineloom.errors import ValidationError
+from lineloom.scaling.joins import Sized
 from lineloom.schemas import EDGE_EXTRACTS, EXPORT_COLUMNS, OPTIONAL_EDGE_COLUMNS
 
 CSV_DIALECT = {
@@ -43,36 +44,27 @@ def read_edge_files(spark: SparkSession, folder: str) -> DataFrame:
     Raises:
         ValidationError: if a file's header lacks a required column or repeats one.
     """
-    layouts = _files_by_header(spark, folder)
-    for header, files in layouts.items():
-        _check_header(header, files[0])
-    parts = [_read_layout(spark, folder, header, files) for header, files in layouts.items()]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], FILE_ROWS)
-
-
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the folder's listing by first line. Executors read the files; only names come back."""
-    lines = spark.read.text(folder).select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
+    headers = Sized.of(_first_lines(spark, folder))
+    parts = []
+    for line, example_file in headers.rows.groupBy("line").agg(F.min("source_file")).collect():
+        header = [name.lower() for name in next(csv.reader([line]))]
+        _check_header(header, example_file)
+        files = headers.for_join().where(F.col("line") == line)
+        parts.append(_read_layout(spark, folder, header).join(files, "source_file", "left_semi"))
+    return reduce(DataFrame.unionByName, parts, spark.read.schema(FILE_ROWS).csv([]))
+
+
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``source_file`` with its first ``line``."""
+    lines = spark.read.text(folder).withColumn("position", F.monotonically_increasing_id())
+    return (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .groupBy(F.col("_metadata.file_path").alias("source_file"))
+        .agg(F.min_by("value", "position").alias("line"))
     )
-    headers = (
-        lines.where(F.col("file_block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_path").alias("files"))
-    )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for line, files in headers.collect():
-        header = tuple(name.lower() for name in next(csv.reader([line])))
-        layouts.setdefault(header, []).extend(files)
-    return layouts
 
 
-def _check_header(header: tuple[str, ...], example_file: str) -> None:
+def _check_header(header: list[str], example_file: str) -> None:
     lacking = [name for name in EXPORT_COLUMNS if name not in (*header, *OPTIONAL_EDGE_COLUMNS)]
     repeated = [name for name in EXPORT_COLUMNS if header.count(name) > 1]
     for fault, names in (("lacks", lacking), ("repeats", repeated)):
@@ -80,9 +72,8 @@ def _check_header(header: tuple[str, ...], example_file: str) -> None:
             raise ValidationError(f"the header of {example_file} {fault} {', '.join(names)}")
 
 
-def _read_layout(
-    spark: SparkSession, folder: str, header: tuple[str, ...], files: list[str]
-) -> DataFrame:
+def _read_layout(spark: SparkSession, folder: str, header: list[str]) -> DataFrame:
+    """The folder's rows, read as if every file had this header."""
     declared = StructType.fromDDL(FILE_ROWS)
     fields = [
         declared[name] if name in EXPORT_COLUMNS else StructField(f"extra_{index}", StringType())
@@ -95,6 +86,5 @@ def _read_layout(
         .options(**CSV_DIALECT, multiLine="true", nullValue=unused_marker)
         .csv(folder, columnNameOfCorruptRecord="malformed_record")
         .withColumn("source_file", F.col("_metadata.file_path"))
-        .where(F.col("source_file").isin(files))
     )
     return rows.to(declared)

@@ -53,7 +53,7 @@ class LiveEdges(LiveTable):
 
 
 class CatalogState(LiveTable):
-    """Each entity's latest change. Deleted ones stay, so that an older change cannot revive them."""
+    """Each entity's latest change. Deleted ones stay, so an older change cannot revive them."""
 
     name = "catalog_state"
     schema = f"""
@@ -93,7 +93,10 @@ class HourlyActivity(LiveTable):
                 F.window("query_start_time", "1 hour"),
                 database_of(F.col("source_object_name")).alias("source_database"),
             )
-            .agg(F.count("*").alias("records"), F.count("modified_object_name").alias("write_records"))
+            .agg(
+                F.count("*").alias("records"),
+                F.count("modified_object_name").alias("write_records"),
+            )
             .withColumn("hour_start", F.col("window.start"))
             .drop("window")
         )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.times import further_apart, time_slot
@@ -52,9 +52,10 @@ class LoadSessions(StreamJob):
         arrived = self.ledger.append(batch.distinct())
         if arrived.count == 0:
             return
-        stored = self.table.read()
-        touched = self._touched_sessions(arrived.rows, stored.select(*SPAN))
-        covered = F.sequence(time_slot("session_start", self.gap), time_slot("session_end", self.gap))
+        fresh, first_write = self._spans_by_slot(arrived.rows)
+        stored = self.table.read().where(F.col("session_end") >= first_write - self.gap)
+        covered = F.sequence(*[time_slot(end, self.gap) for end in SPAN[1:]])
+        touched = self._touched_sessions(fresh, stored.select(*SPAN))
         slots = touched.withColumn("slot", F.explode(covered))
         slots, extent = materialize_measured(
             slots, first=F.min("slot"), last=F.max("slot"), size=F.sum(row_bytes(slots))
@@ -77,12 +78,19 @@ class LoadSessions(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _touched_sessions(self, writes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The spans of the sessions that hold a new write, once merged with the stored ones."""
-        fresh = writes.groupBy("user_name", "slot").agg(
-            F.min("query_start_time").alias("session_start"),
-            F.max("query_start_time").alias("session_end"),
+    def _spans_by_slot(self, writes: DataFrame) -> tuple[DataFrame, Column]:
+        """Each user's first and last write per slot, and the time of the earliest of all."""
+        spans, measured = materialize_measured(
+            writes.groupBy("user_name", "slot").agg(
+                F.min("query_start_time").alias("session_start"),
+                F.max("query_start_time").alias("session_end"),
+            ),
+            earliest=F.min(F.unix_micros("session_start")),
         )
+        return spans, F.timestamp_micros(F.lit(measured["earliest"]))
+
+    def _touched_sessions(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        """The spans of the sessions that hold a new write, once merged with the stored ones."""
         in_order = Window.partitionBy("user_name").orderBy("session_start", "session_end")
         reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (

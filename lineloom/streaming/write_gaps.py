@@ -56,6 +56,7 @@ class WriteGaps(StreamJob):
         next_write = F.lead("first_write").over(Window.partitionBy(OBJECT).orderBy("slot"))
         return (
             spans.where(F.isnotnull(OBJECT))
-            .select(OBJECT, F.col("last_write").alias("silent_since"), next_write.alias("resumed_at"))
+            .select(OBJECT, "last_write", next_write)
+            .toDF(OBJECT, "silent_since", "resumed_at")
             .where(further_apart("silent_since", F.coalesce("resumed_at", clock), self.silence))
         )

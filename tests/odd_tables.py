@@ -12,7 +12,15 @@ HUB = "PRD_RAW.SHARED.REFERENTIAL_VIDEO"
 DATABASES = ["PRD_RAW", "PRD_RAW", "PRD_INT", "PRD_INT", " PRD_PDT ", "\tPRD_RAW", "prd_int", "DEV"]
 LEAVES = ["A", "B", "AB", "ABC", "É😀", "a/b", "REFERENTIAL😀VIDEO", "X_SI_STO", "TEMP_1", "TEMP_2"]
 DOMAINS = ["TABLE", "TABLE", "TABLE", "VIEW", "MATERIALIZED VIEW", "STAGE", "INTEGRATION"]
-ODD_NAMES = ["", "PRD", "PRD.", "PRD_RAW.S.A.X", "PRD_RAW.S.A.Y", '"prd_raw".S.A', "PRD\n.EVENTS.\\"]
+ODD_NAMES = [
+    "",
+    "PRD",
+    "PRD.",
+    "PRD_RAW.S.A.X",
+    "PRD_RAW.S.A.Y",
+    '"prd_raw".S.A',
+    "PRD\n.EVENTS.\\",
+]
 URLS = [
     "https://bi.example",
     "https://bi.example/r/1",
@@ -46,7 +54,8 @@ def generate(seed: int) -> dict[str, list]:
         "catalog_changes": draw.repeated([draw.change(index) for index in range(150)]),
         "search_pages": [draw.page(index) for index in range(40)],
         "object_reviews": [
-            (index, draw.logged_name(), draw.one(True, False, None), draw.time()) for index in range(40)
+            (index, draw.logged_name(), draw.one(True, False, None), draw.time())
+            for index in range(40)
         ],
         "source_hosts": [(url, "kind", draw.maybe(at(), 0.4)) for url in URLS[::2]],
         "entity_types": [
@@ -76,7 +85,8 @@ class _Draw(random.Random):
 
     def time(self):
         day = self.one(0, 7, 8, 14, 16, 26, 35, 42, 42, 43, 49, 50)
-        return at(days=day, minutes=self.one(0, 0, 30, 60, 61, 1439), microseconds=self.one(0, 0, 1))
+        minute = self.one(0, 0, 30, 60, 61, 1439)
+        return at(days=day, minutes=minute, microseconds=self.one(0, 0, 1))
 
     def table(self):
         return self.one("PRD_RAW", "PRD_INT"), self.one("S", "T"), self.choice(LEAVES)
@@ -117,7 +127,8 @@ class _Draw(random.Random):
     def stage(self, index):
         database, schema, name, _ = self.end()
         url = self.maybe(self.choice(URLS[-7:]) + self.one("", "/", "/x"))
-        return index, self.maybe(database), self.maybe(schema), name, url, at(), self.maybe(at(), 0.7)
+        location = self.maybe(database), self.maybe(schema)
+        return index, *location, name, url, at(), self.maybe(at(), 0.7)
 
     def exports(self):
         edges = [

@@ -73,19 +73,26 @@ TABLES = {
     "entity_types": [("Process", ["Asset"]), ("SnowflakeStageLoadProcess", ["Process"])],
 }
 
-# Source, its domain, target, its domain, stage URL, and what a sync does with the edge.
-EDGES = [
-    ("PRD_RAW.LAND.SALES", "TABLE", "PRD_INT.CORE.MV_SALES", "MATERIALIZED VIEW", None, "missing_target"),
-    ("PRD_RAW.LAND.SALES", "STAGE", "PRD_RAW.LAND.SALES", "TABLE", "blob://lake/sales", "new"),
-    ("PRD_INT.CORE.ORDERS", "TABLE", "PRD_PDT.MART.V_KPI", "VIEW", None, "already_exists"),
-    ("PRD_INT.CORE.V_KPI", "TABLE", "PRD_PDT.MART.V_KPI", "VIEW", "blob://lake/kpi", "missing_source"),
-    ("PRD_RAW.LAND.LEGACY", "STAGE", "PRD_RAW.LAND.OLD", "TABLE", None, "missing_source"),
-    ("PRD_INT.EXT.LEGACY", "STAGE", "PRD_RAW.LAND.OLD", "TABLE", None, "missing_source"),
-    ("PRD_RAW.LAND.SALES", "TABLE", "PRD_INT.CORE.ORDERS", "TABLE", None, "new"),
-    ("PRD_RAW.LAND.SALES", "TABLE", "PRD_INT.CORE.ORDERS", "TABLE", "NULL", "new"),
-    ("PRD_INT.CORE.ORDERS", "TABLE", "DEV_RAW.X.COPY", "TABLE", "NULL", "missing_target"),
-    ("PRD_RAW.LAND.WEB_EVENTS", "TABLE", "PRD_INT.CORE.ORDERS", "TABLE", "NULL", "missing_source"),
-    ("PRDX.T.", "TABLE", "A.B.C", "TABLE", "NULL", "missing_source"),
-]
+# Source, its domain, target, its domain and stage URL, by what a sync does with the edge.
+EDGES_BY_OUTCOME = {
+    "new": [
+        ("PRD_RAW.LAND.SALES", "STAGE", "PRD_RAW.LAND.SALES", "TABLE", "blob://lake/sales"),
+        ("PRD_RAW.LAND.SALES", "TABLE", "PRD_INT.CORE.ORDERS", "TABLE", None),
+        ("PRD_RAW.LAND.SALES", "TABLE", "PRD_INT.CORE.ORDERS", "TABLE", "NULL"),
+    ],
+    "already_exists": [("PRD_INT.CORE.ORDERS", "TABLE", "PRD_PDT.MART.V_KPI", "VIEW", None)],
+    "missing_source": [
+        ("PRD_INT.CORE.V_KPI", "TABLE", "PRD_PDT.MART.V_KPI", "VIEW", "blob://lake/kpi"),
+        ("PRD_RAW.LAND.LEGACY", "STAGE", "PRD_RAW.LAND.OLD", "TABLE", None),
+        ("PRD_INT.EXT.LEGACY", "STAGE", "PRD_RAW.LAND.OLD", "TABLE", None),
+        ("PRD_RAW.LAND.WEB_EVENTS", "TABLE", "PRD_INT.CORE.ORDERS", "TABLE", "NULL"),
+        ("PRDX.T.", "TABLE", "A.B.C", "TABLE", "NULL"),
+    ],
+    "missing_target": [
+        ("PRD_RAW.LAND.SALES", "TABLE", "PRD_INT.CORE.MV_SALES", "MATERIALIZED VIEW", None),
+        ("PRD_INT.CORE.ORDERS", "TABLE", "DEV_RAW.X.COPY", "TABLE", "NULL"),
+    ],
+}
+EDGES = [(*edge, outcome) for outcome, edges in EDGES_BY_OUTCOME.items() for edge in edges]
 
 NEW_PROCESSES = [process_between(SALES_STAGE, SALES), process_between(SALES, ORDERS)]

@@ -87,7 +87,8 @@ def run_sql(tables: str, text: str) -> pa.Table:
         connection.execute("SET timezone = 'UTC'")
         for name in TABLES:
             path = Path(tables) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(text).to_arrow_table()
 
 

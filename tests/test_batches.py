@@ -2,8 +2,6 @@ import json
 import uuid
 from pathlib import Path
 
-import pytest
-
 from lineloom.operators.processes import build_processes
 from lineloom.sinks.batches import deliver_processes, read_batches
 from tests.support import START, dicts, frame

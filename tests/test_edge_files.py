@@ -59,7 +59,8 @@ def test_values_survive_the_files_and_loading_twice_doubles_nothing(spark, tmp_p
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, store):
     write_csv(tmp_path / "in" / "plain file [1].csv", SOUND)
     write_csv(tmp_path / "in" / "no_url.csv", without(SOUND, "STAGE_URL"), newline="\r\n")
-    folder = write_csv(tmp_path / "in" / "shuffled.csv", {"NOTE": "x", **dict(reversed(SOUND.items()))})
+    shuffled = {"NOTE": "x", **dict(reversed(SOUND.items()))}
+    folder = write_csv(tmp_path / "in" / "shuffled.csv", shuffled)
     loader = EdgeFileLoader(spark, store)
     loader.load(folder)
     assert bag(loader.outcome()) == {

@@ -14,11 +14,20 @@ from lineloom.operators.view import focus_on
 from lineloom.plans import edges, steps, sync
 from lineloom.rules import LineageRules
 from lineloom.scaling import joins
-from lineloom.schemas import EDGE_COLUMNS, FLOW_COLUMNS, LINK_COLUMNS, SOURCE_NAME_COLUMNS, text_fields
+from lineloom.schemas import (
+    EDGE_COLUMNS,
+    FLOW_COLUMNS,
+    LINK_COLUMNS,
+    SOURCE_NAME_COLUMNS,
+    text_fields,
+)
 from tests import small_warehouse
 from tests.small_warehouse import end
 from tests.support import assert_matches_sql, at, bag, frame, values, write_tables
 
+STAGE_VALUES = ["PRD_RAW", " PRD_INT", "DEV"], ["S", None], ["A", "B", None], ["u", None]
+LOGGED_NAMES = ["PRD_A.S.T", "PRD_A.S.T.U", "PRDB", "DEV.S.T", "PRD_TEMPS", None]
+
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
 
 
@@ -35,7 +44,7 @@ def test_small_warehouse_gives_the_edges_and_outcomes_worked_out_by_hand(spark,
 
 
 @few_examples
-@given(rows_of(["PRD_RAW", " PRD_INT", "DEV"], ["S", None], ["A", "B", None], ["u", None], max_size=4))
+@given(rows_of(*STAGE_VALUES, max_size=4))
 def test_declared_edges_equal_the_product_of_dependencies_and_stages(spark, stages):
     sources = list(product(["D", None], ["S", None], ["N", "X_SI_STO", None]))
     dependencies = [
@@ -56,7 +65,7 @@ def test_declared_edges_equal_the_product_of_dependencies_and_stages(spark, stag
 
 
 @few_examples
-@given(rows_of(*[["PRD_A.S.T", "PRD_A.S.T.U", "PRDB", "DEV.S.T", "PRD_TEMPS", None]] * 2, max_size=30))
+@given(rows_of(LOGGED_NAMES, LOGGED_NAMES, max_size=30))
 def test_observed_edges_equal_the_self_join_of_the_log(spark, records):
     def pieces(name):
         return (name.split(".") + ["", ""])[:3]
@@ -71,7 +80,7 @@ def test_observed_edges_equal_the_self_join_of_the_log(spark, records):
     assert bag(result, *LINK_COLUMNS) == Counter(expected)
 
 
-def test_declared_edges_are_the_same_when_locations_are_too_many_to_broadcast(spark, odd, monkeypatch):
+def test_locations_too_many_to_broadcast_give_the_same_edges(spark, odd, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_matches_sql(edges.declared_edges(spark, odd), odd, "declared_edges")
 
@@ -84,7 +93,8 @@ def test_without_a_stage_in_scope_only_observed_edges_remain(spark, tmp_path):
 
 def test_other_rules_give_other_edges(spark, warehouse):
     rules = LineageRules(databases=("DEV_RAW",), source_pattern="DEV%", deny_patterns=())
-    assert values(derive_edges(spark, warehouse, rules), "referencing_object_name") == ["ORDERS", "V"]
+    derived = derive_edges(spark, warehouse, rules)
+    assert values(derived, "referencing_object_name") == ["ORDERS", "V"]
 
 
 def test_focus_keeps_one_hop_in_both_directions(spark, warehouse):

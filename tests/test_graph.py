@@ -38,7 +38,8 @@ def chain(length, prefix="n"):
 def tangle():
     """Small cycles that feed each other, with tails and separate islands."""
     draw = random.Random(11)
-    steps = [(node, node + draw.choice([-2, -1, 1, 1, 2, 3])) for node in draw.choices(range(60), k=95)]
+    starts = draw.choices(range(60), k=95)
+    steps = [(node, node + draw.choice([-2, -1, 1, 1, 2, 3])) for node in starts]
     return sorted({(f"n{a}", f"n{b}") for a, b in steps})
 
 
@@ -66,7 +67,8 @@ class TestAgainstBruteForce:
         assert bag(cycle_groups(links_of(spark, tangle))) == expected != {}
 
     def test_components(self, spark, tangle, reach):
-        islands = {node: distances(tangle + [pair[::-1] for pair in tangle], node) for node in reach}
+        undirected = tangle + [pair[::-1] for pair in tangle]
+        islands = {node: distances(undirected, node) for node in reach}
         expected = Counter((node, min(island), len(island)) for node, island in islands.items())
         assert bag(components(links_of(spark, tangle))) == expected
 
@@ -93,15 +95,16 @@ def test_a_long_ring_takes_few_passes(spark):
 
 
 def test_a_hub_in_the_middle_is_not_expanded_into_all_its_paths(spark):
-    spokes = range(20_000)
-    pairs = [pair for n in spokes for pair in ((f"in{n}", "hub"), ("hub", f"out{n}"), (f"in{n}", f"out{n}"))]
-    assert bag(shortcuts(links_of(spark, pairs)), "detour_hops") == {(2,): len(spokes)}
+    direct = [(f"in{index}", f"out{index}") for index in range(20_000)]
+    by_hub = [link for source, target in direct for link in ((source, "hub"), ("hub", target))]
+    assert bag(shortcuts(links_of(spark, direct + by_hub)), "detour_hops") == {(2,): len(direct)}
 
 
 def test_reach_beyond_the_sketch_size_settles_on_a_cycle_and_stays_close(spark):
     pairs = [("a", "b"), ("b", "a"), ("b", "c")]
     pairs += [(hub, f"{hub}{index}") for hub in "abc" for index in range(5000)]
-    estimates = {row["object_name"]: row["reach"] for row in dicts(scores.downstream_reach(links_of(spark, pairs)))}
+    rows = dicts(scores.downstream_reach(links_of(spark, pairs)))
+    estimates = {row["object_name"]: row["reach"] for row in rows}
     assert [estimates[hub] for hub in "abc"] == pytest.approx([15_002, 15_002, 5000], rel=0.1)
     assert estimates["a0"] == 0
 
@@ -127,7 +130,8 @@ def test_planted_domains_are_found_despite_a_table_that_all_read(spark):
     pairs += [(one[0], other[1]) for one, other in pairwise(teams)]
     pairs += [("DB.SHARED.HUB", table) for tables in teams for table in tables]
     members = defaultdict(set)
-    for row in dicts(propose_domains(links_of(spark, pairs)).where("object_name != 'DB.SHARED.HUB'")):
+    proposals = propose_domains(links_of(spark, pairs))
+    for row in dicts(proposals.where("object_name != 'DB.SHARED.HUB'")):
         members[row["community_name"], row["proposed_domain"]].add(row["object_name"])
     found = sorted((domain, tables) for (_, domain), tables in members.items())
     assert found == [(f"TEAM{team}", set(tables)) for team, tables in enumerate(teams)]

@@ -27,7 +27,8 @@ def history(spark, larger_sample):
 
 def test_noise_is_recognised_and_test_verdicts_do_not_leak(spark, larger_sample, history, store):
     verdicts = read_table(spark, larger_sample, "object_reviews")
-    flipped = verdicts.withColumn("is_noise", F.col("is_noise") != (F.col("reviewed_at") >= TEST_FROM))
+    is_test = F.col("reviewed_at") >= TEST_FROM
+    flipped = verdicts.withColumn("is_noise", F.col("is_noise") != is_test)
     honest = classify_noise(history, verdicts, TEST_FROM, f"{store}/honest")
     misled = classify_noise(history, flipped, TEST_FROM, f"{store}/misled")
     assert honest.held_out_auc >= 0.8
@@ -80,7 +81,8 @@ def test_clusters_are_tight_and_objects_sit_in_their_nearest(history):
 
 
 def test_profiles_ignore_nulls_repeats_and_self_loops_as_partners(spark):
-    records = [access("A", "B", "q1"), access("A", "A", "q2"), access(None, "B", "q3"), access("A", None, "q1")]
+    records = [access("A", "B", "q1"), access("A", "A", "q2")]
+    records += [access(None, "B", "q3"), access("A", None, "q1")]
     clustered = usage_clusters(frame(spark, records * 2, "access_history"))
     assert bag(clustered.drop("cluster_id")) == {("A", 2, 1, 0, 1): 1, ("B", 0, 2, 1, 0): 1}
 
@@ -88,7 +90,8 @@ def test_profiles_ignore_nulls_repeats_and_self_loops_as_partners(spark):
 def test_lineage_hidden_from_the_catalog_is_suggested_again(spark, larger_sample, history, store):
     catalog = read_table(spark, larger_sample, "catalog_entities")
     target, source = (F.get(side, 0)["qualified_name"] for side in ("outputs", "inputs"))
-    is_hidden = (target.startswith(f"snowflake://{HOST}/") & (F.crc32(target) % 4 == 0)).eqNullSafe(True)
+    in_warehouse = target.startswith(f"snowflake://{HOST}/")
+    is_hidden = (in_warehouse & (F.crc32(target) % 4 == 0)).eqNullSafe(True)
     hidden = set(bag(catalog.where(is_hidden).select(target.alias("t"), source.alias("s"))))
     dependencies = read_table(spark, larger_sample, "object_dependencies")
 
@@ -104,12 +107,16 @@ def test_lineage_hidden_from_the_catalog_is_suggested_again(spark, larger_sample
 
 def test_a_night_of_copying_out_is_flagged_and_routine_is_not(spark):
     draw = random.Random(1)
+    usual_sources = [f"PRD.SALES.T{index}" for index in range(4)]
     routine = [
-        access(f"PRD.SALES.T{draw.randrange(4)}", "PRD.MART.F", f"{user}{day}", user, days=day, hours=hour)
+        access(draw.choice(usual_sources), "PRD.MART.F", f"{user}{day}", user, days=day, hours=hour)
         for day in range(60)
         for user, hour in [("ann", draw.choice([9, 10])), (None, 3)]
     ]
-    burst = [access("PRD.HR.PAY", "SANDBOX.X.COPY", f"leak{n}", days=30, hours=3) for n in range(50)]
+    # The leak is made up for the test.
+    burst = [
+        access("PRD.HR.PAY", "SANDBOX.X.COPY", f"leak{n}", days=30, hours=3) for n in range(50)
+    ]
     harmless = [
         access("PRD.SALES.NEW", "PRD.MART.F", "one new table", days=40, hours=11),
         access("PRD.HR.PAY", "SANDBOX.X.COPY", "first day at work", "newcomer", hours=3),

@@ -33,7 +33,8 @@ def test_removing_duplicates_points_processes_at_the_survivor(spark, tmp_path, s
         entity("process", "Process", "p", inputs=ends),
     ]
     catalog = CatalogCopy(spark, write_tables(tmp_path, catalog_entities=entities), store)
-    assert set(bag(remove_duplicates(catalog), "guid", "kept_guid")) == {("old", "new"), ("twin", "new")}
+    removed = remove_duplicates(catalog)
+    assert set(bag(removed, "guid", "kept_guid")) == {("old", "new"), ("twin", "new")}
     after = by_guid(catalog)
     assert set(after) == {"new", "process"}
     pointers = [end and [end["guid"]] for end in after["process"]["inputs"]]
@@ -57,7 +58,8 @@ def test_an_edge_that_left_and_returned_is_absent_in_between(spark):
     def exported(week, name):
         return week, at(weeks=week), "h", None, None, name, "T", "D", "S", "N", "T", None, "BY_ID"
 
-    rows = [exported(week, "steady") for week in range(3)] + [exported(0, "shy"), exported(2, "shy")]
+    weeks = [["shy", "steady"], ["steady"], ["shy", "steady"]]
+    rows = [exported(week, name) for week, names in enumerate(weeks) for name in names]
     versions = edge_versions(frame(spark, rows, "edge_extracts"))
-    held = [values(edges_as_of(versions, at(weeks=week)), "referenced_object_name") for week in (0, 1, 9)]
-    assert held == [["shy", "steady"], ["steady"], ["shy", "steady"]]
+    for week, names in zip([0, 1, 9], weeks):
+        assert values(edges_as_of(versions, at(weeks=week)), "referenced_object_name") == names

@@ -81,15 +81,17 @@ def test_a_stopped_purge_is_finished_by_a_rerun_and_recorded_once(catalog, monke
         Purge(catalog).host(HOST)
     assert gone_from(catalog) == set()
     Purge(catalog).host(HOST)
-    assert sorted(gone_from(catalog)) == values(catalog.deletions.read(), "guid") == ["report", "service"]
+    assert gone_from(catalog) == {"report", "service"}
+    assert values(catalog.deletions.read(), "guid") == ["report", "service"]
 
 
-def test_an_entity_under_two_retired_hosts_counts_twice_but_is_recorded_once(spark, catalog, caplog):
+def test_an_entity_of_two_retired_hosts_counts_twice_but_is_recorded_once(spark, catalog, caplog):
     hosts = [(HOST, "bi", START), (f"{HOST}/r", "bi", START), ("x://idle", "bi", START)]
     hosts.append((f"{HOST}.org", "bi", None))
     report = Purge(catalog).retired_hosts(frame(spark, hosts, "source_hosts"))
     assert set(bag(report)) == {(HOST, 2, 2), (f"{HOST}/r", 1, 1), ("x://idle", 0, 0)}
-    assert sorted(gone_from(catalog)) == values(catalog.deletions.read(), "guid") == ["report", "service"]
+    assert gone_from(catalog) == {"report", "service"}
+    assert values(catalog.deletions.read(), "guid") == ["report", "service"]
     assert "no entity matches x://idle" in caplog.text
 
 

@@ -18,7 +18,7 @@ SETS = "owner int, member int"
 
 @pytest.fixture
 def like_a_cluster(session_settings):
-    """Thresholds scaled down until a few thousand rows are too many to broadcast or to leave skewed."""
+    """Thresholds so low that a few thousand rows are too many to broadcast or to leave skewed."""
     session_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,7 +34,8 @@ def like_a_cluster(session_settings):
 def hot_rows(spark):
     """A third of the rows have key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(30_000, numPartitions=16).select("id", key.alias("key"), F.md5(F.hex("id")).alias("load"))
+    rows = spark.range(30_000, numPartitions=16)
+    return rows.withColumns({"key": key, "load": F.md5(F.hex("id"))})
 
 
 def largest_share(rows):
@@ -62,19 +63,20 @@ def test_only_measured_small_rows_are_broadcast(hot_rows, like_a_cluster, monkey
 
 
 def test_a_tiled_join_equals_a_plain_one(spark):
-    left = [(key, index) for key, size in [("hot", 40), ("cold", 1), ("lone", 3)] for index in range(size)]
+    left = [("cold", 0), ("lone", 0), *[("hot", index) for index in range(40)]]
     right = [("hot", 1), ("hot", 1), ("hot", 2), ("cold", 3), ("other", 4)]
-    joined = tiled_join(frame(spark, left, "k string, a int"), frame(spark, right, "k string, b int"), ["k"], 4)
-    assert bag(joined) == Counter((k, a, b) for (k, a), (same, b) in product(left, right) if k == same)
+    left, right = frame(spark, left, "k string, a int"), frame(spark, right, "k string, b int")
+    assert bag(tiled_join(left, right, ["k"], tile_rows=4)) == bag(left.join(right, "k"))
 
 
 def test_a_running_maximum_is_carried_over_slices_without_any_value(spark):
-    marks = {("hot", 3): 5, ("hot", 150): 2, ("hot", 151): 9, (None, 0): 1}
-    rows = [(group, step, marks.get((group, step))) for group in ("hot", "idle", None) for step in range(200)]
-    expected = Counter(
-        (group, step, max((v for (g, s), v in marks.items() if g == group and s <= step), default=None))
-        for group, step, _ in rows
-    )
+    marks = {"hot": {3: 5, 150: 2, 151: 9}, "idle": {}, None: {0: 1}}
+
+    def best(group, step):
+        return max((mark for when, mark in marks[group].items() if when <= step), default=None)
+
+    rows = [(group, step, marks[group].get(step)) for group, step in product(marks, range(200))]
+    expected = Counter((group, step, best(group, step)) for group, step, _ in rows)
     timeline = frame(spark, rows, "g string, step int, mark int")
     result = running_max(timeline, ["g"], ["step"], F.col("mark"), "best")
     assert bag(result, "g", "step", "best") == expected
@@ -122,7 +124,10 @@ def sets():
     """Variations of a few sets, with exact copies, a member of nearly all, and two giants."""
     draw = random.Random(5)
     themes = [set(draw.sample(range(1, 40), draw.randint(3, 11))) for _ in range(8)]
-    varied = [draw.choice(themes) ^ set(draw.sample(range(40), draw.randint(0, 2))) ^ {0} for _ in range(90)]
+    varied = [
+        draw.choice(themes) ^ set(draw.sample(range(40), draw.randint(0, 2))) ^ {0}
+        for _ in range(90)
+    ]
     return dict(enumerate([*varied, set(range(60)), set(range(42))]))
 
 

@@ -1,3 +1,5 @@
+import json
+
 from lineloom.jobs.maintenance import SearchPageLoader
 from tests.support import at, bag, frame
 
@@ -40,7 +42,8 @@ def test_a_page_that_is_not_wholly_well_formed_gives_no_hits(spark, store):
 
 
 def test_odd_items_are_quarantined_without_spoiling_their_page(spark, store):
-    body = ' {"offset": "?", "value": [7, null, {"id": null}, "{\\"id\\": \\"no\\"}", {"id": ""}]}\n'
+    items = [7, None, {"id": None}, '{"id": "only text"}', {"id": ""}]
+    body = f" {json.dumps({'offset': '?', 'value': items})}\n"
     loader = load(spark, store, [body, '{"value": []}'])
     assert bag(loader.entities.read(), "guid") == {("",): 1}
     quarantined = bag(loader.quarantine.read(), "position", "problem")
@@ -48,6 +51,7 @@ def test_odd_items_are_quarantined_without_spoiling_their_page(spark, store):
 
 
 def test_the_latest_hit_wins_even_with_absent_fields(spark, store):
-    older = '{"value": [{"id": "x", "entityType": "t", "name": "old"}]}'
-    newer = '{"value": [{"id": "x", "name": "first"}, {"id": "x", "name": "\\u00e9\\n", "more": [1]}]}'
-    assert bag(load(spark, store, [older, newer]).entities.read()) == {("x", None, None, "é\n", at(), 3): 1}
+    older = [{"id": "x", "entityType": "t", "name": "old"}]
+    newer = [{"id": "x", "name": "first"}, {"id": "x", "name": "é\n", "more": [1]}]
+    loader = load(spark, store, [json.dumps({"value": hits}) for hits in (older, newer)])
+    assert bag(loader.entities.read()) == {("x", None, None, "é\n", at(), 3): 1}

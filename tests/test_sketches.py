@@ -18,7 +18,8 @@ def records():
         source = draw.choice(["hub", f"busy{draw.randrange(40)}", *[f"rare{index}"] * 3])
         row = access(source, None, f"q{index // 2}", f"u{draw.randrange(3000)}", days=index % 2)
         rows.append(row | {"loaded_at": at(days=index % 2, seconds=draw.expovariate(0.01) - 5)})
-    return [*rows, *rows[:100], access(None, "T"), access("x", None, user=None), access("y", None, "", "")]
+    blanks = [access(None, "T"), access("x", None, user=None), access("y", None, "", "")]
+    return [*rows, *rows[:100], *blanks]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def test_audiences_are_within_five_percent(spark, tables, records):
 
 
 def test_no_heavy_source_is_missed_and_no_light_one_listed(spark, tables, records):
-    listed = grouped(dicts(usage.approx_heavy_sources(spark, tables)), lambda row: row["access_day"])
+    estimates = dicts(usage.approx_heavy_sources(spark, tables))
+    listed = grouped(estimates, lambda row: row["access_day"])
     for day, rows in grouped(records, day_of).items():
         counts = Counter(row["source_object_name"] for row in rows if row["source_object_name"])
         total = counts.total()

@@ -23,7 +23,7 @@ PLANS = [
 
 
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
-def test_batches_order_and_a_stop_do_not_change_the_result(spark, tmp_path, store, monkeypatch, plan):
+def test_batches_order_and_a_stop_change_nothing(spark, tmp_path, store, monkeypatch, plan):
     rows = odd_tables.generate(seed=2)
     tables = write_tables(tmp_path, catalog_entities=rows["catalog_entities"])
     write = CommitFolder.write

@@ -64,6 +64,13 @@ def test_one_invalid_edge_stops_the_sync_before_anything_is_published(spark, tmp
     assert CatalogCopy(spark, tables, store).entities.storage.commits() == []
 
 
+def test_respelling_finds_a_materialized_view_that_is_filed_as_a_view(spark, warehouse, store):
+    published = run_sync(spark, SyncSettings(HOST, warehouse, store, respell=True))
+    filed_as = f"{BASE}/PRD_INT/schemas/CORE/views/MV_SALES"
+    recovered = small_warehouse.process_between(SALES, filed_as)
+    assert values(published.rows, "qualified_name") == [*NEW_PROCESSES, recovered]
+
+
 def test_missing_settings_are_all_named():
     with pytest.raises(SettingsError, match="host, store"):
         SyncSettings(" ", "tables", None)
@@ -100,7 +107,8 @@ def test_scheduled_runs_take_each_record_once_and_survive_a_stop(spark, tmp_path
     def flow_into(name, day):
         return access("PRD_RAW.S.A", f"PRD_RAW.S.{name}", days=day)
 
-    known = [entity(name, "snowflake_table", f"{BASE}/PRD_RAW/schemas/S/tables/{name}") for name in "ABCDE"]
+    folder = f"{BASE}/PRD_RAW/schemas/S/tables"
+    known = [entity(name, "snowflake_table", f"{folder}/{name}") for name in "ABCDE"]
     history = [flow_into("B", 0), flow_into("C", 1), flow_into("B", 1), flow_into("D", 2)]
     tables = write_tables(tmp_path, catalog_entities=known, access_history=history)
     catalog = CatalogCopy(spark, tables, store)
