@@ -12,41 +12,47 @@ Two exact filters propose the pairs that are then measured:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.scaling.joins import lookup_join, scatter
+from lineloom.scaling.joins import lookup_join, scatter, tiled_join
 from lineloom.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
-CROWDED_SEGMENT = 64
 
 
 def close_texts(
-    probes: DataFrame, entries: DataFrame, group: list[str], crowded: int = CROWDED_SEGMENT
+    probes: DataFrame, entries: DataFrame, group: list[str], crowded: int | None = None
 ) -> DataFrame:
     """Pair each ``probe`` with every ``entry`` of its group at a ``distance`` of at most two.
 
-    ``crowded`` only chooses between the two filters and has no effect on the result.
+    Variants take over where more than ``crowded`` entries share a segment; by default, where they
+    outnumber the variants of one of them. The choice has no effect on the result.
     """
     probes = _numbered(probes, group, "probe")
     relevant = lookup_join(entries, probes.select(*group).distinct(), group, "left_semi")
     entries = _numbered(relevant, group, "entry")
     segments = _segment_keys(entries, group, "entry", slack=0)
     substrings = _segment_keys(probes, group, "probe", slack=MAX_EDITS)
-    sharers = segments.groupBy("key").count()
-    busy = materialize(sharers.where(F.col("count") > crowded).select("key"))
 
-    def variants(texts: DataFrame, keys: DataFrame, text: str) -> DataFrame:
-        in_crowd = lookup_join(keys, busy, ["key"], "left_semi")
-        return _variant_keys(texts.join(in_crowd, f"{text}_id", "left_semi"), group, text)
-
-    by_segment = substrings.join(lookup_join(segments, busy, ["key"], "left_anti"), "key")
-    # The optimiser does not know how much the variants multiply, and must not broadcast them.
-    entry_variants = variants(entries, segments, "entry").hint("merge")
-    by_variant = variants(probes, substrings, "probe").join(entry_variants, "key")
+    limit = F.pow(F.max(F.length("entry")), 2) / 2 if crowded is None else F.lit(crowded)
+    shared_keys = materialize(
+        segments.groupBy("key")
+        .agg((F.count("*") > limit).alias("crowded"))
+        .join(substrings.select("key").distinct(), "key", "left_semi")
+    )
+    segments, substrings = (
+        materialize(lookup_join(keys, shared_keys, ["key"])) for keys in (segments, substrings)
+    )
     distance = F.levenshtein("probe", "entry", MAX_EDITS)
+    by_segment = tiled_join(_uncrowded(substrings), _uncrowded(segments), ["key"])
+    # The optimiser does not know how much the variants multiply, and must not broadcast them.
+    by_variant = _variant_keys(substrings, "probe").join(
+        _variant_keys(segments, "entry").hint("merge"), "key"
+    )
+    ids = ["probe_id", "entry_id"]
     return (
-        by_segment.unionByName(by_variant)
-        .select("probe_id", "entry_id")
+        by_segment.where(distance >= 0)
+        .select(*ids)
+        .union(by_variant.select(*ids))
         .distinct()
         .join(probes, "probe_id")
         .join(entries, ["entry_id", *group])
@@ -56,7 +62,7 @@ def close_texts(
 
 
 def _numbered(texts: DataFrame, group: list[str], text: str) -> DataFrame:
-    """The distinct texts with a pinned id, which is all that their many keys have to carry."""
+    """The distinct texts with a pinned id, so that their many keys need not carry the group."""
     distinct = texts.select(*group, text).distinct()
     return materialize(distinct.withColumn(f"{text}_id", F.monotonically_increasing_id()))
 
@@ -64,39 +70,45 @@ def _numbered(texts: DataFrame, group: list[str], text: str) -> DataFrame:
 def _segment_keys(texts: DataFrame, group: list[str], text: str, slack: int) -> DataFrame:
     """Hash each place where a segment of a text within ``slack`` edits of this one could lie.
 
-    An entry that is ``growth`` longer has a whole segment here at an offset of ``shift`` only if
-    the edits before and after that segment, ``|shift|`` and ``|growth + shift|``, fit the slack.
+    An entry that is ``growth`` longer has its segment number ``index`` here, moved by ``shift``,
+    only if the edits before and after that segment can account for both.
     """
     offsets = range(-slack, slack + 1)
-    places = [
-        F.struct(
-            F.lit(growth).alias("growth"), F.lit(index).alias("index"), F.lit(shift).alias("shift")
-        )
+    places = ", ".join(
+        f"({growth} AS growth, {index} AS index, {shift} AS shift)"
         for growth in offsets
         for index in range(SEGMENTS)
         for shift in offsets
         if abs(shift) <= index and abs(growth + shift) <= MAX_EDITS - index
-    ]
+    )
     length = F.length(text) + F.col("growth")
     start, end = (F.floor(length * (F.col("index") + step) / SEGMENTS) for step in (0, 1))
     segment = F.substring(text, start + F.col("shift") + 1, end - start)
-    return texts.select("*", F.inline(F.array(*places))).select(
-        f"{text}_id", F.xxhash64(*group, length, "index", segment).alias("key")
+    return (
+        texts.select(f"{text}_id", text, F.xxhash64(*group).alias("group_hash"))
+        .selectExpr("*", f"inline(array({places}))")
+        .withColumn("key", F.xxhash64("group_hash", length, "index", segment))
+        .drop("growth", "index", "shift")
     )
 
 
-def _variant_keys(texts: DataFrame, group: list[str], text: str) -> DataFrame:
-    """Hash the text without any two, one or none of its characters.
+def _uncrowded(keys: DataFrame) -> DataFrame:
+    return keys.where(~F.col("crowded")).drop("crowded", "group_hash")
+
+
+def _variant_keys(keys: DataFrame, text: str) -> DataFrame:
+    """Hash each text of a crowded segment without any two, one or none of its characters.
 
     Deleting at a position past the end deletes nothing.
     """
+    texts = keys.where("crowded").select(f"{text}_id", text, "group_hash").distinct()
     past_end = F.length(text) + 1
     variant = _without(_without(F.col(text), F.col("first")), F.col("second"))
-    halfway = texts.withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
     return (
-        scatter(halfway, f"{text}_id", "first")
+        scatter(texts, f"{text}_id")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
         .withColumn("second", F.explode(F.sequence("first", F.greatest("first", past_end - 1))))
-        .select(f"{text}_id", F.xxhash64(*group, variant).alias("key"))
+        .select(f"{text}_id", F.xxhash64("group_hash", variant).alias("key"))
         .distinct()
     )
 

@@ -96,7 +96,7 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize("crowded", [0, 5, 10_000], ids=["variants", "both", "segments"])
+@pytest.mark.parametrize("crowded", [0, None, 10_000], ids=["variants", "both", "segments"])
 def test_no_close_text_is_overlooked_by_either_filter(spark, crowded):
     draw = random.Random(3)
 
@@ -119,6 +119,14 @@ def test_no_close_text_is_overlooked_by_either_filter(spark, crowded):
     assert set(bag(found)) == expected
 
 
+def test_a_large_group_with_one_prefix_is_searched_without_comparing_all_pairs(spark):
+    tail = F.substring(F.md5(F.hex("id")), 1, 10)
+    names = spark.range(40_000).withColumns({"g": F.lit("x"), "tail": tail})
+    entries = names.withColumn("entry", F.concat(F.lit("LOAD_"), "tail"))
+    probes = names.withColumn("probe", F.concat(F.lit("LOAD_"), "tail", F.lit("Z")))
+    assert close_texts(probes, entries, ["g"]).where("distance = 1").count() == 40_000
+
+
 @pytest.fixture(scope="module")
 def sets():
     """Variations of a few sets, with exact copies, a member of nearly all, and two giants."""
