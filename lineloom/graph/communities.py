@@ -108,7 +108,7 @@ def _move_nodes(ties: DataFrame, nodes: DataFrame, scale: int, level: int) -> Si
     state = keep(nodes.withColumn("group", F.col("node")))
     for may_move in (to_heavier, to_heavier, every_other):
         state = keep(_sweep(ties, state, scale, may_move))
-    return Sized(state.rows.select("node", "group"), state.size_bytes)
+    return state.bounding(state.rows.select("node", "group"))
 
 
 def _sweep(ties: DataFrame, state: Sized, scale: int, may_move: Column) -> DataFrame:
@@ -121,8 +121,7 @@ def _sweep(ties: DataFrame, state: Sized, scale: int, may_move: Column) -> DataF
         .groupBy(F.col("src").alias("node"), "choice")
         .agg(F.sum("weight").alias("pull"))
     )
-    # There are no more groups than nodes, so the state's size bounds that of their masses.
-    masses = Sized(state.rows.groupBy("group").sum("degree"), state.size_bytes).for_join()
+    masses = state.bounding(state.rows.groupBy("group").sum("degree")).for_join()
     options = lookup_join(pulls, state.for_join(), ["node"])
     options = lookup_join(options, masses.toDF("group", "own_mass"), ["group"])
     options = lookup_join(options, masses.toDF("choice", "mass"), ["choice"])

@@ -14,13 +14,12 @@ from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.scaling.joins import lookup_join
 from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS
 from lineloom.scratch import materialize
+from lineloom.sources.literals import one_row
 
 
 def downstream_of(links: DataFrame, start: str) -> DataFrame:
     """Everything that depends on ``start``, with its distance and the source it is reached by."""
-    seed = links.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("origin"), F.lit(start).alias("node")
-    )
+    seed = one_row(links.sparkSession, origin=0, node=start)
     reached = breadth_first(seed, links).select("node", "hops")
     steps = lookup_join(links, reached.toDF("src", "source_hops"), ["src"])
     return (
@@ -89,9 +88,7 @@ def incident_spread(history: DataFrame, corrupted: str, since: datetime) -> Data
         later_runs = along(runs, changed).where(F.col("ran_at") > F.col("value"))
         return later_runs.select("node", F.col("ran_at").alias("value"))
 
-    first = history.sparkSession.range(1, numPartitions=1).select(
-        F.lit(corrupted).alias("node"), F.lit(since).alias("value")
-    )
+    first = one_row(history.sparkSession, node=corrupted, value=since)
     return spread(first, taints, F.min).toDF("object_name", "tainted_at")
 
 

@@ -84,11 +84,10 @@ class NumberedGraph:
         names = Sized(kept, measured["size"] or 0)
         return cls(names, measured["nodes"], materialize(relabel(links, names)))
 
-    def named(self, values: DataFrame, how: str = "inner") -> DataFrame:
-        """Replace ``node`` by ``object_name``. With ``left``, nodes without a value stay."""
-        return self.names.rows.join(values, "node", how).drop("node")
+    def named(self, values: DataFrame) -> DataFrame:
+        """Every ``object_name`` with the values of its ``node``, null if it has none."""
+        return self.names.rows.join(values, "node", "left").drop("node")
 
     def named_links(self, links: DataFrame) -> DataFrame:
         """Replace the numbers in ``src`` and ``dst`` by names."""
-        by_number = self.names.rows.select("node", "object_name")
-        return relabel(links, Sized(by_number, self.names.size_bytes))
+        return relabel(links, self.names.bounding(self.names.rows.select("node", "object_name")))

@@ -21,8 +21,7 @@ def compose(merges: list[Sized]) -> DataFrame:
     final = merges[-1]
     for merge in reversed(merges[:-1]):
         moved = lookup_join(merge.rows, final.for_join().toDF("group", "later"), ["group"], "left")
-        groups = moved.select("node", F.coalesce("later", "group").alias("group"))
-        final = Sized(groups, merge.size_bytes)
+        final = merge.bounding(moved.select("node", F.coalesce("later", "group").alias("group")))
     return final.rows
 
 

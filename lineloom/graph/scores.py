@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lineloom.graph.links import NumberedGraph, reverse
 from lineloom.graph.passes import keep_measured
 from lineloom.graph.traversal import along, spread
-from lineloom.scaling.joins import Sized, lookup_join
+from lineloom.scaling.joins import lookup_join
 from lineloom.scratch import materialize
 
 # A sketch keeps 2^11 hashes: it is exact up to that many objects, then has a 2.2% standard error.
@@ -16,7 +16,7 @@ REACH_SKETCH_BITS = 11
 def importance(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank against the direction of the links, so that sources earn their targets' scores.
 
-    A score is kept as what the object ``received`` along links plus a ``base`` common to all.
+    A score is kept as what the object ``received`` along links plus a base common to all.
     Scores sum to 1, so the base is an equal share of whatever was not passed along links. That
     covers the objects without sources, with no link from each of them to every other object.
     """
@@ -24,21 +24,20 @@ def importance(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     shares = graph.links.groupBy("dst").agg((damping / F.count("*")).alias("share"))
     weighted = materialize(lookup_join(graph.links, shares, ["dst"]))
     received = graph.names.rows.select("node", F.lit(0.0).alias("received"))
-    passed_on = 0.0
+    total = 0.0
 
-    def score() -> Column:
+    def score(passed_on: float) -> Column:
         return F.zeroifnull("received") + (1 - passed_on) / max(graph.node_count, 1)
 
     for _ in range(iterations):
-        # There is at most one score per name, so the names' size bounds that of the scores.
-        givers = Sized(received, graph.names.size_bytes).for_join().toDF("dst", "received")
-        received, passed_on = keep_measured(
+        givers = graph.names.bounding(received).for_join().toDF("dst", "received")
+        received, total = keep_measured(
             lookup_join(weighted, givers, ["dst"], "left")
             .groupBy(F.col("src").alias("node"))
-            .agg(F.sum(score() * F.col("share")).alias("received")),
+            .agg(F.sum(score(total) * F.col("share")).alias("received")),
             F.sum("received"),
         )
-    return graph.named(received, "left").select("object_name", score().alias("importance"))
+    return graph.named(received).select("object_name", score(total).alias("importance"))
 
 
 def downstream_reach(links: DataFrame, sketch_bits: int = REACH_SKETCH_BITS) -> DataFrame:
@@ -47,8 +46,9 @@ def downstream_reach(links: DataFrame, sketch_bits: int = REACH_SKETCH_BITS) ->
     Every object holds a bounded sketch of itself and what it reaches, and merges in the sketches
     of its targets until none grows. The pairs of the closure are never listed.
     """
-    known = links.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
-    members = known.select("node", F.explode(F.array("node", "dst")).alias("member"))
+    # A first sketch holds the node itself and its direct targets.
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
+    members = ends.select("node", F.explode(F.array("node", "dst")).alias("member"))
     first = members.groupBy("node").agg(
         F.theta_sketch_agg(F.xxhash64("member"), sketch_bits).alias("value")
     )

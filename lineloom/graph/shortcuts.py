@@ -62,8 +62,7 @@ def _first_visits(moves: DataFrame) -> DataFrame:
 
 def _advance(visits: Sized, moves: Sized) -> DataFrame:
     """Drop the finished searches, and make all pending moves of the sides whose turn it is."""
-    # There are fewer links than visits, so the visits' size bounds that of the turns.
-    turns = Sized(_turns(visits.rows), visits.size_bytes)
+    turns = visits.bounding(_turns(visits.rows))
     live = lookup_join(visits.rows, turns.for_join(), LINK)
     leaving = {side: F.col(f"{side}_goes") & (F.col(f"{side}_cost") > 0) for side in SIDES}
     side = F.coalesce(*[F.when(leaves, side) for side, leaves in leaving.items()])

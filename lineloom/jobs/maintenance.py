@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineloom.operators.catalog_health import repoint_ends, surplus_entities
 from lineloom.operators.change_feed import merge_changes
 from lineloom.scratch import materialize, materialize_counted
-from lineloom.sinks.catalog import DELETION_COLUMNS, CatalogCopy
+from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sinks.tables import SnapshotTable
 from lineloom.sources.search_pages import latest_hits, page_items, rejects
 
@@ -33,9 +33,7 @@ def remove_duplicates(catalog: CatalogCopy) -> DataFrame:
     entities = catalog.entities.read()
     surplus, count = materialize_counted(surplus_entities(entities))
     if count:
-        catalog.deletions.upsert(
-            surplus.withColumn("reason", F.lit("duplicate")).select(*DELETION_COLUMNS)
-        )
+        catalog.record_deletions(surplus.withColumn("reason", F.lit("duplicate")))
         repointed = repoint_ends(entities, surplus)
         catalog.entities.replace(repointed.join(surplus.select("guid"), "guid", "left_anti"))
     logger.info("removed %d duplicate entities", count)

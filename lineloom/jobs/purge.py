@@ -104,7 +104,7 @@ class Purge:
     def _apply(self, doomed: DataFrame, remaining: DataFrame) -> tuple[DataFrame, int]:
         deleted, count = materialize_counted(doomed.select(*DELETION_COLUMNS))
         if count and not self.dry_run:
-            self.catalog.deletions.upsert(deleted)
+            self.catalog.record_deletions(deleted)
             if self.delete is not None:
                 send_each(deleted.select("guid"), self.delete)
             self.catalog.entities.replace(remaining)

@@ -17,6 +17,7 @@ from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sinks.tables import SnapshotTable
+from lineloom.sources.literals import one_row
 from lineloom.sources.tables import read_table
 
 
@@ -33,6 +34,9 @@ class ScheduledSync:
 
     A run first publishes and then records its progress. If it stops in between, the next one
     takes the same records under the same number and finds their processes already there.
+
+    A record is looked at once. If an end of it is catalogued only later, the edge is published
+    when its flow runs again, or by a full sync.
     """
 
     def __init__(
@@ -84,11 +88,10 @@ class ScheduledSync:
 
     def record(self, progress: Progress) -> None:
         """The second half of a run."""
-        row = self.catalog.spark.range(1, numPartitions=1).select(
-            F.lit(progress.run_number).alias("run_number"),
-            F.lit(progress.covered_micros).cast("long").alias("covered_micros"),
+        covered = F.lit(progress.covered_micros).cast("long")
+        self._runs.replace(
+            one_row(self.catalog.spark, run_number=progress.run_number, covered_micros=covered)
         )
-        self._runs.replace(row)
 
     def published(self) -> DataFrame:
         """Every process that these runs added to the catalog, with its ``run_number``."""

@@ -18,9 +18,10 @@ from lineloom.scaling.joins import lookup_join
 from lineloom.schemas import ENTITY_KEY
 from lineloom.scratch import materialize, materialize_measured
 from lineloom.sinks.batches import Sender, deliver_processes
-from lineloom.sinks.catalog import DELETION_COLUMNS, CatalogCopy
+from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sinks.commits import Written
 from lineloom.sources.database import DatabaseView, extract_edges
+from lineloom.sources.literals import one_row
 from lineloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -80,24 +81,17 @@ def run_mirror(spark: SparkSession, settings: SyncSettings) -> DataFrame:
         F.col("type_name").isin(identity.PROCESS_TYPES)
         & F.col("qualified_name").startswith(identity.uploaded_process_prefix(settings.host))
     )
-    existing = managed.groupBy(*ENTITY_KEY).agg(F.count("*").alias("existing_entities"))
-    action = (
-        F.when(F.isnull("existing_entities"), "insert")
-        .when(F.isnull("guid"), "delete")
-        .otherwise("keep")
-    )
+    action = F.col("merge_action")
     actions, counts = materialize_measured(
-        wanted.join(existing, ENTITY_KEY, "full").withColumn("merge_action", action),
-        inserts=F.count_if(F.col("merge_action") == "insert"),
-        deletes=F.count_if(F.col("merge_action") == "delete"),
+        _merge_actions(wanted, managed),
+        inserts=F.count_if(action == "insert"),
+        deletes=F.count_if(action == "delete"),
     )
     if counts["inserts"] or counts["deletes"]:
-        inserts = actions.where(F.col("merge_action") == "insert").select(*entities.columns)
-        stale_keys = actions.where(F.col("merge_action") == "delete").select(*ENTITY_KEY)
+        inserts = actions.where(action == "insert").select(*entities.columns)
+        stale_keys = actions.where(action == "delete").select(*ENTITY_KEY)
         stale = lookup_join(managed, stale_keys, ENTITY_KEY, "left_semi")
-        catalog.deletions.upsert(
-            stale.withColumn("reason", F.lit("unsupported")).select(*DELETION_COLUMNS)
-        )
+        catalog.record_deletions(stale.withColumn("reason", F.lit("unsupported")))
         kept = lookup_join(entities, stale_keys, ENTITY_KEY, "left_anti")
         catalog.entities.replace(kept.unionByName(inserts))
     logger.info("mirror inserted %(inserts)d and deleted %(deletes)d process keys", counts)
@@ -114,9 +108,10 @@ def derive_edges(
 
 def register_stage_load_type(catalog: CatalogCopy) -> None:
     """Insert or overwrite the definition of the process type that links a stage to a table."""
-    definition = catalog.spark.range(1, numPartitions=1).select(
-        F.lit(identity.STAGE_LOAD_PROCESS).alias("type_name"),
-        F.lit(identity.STAGE_LOAD_SUPERTYPES).alias("super_types"),
+    definition = one_row(
+        catalog.spark,
+        type_name=identity.STAGE_LOAD_PROCESS,
+        super_types=identity.STAGE_LOAD_SUPERTYPES,
     )
     others = catalog.types.read().where(F.col("type_name") != identity.STAGE_LOAD_PROCESS)
     catalog.types.replace(others.unionByName(definition))
@@ -145,3 +140,14 @@ def _load_edges(spark: SparkSession, settings: SyncSettings, entities: DataFrame
         derived = focus_on(derive_edges(spark, settings.tables, settings.rules), settings.focus)
         edges = validated(attach_host(derived, settings.host))
     return respell_ends(edges, entities) if settings.respell else edges
+
+
+def _merge_actions(wanted: DataFrame, managed: DataFrame) -> DataFrame:
+    """Each key on either side, with the wanted process if there is one, and what to do."""
+    existing = managed.groupBy(*ENTITY_KEY).agg(F.count("*").alias("existing_entities"))
+    action = (
+        F.when(F.isnull("existing_entities"), "insert")
+        .when(F.isnull("guid"), "delete")
+        .otherwise("keep")
+    )
+    return wanted.join(existing, ENTITY_KEY, "full").withColumn("merge_action", action)

@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.sources.literals import one_row
+
 logger = logging.getLogger(__name__)
 
 WORD_BUCKETS = 4096
@@ -64,6 +66,19 @@ class Classifier:
         probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
         return predictions.select(*rows.columns, probability.alias("score"))
 
+    def evaluate(self, held_out: DataFrame) -> float | None:
+        """The area under the ROC curve of scored rows. It is also logged and kept by the model."""
+        yes, no = held_out.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+        area = None
+        if yes and no:
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+            area = evaluator.evaluate(held_out.select("score", F.col("label").cast("double")))
+        auc = F.lit(area).cast("double")
+        quality = one_row(held_out.sparkSession, auc=auc, positives=yes, negatives=no)
+        quality.write.json(f"{self.folder}/quality")
+        logger.info("%s: AUC %s on %d positive and %d negative", self.folder, area, yes, no)
+        return area
+
     def _with_features(self, rows: DataFrame) -> DataFrame:
         inputs = list(self.measures)
         if self.words:
@@ -71,15 +86,3 @@ class Classifier:
             rows = bag.setBinary(True).transform(rows)
             inputs.append("bag")
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-
-def held_out_auc(scored: DataFrame, subject: str) -> float | None:
-    """Log and return how well ``score`` ranks the true labels above the false ones."""
-    yes, no = scored.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    if not (yes and no):
-        logger.warning("%s: cannot be evaluated on %d positive and %d negative", subject, yes, no)
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(scored.select("score", F.col("label").cast("double")))
-    logger.info("%s: AUC %.3f on %d positive and %d negative held out", subject, area, yes, no)
-    return area

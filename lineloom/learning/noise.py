@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.names import database_of, unquoted
 from lineloom.functions.times import DAY, elapsed
-from lineloom.learning.classifier import Classifier, Evaluated, held_out_auc
+from lineloom.learning.classifier import Classifier, Evaluated
 from lineloom.operators.usage import object_touches
 from lineloom.schemas import FLOW_COLUMNS
 from lineloom.scratch import materialize
@@ -38,7 +38,7 @@ def classify_noise(
     scored = model.score(objects)
     return Evaluated(
         scored.select("object_name", "data_split", F.col("score").alias("noise_score")),
-        held_out_auc(scored.where(F.col("data_split") == "test"), "noise classifier"),
+        model.evaluate(scored.where(F.col("data_split") == "test")),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.times import elapsed
-from lineloom.learning.classifier import Classifier, Evaluated, held_out_auc
+from lineloom.learning.classifier import Classifier, Evaluated
 from lineloom.operators.flows import flow_records
 from lineloom.schemas import FLOW_COLUMNS
 from lineloom.scratch import materialize
@@ -43,9 +43,7 @@ def forecast_recurrence(
     forecasts = scored.select(
         *FLOW_COLUMNS, F.col("label").alias("recurred"), F.col("score").alias("probability")
     )
-    return Evaluated(
-        past.join(forecasts, FLOW_COLUMNS), held_out_auc(scored, "recurrence forecast")
-    )
+    return Evaluated(past.join(forecasts, FLOW_COLUMNS), model.evaluate(scored))
 
 
 def _flows_as_of(

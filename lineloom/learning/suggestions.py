@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lineloom.functions import identity
 from lineloom.functions.names import name_pieces, schema_path, unquoted
 from lineloom.functions.times import DAY, elapsed
-from lineloom.learning.classifier import Classifier, Evaluated, held_out_auc
+from lineloom.learning.classifier import Classifier, Evaluated
 from lineloom.operators.flows import flow_records
 from lineloom.operators.reconcile import object_keys
 from lineloom.scaling.joins import lookup_join
@@ -72,8 +72,7 @@ def suggest_sources(
             _evidence_text().alias("evidence"),
         )
     )
-    tested = scored.where(judged & held_out)
-    return Evaluated(suggestions, held_out_auc(tested, "source suggestions"))
+    return Evaluated(suggestions, model.evaluate(scored.where(judged & held_out)))
 
 
 def _warehouse_objects(catalog: DataFrame, host: str) -> DataFrame:

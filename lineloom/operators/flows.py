@@ -11,6 +11,7 @@ from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.scaling.joins import lookup_join
 from lineloom.schemas import FLOW_COLUMNS
 from lineloom.scratch import materialize
+from lineloom.sources.literals import one_row
 
 # The levels of the flow matrix, indexed by the grouping id of a cube over source and target.
 MATRIX_LEVELS = ["pair", "source", "target", "total"]
@@ -34,7 +35,7 @@ def flow_matrix(history: DataFrame) -> DataFrame:
     """
     flows = _by_level(distinct_flows(history), F.count("*").alias("flows"))
     statements = _by_level(flow_records(history), F.count_distinct("query_id").alias("statements"))
-    empty_total = history.sparkSession.range(1).select(F.lit("total").alias("grouping_level"))
+    empty_total = one_row(history.sparkSession, grouping_level="total")
     return (
         flows.unionByName(statements, allowMissingColumns=True)
         .unionByName(empty_total, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Plans that train a model and return its results. Held-out quality is written to the log."""
+"""Plans that train a model and return its results. Its held-out quality is logged and saved."""
 
 from datetime import UTC, datetime
 

@@ -33,6 +33,10 @@ class Sized:
         kept, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)))
         return cls(kept, measured["size"] or 0)
 
+    def bounding(self, rows: DataFrame) -> "Sized":
+        """Lend this size to other rows that are known to be no more, such as an aggregate."""
+        return Sized(rows, self.size_bytes)
+
     @property
     def is_empty(self) -> bool:
         return self.size_bytes == 0

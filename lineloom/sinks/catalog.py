@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lineloom import schemas
 from lineloom.errors import require_settings
@@ -42,6 +42,10 @@ class CatalogCopy:
         schema = schemas.text_fields(DELETION_COLUMNS)
         return KeyedTable(self.spark, f"{self.store}/deleted_entities", schema, ["guid"])
 
+    def record_deletions(self, entities: DataFrame) -> None:
+        """Note entities, each with a ``reason``, that are about to be deleted."""
+        self.deletions.upsert(entities.select(*DELETION_COLUMNS))
+
     def _copy_of(self, name: str) -> SnapshotTable:
         export = read_table(self.spark, self.tables, name)
         return SnapshotTable(self.spark, f"{self.store}/{name}", schemas.TABLES[name], export)

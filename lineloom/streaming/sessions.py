@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.times import further_apart, time_slot
-from lineloom.scaling.joins import Sized, lookup_join, row_bytes
-from lineloom.scratch import materialize_measured
+from lineloom.scaling.joins import Sized, lookup_join
+from lineloom.scratch import materialize, materialize_measured
 from lineloom.sinks.tables import KeyedTable, SnapshotTable
 from lineloom.streaming.job import StreamJob
 
@@ -17,6 +17,7 @@ SESSIONS = """
     statements bigint, targets bigint
 """
 SPAN = ["user_name", "session_start", "session_end"]
+USER_SLOT = ["user_name", "slot"]
 
 
 class LoadSessions(StreamJob):
@@ -54,26 +55,13 @@ class LoadSessions(StreamJob):
             return
         fresh, first_write = self._spans_by_slot(arrived.rows)
         stored = self.table.read().where(F.col("session_end") >= first_write - self.gap)
-        covered = F.sequence(*[time_slot(end, self.gap) for end in SPAN[1:]])
         touched = self._touched_sessions(fresh, stored.select(*SPAN))
-        slots = touched.withColumn("slot", F.explode(covered))
-        slots, extent = materialize_measured(
-            slots, first=F.min("slot"), last=F.max("slot"), size=F.sum(row_bytes(slots))
-        )
-        # The range reaches the scan, which skips the ledger files that lie outside it.
-        writes = self.ledger.read().where(F.col("slot").between(extent["first"], extent["last"]))
-        sessions = (
-            lookup_join(writes, Sized(slots, extent["size"]).for_join(), ["user_name", "slot"])
-            .groupBy(*SPAN)
-            .agg(
-                F.count_distinct("query_id").alias("statements"),
-                F.count_distinct("target").alias("targets"),
-            )
-        )
+        covered = F.sequence(*[time_slot(end, self.gap) for end in SPAN[1:]])
+        slots = Sized.of(touched.withColumn("slot", F.explode(covered)))
         pieces = stored.withColumn("slot", time_slot("session_start", self.gap)).join(
-            slots.select("user_name", "slot"), ["user_name", "slot"], "left_semi"
+            slots.for_join().select(*USER_SLOT), USER_SLOT, "left_semi"
         )
-        self.table.upsert(sessions, replacing=pieces)
+        self.table.upsert(materialize(self._recount(slots)), replacing=pieces)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,7 +69,7 @@ class LoadSessions(StreamJob):
     def _spans_by_slot(self, writes: DataFrame) -> tuple[DataFrame, Column]:
         """Each user's first and last write per slot, and the time of the earliest of all."""
         spans, measured = materialize_measured(
-            writes.groupBy("user_name", "slot").agg(
+            writes.groupBy(*USER_SLOT).agg(
                 F.min("query_start_time").alias("session_start"),
                 F.max("query_start_time").alias("session_end"),
             ),
@@ -106,3 +94,16 @@ class LoadSessions(StreamJob):
             .where(F.col("fresh_slots") > 0)
             .select(*SPAN)
         )
+
+    def _recount(self, slots: Sized) -> DataFrame:
+        """Count each session's writes. The range of slots lets the scan skip older files."""
+        first, last = slots.rows.agg(F.min("slot"), F.max("slot")).first()
+        writes = self.ledger.read().where(F.col("slot").between(first, last))
+        return (
+            lookup_join(writes, slots.for_join(), USER_SLOT)
+            .groupBy(*SPAN)
+            .agg(
+                F.count_distinct("query_id").alias("statements"),
+                F.count_distinct("target").alias("targets"),
+            )
+        )

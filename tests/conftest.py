@@ -13,11 +13,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A session in a zone far from UTC, so that any dependence on the zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
         "lineloom-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -1,12 +1,19 @@
-"""Every plan that has a SQL statement must agree with it."""
+"""Every plan that has a SQL statement must agree with it.
+
+On small tables a plan leaves most cores idle, so the selected cases are computed side by side and
+each test waits for its own.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lineloom.plans import catalog, edges, exports, graph, sql, steps, streams, sync, usage
 from tests.support import assert_matches_sql
 
+BATCH_MODULES = [edges, sync, exports, catalog, usage, graph]
+
 
 def stated_plans(*modules):
     return [
@@ -17,18 +24,40 @@ def stated_plans(*modules):
     ]
 
 
-@pytest.mark.parametrize("plan", stated_plans(edges, sync, exports, catalog, usage, graph, streams))
-def test_plan_matches_its_statement_on_the_sample(spark, sample, plan):
-    assert_matches_sql(plan(spark, sample), sample, plan.__name__)
+@pytest.fixture(scope="class")
+def tables(request):
+    return request.getfixturevalue(request.cls.tables_fixture)
+
+
+@pytest.fixture(scope="class")
+def comparisons(spark, tables, request):
+    def compare(plan):
+        assert_matches_sql(plan(spark, tables), tables, plan.__name__)
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    plans = [item.callspec.params["plan"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {plan: pool.submit(compare, plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSample:
+    tables_fixture = "sample"
+
+    @pytest.mark.parametrize("plan", stated_plans(*BATCH_MODULES, streams))
+    def test_plan_matches_its_statement(self, comparisons, plan):
+        comparisons[plan].result()
+
 
+class TestOnOddRows:
+    tables_fixture = "odd"
 
-@pytest.mark.parametrize("plan", stated_plans(edges, sync, exports, catalog, usage, graph, steps))
-def test_plan_matches_its_statement_on_odd_rows(spark, odd, plan):
-    assert_matches_sql(plan(spark, odd), odd, plan.__name__)
+    @pytest.mark.parametrize("plan", stated_plans(*BATCH_MODULES, steps))
+    def test_plan_matches_its_statement(self, comparisons, plan):
+        comparisons[plan].result()
 
 
-@pytest.mark.parametrize("folder", ["sample", "odd"])
-def test_batches_hold_exactly_the_new_processes(spark, request, folder):
-    tables = request.getfixturevalue(folder)
-    delivered = exports.publish_process_batches(spark, tables)
-    assert_matches_sql(delivered.drop("batch_id"), tables, "batched_processes")
+def test_batches_hold_exactly_the_new_processes(spark, sample, odd):
+    for tables in (sample, odd):
+        delivered = exports.publish_process_batches(spark, tables)
+        assert_matches_sql(delivered.drop("batch_id"), tables, "batched_processes")
