@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.names import is_denied
 from lineloom.graph.links import catalog_legs, links_between
-from lineloom.graph.traversal import along, breadth_first, spread
+from lineloom.graph.traversal import along, breadth_first, leading_to, spread
 from lineloom.operators.flows import flow_records
 from lineloom.rules import DEFAULT_RULES, LineageRules
 from lineloom.scaling.joins import lookup_join
@@ -58,8 +58,9 @@ def bridged_flows(links: DataFrame, rules: LineageRules = DEFAULT_RULES) -> Data
     from_denied, to_denied = is_denied(F.col("src"), rules), is_denied(F.col("dst"), rules)
     entries = links.where(~from_denied & to_denied).toDF("origin", "node")
     exits = links.where(from_denied & ~to_denied).toDF("node", "dst")
+    hidden_legs = leading_to(exits, links.where(from_denied & to_denied))
     bridges = (
-        breadth_first(entries, links.where(from_denied & to_denied))
+        breadth_first(entries, *hidden_legs)
         .join(exits, "node")
         .where(F.col("origin") != F.col("dst"))
         .groupBy(F.col("origin").alias("src"), "dst")
@@ -110,6 +111,8 @@ def report_origins(
 ) -> DataFrame:
     """Each report with every stage and source table that feeds it through the catalog's lineage."""
     inward, outward = catalog_legs(catalog)
+    reports = outward.where(F.col("dst.type_name") == report_type).select("dst").toDF("node")
+    inward, outward = leading_to(reports, inward, outward)
     origins = inward.where(F.col("src.type_name").isin(*origin_types)).select("src", "src")
     return (
         breadth_first(origins.toDF("origin", "node"), inward, outward)

@@ -43,6 +43,7 @@ def catalog_legs(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         process_ends(catalog)
         .select("process_guid", "side", "end.type_name", "end.qualified_name")
         .dropna()
+        .distinct()
         .select("process_guid", "side", F.struct(*ENTITY_KEY).alias("key"))
     )
     inward = ends.where(F.col("side") == "input").select("key", "process_guid")

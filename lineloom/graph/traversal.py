@@ -1,4 +1,4 @@
-"""The two ways of following links to any depth. Both pass on only what changed in the last pass."""
+"""Following links to any depth. Each pass carries on only what changed in the one before."""
 
 from collections.abc import Callable
 from itertools import count
@@ -6,7 +6,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.graph.links import reverse
 from lineloom.graph.passes import Pile, keep, keep_with_part
+from lineloom.scaling.joins import lookup_join
+from lineloom.scratch import materialize
 
 
 def breadth_first(seeds: DataFrame, *legs: DataFrame) -> DataFrame:
@@ -37,6 +40,21 @@ def breadth_first(seeds: DataFrame, *legs: DataFrame) -> DataFrame:
         reached.add(frontier.rows.select("origin", "node", F.lit(hops).alias("hops")))
 
 
+def leading_to(goals: DataFrame, *legs: DataFrame) -> list[DataFrame]:
+    """The legs without the links from which no goal ``node`` can be reached.
+
+    This search visits each node once. A search from many origins would walk every dead end
+    behind a hub once for each of them.
+    """
+    backwards = [reverse(leg) for leg in reversed(legs)]
+    useful = breadth_first(goals.withColumn("origin", F.lit(0)), *backwards).select("node")
+    pruned: list[DataFrame] = []
+    for leg in reversed(legs):
+        pruned.insert(0, materialize(lookup_join(leg, useful.toDF("dst"), ["dst"], "left_semi")))
+        useful = pruned[0].select("src").distinct()
+    return pruned
+
+
 def spread(
     values: DataFrame,
     offers: Callable[[DataFrame, DataFrame], DataFrame],

@@ -48,7 +48,7 @@ def suggest_sources(
     features = _features()
     candidates = materialize(_with_known_lineage(pairs, catalog).withColumns(features))
 
-    judged = F.col("has_upstream")
+    judged = F.isnotnull("label")
     held_out = F.pmod(F.xxhash64("target"), HELD_OUT_ONE_IN) == 0
     measures = [*EVIDENCE, *(name for name in features if name != "words")]
     model = Classifier(model_folder, measures, "words")
@@ -59,7 +59,7 @@ def suggest_sources(
         F.desc("score"), "source_qualified_name", "source_type_name"
     )
     suggestions = (
-        scored.where(~judged)
+        scored.where(~F.col("has_upstream"))
         .withColumn("suggestion_rank", F.row_number().over(ranking))
         .where(F.col("suggestion_rank") <= per_object)
         .select(
@@ -149,15 +149,26 @@ def _merge_evidence(*parts: DataFrame) -> DataFrame:
 
 
 def _with_known_lineage(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add whether any process writes the target, and as ``label`` whether one links the pair."""
-    names = ["source_qualified_name", "target_qualified_name"]
-    written = catalog.select("inputs", F.explode("outputs.qualified_name").alias(names[1]))
-    fed = written.select(names[1], F.lit(True).alias("has_upstream")).distinct()
-    linked = written.select(
-        F.explode("inputs.qualified_name").alias(names[0]), names[1], F.lit(True).alias("label")
-    ).distinct()
-    marked = lookup_join(candidates, fed, names[1:], "left").join(linked, names, "left")
-    return marked.fillna(False, ["has_upstream", "label"])
+    """Add whether any process writes the target, and as ``label`` whether one links the pair.
+
+    A process with several inputs and several outputs does not say which feeds which. Its outputs'
+    other candidates get no label.
+    """
+    source, target = "source_qualified_name", "target_qualified_name"
+    is_clear = F.least(F.array_size("inputs"), F.array_size("outputs")) == 1
+    written = catalog.select(
+        "inputs", is_clear.alias("is_clear"), F.explode("outputs.qualified_name").alias(target)
+    )
+    fed = written.groupBy(target).agg(F.every("is_clear").alias("all_clear"))
+    linked = (
+        written.where("is_clear")
+        .select(F.explode("inputs.qualified_name"), target, "is_clear")
+        .toDF(source, target, "linked")
+        .distinct()
+    )
+    marked = lookup_join(candidates, fed, [target], "left").join(linked, [source, target], "left")
+    label = F.coalesce("linked", F.when(F.col("all_clear"), False))
+    return marked.withColumns({"has_upstream": F.isnotnull("all_clear"), "label": label})
 
 
 def _features() -> dict[str, Column]:

@@ -35,27 +35,31 @@ def unused_tables(
 ) -> DataFrame:
     """A warehouse's catalogued tables with no read since a moment and no declared dependant."""
     name = unquoted(F.col("object_name"))
-    last_use = (
+    logged = (
         object_touches(history.groupBy(*FLOW_COLUMNS).agg(F.max("query_start_time").alias("at")))
         .where(F.size(F.split(name, r"\.")) == 3)
-        .groupBy(_table_path(host, *name_pieces(name)))
+        .select(_table_path(host, *name_pieces(name)), "is_write", "at")
+    )
+    declared = dependencies.dropna(subset=SOURCE_NAME_COLUMNS).select(
+        _table_path(host, *map(F.col, SOURCE_NAME_COLUMNS)), F.lit(True).alias("depended_on")
+    )
+    uses = (
+        logged.unionByName(declared, allowMissingColumns=True)
+        .groupBy("qualified_name")
         .agg(
             F.max(F.when(~F.col("is_write"), F.col("at"))).alias("last_read"),
             F.max(F.when(F.col("is_write"), F.col("at"))).alias("last_written"),
+            F.some("depended_on").alias("depended_on"),
         )
     )
-    depended_on = (
-        dependencies.dropna(subset=SOURCE_NAME_COLUMNS)
-        .select(_table_path(host, *map(F.col, SOURCE_NAME_COLUMNS)))
-        .distinct()
-    )
     tables = catalog.where(
         (F.col("type_name") == f"{identity.OBJECT_TYPE_PREFIX}table")
         & F.col("qualified_name").startswith(f"{identity.WAREHOUSE_URL.format(host=host)}/")
-    ).select("guid", "qualified_name")
-    independent = lookup_join(tables, depended_on, ["qualified_name"], "left_anti")
-    return lookup_join(independent, last_use, ["qualified_name"], "left").where(
-        F.isnull("last_read") | (F.col("last_read") < since)
+    )
+    return (
+        lookup_join(tables.select("guid", "qualified_name"), uses, ["qualified_name"], "left")
+        .where(F.isnull("depended_on") & (F.isnull("last_read") | (F.col("last_read") < since)))
+        .drop("depended_on")
     )
 
 

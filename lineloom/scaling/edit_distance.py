@@ -27,9 +27,10 @@ def close_texts(
     Variants take over where more than ``crowded`` entries share a segment; by default, where they
     outnumber the variants of one of them. The choice has no effect on the result.
     """
-    probes = _numbered(probes, group, "probe")
-    relevant = lookup_join(entries, probes.select(*group).distinct(), group, "left_semi")
-    entries = _numbered(relevant, group, "entry")
+    probes = _numbered(probes.select(*group, "probe").distinct(), "probe")
+    entries = entries.select(*group, "entry").distinct()
+    probed_groups = probes.select(*group).distinct()
+    entries = _numbered(lookup_join(entries, probed_groups, group, "left_semi"), "entry")
     segments = _segment_keys(entries, group, "entry", slack=0)
     substrings = _segment_keys(probes, group, "probe", slack=MAX_EDITS)
 
@@ -61,10 +62,9 @@ def close_texts(
     )
 
 
-def _numbered(texts: DataFrame, group: list[str], text: str) -> DataFrame:
-    """The distinct texts with a pinned id, so that their many keys need not carry the group."""
-    distinct = texts.select(*group, text).distinct()
-    return materialize(distinct.withColumn(f"{text}_id", F.monotonically_increasing_id()))
+def _numbered(texts: DataFrame, text: str) -> DataFrame:
+    """The texts with a pinned id, so that their many keys need not carry the group."""
+    return materialize(texts.withColumn(f"{text}_id", F.monotonically_increasing_id()))
 
 
 def _segment_keys(texts: DataFrame, group: list[str], text: str, slack: int) -> DataFrame:

@@ -59,6 +59,8 @@ def lookup_join(
     A lookup that was just aggregated by the same key does not: Spark reuses its partitioning and
     the hot key stays in one task. Null-safe equality hashes differently, so both sides get a
     shuffle of their own. It also makes null keys equal, as they are in a ``groupBy``.
+
+    Two lookups in a row on the same key share one partitioning again; merge them into one.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -13,7 +13,7 @@ from lineloom.graph.shortcuts import shortcuts
 from lineloom.graph.traversal import closure
 from lineloom.graph.waves import rebuild_waves
 from lineloom.scaling import joins
-from tests.support import access, at, bag, dicts, frame
+from tests.support import access, at, bag, dicts, entity, frame
 
 
 def links_of(spark, pairs):
@@ -100,6 +100,25 @@ def test_a_hub_in_the_middle_is_not_expanded_into_all_its_paths(spark):
     assert bag(shortcuts(links_of(spark, direct + by_hub)), "detour_hops") == {(2,): len(direct)}
 
 
+def test_dead_ends_behind_a_denied_hub_are_not_walked_for_every_source(spark):
+    sources = [f"IN{index}" for index in range(20_000)]
+    pairs = [link for name in sources for link in ((name, "TEMP_0"), ("TEMP_0", f"TEMP_{name}"))]
+    bridged = impact.bridged_flows(links_of(spark, [*pairs, ("TEMP_IN7", "OUT")]))
+    assert bag(bridged) == Counter((name, "OUT", 2, False) for name in sources)
+
+
+def test_a_wide_process_is_not_expanded_into_all_its_pairs(spark):
+    def ends(kind, count=20_000):
+        return [{"type_name": kind, "qualified_name": f"{kind}/{index}"} for index in range(count)]
+
+    processes = [
+        entity("load", "Process", "p1", inputs=ends("sql_table"), outputs=ends("copy")),
+        entity("render", "Process", "p2", inputs=ends("copy", 1), outputs=ends("bi_report", 1)),
+    ]
+    origins = impact.report_origins(frame(spark, processes, "catalog_entities"))
+    assert bag(origins, "report_qualified_name", "hops") == {("bi_report/0", 2): 20_000}
+
+
 def test_reach_beyond_the_sketch_size_settles_on_a_cycle_and_stays_close(spark):
     pairs = [("a", "b"), ("b", "a"), ("b", "c")]
     pairs += [(hub, f"{hub}{index}") for hub in "abc" for index in range(5000)]
