@@ -1,14 +1,14 @@
-"""The command line.
+"""Derive, publish and analyse warehouse lineage from the command line.
 
 A setting that is not given as ``--some-name`` is taken from the variable ``LINELOOM_SOME_NAME``.
 Database credentials come only from ``LINELOOM_JDBC_USER`` and ``LINELOOM_JDBC_PASSWORD``, which
 keeps them out of process listings.
 """
 
-import argparse
 import logging
 import os
 import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -31,7 +31,7 @@ logger = logging.getLogger("lineloom")
 
 VARIABLE_PREFIX = "LINELOOM_"
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,44 +51,44 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the warehouse's lineage that the catalog lacks."""
     published = run_sync(spark, _sync_settings(args, args.focus), args.destination)
     return published.rows.select("guid", "type_name", "name")
 
 
-def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _mirror(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert missing processes and delete those that no edge supports any more."""
-    return run_mirror(spark, _sync_settings(args))
+    return run_mirror(spark, _sync_settings(args), args.destination, args.deleter)
 
 
-def _sync_new(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sync_new(spark: SparkSession, args: Namespace) -> None:
     """Sync the access records that have arrived since the last run of this command."""
     job = ScheduledSync(_ready_catalog(spark, args), args.host, args.rules, args.destination)
     job.run(args.until)
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, args: Namespace) -> None:
     """Publish lineage from the access log as a stream."""
     job = ContinuousSync(_ready_catalog(spark, args), args.host, args.rules, args.destination)
     history = stream_table(spark, args.tables, "access_history")
     job.start(history, every=args.every).awaitTermination()
 
 
-def _sync_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sync_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the lineage in other accounts' exports, rejecting invalid exports whole."""
     exports = read_as_stored(spark, args.tables, "edge_extracts")
     return sync_exports(_ready_catalog(spark, args), exports, args.destination)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of CSV exports into an edge table and a quarantine."""
     loader = EdgeFileLoader(spark, args.store)
     loader.load(args.folder)
     return loader.outcome().groupBy("destination", "null_columns").count()
 
 
-def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the entities of a source host and, with --apply, delete them."""
     purge = Purge(CatalogCopy(spark, args.tables, args.store), not args.apply, args.deleter)
     if args.match == "mentions":
@@ -96,19 +96,19 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return purge.host(args.host_url, cascade=args.match == "cascade")
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the catalog's change feed into the catalog copy."""
     changes = read_table(spark, args.tables, "catalog_changes")
     merged = maintenance.apply_changes(CatalogCopy(spark, args.tables, args.store), changes)
     return merged.groupBy("merge_result").count()
 
 
-def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made plan, such as graph.downstream_impact, with its default parameters."""
     return args.plan(spark, args.tables)
 
 
-def _sync_settings(args: argparse.Namespace, focus: str | None = None) -> SyncSettings:
+def _sync_settings(args: Namespace, focus: str | None = None) -> SyncSettings:
     view = None
     if args.jdbc_url or args.jdbc_view:
         login = {name: _variable(f"jdbc-{name}") for name in ("user", "password")}
@@ -117,28 +117,68 @@ def _sync_settings(args: argparse.Namespace, focus: str | None = None) -> SyncSe
     return SyncSettings(args.host, args.tables, args.store, focus, view, args.rules, args.respell)
 
 
-def _ready_catalog(spark: SparkSession, args: argparse.Namespace) -> CatalogCopy:
+def _ready_catalog(spark: SparkSession, args: Namespace) -> CatalogCopy:
     catalog = CatalogCopy(spark, args.tables, args.store)
     register_stage_load_type(catalog)
     return catalog
 
 
-def _parser() -> argparse.ArgumentParser:
-    tables, store, warehouse, edges, delivery, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
-    )
-    _setting(tables, "tables", "folder of the input tables", required=True)
-    _setting(store, "store", "folder for the tables that jobs keep between runs", required=True)
-    _setting(warehouse, "host", "the warehouse's host, as in qualified names", required=True)
-    warehouse.add_argument(
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="lineloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *options: Callable[[ArgumentParser], None]):
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_options in options:
+            add_options(subparser)
+        return subparser
+
+    syncing = _tables, _store, _warehouse, _delivery
+    sync = add("sync", _sync, *syncing, _edge_source, _output)
+    _setting(sync, "focus", "sync only the edges around objects whose name matches this pattern")
+    add("mirror", _mirror, *syncing, _edge_source, _deleter, _output)
+    sync_new = add("sync-new", _sync_new, *syncing)
+    sync_new.add_argument("--until", type=_moment, help="leave records that arrived from then on")
+    follow = add("follow", _follow, *syncing)
+    follow.add_argument("--every", help="interval such as '1 minute'; without it, stop when done")
+    add("sync-exports", _sync_exports, _tables, _store, _delivery, _output)
+    add("ingest", _ingest, _store, _output).add_argument("folder")
+    purge = add("purge", _purge, _tables, _store, _deleter, _output)
+    purge.add_argument("host_url")
+    purge.add_argument("--match", choices=["host", "cascade", "mentions"], default="host")
+    purge.add_argument("--apply", action="store_true", help="delete instead of only listing")
+    add("refresh", _refresh, _tables, _store, _output)
+    plan = add("plan", _plan, _tables, _output)
+    plan.add_argument("plan", type=lambda name: _function(f"lineloom.plans.{name}"))
+    return parser
+
+
+def _tables(parser: ArgumentParser) -> None:
+    _setting(parser, "tables", "folder of the input tables", required=True)
+
+
+def _store(parser: ArgumentParser) -> None:
+    _setting(parser, "store", "folder for the tables that jobs keep between runs", required=True)
+
+
+def _warehouse(parser: ArgumentParser) -> None:
+    _setting(parser, "host", "the warehouse's host, as in qualified names", required=True)
+    parser.add_argument(
         "--rules", type=LineageRules.from_file, default=DEFAULT_RULES, help="TOML file of rules"
     )
-    _setting(edges, "jdbc-url", "read the edges over this connection instead of deriving them")
-    _setting(edges, "jdbc-view", "the lineage view to read over that connection")
-    edges.add_argument(
+
+
+def _edge_source(parser: ArgumentParser) -> None:
+    _setting(parser, "jdbc-url", "read the edges over this connection instead of deriving them")
+    _setting(parser, "jdbc-view", "the lineage view to read over that connection")
+    parser.add_argument(
         "--respell", action="store_true", help="accept ends catalogued under another kind or case"
     )
-    either = delivery.add_mutually_exclusive_group()
+
+
+def _delivery(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
     either.add_argument(
         "--batches", dest="destination", metavar="FOLDER", help="write JSON batches here"
     )
@@ -149,41 +189,19 @@ def _parser() -> argparse.ArgumentParser:
         type=_function,
         help="call this with each JSON batch",
     )
-    output.add_argument("--output", help="write the result to this new Parquet folder")
 
-    parser = argparse.ArgumentParser(prog="lineloom", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *options: argparse.ArgumentParser):
-        summary = command.__doc__
-        subparser = commands.add_parser(name, help=summary, description=summary, parents=options)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    sync = add("sync", _sync, tables, store, warehouse, edges, delivery, output)
-    _setting(sync, "focus", "sync only the edges around objects whose name matches this pattern")
-    add("mirror", _mirror, tables, store, warehouse, edges, output)
-    sync_new = add("sync-new", _sync_new, tables, store, warehouse, delivery)
-    sync_new.add_argument("--until", type=_moment, help="leave records that arrived from then on")
-    follow = add("follow", _follow, tables, store, warehouse, delivery)
-    follow.add_argument("--every", help="interval such as '1 minute'; without it, stop when done")
-    add("sync-exports", _sync_exports, tables, store, delivery, output)
-    add("ingest", _ingest, store, output).add_argument("folder")
-    purge = add("purge", _purge, tables, store, output)
-    purge.add_argument("host_url")
-    purge.add_argument("--match", choices=["host", "cascade", "mentions"], default="host")
-    purge.add_argument("--apply", action="store_true", help="delete instead of only listing")
-    purge.add_argument(
+def _deleter(parser: ArgumentParser) -> None:
+    parser.add_argument(
         "--deleter", metavar="MODULE:FUNCTION", type=_function, help="call this with each guid"
     )
-    add("refresh", _refresh, tables, store, output)
-    add("plan", _plan, tables, output).add_argument(
-        "plan", type=lambda name: _function(f"lineloom.plans.{name}")
-    )
-    return parser
 
 
-def _setting(parser: argparse.ArgumentParser, name: str, text: str, required: bool = False) -> None:
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result to this new Parquet folder")
+
+
+def _setting(parser: ArgumentParser, name: str, text: str, required: bool = False) -> None:
     preset = _variable(name)
     parser.add_argument(f"--{name}", default=preset, required=required and not preset, help=text)
 
@@ -196,9 +214,9 @@ def _function(name: str) -> Callable:
     try:
         function = pkgutil.resolve_name(name)
     except (ImportError, AttributeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"cannot find {name}: {error}") from error
+        raise ArgumentTypeError(f"cannot find {name}: {error}") from error
     if not callable(function):
-        raise argparse.ArgumentTypeError(f"{name} is not a function")
+        raise ArgumentTypeError(f"{name} is not a function")
     return function
 
 

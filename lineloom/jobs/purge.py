@@ -14,7 +14,7 @@ from lineloom.functions.urls import belongs_to, mentions
 from lineloom.operators.hosts import host_members
 from lineloom.schemas import ENTITY_KEY
 from lineloom.scratch import materialize, materialize_counted
-from lineloom.sinks.batches import Sender, send_each
+from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import DELETION_COLUMNS, CatalogCopy
 from lineloom.sources.search_pages import hits, page_items
 
@@ -104,9 +104,7 @@ class Purge:
     def _apply(self, doomed: DataFrame, remaining: DataFrame) -> tuple[DataFrame, int]:
         deleted, count = materialize_counted(doomed.select(*DELETION_COLUMNS))
         if count and not self.dry_run:
-            self.catalog.record_deletions(deleted)
-            if self.delete is not None:
-                send_each(deleted.select("guid"), self.delete)
+            self.catalog.record_deletions(deleted, self.delete)
             self.catalog.entities.replace(remaining)
         logger.info("%s %d entities", "would delete" if self.dry_run else "deleted", count)
         return deleted, count

@@ -67,9 +67,15 @@ def run_sync(
     return publish(catalog, new_processes(edges, entities), destination)
 
 
-def run_mirror(spark: SparkSession, settings: SyncSettings) -> DataFrame:
+def run_mirror(
+    spark: SparkSession,
+    settings: SyncSettings,
+    destination: str | Sender | None = None,
+    delete: Sender | None = None,
+) -> DataFrame:
     """Insert missing processes and delete this host's unsupported ones, as one new snapshot.
 
+    The inserts first go to ``destination`` and the deleted guids to ``delete``, if given.
     Returns the ``merge_action`` and the number of ``existing_entities`` of each process key.
     """
     if settings.focus is not None:
@@ -91,7 +97,9 @@ def run_mirror(spark: SparkSession, settings: SyncSettings) -> DataFrame:
         inserts = actions.where(action == "insert").select(*entities.columns)
         stale_keys = actions.where(action == "delete").select(*ENTITY_KEY)
         stale = lookup_join(managed, stale_keys, ENTITY_KEY, "left_semi")
-        catalog.record_deletions(stale.withColumn("reason", F.lit("unsupported")))
+        catalog.record_deletions(stale.withColumn("reason", F.lit("unsupported")), delete)
+        if destination is not None:
+            deliver_processes(inserts, destination)
         kept = lookup_join(entities, stale_keys, ENTITY_KEY, "left_anti")
         catalog.entities.replace(kept.unionByName(inserts))
     logger.info("mirror inserted %(inserts)d and deleted %(deletes)d process keys", counts)

@@ -52,7 +52,7 @@ def publish_process_batches(spark: SparkSession, tables: str) -> DataFrame:
     new = reconcile.new_processes(valid_exported_edges(spark, tables), catalog)
     folder = new_folder(spark, "batches")
     sent = deliver_processes(new, folder)
-    delivered = read_batches(spark, folder) if sent else read_batches(spark)
+    delivered = read_batches(spark, [folder] if sent else [])
     ends = processes.end_columns("qualified_name", "name")
     return delivered.select(*ENTITY_KEY, "name", *ends, "batch_id")
 

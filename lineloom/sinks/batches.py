@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lineloom.errors import SettingsError
 from lineloom.schemas import ENTITY_KEY, PROCESS_END
 from lineloom.scratch import materialize_counted
+from lineloom.sources.literals import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -57,9 +58,10 @@ def send_each(messages: DataFrame, send: Sender) -> None:
     messages.foreach(lambda row: send(row[0]))
 
 
-def read_batches(spark: SparkSession, *folders: str) -> DataFrame:
-    """The processes in delivered batches, each with its ``batch_id``."""
-    batches = spark.read.schema(WIRE_BATCH).option("mode", "FAILFAST").json(list(folders))
+def read_batches(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The processes in the batches delivered to some folders, each with its ``batch_id``."""
+    reader = spark.read.schema(WIRE_BATCH).option("mode", "FAILFAST")
+    batches = reader.json(folders) if folders else no_rows(spark, WIRE_BATCH)
     return batches.select("batchId", F.inline("entities")).select(
         "guid",
         F.col("typeName").alias("type_name"),

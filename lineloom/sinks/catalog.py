@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineloom import schemas
 from lineloom.errors import require_settings
-from lineloom.sinks.tables import KeyedTable, SnapshotTable
+from lineloom.sinks.batches import Sender, send_each
+from lineloom.sinks.tables import MAX_DELTAS, KeyedTable, SnapshotTable
 from lineloom.sources.tables import read_table
 
 DELETION_COLUMNS = ["guid", "type_name", "qualified_name", "name", "reason"]
@@ -42,10 +43,16 @@ class CatalogCopy:
         schema = schemas.text_fields(DELETION_COLUMNS)
         return KeyedTable(self.spark, f"{self.store}/deleted_entities", schema, ["guid"])
 
-    def record_deletions(self, entities: DataFrame) -> None:
-        """Note entities, each with a ``reason``, that are about to be deleted."""
+    def record_deletions(self, entities: DataFrame, delete: Sender | None = None) -> None:
+        """Note entities, each with a ``reason``, that are about to leave the copy.
+
+        ``delete``, if given, is then called with each guid, to remove it from the live catalog.
+        """
         self.deletions.upsert(entities.select(*DELETION_COLUMNS))
+        if delete is not None:
+            send_each(entities.select("guid"), delete)
 
     def _copy_of(self, name: str) -> SnapshotTable:
         export = read_table(self.spark, self.tables, name)
-        return SnapshotTable(self.spark, f"{self.store}/{name}", schemas.TABLES[name], export)
+        location = f"{self.store}/{name}"
+        return SnapshotTable(self.spark, location, schemas.TABLES[name], export, MAX_DELTAS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.errors import ConcurrentWriteError
+from lineloom.sources.literals import no_rows
 
 FULL = "full"
 DELTA = "delta"
@@ -43,18 +44,43 @@ class Written:
     count: int
 
 
+class _FileSystem:
+    """The few calls that commits need, on whichever Hadoop file system a location lies in."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        if not self._files.exists(self._path(folder)):
+            return []
+        entries = self._files.listStatus(self._path(folder))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined inside the JVM, a long listing reaches Python in one call instead of thousands.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+
+    def create_empty(self, file: str) -> None:
+        self._files.create(self._path(file), False).close()
+
+    def discard(self, own_folder: str) -> None:
+        """Remove the uniquely named folder that the current write has just made."""
+        self._files.delete(self._path(own_folder), True)
+
+
 class CommitFolder:
     """The commits at one location, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _FileSystem(spark, self.location)
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return sorted(map(Commit.parse, self.children(f"{self.location}/_commits")))
+        return sorted(map(Commit.parse, self._files.names(f"{self.location}/_commits")))
 
     def live_commits(self) -> list[Commit]:
         """The latest full snapshot, if there is one, and every commit after it."""
@@ -65,18 +91,16 @@ class CommitFolder:
     def folder(self, commit: Commit) -> str:
         return f"{self.location}/commit={commit.name}"
 
-    def children(self, folder: str) -> list[str]:
-        """The names in a folder; none if it does not exist."""
-        if not self._files.exists(self._path(folder)):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+    def partitions(self, commit: Commit) -> list[str]:
+        """The names of a commit's ``column=value`` folders."""
+        return [name for name in self._files.names(self.folder(commit)) if "=" in name]
 
     def read(self, folders: list[str], schema: str) -> DataFrame:
         """The rows in the given folders, with a ``commit`` column that sorts by age."""
-        reader = self.spark.read.schema(f"{schema}, commit string")
-        if folders:
-            reader = reader.option("basePath", self.location)
-        return reader.parquet(*folders)
+        schema = f"{schema}, commit string"
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
 
     def write(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> Written:
         """Write ``rows`` as the next commit. A delta without rows leaves nothing behind."""
@@ -88,11 +112,11 @@ class CommitFolder:
         counted.write.parquet(own_folder, partitionBy=partition_by)
         count = observation.get["rows"]
         if kind == DELTA and count == 0:
-            self._files.delete(self._path(own_folder), True)
+            self._files.discard(own_folder)
             return Written(rows.limit(0), 0)
         if self._latest_version() >= version:
             raise ConcurrentWriteError(f"{self.location} changed during the write; run it again")
-        self._files.create(self._path(f"{self.location}/_commits/{commit.name}"), False).close()
+        self._files.create_empty(f"{self.location}/_commits/{commit.name}")
         return Written(self.spark.read.schema(rows.schema).parquet(own_folder), count)
 
     def _latest_version(self) -> int:

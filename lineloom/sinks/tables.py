@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lineloom.scaling.joins import lookup_join
 from lineloom.sinks.commits import DELTA, FULL, CommitFolder, Written
 
-MAX_DELTAS = 16
+MAX_DELTAS = 32
 
 
 class SnapshotTable:
@@ -19,14 +19,23 @@ class SnapshotTable:
 
     With a ``seed`` it is a copy-on-write copy of those rows: they count as its first snapshot,
     but are read in place and never changed.
+
+    After ``max_deltas`` appends, if given, the table is folded into one snapshot. That suits
+    tables which get many small appends and are always read whole.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, seed: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        seed: DataFrame | None = None,
+        max_deltas: int | None = None,
     ):
         self.storage = CommitFolder(spark, location)
         self.schema = schema
         self.seed = seed
+        self.max_deltas = max_deltas
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -45,7 +54,10 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows. Without any, the table does not change at all."""
-        return self.storage.write(rows, DELTA)
+        written = self.storage.write(rows, DELTA)
+        if written.count and self.max_deltas and len(self.storage.live_commits()) > self.max_deltas:
+            self.replace(self.read())
+        return written
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
@@ -112,11 +124,11 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """Each day as it was last written. Filters on the day skip whole folders."""
-        latest = {}
-        for folder in map(self.storage.folder, self.storage.commits()):
-            for child in self.storage.children(folder):
-                if child.startswith(f"{self.DAY_COLUMN}="):
-                    latest[child] = f"{folder}/{child}"
+        latest = {
+            day: f"{self.storage.folder(commit)}/{day}"
+            for commit in self.storage.commits()
+            for day in self.storage.partitions(commit)
+        }
         return self.storage.read(list(latest.values()), self.schema).drop("commit")
 
     def replace_days(self, rows: DataFrame) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lineloom.errors import ValidationError
 from lineloom.scaling.joins import Sized
 from lineloom.schemas import EDGE_EXTRACTS, EXPORT_COLUMNS, OPTIONAL_EDGE_COLUMNS
+from lineloom.sources.literals import no_rows
 
 CSV_DIALECT = {
     "header": "true",
@@ -51,7 +52,7 @@ def read_edge_files(spark: SparkSession, folder: str) -> DataFrame:
         _check_header(header, example_file)
         files = headers.for_join().where(F.col("line") == line)
         parts.append(_read_layout(spark, folder, header).join(files, "source_file", "left_semi"))
-    return reduce(DataFrame.unionByName, parts, spark.read.schema(FILE_ROWS).csv([]))
+    return reduce(DataFrame.unionByName, parts, no_rows(spark, FILE_ROWS))
 
 
 def _first_lines(spark: SparkSession, folder: str) -> DataFrame:

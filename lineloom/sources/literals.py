@@ -1,10 +1,16 @@
-"""Single rows made from a job's own parameters."""
+"""DataFrames of no row or one, for empty tables and for a job's own parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A row of literals or column expressions, built without starting a Python worker."""
     columns = [F.lit(value).alias(name) for name, value in values.items()]
     return spark.range(1, numPartitions=1).select(*columns)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimiser drops from joins and unions."""
+    return one_row(spark).limit(0).to(StructType.fromDDL(schema))

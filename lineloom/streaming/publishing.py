@@ -15,7 +15,7 @@ from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS, text_fields
 from lineloom.scratch import materialize
 from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import CatalogCopy
-from lineloom.sinks.tables import KeyedTable, SnapshotTable
+from lineloom.sinks.tables import MAX_DELTAS, KeyedTable, SnapshotTable
 from lineloom.streaming.job import StreamJob
 
 WAIT_COLUMNS = [*PROCESS_KEY, *ENTITY_KEY]
@@ -72,10 +72,8 @@ class PendingEdges(StreamJob):
         self.host = host
         self.rules = rules
         key = text_fields(ENTITY_KEY)
-        self.waits = SnapshotTable(self.spark, f"{self.location}/waits", text_fields(WAIT_COLUMNS))
-        self.announcements = SnapshotTable(
-            self.spark, f"{self.location}/announcements", f"{key}, announced_at timestamp"
-        )
+        self.waits = self._growing_table("waits", text_fields(WAIT_COLUMNS))
+        self.announcements = self._growing_table("announcements", f"{key}, announced_at timestamp")
         self.released = KeyedTable(
             self.spark, f"{self.location}/released", f"{key}, ready_at timestamp", ENTITY_KEY
         )
@@ -102,6 +100,9 @@ class PendingEdges(StreamJob):
     def read(self) -> DataFrame:
         return self.released.read()
 
+    def _growing_table(self, name: str, schema: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.location}/{name}", schema, max_deltas=MAX_DELTAS)
+
     def _waits_of(self, flows: DataFrame) -> DataFrame:
         """One row per process that the catalog lacks and end of it that the catalog lacks."""
         edges = attach_host(observed_edges(flows, self.rules), self.host)

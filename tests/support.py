@@ -66,7 +66,10 @@ def write_tables(folder, **rows_by_table) -> str:
 def add_file(folder, name: str, rows) -> None:
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, TABLES[name]), table_folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file half written.
+    unfinished = table_folder / ".unfinished"
+    pq.write_table(arrow_table(rows, TABLES[name]), unfinished)
+    unfinished.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def dicts(result: DataFrame) -> list[dict]:

@@ -67,6 +67,17 @@ def test_ingest_reports_where_the_rows_went(spark, odd, catalog, tmp_path, capsy
     assert "quarantine" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("command", "word"), [("sync-exports", "rejected"), ("refresh", "kept")])
+def test_upkeep_commands_report_what_they_did(odd, catalog, capsys, command, word):
+    assert cli.main([command, "--tables", odd]) == 0
+    assert word in capsys.readouterr().out
+
+
+def test_mirror_deletes_unsupported_processes(catalog):
+    assert cli.main(["mirror"]) == 0
+    assert values(catalog.deletions.read(), "guid") == ["outdated"]
+
+
 def test_a_plan_is_run_by_name(spark, catalog, tmp_path):
     assert cli.main(["plan", "edges.lineage_view", "--output", str(tmp_path / "view")]) == 0
     assert spark.read.parquet(str(tmp_path / "view")).count() == len(EDGES)

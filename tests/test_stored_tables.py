@@ -35,6 +35,15 @@ def test_a_seeded_table_grows_and_a_snapshot_supersedes_it(spark, store, rows):
     assert table.read().isEmpty()
 
 
+def test_many_appends_are_folded_without_losing_the_seed_or_their_history(spark, store, rows):
+    table = SnapshotTable(spark, store, SCHEMA, seed=rows(("seed", 0)), max_deltas=2)
+    for key in "abcd":
+        table.append(rows((key, 1)))
+    assert [commit.kind for commit in table.storage.live_commits()] == ["full", "delta"]
+    assert values(table.read(), "key") == [*"abcd", "seed"]
+    assert values(table.appended(), "key") == [*"abcd"]
+
+
 def test_an_empty_append_leaves_no_trace(spark, store, rows):
     assert SnapshotTable(spark, store, SCHEMA).append(rows()).count == 0
     assert list(Path(store).iterdir()) == []

@@ -7,7 +7,7 @@ from lineloom.plans import streams
 from lineloom.sinks.commits import CommitFolder
 from lineloom.sources.tables import stream_table
 from lineloom.streaming.job import STATE_SETTINGS
-from lineloom.streaming.live_tables import HourlyActivity
+from lineloom.streaming.live_tables import HourlyActivity, LiveEdges
 from tests import odd_tables
 from tests.support import Stop, access, add_file, assert_matches_sql, at, bag, write_tables
 
@@ -73,6 +73,19 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path, store):
     assert alerts_after(access(None, "T", days=8)) == set()
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, store):
+    tables = write_tables(tmp_path, access_history=[access("PRD_A.S.T", "B.S.T", days=5)])
+    job = LiveEdges(spark, store)
+    query = job.start(stream_table(spark, tables, "access_history"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(tables, "access_history", [access("PRD_A.S.T", "B.S.T", days=1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.read(), "first_seen", "last_seen") == {(at(days=1), at(days=5)): 1}
+
+
 def test_records_beyond_a_given_lateness_are_ignored(spark, tmp_path, store):
     tables = write_tables(tmp_path, access_history=[access("D.T", None, days=30)])
     job = HourlyActivity(spark, store, forget_after="14 days")

@@ -7,6 +7,7 @@ from lineloom.errors import SettingsError, ValidationError
 from lineloom.jobs.exports import rejected_exports, sync_exports
 from lineloom.jobs.scheduled_sync import ScheduledSync
 from lineloom.jobs.sync import SyncSettings, run_mirror, run_sync
+from lineloom.sinks.batches import read_batches
 from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sources.tables import read_table
 from tests import small_warehouse
@@ -98,6 +99,13 @@ def test_mirror_inserts_and_deletes_in_one_snapshot_and_then_rests(spark, settin
     assert len(catalog.entities.storage.commits()) == 1
 
 
+def test_mirror_tells_the_live_catalog_of_both_kinds_of_change(spark, settings, tmp_path):
+    batches = str(tmp_path / "batches")
+    run_mirror(spark, settings, batches, lambda guid: (tmp_path / f"{guid}.deleted").touch())
+    assert values(read_batches(spark, [batches]), "qualified_name") == NEW_PROCESSES
+    assert [call.stem for call in tmp_path.glob("*.deleted")] == ["outdated"]
+
+
 def test_mirror_refuses_a_focus(spark, warehouse, store):
     with pytest.raises(SettingsError, match="focus"):
         run_mirror(spark, SyncSettings(HOST, warehouse, store, focus="ORDERS"))
