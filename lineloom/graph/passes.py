@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lineloom.scaling.joins import Sized, row_bytes
 from lineloom.scratch import materialize_measured, write_through
 
-MAX_PILE_PARTS = 16
+MAX_PILE_PARTS = 12
 
 
 def keep_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:

@@ -1,14 +1,13 @@
 """Following links to any depth. Each pass carries on only what changed in the one before."""
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.graph.links import reverse
 from lineloom.graph.passes import Pile, keep, keep_with_part
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import Sized, lookup_join
 from lineloom.scratch import materialize
 
 
@@ -19,25 +18,27 @@ def breadth_first(seeds: DataFrame, *legs: DataFrame) -> DataFrame:
         seeds: rows of ``origin`` and ``node``. An origin may start at many nodes.
         legs: tables of links. One hop follows a link of each in turn.
     """
-    frontier = keep(seeds.select("origin", "node").distinct().withColumn("is_new", F.lit(True)))
-    seen = frontier.rows
-    reached = Pile(seen.select("origin", "node", F.lit(0).alias("hops")))
-    for hops in count(1):
+    frontier = keep(seeds.select("origin", "node").distinct().withColumn("hops", F.lit(0)))
+    reached, reached_bytes = Pile(frontier.rows), frontier.size_bytes
+    while not frontier.is_empty:
         step = _follow(frontier.for_join(), legs[0])
         for leg in legs[1:]:
             step = _follow(step.distinct(), leg)
-        if frontier.is_small:
-            # Forget the origins that are done, so that a few deep ones do not drag all along.
+        # Pairs reached before enter with 0 hops, which wins the minimum and drops them.
+        seen = reached.rows.withColumn("hops", F.lit(0))
+        if frontier.is_small and not Sized(seen, reached_bytes).is_small:
+            # Leave out the origins that are done, so that a few deep ones do not drag all along.
             seen = seen.join(frontier.for_join().select("origin"), "origin", "left_semi")
-        seen, frontier = keep_with_part(
-            step.unionByName(seen.withColumn("is_new", F.lit(False)))
+        frontier = keep(
+            step.withColumn("hops", F.col("hops") + 1)
+            .unionByName(seen)
             .groupBy("origin", "node")
-            .agg(F.every("is_new").alias("is_new")),
-            F.col("is_new"),
+            .agg(F.min("hops").alias("hops"))
+            .where(F.col("hops") > 0)
         )
-        if frontier.is_empty:
-            return reached.rows
-        reached.add(frontier.rows.select("origin", "node", F.lit(hops).alias("hops")))
+        reached.add(frontier.rows)
+        reached_bytes += frontier.size_bytes
+    return reached.rows
 
 
 def leading_to(goals: DataFrame, *legs: DataFrame) -> list[DataFrame]:

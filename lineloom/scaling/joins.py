@@ -1,8 +1,6 @@
 """Equi-joins for inputs in which one key may hold a large share of the rows."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +14,8 @@ TILE_ROWS = 500
 
 def row_bytes(rows: DataFrame) -> Column:
     """A generous measure of the memory that each row takes."""
-    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in rows.columns]
-    return reduce(operator.add, lengths, F.lit(FIELD_OVERHEAD_BYTES * len(lengths)).cast("long"))
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in rows.columns]
+    return F.expr(" + ".join([f"{FIELD_OVERHEAD_BYTES * len(lengths)}L", *lengths]))
 
 
 @dataclass(frozen=True)

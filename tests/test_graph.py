@@ -83,6 +83,12 @@ class TestAgainstBruteForce:
         assert bag(scores.downstream_reach(links_of(spark, tangle))) == expected
 
 
+def test_leaving_out_finished_origins_loses_nothing(spark, tangle, reach, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 3000)
+    expected = Counter((a, b, hops) for a in reach for b, hops in reach[a].items() if a != b)
+    assert bag(closure(links_of(spark, tangle))) == expected
+
+
 def test_depth_has_no_limit(spark):
     reached = impact.downstream_of(links_of(spark, chain(40)), "n0000")
     assert bag(reached) == Counter((b, hops, a) for hops, (a, b) in enumerate(chain(40), start=1))
