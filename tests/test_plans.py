@@ -6,24 +6,34 @@ each test waits for its own.
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from lineloom.plans import catalog, edges, exports, graph, sql, steps, streams, sync, usage
-from tests.support import assert_matches_sql
+from lineloom.plans import catalog, edges, exports, graph, models, sql, steps, streams, sync, usage
+from tests.support import assert_matches_sql, write_tables
 
 BATCH_MODULES = [edges, sync, exports, catalog, usage, graph]
 
 
-def stated_plans(*modules):
+def plans_in(*modules):
     return [
-        pytest.param(function, id=name)
+        function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and sql.has_statement(name)
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
     ]
 
 
+def stated_plans(*modules):
+    return [plan for plan in plans_in(*modules) if sql.has_statement(plan.__name__)]
+
+
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="class")
 def tables(request):
     return request.getfixturevalue(request.cls.tables_fixture)
@@ -57,7 +67,32 @@ class TestOnOddRows:
         comparisons[plan].result()
 
 
-def test_batches_hold_exactly_the_new_processes(spark, sample, odd):
-    for tables in (sample, odd):
+class TestOnEmptyTables:
+    tables_fixture = "empty"
+
+    @pytest.mark.parametrize(
+        "plan",
+        [
+            sync.sync_lineage,
+            sync.sync_with_restart,
+            edges.flatten_statements,
+            catalog.purge_retired_hosts,
+            usage.database_flow_matrix,
+            usage.upsert_flow_statistics,
+            streams.stream_load_sessions,
+        ],
+    )
+    def test_plan_matches_its_statement(self, comparisons, plan):
+        comparisons[plan].result()
+
+
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "plans.md").read_text(encoding="utf-8")
+    for plan in plans_in(*BATCH_MODULES, streams, models, steps):
+        assert f"| `{plan.__name__}` |" in listing
+
+
+def test_batches_hold_exactly_the_new_processes(spark, sample, odd, empty):
+    for tables in (sample, odd, empty):
         delivered = exports.publish_process_batches(spark, tables)
         assert_matches_sql(delivered.drop("batch_id"), tables, "batched_processes")
