@@ -30,3 +30,10 @@ def require_settings(**settings: str | None) -> None:
     missing = [name for name, value in settings.items() if not (value and value.strip())]
     if missing:
         raise SettingsError(f"missing required settings: {', '.join(missing)}")
+
+
+def require_positive(**settings: float) -> None:
+    """Raise one error that names every setting that is zero or negative."""
+    wrong = [name for name, value in settings.items() if value <= 0]
+    if wrong:
+        raise SettingsError(f"these settings must be positive: {', '.join(wrong)}")

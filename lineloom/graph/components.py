@@ -18,15 +18,20 @@ from lineloom.scaling.joins import Sized
 
 def components(links: DataFrame) -> DataFrame:
     """Each object with the smallest name and the size of its component."""
+    groups = compose(connecting_merges(links))
+    return describe_groups(groups.toDF("object_name", "group"), "component")
+
+
+def connecting_merges(links: DataFrame) -> list[Sized]:
+    """Merges that, one after another, shrink every component to a single node."""
     remaining = links
     merges = []
     for seed in count():
         merges.append(Sized.of(_choose_groups(remaining, seed)))
         contracted = keep(_contract(remaining, merges[-1]))
         if contracted.is_empty:
-            break
+            return merges
         remaining = contracted.rows
-    return describe_groups(compose(merges).toDF("object_name", "group"), "component")
 
 
 def _choose_groups(links: DataFrame, seed: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.errors import ConcurrentWriteError
+from lineloom.files import FileSystem
 from lineloom.sources.literals import no_rows
 
 FULL = "full"
@@ -44,39 +45,13 @@ class Written:
     count: int
 
 
-class _FileSystem:
-    """The few calls that commits need, on whichever Hadoop file system a location lies in."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder; none if it does not exist."""
-        if not self._files.exists(self._path(folder)):
-            return []
-        entries = self._files.listStatus(self._path(folder))
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        # Joined inside the JVM, a long listing reaches Python in one call instead of thousands.
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
-
-    def create_empty(self, file: str) -> None:
-        self._files.create(self._path(file), False).close()
-
-    def discard(self, own_folder: str) -> None:
-        """Remove the uniquely named folder that the current write has just made."""
-        self._files.delete(self._path(own_folder), True)
-
-
 class CommitFolder:
     """The commits at one location, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._files = _FileSystem(spark, self.location)
+        self._files = FileSystem(spark, self.location)
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""

@@ -1,4 +1,6 @@
-"""DataFrames of no row or one, for empty tables and for a job's own parameters."""
+"""Small DataFrames of literals, for empty tables and for a job's own parameters."""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,3 +16,9 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimiser drops from joins and unions."""
     return one_row(spark).limit(0).to(StructType.fromDDL(schema))
+
+
+def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Rows of values that JSON can express, built without starting a Python worker."""
+    parsed = F.from_json("json", f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return one_row(spark, json=json.dumps(rows)).select(F.inline(parsed))
