@@ -64,8 +64,8 @@ class Node:
 def parse(html: str) -> Node:
     """The body of a page. Any string will do: tags may be unclosed, stray or nested very deeply."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    # A last comment ends whatever is unfinished. Closing the parser may take quadratic time.
+    builder.feed(f"{html}<!---->")
     return builder.body
 
 
@@ -111,6 +111,10 @@ class _TreeBuilder(HTMLParser):
             run.chars += chars
             run.link_chars += chars * self._in_link
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the inherited method raises on all but a few forms."""
+        return self.parse_bogus_comment(start, report)
+
     def _text_run(self) -> Node:
         siblings = self._block.children
         if not siblings or siblings[-1].tag:
