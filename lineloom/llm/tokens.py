@@ -79,7 +79,8 @@ def _distinct_words(
         data = np.frombuffer(raw, np.uint8)
         is_cut = np.zeros(len(raw) + 1, bool)
         spaces = np.flatnonzero(np.isin(data[:-1], CUT_SPACES, kind="sort"))
-        is_cut[spaces[begins_word[data[spaces + 1]]]] = is_cut[text_bounds] = True
+        is_cut[text_bounds] = True
+        is_cut[spaces[begins_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         # An empty last word keeps a portion of empty texts from vanishing.
         cuts = np.append(np.flatnonzero(is_cut), len(raw)).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
