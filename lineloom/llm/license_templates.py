@@ -8,9 +8,9 @@ UNKNOWN = "unknown"
 # Each family's usual names and SPDX identifiers.
 NAMES = {
     "MIT": ["the MIT License", "the MIT Licence", "the Expat License", "MIT"],
-    "Apache": ["the Apache License, Version 2.0", "the Apache 2.0 License", "Apache-2.0"],
+    "Apache": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache-2.0"],
     "BSD": ["the BSD 3-Clause License", "the BSD License", "a BSD-style license", "BSD-2-Clause"],
-    "MPL": ["the Mozilla Public License, v. 2.0", "the MPL", "MPL-2.0"],
+    "MPL": ["the Mozilla Public License 2.0", "the MPL", "MPL-2.0"],
     "GPL": ["the GNU General Public License, version 3", "GNU GPL", "GPLv2", "GPLv3", "GPL-2.0"],
     "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPLv3", "LGPL-2.1"],
     "AGPL": ["the GNU Affero General Public License", "the GNU AGPL", "AGPLv3", "AGPL-3.0"],
@@ -24,7 +24,7 @@ NAMES = {
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
     ],
-    "public-domain": ["the Creative Commons Zero waiver", "the Unlicense", "CC0 1.0"],
+    "public-domain": ["the Creative Commons Zero waiver", "the Unlicense", "CC0", "CC0 1.0"],
 }
 
 GRANTS = [

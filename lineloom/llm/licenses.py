@@ -30,13 +30,13 @@ logger = logging.getLogger(__name__)
 # A paragraph ends at a blank line, or at a line break that follows the end of a sentence.
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 WORD_BREAK = r"[^\p{L}\p{N}]+"
-FUNCTION_WORDS = "a|an|and|are|as|at|be|by|for|in|is|it|of|on|or|that|the|this|to|was|with"
+FUNCTION_WORDS = "a|an|and|are|as|at|be|for|in|is|it|of|on|or|that|the|this|to|was|with"
 
 BACKGROUND_PARAGRAPHS = 2000
 MIN_SIMILARITY = 0.6
 VARIANTS = 4
 DROPPED_ONE_IN = 6
-REGULARIZATION = 1e-4
+REGULARIZATION = 0.003
 MAX_ITERATIONS = 200
 TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0]
 UNKNOWN_SHIFTS = [step / 2 for step in range(-6, 7)]
@@ -72,9 +72,8 @@ def train_license_model(docs: DataFrame, background: int = BACKGROUND_PARAGRAPHS
     label = (F.array_position(F.lit(families), F.col("family")) - 1).cast("int").alias("label")
     examples = vectorizer.transform(examples).select("features", label, "held_back")
     examples = materialize(examples.repartition(1).sortWithinPartitions(*examples.columns))
-    regression = LogisticRegression(
-        regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-3
-    ).fit(examples.where(~F.col("held_back")))
+    estimator = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-3)
+    regression = estimator.fit(examples.where(~F.col("held_back")))
     if regression.summary.totalIterations >= MAX_ITERATIONS:
         logger.warning("the licence classifier had not converged after %d steps", MAX_ITERATIONS)
     temperature, shift = _calibration(regression.transform(examples.where("held_back")))
@@ -129,19 +128,19 @@ def _paragraphs(rows: DataFrame) -> DataFrame:
 
 
 def _with_grams(spark: SparkSession, wordings: list[Wording]) -> DataFrame:
-    """Each wording's ``family`` and ``text``, with its grams but for those of function words."""
+    """Each wording's ``family`` and ``text``, and its grams that have no function word."""
     rows = [{"key": wording._asdict(), "text": wording.text} for wording in wordings]
     texts = literal_rows(spark, rows, "key struct<family string, text string>, text string")
-    plain = f"^({FUNCTION_WORDS})( ({FUNCTION_WORDS}))?$"
+    plain = f"(^| )({FUNCTION_WORDS})( |$)"
     telling = F.filter(F.array_distinct("grams"), lambda gram: ~gram.rlike(plain))
     return _paragraphs(texts).select("key.*", telling.alias("grams"))
 
 
 def _template_shares(templates: DataFrame) -> Sized:
-    """A gram weighs less the more families use it, so a licence's name outweighs the granting."""
+    """A gram weighs less the more families use it, so a licence's name counts the most."""
     grams = templates.select("family", "text", F.explode("grams"))
     grams = grams.toDF("family", "template", "gram").coalesce(1)
-    rarity = 1 / F.size(F.collect_set("family").over(Window.partitionBy("gram")))
+    rarity = 1 / F.sqrt(F.size(F.collect_set("family").over(Window.partitionBy("gram"))))
     share = F.col("share") / F.sum("share").over(Window.partitionBy("template"))
     return Sized.of(grams.withColumn("share", rarity).withColumn("share", share))
 
