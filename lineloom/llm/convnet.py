@@ -2,7 +2,7 @@
 
 A word's vector is the sum of the embeddings of its hash and of its stems' hashes. Filters of
 several widths slide over the vectors, each keeps its maximum over the whole text, and a logistic
-unit weighs those maxima and the text's length.
+unit weighs those maxima.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,6 @@ MIN_SURPRISE = 10.83
 DIMENSIONS = 12
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-TYPICAL_WORDS = 256
 
 EPOCHS = 6
 MIN_STEPS = 300
@@ -63,7 +62,7 @@ class ConvNet:
         """The chance of label 1 for each of the hashed texts."""
         rows, bounds = _laid_out([self.rows_of(text) for text in texts])
         maxima = np.maximum.reduceat(self._responses(self._vectors(rows)), bounds[:-1], axis=1)
-        return _sigmoid(self._summary(maxima.T, bounds) @ self.output)
+        return _sigmoid(self._summary(maxima.T) @ self.output)
 
     def rows_of(self, text: np.ndarray) -> np.ndarray:
         """The embedding rows of a hashed text."""
@@ -84,11 +83,9 @@ class ConvNet:
         shifted = [vectors[shift : shift + windows].T for shift in range(max(FILTER_WIDTHS))]
         return np.concatenate([sum(map(np.matmul, bank, shifted)) for bank in self.filters])
 
-    def _summary(self, maxima: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """What the logistic unit sees of each text: rectified maxima, its length and a constant."""
-        rectified = np.maximum(maxima + self.filter_bias, 0)
-        length = np.log(np.diff(bounds) / TYPICAL_WORDS)
-        return np.column_stack([rectified, length, np.ones_like(length)])
+    def _summary(self, maxima: np.ndarray) -> np.ndarray:
+        """What the logistic unit sees of each text: the rectified maxima, and a constant."""
+        return np.column_stack([np.maximum(maxima + self.filter_bias, 0), np.ones(len(maxima))])
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -105,7 +102,7 @@ class ConvNet:
         vectors = self._vectors(rows)
         responses = self._responses(vectors)
         peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)])
-        summary = self._summary(responses[np.arange(len(responses)), peaks], bounds) * scale
+        summary = self._summary(responses[np.arange(len(responses)), peaks]) * scale
         errors = _sigmoid(summary @ self.output) - labels
         at_peaks = (errors[:, None] * self.output * scale * (summary > 0))[:, : len(responses)]
         embeddings, filters = np.zeros_like(self.embeddings), []
@@ -133,7 +130,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> ConvNet:
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(texts)), len(texts) // BATCH_TEXTS + 1):
             scale = (random.random((len(batch), len(net.output))) >= DROPOUT) / (1 - DROPOUT)
-            scale[:, -2:] = 1
+            scale[:, -1] = 1
             gradients = net.gradients([texts[i] for i in batch], labels[batch], scale)
             for values, gradient, square, rate in zip(net.parameters, gradients, squares, rates):
                 square += gradient**2
@@ -178,7 +175,7 @@ def _initial(buckets: np.ndarray, ratios: np.ndarray, random: np.random.Generato
         bank[0, :, 0] += 1
         filters.append(bank)
     count = FILTERS_PER_WIDTH * len(FILTER_WIDTHS)
-    return ConvNet(buckets, embeddings, filters, -random.uniform(0, 1, count), np.zeros(count + 2))
+    return ConvNet(buckets, embeddings, filters, -random.uniform(0, 1, count), np.zeros(count + 1))
 
 
 def _laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
