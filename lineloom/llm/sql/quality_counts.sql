@@ -1,10 +1,12 @@
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(generate_series(1, len(words) - 7)) AS start,
-        unnest([words[i:i + 7] FOR i IN generate_series(1, len(words) - 7)]) AS content
-    FROM texts
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS content
+    FROM places QUALIFY len(content) = 8
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
 ), covered AS (
