@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.errors import LineageError
 from lineloom.jobs import maintenance
+from lineloom.jobs.column_mappings import publish_mappings
 from lineloom.jobs.exports import EdgeFileLoader, sync_exports
 from lineloom.jobs.purge import Purge
 from lineloom.jobs.scheduled_sync import ScheduledSync
@@ -97,10 +98,26 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge the catalog's change feed into the catalog copy."""
+    """Merge the change feed into the catalog copy: adopt real guids, and follow renamed objects."""
+    catalog = CatalogCopy(spark, args.tables, args.store)
     changes = read_table(spark, args.tables, "catalog_changes")
-    merged = maintenance.apply_changes(CatalogCopy(spark, args.tables, args.store), changes)
-    return merged.groupBy("merge_result").count()
+    maintenance.retire_placeholders(catalog, changes)
+    merged = maintenance.apply_changes_and_renames(catalog, changes)
+    return merged.entities.groupBy("merge_result").count()
+
+
+def _rebase(spark: SparkSession, args: Namespace) -> None:
+    """Rebase the catalog copy on a newer export that lies outside the folder of tables."""
+    catalog = CatalogCopy(spark, args.tables, args.store)
+    rebased = catalog.rebase(spark.read.parquet(args.export))
+    logger.info("the rebased catalog has %d entities", rebased.count)
+
+
+def _sync_columns(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store on each process which source columns feed which target columns."""
+    statements = read_table(spark, args.tables, "access_statements")
+    catalog = _ready_catalog(spark, args)
+    return publish_mappings(catalog, statements, args.host, args.rules, args.destination)
 
 
 def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,7 +130,8 @@ def _sync_settings(args: Namespace, focus: str | None = None) -> SyncSettings:
     if args.jdbc_url or args.jdbc_view:
         login = {name: _variable(f"jdbc-{name}") for name in ("user", "password")}
         properties = {name: value for name, value in login.items() if value}
-        view = DatabaseView(args.jdbc_url, args.jdbc_view, properties)
+        splitting = args.jdbc_connections, args.jdbc_split_by
+        view = DatabaseView(args.jdbc_url, args.jdbc_view, properties, *splitting)
     return SyncSettings(args.host, args.tables, args.store, focus, view, args.rules, args.respell)
 
 
@@ -143,12 +161,14 @@ def _parser() -> ArgumentParser:
     follow = add("follow", _follow, *syncing)
     follow.add_argument("--every", help="interval such as '1 minute'; without it, stop when done")
     add("sync-exports", _sync_exports, _tables, _store, _delivery, _output)
+    add("sync-columns", _sync_columns, *syncing, _output)
     add("ingest", _ingest, _store, _output).add_argument("folder")
     purge = add("purge", _purge, _tables, _store, _deleter, _output)
     purge.add_argument("host_url")
     purge.add_argument("--match", choices=["host", "cascade", "mentions"], default="host")
     purge.add_argument("--apply", action="store_true", help="delete instead of only listing")
     add("refresh", _refresh, _tables, _store, _output)
+    add("rebase", _rebase, _tables, _store).add_argument("export", help="Parquet file or folder")
     plan = add("plan", _plan, _tables, _output)
     plan.add_argument("plan", type=lambda name: _function(f"lineloom.plans.{name}"))
     return parser
@@ -172,6 +192,8 @@ def _warehouse(parser: ArgumentParser) -> None:
 def _edge_source(parser: ArgumentParser) -> None:
     _setting(parser, "jdbc-url", "read the edges over this connection instead of deriving them")
     _setting(parser, "jdbc-view", "the lineage view to read over that connection")
+    parser.add_argument("--jdbc-connections", type=int, default=1, help="tasks for a full read")
+    _setting(parser, "jdbc-split-by", "whole-number SQL expression that shares rows among them")
     parser.add_argument(
         "--respell", action="store_true", help="accept ends catalogued under another kind or case"
     )

@@ -1,25 +1,37 @@
 """File operations on whichever Hadoop file system a location lies in."""
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
+STATUS_FIELDS = re.compile(r"(?:path|length|modification_time)=[^;]*")
+
 
 class FileSystem:
     """The few calls that jobs need beside Spark's own readers and writers."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
-        if not self._files.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
-        entries = self._files.listStatus(self._path(folder))
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        # Joined inside the JVM, a long listing reaches Python in one call instead of thousands.
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+        paths = self._lines(self._paths_of(self._files.listStatus(self._path(folder))))
+        return [path.rpartition("/")[2] for path in paths]
+
+    def fingerprint(self, path: str) -> str:
+        """A text that changes when a file, or any file in a folder, is added or rewritten."""
+        statuses = self._lines(self._files.listStatus(self._path(path)))
+        described = sorted(map(STATUS_FIELDS.findall, statuses))
+        return hashlib.sha256(repr(described).encode()).hexdigest()
 
     def create_empty(self, file: str) -> None:
         self._files.create(self._path(file), False).close()
@@ -29,6 +41,10 @@ class FileSystem:
         if not self._files.rename(self._path(own_file), self._path(new_path)):
             raise OSError(f"could not rename {own_file} to {new_path}")
 
-    def discard(self, own_folder: str) -> None:
-        """Remove the uniquely named folder that the current write has just made."""
-        self._files.delete(self._path(own_folder), True)
+    def discard(self, own_path: str) -> None:
+        """Remove a uniquely named file or folder that the current write has just made."""
+        self._files.delete(self._path(own_path), True)
+
+    def _lines(self, java_array) -> list[str]:
+        """Joined inside the JVM, a long listing reaches Python in one call instead of thousands."""
+        return [line for line in self._as_sequence(java_array).mkString("\n").split("\n") if line]

@@ -130,6 +130,11 @@ def placeholder_guid(entity_type: Column, entity_name: Column) -> Column:
     return F.concat(F.lit("-"), F.md5(F.concat_ws(":", entity_type, entity_name)))
 
 
+def is_placeholder(guid: Column) -> Column:
+    """Whether a guid is one that ``placeholder_guid`` made, which the catalog does not know."""
+    return guid.startswith("-") & guid.rlike(r"^-[0-9a-f]{32}\z")
+
+
 def process_end(obj: ObjectColumns, run_time: datetime) -> Column:
     """An element of a process's inputs or outputs, which the catalog resolves by its key."""
     created = run_time.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")

@@ -1,39 +1,49 @@
 """Densely linked groups of objects, as proposals for business domains.
 
 This is the Louvain method (Blondel et al., "Fast unfolding of communities in large networks",
-2008) with all nodes moving at once. Nodes join the neighbouring community that raises modularity
-most; then each community becomes one node and the search repeats on that smaller graph.
+2008) with many nodes moving at once. Nodes join their best neighbouring community until none can
+gain; then each community becomes one node, and the search repeats until no two are worth merging.
+
+Modularity would prefer ever larger communities as the graph grows. The objective here is the
+constant Potts model instead (Traag et al., "Narrow scope for resolution-limit-free community
+detection", 2011), with degrees as node weights: each pair in a community adds its link's weight,
+less the product of its degrees over a fixed scale. No other part of the graph enters into that.
 """
 
-import logging
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.errors import require_positive
 from lineloom.functions.names import name_pieces
 from lineloom.graph.links import both_ways, nodes_of
 from lineloom.graph.merging import compose, relabel
-from lineloom.graph.passes import keep
+from lineloom.graph.passes import keep, keep_with_measures
 from lineloom.scaling.joins import Sized, lookup_join
-from lineloom.scratch import materialize, materialize_measured
-
-logger = logging.getLogger(__name__)
+from lineloom.scratch import materialize
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 LINK_WEIGHT = 100
 # A link says less the busier its ends are. Beyond this degree it is weakened in proportion, so
 # that a table which everyone reads does not glue all domains together.
 HUB_DEGREE = 10
-# Plain modularity prefers ever larger communities as the graph grows. Gains are therefore judged
-# as if the graph had at most this many links, which keeps domains at the size of a team's work.
-RESOLUTION_LINKS = 2_500
-MIN_IMPROVEMENT = 0.02
+DOMAIN_LINKS = 500
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """Each ``node`` with its ``group``, its best ``choice`` and the ``gain`` of moving there."""
+
+    nodes: Sized
+    quality: int
+    keenest_node: int | None
 
 
-def propose_domains(links: DataFrame) -> DataFrame:
+def propose_domains(links: DataFrame, domain_links: int = DOMAIN_LINKS) -> DataFrame:
     """Each object with its community's smallest name, its size and its most common schema."""
-    members = materialize(communities(links))
+    members = materialize(communities(links, domain_links))
     schema = name_pieces(F.col("object_name"))[1]
     summaries = (
         members.groupBy("group", schema.alias("schema"))
@@ -49,21 +59,21 @@ def propose_domains(links: DataFrame) -> DataFrame:
     return lookup_join(members, summaries, ["group"]).drop("group")
 
 
-def communities(links: DataFrame) -> DataFrame:
-    """Each ``object_name`` with an arbitrary ``group`` number. Direction is ignored."""
+def communities(links: DataFrame, domain_links: int = DOMAIN_LINKS) -> DataFrame:
+    """Each ``object_name`` with an arbitrary ``group`` number. Direction is ignored.
+
+    ``domain_links`` sets the scale: a community with that many links attracts no further object.
+    """
+    require_positive(domain_links=domain_links)
     ties = _weighted_ties(links)
-    nodes, total, modularity = _weigh(ties)
-    scale = min(total, 2 * RESOLUTION_LINKS * LINK_WEIGHT)
     merges = []
-    for level in count():
-        merges.append(_move_nodes(ties, nodes, scale, level))
+    while True:
+        grouping = _settle(ties, scale=2 * domain_links * LINK_WEIGHT)
+        merges.append(grouping.nodes.bounding(grouping.nodes.rows.select("node", "group")))
+        if not grouping.quality:
+            break
         merged = relabel(ties, merges[-1]).groupBy("src", "dst")
         ties = keep(merged.agg(F.sum("weight").alias("weight"))).rows
-        previous = modularity
-        nodes, _, modularity = _weigh(ties)
-        logger.info("modularity after level %d: %.3f", level, modularity)
-        if modularity - previous < MIN_IMPROVEMENT:
-            break
     names = nodes_of(links).toDF("object_name").withColumn("node", F.xxhash64("object_name"))
     return names.join(compose(merges), "node").drop("node")
 
@@ -80,56 +90,66 @@ def _weighted_ties(links: DataFrame) -> DataFrame:
     return keep(ties.select("src", "dst", weight.alias("weight"))).rows
 
 
-def _weigh(ties: DataFrame) -> tuple[DataFrame, int, float]:
-    """The nodes' degrees, their sum, and the modularity with each node as a community."""
-    inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    nodes, sums = materialize_measured(
-        ties.groupBy(F.col("src").alias("node")).agg(
-            F.sum("weight").alias("degree"), inner.alias("inner")
-        ),
-        total=F.greatest(F.sum("degree"), F.lit(1)),
-        inner=F.zeroifnull(F.sum("inner")),
-        squares=F.zeroifnull(F.sum(F.pow("degree", 2))),
-    )
-    total = sums["total"]
-    return nodes.drop("inner"), total, sums["inner"] / total - sums["squares"] / total**2
+def _settle(ties: DataFrame, scale: int) -> _Grouping:
+    """Start with each node alone, at quality 0, and sweep until no node gains by moving.
 
-
-def _move_nodes(ties: DataFrame, nodes: DataFrame, scale: int, level: int) -> Sized:
-    """Start with each node alone and let the nodes move three times.
-
-    If all moved freely at once they would chase each other. So they first move only towards
-    heavier groups, and then half of them may correct their choice.
+    Moves that are each good can together overfill a community. Such a sweep is undone and tried
+    with half the movers. The keenest node always moves, and alone it is sure to raise the quality.
     """
-    to_heavier = (F.col("mass") > F.col("own_mass")) | (
-        (F.col("mass") == F.col("own_mass")) & (F.col("choice") > F.col("group"))
-    )
-    every_other = F.pmod(F.xxhash64("node", F.lit(level)), 2) == 0
-    state = keep(nodes.withColumn("group", F.col("node")))
-    for may_move in (to_heavier, to_heavier, every_other):
-        state = keep(_sweep(ties, state, scale, may_move))
-    return state.bounding(state.rows.select("node", "group"))
-
-
-def _sweep(ties: DataFrame, state: Sized, scale: int, may_move: Column) -> DataFrame:
-    """Put each node in the best of its own group and the neighbouring ones open to it."""
+    degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    ties = ties.where(F.col("src") != F.col("dst"))
+    best, share = _assess(ties, keep(degrees.withColumn("group", F.col("node"))), scale), 1.0
+    for sweep in count():
+        if best.keenest_node is None:
+            return best
+        trial = _assess(ties, keep(_move(ties, best, share, sweep)), scale)
+        if trial.quality > best.quality:
+            best, share = trial, min(2 * share, 1.0)
+        else:
+            share /= 2
+
+
+def _assess(ties: DataFrame, state: Sized, scale: int) -> _Grouping:
+    """Score every node in its own group and in each neighbouring one."""
     neighbours = state.for_join().select(F.col("node").alias("dst"), F.col("group").alias("choice"))
     pulls = (
-        lookup_join(ties.where(F.col("src") != F.col("dst")), neighbours, ["dst"])
+        lookup_join(ties, neighbours, ["dst"])
         .select("src", "choice", "weight")
         .union(state.rows.select("node", "group", F.lit(0)))
         .groupBy(F.col("src").alias("node"), "choice")
         .agg(F.sum("weight").alias("pull"))
     )
-    masses = state.bounding(state.rows.groupBy("group").sum("degree")).for_join()
+    masses = state.bounding(state.rows.groupBy("group").sum("degree").toDF("choice", "mass"))
     options = lookup_join(pulls, state.for_join(), ["node"])
-    options = lookup_join(options, masses.toDF("group", "own_mass"), ["group"])
-    options = lookup_join(options, masses.toDF("choice", "mass"), ["choice"])
     stays = F.col("choice") == F.col("group")
     mass_of_others = F.col("mass") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (mass_of_others / scale)
-    return (
-        options.where(stays | may_move)
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, stays, "choice"))["choice"].alias("group"))
+    score = F.col("pull") * scale - F.col("degree").cast("decimal(18)") * mass_of_others
+    best, own = F.max(F.struct(score.alias("score"), stays, "choice")), F.max(F.when(stays, score))
+    nodes = (
+        lookup_join(options, masses.for_join(), ["choice"])
+        .groupBy("node", "degree", "group")
+        .agg(best["choice"].alias("choice"), (best["score"] - own).alias("gain"), own.alias("own"))
     )
+    keenest = F.max(F.when(F.col("gain") > 0, F.struct("gain", "node")))["node"]
+    kept, measured = keep_with_measures(nodes, quality=F.sum("own"), keenest=keenest)
+    return _Grouping(kept, int(measured["quality"] or 0), measured["keenest"])
+
+
+def _move(ties: DataFrame, grouping: _Grouping, share: float, sweep: int) -> DataFrame:
+    """Move a ``share`` of the nodes that would gain.
+
+    Where one would join the group that a neighbour is leaving, only the keener of the two moves.
+    """
+    drawn = F.xxhash64("node", F.lit(sweep)) / 2.0**64 + 0.5 <= share
+    wants = (F.col("gain") > 0) & (drawn | (F.col("node") == grouping.keenest_node))
+    move = F.struct("gain", "node", "group", "choice")
+    movers = grouping.nodes.bounding(grouping.nodes.rows.where(wants).select("node", move))
+    pairs = lookup_join(ties, movers.for_join().toDF("src", "one"), ["src"])
+    pairs = lookup_join(pairs, movers.for_join().toDF("dst", "other"), ["dst"])
+    one, other = F.col("one"), F.col("other")
+    clash = (one["choice"] == other["group"]) | (other["choice"] == one["group"])
+    yielding = pairs.where(clash & (one < other)).select("src", F.lit(True)).distinct()
+    yielding = grouping.nodes.bounding(yielding.toDF("node", "yields"))
+    group = F.when(wants & F.isnull("yields"), F.col("choice")).otherwise(F.col("group"))
+    nodes = grouping.nodes.rows.join(yielding.for_join(), "node", "left")
+    return nodes.select("node", "degree", group.alias("group"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.names import is_denied
 from lineloom.graph.links import catalog_legs, links_between
-from lineloom.graph.traversal import along, breadth_first, leading_to, spread
+from lineloom.graph.traversal import along, breadth_first, leading_to, reachable, spread
 from lineloom.operators.flows import flow_records
 from lineloom.rules import DEFAULT_RULES, LineageRules
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import lookup_join, tiled_join
 from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS
 from lineloom.scratch import materialize
 from lineloom.sources.literals import one_row
@@ -19,8 +19,7 @@ from lineloom.sources.literals import one_row
 
 def downstream_of(links: DataFrame, start: str) -> DataFrame:
     """Everything that depends on ``start``, with its distance and the source it is reached by."""
-    seed = one_row(links.sparkSession, origin=0, node=start)
-    reached = breadth_first(seed, links).select("node", "hops")
+    reached = reachable(one_row(links.sparkSession, node=start), links)
     steps = lookup_join(links, reached.toDF("src", "source_hops"), ["src"])
     return (
         lookup_join(steps, reached.toDF("dst", "hops"), ["dst"])
@@ -60,8 +59,7 @@ def bridged_flows(links: DataFrame, rules: LineageRules = DEFAULT_RULES) -> Data
     exits = links.where(from_denied & ~to_denied).toDF("node", "dst")
     hidden_legs = leading_to(exits, links.where(from_denied & to_denied))
     bridges = (
-        breadth_first(entries, *hidden_legs)
-        .join(exits, "node")
+        tiled_join(breadth_first(entries, *hidden_legs), exits, ["node"])
         .where(F.col("origin") != F.col("dst"))
         .groupBy(F.col("origin").alias("src"), "dst")
         .agg((F.min("hops") + 1).alias("hidden_objects"))

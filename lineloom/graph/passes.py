@@ -26,6 +26,12 @@ def keep(rows: DataFrame) -> Sized:
     return Sized(*keep_measured(rows, F.sum(row_bytes(rows))))
 
 
+def keep_with_measures(rows: DataFrame, /, **measures: Column) -> tuple[Sized, dict]:
+    """Materialise ``rows``, measure their size and take the named aggregates."""
+    kept, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)), **measures)
+    return Sized(_without_estimate(kept), measured["size"] or 0), measured
+
+
 def keep_with_part(rows: DataFrame, part: Column) -> tuple[DataFrame, Sized]:
     """Materialise ``rows``, and also return and measure those for which ``part`` holds."""
     kept, size = keep_measured(rows, F.sum(F.when(part, row_bytes(rows))))

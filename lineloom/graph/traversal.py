@@ -1,15 +1,53 @@
 """Following links to any depth. Each pass carries on only what changed in the one before."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.graph.links import reverse
 from lineloom.graph.passes import Pile, keep, keep_with_part
-from lineloom.scaling.joins import Sized, lookup_join
+from lineloom.scaling.joins import TILE_ROWS, Sized, lookup_join, scatter, tiled_join
 from lineloom.scratch import materialize
 
+PAIR = ["origin", "node"]
+
+
+@dataclass(frozen=True)
+class Leg:
+    """Links that many origins may follow from one node.
+
+    At a hub, few rows on either side make a huge number of pairs, which adaptive execution does not
+    foresee. So the links of ``hubs`` are kept apart, already shared among all tasks.
+    """
+
+    links: DataFrame
+    hubs: Sized | None = None
+    hub_links: DataFrame | None = None
+
+    @classmethod
+    def splitting_hubs(cls, links: DataFrame) -> "Leg":
+        degrees = links.groupBy("src").count()
+        hubs = Sized.of(degrees.where(F.col("count") > TILE_ROWS).select("src"))
+        if hubs.is_empty:
+            return cls(links)
+        ordinary = lookup_join(links, hubs.for_join(), ["src"], "left_anti")
+        of_hubs = lookup_join(links, hubs.for_join(), ["src"], "left_semi")
+        return cls(materialize(ordinary), hubs, materialize(scatter(of_hubs)))
+
+    def follow(self, rows: Sized) -> DataFrame:
+        """Move each row from its ``node`` to the far end of each of the node's links."""
+        if self.hubs is None:
+            return _follow(rows.for_join(), self.links)
+        if rows.is_small:
+            return _follow(rows.for_join(), self.links.unionByName(self.hub_links))
+        at_hubs = lookup_join(rows.rows, self.hubs.for_join().toDF("node"), ["node"], "left_semi")
+        return _follow(rows.rows, self.links).unionByName(
+            _follow(at_hubs, self.hub_links, tiled=True)
+        )
+
 
 def breadth_first(seeds: DataFrame, *legs: DataFrame) -> DataFrame:
     """The least ``hops`` from each ``origin`` to each ``node`` it reaches; 0 for the seeds.
@@ -18,27 +56,12 @@ def breadth_first(seeds: DataFrame, *legs: DataFrame) -> DataFrame:
         seeds: rows of ``origin`` and ``node``. An origin may start at many nodes.
         legs: tables of links. One hop follows a link of each in turn.
     """
-    frontier = keep(seeds.select("origin", "node").distinct().withColumn("hops", F.lit(0)))
-    reached, reached_bytes = Pile(frontier.rows), frontier.size_bytes
-    while not frontier.is_empty:
-        step = _follow(frontier.for_join(), legs[0])
-        for leg in legs[1:]:
-            step = _follow(step.distinct(), leg)
-        # Pairs reached before enter with 0 hops, which wins the minimum and drops them.
-        seen = reached.rows.withColumn("hops", F.lit(0))
-        if frontier.is_small and not Sized(seen, reached_bytes).is_small:
-            # Leave out the origins that are done, so that a few deep ones do not drag all along.
-            seen = seen.join(frontier.for_join().select("origin"), "origin", "left_semi")
-        frontier = keep(
-            step.withColumn("hops", F.col("hops") + 1)
-            .unionByName(seen)
-            .groupBy("origin", "node")
-            .agg(F.min("hops").alias("hops"))
-            .where(F.col("hops") > 0)
-        )
-        reached.add(frontier.rows)
-        reached_bytes += frontier.size_bytes
-    return reached.rows
+    return _search(seeds, list(map(Leg.splitting_hubs, legs)))
+
+
+def reachable(starts: DataFrame, *legs: DataFrame) -> DataFrame:
+    """The least ``hops`` to each ``node`` from any of the starts. No link is followed twice."""
+    return _search(starts.withColumn("origin", F.lit(0)), list(map(Leg, legs))).drop("origin")
 
 
 def leading_to(goals: DataFrame, *legs: DataFrame) -> list[DataFrame]:
@@ -48,7 +71,7 @@ def leading_to(goals: DataFrame, *legs: DataFrame) -> list[DataFrame]:
     behind a hub once for each of them.
     """
     backwards = [reverse(leg) for leg in reversed(legs)]
-    useful = breadth_first(goals.withColumn("origin", F.lit(0)), *backwards).select("node")
+    useful = reachable(goals, *backwards).select("node")
     pruned: list[DataFrame] = []
     for leg in reversed(legs):
         pruned.insert(0, materialize(lookup_join(leg, useful.toDF("dst"), ["dst"], "left_semi")))
@@ -95,7 +118,42 @@ def closure(links: DataFrame) -> DataFrame:
     return others.withColumn("hops", F.col("hops") + 1)
 
 
-def _follow(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Move each row from its ``node`` to the far end of each of the node's links."""
-    moved = rows.withColumnRenamed("node", "src").join(links, "src")
+def _search(seeds: DataFrame, legs: list[Leg]) -> DataFrame:
+    frontier = keep(seeds.select(*PAIR).distinct())
+    reached, reached_bytes = Pile(frontier.rows.withColumn("hops", F.lit(0))), frontier.size_bytes
+    for hops in count(1):
+        if frontier.is_empty:
+            return reached.rows
+        for leg in legs[:-1]:
+            frontier = keep(leg.follow(frontier).distinct())
+        visited = Sized(reached.rows.select(*PAIR), reached_bytes)
+        frontier = keep(_unvisited(legs[-1].follow(frontier), visited))
+        reached.add(frontier.rows.withColumn("hops", F.lit(hops)))
+        reached_bytes += frontier.size_bytes
+
+
+def _unvisited(arrivals: DataFrame, visited: Sized) -> DataFrame:
+    """The distinct pairs that no earlier hop has reached.
+
+    Of many visited pairs only those at the arrivals' nodes are shuffled, if these nodes are few.
+    """
+    earlier = visited.rows
+    if not visited.is_small:
+        arrivals = keep(arrivals.distinct()).rows
+        nodes = Sized.of(arrivals.select(F.hash("node").alias("mark")).distinct())
+        if nodes.is_small:
+            earlier = earlier.join(nodes.for_join(), F.hash("node") == F.col("mark"), "left_semi")
+    return (
+        arrivals.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*PAIR)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _follow(rows: DataFrame, links: DataFrame, tiled: bool = False) -> DataFrame:
+    leaving = rows.withColumnRenamed("node", "src")
+    moved = tiled_join(leaving, links, ["src"]) if tiled else leaving.join(links, "src")
     return moved.drop("src").withColumnRenamed("dst", "node")

@@ -14,17 +14,20 @@ from lineloom.schemas import EDGE_EXTRACTS, EXPORT_COLUMNS, NULLABLE_EDGE_COLUMN
 from lineloom.scratch import materialize
 from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import CatalogCopy
-from lineloom.sinks.tables import SnapshotTable
-from lineloom.sources.edge_files import FILE_ROWS, read_edge_files
+from lineloom.sinks.tables import MAX_DELTAS, SnapshotTable
+from lineloom.sources.edge_files import FILE_ROWS, list_files, read_edge_files
 
 logger = logging.getLogger(__name__)
 
+LOADED_FILES = "source_file string, edges_version int, quarantine_version int"
+
 
 class EdgeFileLoader:
     """Loads folders of CSV exports into an edge table and a quarantine, both under ``store``.
 
-    Each table skips the files that it already has rows of. Loading a folder again, also after a
-    stop between the two writes, therefore doubles nothing, while repeats within a file are kept.
+    A file is noted as loaded once both tables have its rows, and is never opened again. After a
+    stop, each table skips the files that it got rows of since the last finished load. Loading a
+    folder again therefore doubles nothing, while repeats within a file are kept.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -33,18 +36,28 @@ class EdgeFileLoader:
         self.quarantine = SnapshotTable(
             spark, f"{store}/edge_quarantine", f"{FILE_ROWS}, null_columns string"
         )
+        self._loaded = SnapshotTable(
+            spark, f"{store}/loaded_edge_files", LOADED_FILES, max_deltas=MAX_DELTAS
+        )
 
     def load(self, folder: str) -> None:
         """Load the folder's new files. A bad header stops the load before anything is written."""
+        done = self._loaded.read()
+        files = materialize(list_files(self.spark, folder).join(done, "source_file", "left_anti"))
         required = [name for name in EXPORT_COLUMNS if name not in NULLABLE_EDGE_COLUMNS]
-        rows = materialize(
-            read_edge_files(self.spark, folder).withColumn("null_columns", null_columns(required))
-        )
+        parsed = read_edge_files(files)
+        rows = materialize(parsed.withColumn("null_columns", null_columns(required)))
         is_sound = F.isnull("null_columns") & F.isnull("malformed_record")
-        sound = rows.where(is_sound).drop("null_columns", "malformed_record")
-        loaded = _append_unseen(self.edges, sound, "source_file")
-        quarantined = _append_unseen(self.quarantine, rows.where(~is_sound), "source_file")
-        logger.info("loaded %d edges and quarantined %d rows", loaded, quarantined)
+        routes = {
+            "edges": (self.edges, rows.where(is_sound).drop("null_columns", "malformed_record")),
+            "quarantine": (self.quarantine, rows.where(~is_sound)),
+        }
+        finished = done.agg(*[F.zeroifnull(F.max(f"{name}_version")) for name in routes]).first()
+        for (name, (table, own_rows)), version in zip(routes.items(), finished, strict=True):
+            written = table.append(_unseen(own_rows, table.appended(after=version), "source_file"))
+            files = files.withColumn(f"{name}_version", F.lit(table.version()))
+            logger.info("added %d rows to the %s", written.count, name)
+        self._loaded.append(files)
 
     def outcome(self) -> DataFrame:
         """Every row taken in so far, with its ``destination`` and its ``null_columns``."""
@@ -71,11 +84,12 @@ def sync_exports(
     verdicts = Sized.of(export_verdicts(exports))
     reasons = verdicts.for_join().select("extract_id", "reason")
     judged = lookup_join(exports, reasons, ["extract_id"])
-    _append_unseen(rejected_exports(catalog), judged.where(F.isnotnull("reason")), "extract_id")
+    rejected = rejected_exports(catalog)
+    rejected.append(_unseen(judged.where(F.isnotnull("reason")), rejected.read(), "extract_id"))
 
     processes = new_processes(
         judged.where(F.isnull("reason")),
-        catalog.entities.read(),
+        catalog.current().rows,
         first_by=["extracted_at", "extract_id"],
     )
     published = publish(catalog, processes, destination)
@@ -83,7 +97,6 @@ def sync_exports(
     return verdicts.rows.drop("reason").join(credits, "extract_id", "left").fillna({"published": 0})
 
 
-def _append_unseen(table: SnapshotTable, rows: DataFrame, origin: str) -> int:
-    """Append the rows whose file or export the table has nothing of yet, and count them."""
-    seen = table.read().select(origin).distinct()
-    return table.append(lookup_join(rows, seen, [origin], "left_anti")).count
+def _unseen(rows: DataFrame, stored: DataFrame, origin: str) -> DataFrame:
+    """The rows of whose file or export nothing is stored yet."""
+    return lookup_join(rows, stored.select(origin).distinct(), [origin], "left_anti")

@@ -4,48 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators.flows import flow_records
+from lineloom.scaling.joins import Sized
 from lineloom.schemas import FLOW_COLUMNS, text_fields
 from lineloom.sinks.tables import KeyedTable, SnapshotTable
 
 RUN_KEY = [*FLOW_COLUMNS, "query_id"]
-STATISTICS = f"""
-    {text_fields(FLOW_COLUMNS)}, first_seen timestamp, last_seen timestamp, statements bigint,
-    first_delivery int, last_delivery int
-"""
+EXTENT = "first_seen timestamp, last_seen timestamp, first_delivery int, last_delivery int"
+RUNS = f"{text_fields(RUN_KEY)}, {EXTENT}"
+STATISTICS = f"{text_fields(FLOW_COLUMNS)}, {EXTENT}, statements bigint, ledger_version int"
 
 
 class FlowStatistics:
     """Statistics that are upserted from numbered deliveries of the access log.
 
     A statement may come again in any later delivery, so a ledger remembers which statements each
-    flow has seen. Counts are taken from the ledger instead of being added up, and all other
-    values are minima and maxima. Applying a delivery again, after a stop or not, is harmless.
+    flow has seen. Only what is new to the ledger is added to the counts, and the same upsert notes
+    the ledger version that has been counted. All other values are minima and maxima. Applying a
+    delivery again, after a stop or not, is therefore harmless.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         self.table = KeyedTable(spark, f"{store}/flow_statistics", STATISTICS, FLOW_COLUMNS)
-        self._ledger = SnapshotTable(spark, f"{store}/flow_statements", text_fields(RUN_KEY))
+        self._ledger = SnapshotTable(spark, f"{store}/flow_statements", RUNS)
 
     def apply(self, records: DataFrame, delivery: int) -> None:
         """Upsert the flows of one delivery; the rows of other flows are not rewritten."""
-        records = flow_records(records)
-        self._remember(records.select(*RUN_KEY))
-        counts = self._ledger.read().groupBy(*FLOW_COLUMNS).agg(F.count("*").alias("statements"))
-        delivered = records.groupBy(*FLOW_COLUMNS).agg(
-            F.min("query_start_time").alias("earliest"), F.max("query_start_time").alias("latest")
-        )
-        self.table.upsert(
-            delivered.join(counts, FLOW_COLUMNS)
-            .join(self.table.read().drop("statements"), FLOW_COLUMNS, "left")
-            .select(
-                *FLOW_COLUMNS,
-                F.least("first_seen", "earliest").alias("first_seen"),
-                F.greatest("last_seen", "latest").alias("last_seen"),
-                "statements",
-                F.least("first_delivery", F.lit(delivery)).alias("first_delivery"),
-                F.greatest("last_delivery", F.lit(delivery)).alias("last_delivery"),
+        runs = Sized.of(
+            flow_records(records)
+            .groupBy(*RUN_KEY)
+            .agg(
+                F.min("query_start_time").alias("first_seen"),
+                F.max("query_start_time").alias("last_seen"),
             )
+            .withColumns(dict.fromkeys(["first_delivery", "last_delivery"], F.lit(delivery)))
         )
+        self._remember(runs)
+        stored = self.table.read()
+        counted = stored.agg(F.max("ledger_version")).first()[0] or 0
+        uncounted = self._ledger.appended(after=counted).withColumn("statements", F.lit(1))
+        changes = Sized.of(_merged(runs.rows, uncounted))
+        before = stored.join(changes.for_join(), FLOW_COLUMNS, "left_semi")
+        version = F.lit(self._ledger.version())
+        self.table.upsert(_merged(changes.rows, before).withColumn("ledger_version", version))
 
     def effect_of(self, delivery: int) -> DataFrame:
         """The table, with whether the latest delivery inserted, updated or kept each flow."""
@@ -58,12 +58,23 @@ class FlowStatistics:
             *FLOW_COLUMNS, "first_seen", "last_seen", "statements", result.alias("merge_result")
         )
 
-    def _remember(self, runs: DataFrame) -> None:
+    def _remember(self, runs: Sized) -> None:
         """Add the runs that the ledger lacks.
 
-        Only the delivery's range of statement ids is compared. Ids usually grow with time, so
-        most of a long ledger is skipped unread.
+        Only the delivery's range of statement ids is read. Ids usually grow with time, so most of
+        a long ledger is skipped, and for a small delivery none of it is shuffled.
         """
-        lowest, highest = runs.agg(F.min("query_id"), F.max("query_id")).first()
-        known = self._ledger.read().where(F.col("query_id").between(lowest, highest))
-        self._ledger.append(runs.distinct().join(known, RUN_KEY, "left_anti"))
+        lowest, highest = runs.rows.agg(F.min("query_id"), F.max("query_id")).first()
+        in_range = self._ledger.read().where(F.col("query_id").between(lowest, highest))
+        known = in_range.join(runs.for_join(), RUN_KEY, "left_semi")
+        self._ledger.append(runs.rows.join(known, RUN_KEY, "left_anti"))
+
+
+def _merged(some: DataFrame, others: DataFrame) -> DataFrame:
+    """One row per flow, with the statements of both tables and the extent that covers both."""
+    both = some.unionByName(others, allowMissingColumns=True)
+    return both.groupBy(*FLOW_COLUMNS).agg(
+        *[F.min(name).alias(name) for name in ("first_seen", "first_delivery")],
+        *[F.max(name).alias(name) for name in ("last_seen", "last_delivery")],
+        F.zeroifnull(F.sum("statements")).alias("statements"),
+    )

@@ -1,13 +1,21 @@
 """Keep the catalog copy fit for lookups."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.operators.catalog_health import repoint_ends, surplus_entities
+from lineloom.operators.catalog_health import (
+    END_PLACE,
+    process_ends,
+    repoint_ends,
+    surplus_entities,
+)
 from lineloom.operators.change_feed import merge_changes
-from lineloom.scratch import materialize, materialize_counted
+from lineloom.operators.placeholders import adopt_guids, guid_states
+from lineloom.operators.renames import follow_moves, moved_ends
+from lineloom.scratch import materialize, materialize_counted, write_through
 from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sinks.tables import SnapshotTable
 from lineloom.sources.search_pages import latest_hits, page_items, rejects
@@ -23,19 +31,52 @@ SEARCH_REJECTS = "page_id bigint, position int, problem string, raw string"
 
 def apply_changes(catalog: CatalogCopy, changes: DataFrame) -> DataFrame:
     """Merge a change feed into a new snapshot, and return it with each row's ``merge_result``."""
-    merged = catalog.entities.replace(merge_changes(catalog.entities.read(), changes))
+    entities, version = catalog.current()
+    merged = catalog.entities.replace(merge_changes(entities, changes), version)
     logger.info("the merged catalog has %d entities", merged.count)
     return merged.rows
 
 
+def retire_placeholders(catalog: CatalogCopy, changes: DataFrame) -> DataFrame:
+    """Give published processes the guids that the feed announces for them, in a new snapshot.
+
+    Returns the state of every process. Run before ``apply_changes``, it keeps the feed from adding
+    a second entity without inputs and outputs beside each placeholder.
+    """
+    entities, version = catalog.current()
+    return guid_states(catalog.entities.replace(adopt_guids(entities, changes), version).rows)
+
+
+class Repaired(NamedTuple):
+    """The stored ``entities`` with their ``merge_result``, and the ``ends`` that were changed."""
+
+    entities: DataFrame
+    ends: DataFrame
+
+
+def apply_changes_and_renames(catalog: CatalogCopy, changes: DataFrame) -> Repaired:
+    """Merge a feed, and in the same snapshot point processes at the objects that it renames."""
+    entities, version = catalog.current()
+    merged = write_through(merge_changes(entities, changes))
+    moved = materialize(moved_ends(entities, merged))
+    stored = catalog.entities.replace(follow_moves(merged, moved), version).rows
+    holders = stored.join(moved.select(F.col("process_guid").alias("guid")), "guid", "left_semi")
+    before = moved.select(*END_PLACE, F.col("old_key.qualified_name").alias("old_qualified_name"))
+    after = process_ends(holders, F.col("qualified_name").alias("process_qualified_name"))
+    ends = before.join(after, END_PLACE).select(
+        *before.columns, "end.type_name", "end.qualified_name", "process_qualified_name"
+    )
+    return Repaired(stored, ends)
+
+
 def remove_duplicates(catalog: CatalogCopy) -> DataFrame:
     """Keep one entity per key, and return the removed ones with their survivors."""
-    entities = catalog.entities.read()
+    entities, version = catalog.current()
     surplus, count = materialize_counted(surplus_entities(entities))
     if count:
         catalog.record_deletions(surplus.withColumn("reason", F.lit("duplicate")))
-        repointed = repoint_ends(entities, surplus)
-        catalog.entities.replace(repointed.join(surplus.select("guid"), "guid", "left_anti"))
+        kept = repoint_ends(entities, surplus).join(surplus.select("guid"), "guid", "left_anti")
+        catalog.entities.replace(kept, version)
     logger.info("removed %d duplicate entities", count)
     return surplus.drop("name")
 
@@ -50,6 +91,6 @@ class SearchPageLoader:
     def rebuild(self, pages: DataFrame) -> None:
         """Replace both tables with what ``pages`` hold, parsing each page once."""
         items = materialize(page_items(pages))
-        quarantined = self.quarantine.replace(rejects(items))
-        found = self.entities.replace(latest_hits(items))
+        quarantined = self.quarantine.overwrite(rejects(items))
+        found = self.entities.overwrite(latest_hits(items))
         logger.info("found %d entities and quarantined %d items", found.count, quarantined.count)

@@ -16,6 +16,7 @@ from lineloom.schemas import ENTITY_KEY
 from lineloom.scratch import materialize, materialize_counted
 from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import DELETION_COLUMNS, CatalogCopy
+from lineloom.sinks.tables import Snapshot
 from lineloom.sources.search_pages import hits, page_items
 
 logger = logging.getLogger(__name__)
@@ -26,11 +27,11 @@ class Purge:
 
     Args:
         catalog: the copy to delete from.
-        dry_run: only report what would be deleted.
+        dry_run: only report what would be deleted. Nothing is deleted unless this is false.
         delete: called on executors with each deleted guid, to delete it in the live catalog.
     """
 
-    def __init__(self, catalog: CatalogCopy, dry_run: bool = False, delete: Sender | None = None):
+    def __init__(self, catalog: CatalogCopy, dry_run: bool = True, delete: Sender | None = None):
         self.catalog = catalog
         self.dry_run = dry_run
         self.delete = delete
@@ -58,8 +59,9 @@ class Purge:
     def retired_hosts(self, hosts: DataFrame) -> DataFrame:
         """Delete the entities of all retired hosts, and count them per host."""
         retired = hosts.where(F.isnotnull("retired_at")).select("host_url")
-        members = materialize(host_members(self.catalog.entities.read(), retired))
-        self._purge_listed(members.drop("host_url").distinct(), "retired_host")
+        entities = self.catalog.current(self.dry_run)
+        members = materialize(host_members(entities.rows, retired))
+        self._purge_listed(entities, members.drop("host_url").distinct(), "retired_host")
         counts = members.groupBy("host_url").agg(
             F.count("*").alias("deleted_entities"),
             F.count_distinct("type_name").alias("deleted_types"),
@@ -77,34 +79,35 @@ class Purge:
             .groupBy("guid")
             .agg(F.count_distinct("page_id").alias("page_count"))
         )
-        held = self.catalog.entities.read().select(
-            "guid", *ENTITY_KEY, "name", F.lit("deleted").alias("outcome")
-        )
+        entities = self.catalog.current(self.dry_run)
+        held = entities.rows.select("guid", *ENTITY_KEY, "name", F.lit("deleted").alias("outcome"))
         report, count = materialize_counted(
             listed.join(held, "guid", "left").fillna({"outcome": "not_found"})
         )
         if count == 0:
             logger.warning("the search for %s has no hits", keywords)
-        self._purge_listed(report.where(F.col("outcome") == "deleted"), "search_hit")
+        self._purge_listed(entities, report.where(F.col("outcome") == "deleted"), "search_hit")
         return report.select("guid", "outcome", *ENTITY_KEY, "page_count")
 
     def _purge_where(self, reason: Column, subject: str) -> DataFrame:
         """Delete the entities for which ``reason`` is not null. This needs no shuffle."""
-        entities = self.catalog.entities.read()
+        entities, version = self.catalog.current(self.dry_run)
         doomed = entities.withColumn("reason", reason).where(F.isnotnull("reason"))
-        deleted, count = self._apply(doomed, entities.where(reason.isNull()))
+        deleted, count = self._apply(doomed, entities.where(reason.isNull()), version)
         if count == 0:
             logger.warning("no entity matches %s", subject)
         return deleted
 
-    def _purge_listed(self, doomed: DataFrame, reason: str) -> None:
-        remaining = self.catalog.entities.read().join(doomed.select("guid"), "guid", "left_anti")
-        self._apply(doomed.withColumn("reason", F.lit(reason)), remaining)
+    def _purge_listed(self, entities: Snapshot, doomed: DataFrame, reason: str) -> None:
+        remaining = entities.rows.join(doomed.select("guid"), "guid", "left_anti")
+        self._apply(doomed.withColumn("reason", F.lit(reason)), remaining, entities.version)
 
-    def _apply(self, doomed: DataFrame, remaining: DataFrame) -> tuple[DataFrame, int]:
+    def _apply(
+        self, doomed: DataFrame, remaining: DataFrame, read_at: int
+    ) -> tuple[DataFrame, int]:
         deleted, count = materialize_counted(doomed.select(*DELETION_COLUMNS))
         if count and not self.dry_run:
             self.catalog.record_deletions(deleted, self.delete)
-            self.catalog.entities.replace(remaining)
+            self.catalog.entities.replace(remaining, read_at)
         logger.info("%s %d entities", "would delete" if self.dry_run else "deleted", count)
         return deleted, count

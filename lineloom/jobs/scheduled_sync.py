@@ -10,7 +10,7 @@ from lineloom.errors import require_settings
 from lineloom.functions.times import epoch_micros
 from lineloom.jobs.sync import publish
 from lineloom.operators.observed import observed_edges
-from lineloom.operators.reconcile import new_processes
+from lineloom.operators.reconcile import narrowed_to, new_processes
 from lineloom.operators.validation import validated
 from lineloom.operators.view import attach_host
 from lineloom.rules import DEFAULT_RULES, LineageRules
@@ -80,7 +80,7 @@ class ScheduledSync:
             records = records.where(arrival < until)
         edges = validated(attach_host(observed_edges(records, self.rules), self.host))
         run_number = previous.run_number + 1
-        processes = new_processes(edges, self.catalog.entities.read())
+        processes = new_processes(edges, narrowed_to(edges, self.catalog.current().rows))
         numbered = processes.withColumn("run_number", F.lit(run_number))
         publish(self.catalog, numbered, self.destination)
         bounds = [bound for bound in (previous.covered_micros, end) if bound is not None]
@@ -89,7 +89,7 @@ class ScheduledSync:
     def record(self, progress: Progress) -> None:
         """The second half of a run."""
         covered = F.lit(progress.covered_micros).cast("long")
-        self._runs.replace(
+        self._runs.overwrite(
             one_row(self.catalog.spark, run_number=progress.run_number, covered_micros=covered)
         )
 

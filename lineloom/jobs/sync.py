@@ -10,7 +10,7 @@ from lineloom.errors import SettingsError, require_settings
 from lineloom.functions import identity
 from lineloom.operators.endpoints import respell_ends
 from lineloom.operators.processes import build_processes
-from lineloom.operators.reconcile import between_known_ends, new_processes
+from lineloom.operators.reconcile import between_known_ends, narrowed_to, new_processes
 from lineloom.operators.validation import validated
 from lineloom.operators.view import attach_host, focus_on, lineage_edges
 from lineloom.rules import DEFAULT_RULES, LineageRules
@@ -60,10 +60,18 @@ def run_sync(
 
     The job only inserts. One invalid edge stops it before anything is published.
     """
-    catalog = CatalogCopy(spark, settings.tables, settings.store)
+    return sync_into(CatalogCopy(spark, settings.tables, settings.store), settings, destination)
+
+
+def sync_into(
+    catalog: CatalogCopy, settings: SyncSettings, destination: str | Sender | None = None
+) -> Written:
+    """As ``run_sync``, for a copy that is already open."""
     register_stage_load_type(catalog)
-    entities = catalog.entities.read()
-    edges = _load_edges(spark, settings, entities)
+    entities = catalog.current().rows
+    edges = _load_edges(catalog.spark, settings, entities)
+    if settings.focus is not None:
+        entities = narrowed_to(edges, entities)
     return publish(catalog, new_processes(edges, entities), destination)
 
 
@@ -81,7 +89,7 @@ def run_mirror(
     if settings.focus is not None:
         raise SettingsError("a mirror needs all edges; with a focus it would delete the others")
     catalog = CatalogCopy(spark, settings.tables, settings.store)
-    entities = catalog.entities.read()
+    entities, version = catalog.current()
     wanted = build_processes(between_known_ends(_load_edges(spark, settings, entities), entities))
     managed = entities.where(
         F.col("type_name").isin(identity.PROCESS_TYPES)
@@ -94,14 +102,14 @@ def run_mirror(
         deletes=F.count_if(action == "delete"),
     )
     if counts["inserts"] or counts["deletes"]:
-        inserts = actions.where(action == "insert").select(*entities.columns)
+        inserts = actions.where(action == "insert").select(*wanted.columns)
         stale_keys = actions.where(action == "delete").select(*ENTITY_KEY)
         stale = lookup_join(managed, stale_keys, ENTITY_KEY, "left_semi")
         catalog.record_deletions(stale.withColumn("reason", F.lit("unsupported")), delete)
         if destination is not None:
             deliver_processes(inserts, destination)
         kept = lookup_join(entities, stale_keys, ENTITY_KEY, "left_anti")
-        catalog.entities.replace(kept.unionByName(inserts))
+        catalog.entities.replace(kept.unionByName(inserts, allowMissingColumns=True), version)
     logger.info("mirror inserted %(inserts)d and deleted %(deletes)d process keys", counts)
     return actions.select(*ENTITY_KEY, "merge_action", "existing_entities").fillna(0)
 
@@ -121,8 +129,9 @@ def register_stage_load_type(catalog: CatalogCopy) -> None:
         type_name=identity.STAGE_LOAD_PROCESS,
         super_types=identity.STAGE_LOAD_SUPERTYPES,
     )
-    others = catalog.types.read().where(F.col("type_name") != identity.STAGE_LOAD_PROCESS)
-    catalog.types.replace(others.unionByName(definition))
+    types, version = catalog.types.snapshot()
+    others = types.where(F.col("type_name") != identity.STAGE_LOAD_PROCESS)
+    catalog.types.replace(others.unionByName(definition), version)
 
 
 def publish(

@@ -19,7 +19,7 @@ from lineloom.sources.literals import one_row
 logger = logging.getLogger(__name__)
 
 WORD_BUCKETS = 4096
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 200
 # Digits beyond these vary with the order in which the tasks' sums are added up.
 SCORE_DIGITS = 6
 
@@ -44,21 +44,27 @@ class Classifier:
     words: str | None = None
     regularization: float = 0.001
 
-    def train(self, examples: DataFrame) -> None:
+    def train(self, examples: DataFrame, weight: str | None = None) -> None:
         """Learn the boolean ``label`` and save the model. The folder must not exist yet.
 
-        One blank example of each outcome is added. With few or no real examples the scores then
-        stay near one half, where training would otherwise fail or be certain of everything.
+        ``weight`` names a column that says how many examples a row stands for. One blank example
+        of each outcome is added. With few or no real examples the scores then stay near one half,
+        where training would otherwise fail or be certain of everything.
         """
         blank = dict.fromkeys(self.measures, F.lit(0.0))
         if self.words:
             blank[self.words] = F.array().cast("array<string>")
         blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumns(blank)
-        training = examples.select(F.col("label").cast("long"), *blank).unionByName(blanks)
+        weights = (F.col(weight) if weight else F.lit(1)).alias("weight")
+        training = examples.select(F.col("label").cast("long"), *blank, weights)
+        training = training.unionByName(blanks.withColumn("weight", F.lit(1)))
         regression = LogisticRegression(
             regParam=self.regularization, standardization=False, maxIter=MAX_ITERATIONS
         )
-        regression.fit(self._with_features(training)).save(self.folder)
+        model = regression.setWeightCol("weight").fit(self._with_features(training))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            logger.warning("%s had not converged after %d iterations", self.folder, MAX_ITERATIONS)
+        model.save(self.folder)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the saved model's probability of a true label."""

@@ -1,5 +1,7 @@
 """How each object is used, and clusters of objects that are used alike."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from lineloom.operators.flows import distinct_flows
 from lineloom.operators.usage import object_touches
 from lineloom.scratch import materialize_counted
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
 USAGE_COUNTS = ["read_count", "write_count", "source_count", "target_count"]
 
 
@@ -36,5 +41,8 @@ def usage_clusters(history: DataFrame, clusters: int = 6, seed: int = 1) -> Data
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, USAGE_COUNTS))))
     # The block solver, Spark's choice for dense points, fails on fewer distinct points than k.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row")
-    return k_means.setPredictionCol("cluster_id").fit(points).transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01, solver="row")
+    model = k_means.setPredictionCol("cluster_id").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("the clusters had not settled after %d iterations", MAX_ITERATIONS)
+    return model.transform(points).drop("features")

@@ -1,9 +1,12 @@
 """Suggest sources for catalogued objects that have no upstream process.
 
-A pair of objects is a candidate if the warehouse declares it, if the log shows it, if the source
-is a usual one for the target's schema, or if both have one name, as a table has with its stage or
-with its original in another system. Objects that have upstream processes teach the model which
-candidates are recorded as lineage.
+Objects that have upstream processes teach two models which sources get recorded as lineage.
+
+The first scores the pairs that have evidence of their own: the warehouse declares them, the log
+shows them, or both have one name, as a table has with its stage or with its original in another
+system. The second scores every source that feeds a schema, however seldom, for all that schema's
+objects of one type at once. A pair takes the higher of its scores, so each object's best sources
+are found exactly without pairing it with all the sources of its schema.
 """
 
 from functools import partial, reduce
@@ -17,15 +20,16 @@ from lineloom.functions.times import DAY, elapsed
 from lineloom.learning.classifier import Classifier, Evaluated
 from lineloom.operators.flows import flow_records
 from lineloom.operators.reconcile import object_keys
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import lookup_join, tiled_join
 from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS
 from lineloom.scratch import materialize
 
 PAIR = ["source", "target"]
-EVIDENCE = ["declared", "observed", "days_observed", "schema_share", "namesake"]
-# A source is usual for a schema if it is behind this share of the links into it. That leaves a
-# schema at most twenty usual sources.
-USUAL_SHARE = 0.05
+SOURCE_KEY = ["source_type_name", "source_qualified_name"]
+TARGET_KEY = ["target_type_name", "target_qualified_name"]
+LINK = ["source_qualified_name", "target_qualified_name"]
+PEERS = ["schema", "target_type_name"]
+EVIDENCE = ["declared", "observed", "days_observed", "namesake"]
 HELD_OUT_ONE_IN = 5
 # Stands for the database in the dotted name of an object outside the warehouse.
 OUTSIDE = "outside"
@@ -40,39 +44,36 @@ def suggest_sources(
     per_object: int = 3,
 ) -> Evaluated:
     """The likeliest sources of each of a warehouse's objects that lack upstream lineage."""
-    pairs = _candidates(
-        materialize(_warehouse_objects(catalog, host)),
-        materialize(_outside_objects(catalog)),
-        materialize(_direct_evidence(history, dependencies)),
+    objects = materialize(_warehouse_objects(catalog, host))
+    sources = materialize(_as_sources(objects.unionByName(_outside_objects(catalog))))
+    fed, links = _known_lineage(catalog)
+    targets = materialize(_as_targets(objects, fed))
+    direct = materialize(_direct_evidence(history, dependencies))
+    pairs = materialize(_labelled(_evidenced_pairs(direct, sources, targets), links))
+
+    teaches = F.isnotnull("label") & ~F.col("held_out")
+    measures = [*EVIDENCE, "ambiguity", "same_schema", "name_overlap"]
+    pair_model = Classifier(f"{model_folder}/pairs", measures, "words")
+    pair_model.train(pairs.where(teaches))
+    usual = _score_usual_sources(
+        tiled_join(_schema_shares(direct), sources, ["source"]),
+        targets,
+        links.join(pairs, LINK, "left_anti"),
+        f"{model_folder}/schemas",
     )
-    features = _features()
-    candidates = materialize(_with_known_lineage(pairs, catalog).withColumns(features))
-
-    judged = F.isnotnull("label")
-    held_out = F.pmod(F.xxhash64("target"), HELD_OUT_ONE_IN) == 0
-    measures = [*EVIDENCE, *(name for name in features if name != "words")]
-    model = Classifier(model_folder, measures, "words")
-    model.train(candidates.where(judged & ~held_out))
-    scored = model.score(candidates)
-
-    ranking = Window.partitionBy("target_type_name", "target_qualified_name").orderBy(
-        F.desc("score"), "source_qualified_name", "source_type_name"
+    # One more than is needed, since an object may be among the best sources of its own schema.
+    offered = lookup_join(targets, _best(usual, PEERS, per_object + 1), PEERS)
+    scored = materialize(
+        pair_model.score(pairs)
+        .unionByName(_labelled(offered, links), allowMissingColumns=True)
+        .groupBy(*TARGET_KEY, *SOURCE_KEY, "has_upstream", "held_out", "label")
+        .agg(*[F.max(name).alias(name) for name in ["score", "schema_share", *EVIDENCE]])
     )
-    suggestions = (
-        scored.where(~F.col("has_upstream"))
-        .withColumn("suggestion_rank", F.row_number().over(ranking))
-        .where(F.col("suggestion_rank") <= per_object)
-        .select(
-            "target_type_name",
-            "target_qualified_name",
-            "suggestion_rank",
-            "source_type_name",
-            "source_qualified_name",
-            "score",
-            _evidence_text().alias("evidence"),
-        )
+    suggestions = _best(scored.where(~F.col("has_upstream")), TARGET_KEY, per_object).select(
+        *TARGET_KEY, "suggestion_rank", *SOURCE_KEY, "score", _evidence_text().alias("evidence")
     )
-    return Evaluated(suggestions, model.evaluate(scored.where(judged & held_out)))
+    tests = F.isnotnull("label") & F.col("held_out")
+    return Evaluated(suggestions, pair_model.evaluate(scored.where(tests)))
 
 
 def _warehouse_objects(catalog: DataFrame, host: str) -> DataFrame:
@@ -86,17 +87,30 @@ def _warehouse_objects(catalog: DataFrame, host: str) -> DataFrame:
 
 
 def _outside_objects(catalog: DataFrame) -> DataFrame:
-    """Objects of other systems that the last two pieces of their URL identify beyond doubt."""
+    """The objects of other systems, each with a ``name`` from the last two pieces of its URL."""
     folder_and_leaf = F.substring_index("qualified_name", "/", -2)
     name = F.concat(F.lit(f"{OUTSIDE}."), F.upper(F.translate(folder_and_leaf, "/", ".")))
     return (
         catalog.where(F.isnull("inputs") & F.isnull("outputs"))
         .where(~F.col("type_name").startswith(identity.OBJECT_TYPE_PREFIX))
-        .select(F.struct(*ENTITY_KEY).alias("key"), name.alias("name"))
-        .groupBy("name")
-        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
-        .where(F.col("first") == F.col("last"))
-        .select("first.*", "name")
+        .select(*ENTITY_KEY, name.alias("name"))
+        .distinct()
+    )
+
+
+def _as_sources(objects: DataFrame) -> DataFrame:
+    """Each object with its ``ambiguity``, which grows with the number of objects of its name."""
+    namesakes = objects.groupBy("name").agg(F.log(F.count("*")).alias("ambiguity"))
+    return lookup_join(objects, namesakes, ["name"]).toDF(*SOURCE_KEY, "source", "ambiguity")
+
+
+def _as_targets(objects: DataFrame, fed: DataFrame) -> DataFrame:
+    return (
+        objects.toDF(*TARGET_KEY, "target")
+        .join(fed, "target_qualified_name", "left")
+        .withColumn("has_upstream", F.isnotnull("all_clear"))
+        .withColumn("schema", schema_path(F.col("target")))
+        .withColumn("held_out", F.pmod(F.xxhash64("target"), HELD_OUT_ONE_IN) == 0)
     )
 
 
@@ -115,31 +129,53 @@ def _direct_evidence(history: DataFrame, dependencies: DataFrame) -> DataFrame:
     return _merge_evidence(observed, declared.toDF(*PAIR, "declared"))
 
 
-def _candidates(objects: DataFrame, outside: DataFrame, direct: DataFrame) -> DataFrame:
-    """Pairs of catalogued objects with any evidence, and the catalog keys of both."""
-    targets = objects.select(F.col("name").alias("target"))
+def _evidenced_pairs(direct: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pairs of catalogued objects with direct evidence or one name, and their features."""
     _, schema, name = name_pieces(F.col("target"))
     same_names = F.array("target", identity.dotted_name(F.lit(OUTSIDE), schema, name))
-    namesakes = targets.select("*", F.explode(same_names), F.lit(1.0))
-    by_schema = targets.withColumn("schema", schema_path(F.col("target")))
-    pairs = _merge_evidence(
-        direct,
-        by_schema.join(_usual_sources(direct), "schema").drop("schema"),
-        namesakes.toDF("target", "source", "namesake"),
-    )
-    for end, keys in (("source", objects.unionByName(outside)), ("target", objects)):
-        pairs = pairs.join(keys.toDF(f"{end}_type_name", f"{end}_qualified_name", end), end)
-    return pairs.where(F.col("source_qualified_name") != F.col("target_qualified_name"))
+    namesakes = targets.select("target", F.explode(same_names), F.lit(1.0))
+    named = materialize(_merge_evidence(direct, namesakes.toDF("target", "source", "namesake")))
+    sourced = materialize(tiled_join(named, sources, ["source"]))
+    return tiled_join(sourced, targets, ["target"]).withColumns(_features("target"))
 
 
-def _usual_sources(direct: DataFrame) -> DataFrame:
+def _schema_shares(direct: DataFrame) -> DataFrame:
+    """Every source that feeds a schema, with its share of the links into it."""
     feeds = direct.groupBy(schema_path(F.col("target")).alias("schema"), "source").count()
     totals = feeds.groupBy("schema").agg(F.sum("count").alias("links"))
-    return (
-        lookup_join(feeds, totals, ["schema"])
-        .select("schema", "source", (F.col("count") / F.col("links")).alias("schema_share"))
-        .where(F.col("schema_share") >= USUAL_SHARE)
+    share = (F.col("count") / F.col("links")).alias("schema_share")
+    return lookup_join(feeds, totals, ["schema"]).select("schema", "source", share)
+
+
+def _score_usual_sources(
+    feeds: DataFrame, targets: DataFrame, unevidenced_links: DataFrame, model_folder: str
+) -> DataFrame:
+    """The chance that a schema's source feeds one of its objects without any other evidence.
+
+    The examples are counted rather than listed: so many of the peers have the source, so many not.
+    """
+    teaches = F.col("all_clear") & ~F.col("held_out")
+    peers = targets.groupBy(*PEERS).agg(F.count_if(teaches).alias("peers"))
+    linked = unevidenced_links.join(targets.where(teaches), "target_qualified_name")
+    hits = linked.groupBy(*PEERS, "source_qualified_name").agg(F.count("*").alias("hits"))
+    usual = materialize(
+        lookup_join(feeds, peers, ["schema"])
+        .join(hits, [*PEERS, "source_qualified_name"], "left")
+        .withColumns({"hits": F.zeroifnull("hits"), "log_share": F.log("schema_share")})
+        .withColumns(_features("schema"))
     )
+    outcomes = usual.withColumn("label", F.explode(F.lit([True, False])))
+    cases = F.when(F.col("label"), F.col("hits")).otherwise(F.col("peers") - F.col("hits"))
+    model = Classifier(model_folder, ["log_share", "ambiguity", "same_schema"], regularization=1e-5)
+    model.train(outcomes.withColumn("cases", cases).where(cases > 0), weight="cases")
+    return model.score(usual).select(*PEERS, *SOURCE_KEY, "schema_share", "score")
+
+
+def _best(scored: DataFrame, group: list[str], count: int) -> DataFrame:
+    """Each group's sources with the highest scores, and their ``suggestion_rank``."""
+    ranking = Window.partitionBy(*group).orderBy(F.desc("score"), *reversed(SOURCE_KEY))
+    ranked = scored.withColumn("suggestion_rank", F.row_number().over(ranking))
+    return ranked.where(F.col("suggestion_rank") <= count)
 
 
 def _merge_evidence(*parts: DataFrame) -> DataFrame:
@@ -148,32 +184,31 @@ def _merge_evidence(*parts: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(*[F.zeroifnull(F.max(kind)).alias(kind) for kind in kinds])
 
 
-def _with_known_lineage(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add whether any process writes the target, and as ``label`` whether one links the pair.
+def _known_lineage(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The objects that processes write, and the links that are known for certain.
 
-    A process with several inputs and several outputs does not say which feeds which. Its outputs'
-    other candidates get no label.
+    A process with several inputs and several outputs does not say which feeds which. Its outputs
+    are not ``all_clear``.
     """
-    source, target = "source_qualified_name", "target_qualified_name"
     is_clear = F.least(F.array_size("inputs"), F.array_size("outputs")) == 1
     written = catalog.select(
-        "inputs", is_clear.alias("is_clear"), F.explode("outputs.qualified_name").alias(target)
-    )
-    fed = written.groupBy(target).agg(F.every("is_clear").alias("all_clear"))
-    linked = (
-        written.where("is_clear")
-        .select(F.explode("inputs.qualified_name"), target, "is_clear")
-        .toDF(source, target, "linked")
-        .distinct()
+        "inputs", is_clear.alias("is_clear"), F.explode("outputs.qualified_name").alias(LINK[1])
     )
-    marked = lookup_join(candidates, fed, [target], "left").join(linked, [source, target], "left")
+    fed = written.groupBy(LINK[1]).agg(F.every("is_clear").alias("all_clear"))
+    links = written.where("is_clear").select(F.explode("inputs.qualified_name"), LINK[1])
+    return fed, materialize(links.toDF(*LINK).distinct())
+
+
+def _labelled(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of different objects, with whether they are linked as ``label`` if that is known."""
+    marked = pairs.join(links.withColumn("linked", F.lit(True)), LINK, "left")
     label = F.coalesce("linked", F.when(F.col("all_clear"), False))
-    return marked.withColumns({"has_upstream": F.isnotnull("all_clear"), "label": label})
+    return marked.where(F.col(LINK[0]) != F.col(LINK[1])).withColumn("label", label)
 
 
-def _features() -> dict[str, Column]:
+def _features(target_name: str) -> dict[str, Column]:
     """How alike the two names are, and as ``words`` the pair of types and of databases."""
-    source, target = (name_pieces(F.col(end)) for end in PAIR)
+    source, target = name_pieces(F.col("source")), name_pieces(F.col(target_name))
     source_words, target_words = F.split(source[2], "_"), F.split(target[2], "_")
     shared = F.size(F.array_intersect(source_words, target_words))
     return {

@@ -1,6 +1,6 @@
 """Groups of near copies, found by an inverted join on the coordinates of MinHash signatures.
 
-1. Texts with equal shingle sets become one *node*, posted under each coordinate-value pair.
+1. Each text is a *node*, posted under each coordinate-value pair. Of equal sets only one goes on.
 2. With all lists ordered by length, two nodes that collide often enough share a list that is in
    the prefix of both. Boilerplate makes the longest lists, which lie beyond most prefixes.
 3. Prefix lists with the same most central node, their *leader*, are merged into a *unit*. The many
@@ -84,16 +84,18 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
         .groupBy("fingerprint")
         .agg(F.min("node").alias("node"), F.min("key").alias("first"))
     )
-    prefixes = _prefix_postings(sketches.join(sets, "node", "left_semi"), similarity)
-    members = _tiled_units(prefixes, sketches, tile_shingles)
+    # Dropping the exact copies any earlier would take a shuffle of all signatures.
+    prefixes = _prefix_postings(sketches, similarity).join(sets, "node", "left_semi")
+    members = _tiled_units(write_through(prefixes), sketches, tile_shingles)
     labels = _label_members(_with_texts(members, rows, similarity), similarity, tile_shingles)
     return lookup_join(sketches, _firsts(sets, labels), ["fingerprint"], "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
     )
 
 
-def _prefix_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's shared tokens, but for those of its ``min_collisions - 1`` longest lists."""
+    nodes = sketches.where(F.col("n_shingles") > 0)
     postings = nodes.select("node", F.explode("signature").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1)
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "token")
@@ -104,7 +106,7 @@ def _prefix_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.row_number().over(longest_first).alias("rank"),
         F.sum(F.log("length")).over(all_lists).alias("centrality"),
     )
-    return write_through(ranked.where(F.col("rank") >= similarity.min_collisions).drop("rank"))
+    return ranked.where(F.col("rank") >= similarity.min_collisions).drop("rank")
 
 
 def _tiled_units(prefixes: DataFrame, sketches: DataFrame, tile_shingles: int) -> DataFrame:

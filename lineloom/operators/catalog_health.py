@@ -11,9 +11,10 @@ from lineloom.scaling.joins import lookup_join
 from lineloom.schemas import ENTITY_KEY
 
 SCHEMA_URL_PATTERN = "^" + re.sub(r"\{\w+\}", "([^/]+)", SCHEMA_URL)
+END_PLACE = ["process_guid", "side", "list_position"]
 
 
-def process_ends(catalog: DataFrame) -> DataFrame:
+def process_ends(catalog: DataFrame, *carried: Column) -> DataFrame:
     """One row per element, as ``end``, of every entity's inputs and outputs."""
     sides = F.array(
         *[
@@ -22,9 +23,10 @@ def process_ends(catalog: DataFrame) -> DataFrame:
         ]
     )
     return (
-        catalog.select(F.col("guid").alias("process_guid"), F.inline(sides))
-        .select("process_guid", "side", F.posexplode("ends").alias("offset", "end"))
-        .select("process_guid", "side", (F.col("offset") + 1).alias("list_position"), "end")
+        catalog.select(F.col("guid").alias("process_guid"), *carried, F.inline(sides))
+        .select("*", F.posexplode("ends").alias("list_position", "end"))
+        .withColumn("list_position", F.col("list_position") + 1)
+        .drop("ends")
     )
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lineloom.functions.names import in_scope
 from lineloom.functions.text import matches
 from lineloom.rules import DEFAULT_RULES, LineageRules
-from lineloom.scaling.joins import Sized, tiled_join
+from lineloom.scaling.joins import Sized, pairing_join, tiled_join
 from lineloom.schemas import EDGE_COLUMNS, SOURCE_COLUMNS, TARGET_COLUMNS
 
 DEPENDENCY_COLUMNS = [*SOURCE_COLUMNS, *TARGET_COLUMNS, "dependency_type"]
 STAGE_COLUMNS = ["stage_catalog", "stage_schema", "stage_name", "stage_url"]
+TARGET_NAME = "referencing_object_name"
 
 
 def declared_edges(
@@ -28,9 +29,9 @@ def declared_edges(
 def declared_rows(dependencies: DataFrame, stages: DataFrame, rules: LineageRules) -> DataFrame:
     """Declared edges with repeats, for callers that remove them later anyway."""
     dependencies = remap_domains(scoped_dependencies(dependencies, rules))
-    stages = scoped_stages(stages, rules)
-    resolved = resolve_stages(dependencies, stages)
-    unresolved = backfill_locations(dependencies, stages)
+    measured = measured_stages(stages, rules)
+    resolved = resolve_stages(dependencies, measured)
+    unresolved = backfill_locations(dependencies, measured)
     return drop_storage_integrations(resolved.unionByName(unresolved), rules)
 
 
@@ -45,6 +46,11 @@ def scoped_stages(stages: DataFrame, rules: LineageRules = DEFAULT_RULES) -> Dat
     return stages.where(in_scope(F.col("stage_catalog"), rules))
 
 
+def measured_stages(stages: DataFrame, rules: LineageRules = DEFAULT_RULES) -> Sized:
+    """What edges need of the stages in scope, with the size that decides how they are joined."""
+    return Sized.of(scoped_stages(stages, rules).select(*STAGE_COLUMNS))
+
+
 def remap_domains(dependencies: DataFrame) -> DataFrame:
     """Read "a stage uses an integration" as what it stands for: "a stage loads a table"."""
     return dependencies.replace("INTEGRATION", "STAGE", "referenced_object_domain").replace(
@@ -52,22 +58,22 @@ def remap_domains(dependencies: DataFrame) -> DataFrame:
     )
 
 
-def resolve_stages(dependencies: DataFrame, stages: DataFrame) -> DataFrame:
+def resolve_stages(dependencies: DataFrame, stages: Sized) -> DataFrame:
     """An edge from each stage that has the bare name of a dependency's target.
 
     Both sides are reduced to the values that reach the edge before they meet, so copies of a hot
-    name do not multiply.
+    name do not multiply, and the pairs that remain are shared among all tasks.
     """
     targets = dependencies.drop("referenced_object_name").distinct()
-    namesakes = stages.select(*STAGE_COLUMNS).distinct()
+    namesakes = stages.rows.distinct().withColumn(TARGET_NAME, F.col("stage_name"))
     return (
-        targets.join(namesakes, F.col("stage_name") == F.col("referencing_object_name"))
+        pairing_join(targets, stages.bounding(namesakes), [TARGET_NAME])
         .withColumns({**_filled_location(), "referenced_object_name": F.col("stage_name")})
         .select(*EDGE_COLUMNS)
     )
 
 
-def backfill_locations(dependencies: DataFrame, stages: DataFrame) -> DataFrame:
+def backfill_locations(dependencies: DataFrame, stages: Sized) -> DataFrame:
     """The edges that a dependency gives with the stages not named like its target.
 
     A source with a database and a schema gives one edge. One that lacks either gives an edge for
@@ -80,13 +86,16 @@ def backfill_locations(dependencies: DataFrame, stages: DataFrame) -> DataFrame:
             "lacks_schema": F.col("referenced_schema").isNull(),
         }
     )
-    offers = Sized.of(_location_offers(stages))
+    # A stage gives at most four offers, so those of a few stages need no measuring.
+    offers = Sized(_location_offers(stages.rows), 4 * stages.size_bytes)
+    if not offers.is_small:
+        offers = Sized.of(offers.rows)
     if offers.is_small:
         paired = needs.join(offers.for_join(), gap)
     else:
         paired = tiled_join(needs, offers.rows, gap)
     return (
-        paired.where(~F.col("only_stage_name").eqNullSafe(F.col("referencing_object_name")))
+        paired.where(~F.col("only_stage_name").eqNullSafe(F.col(TARGET_NAME)))
         .withColumns({**_filled_location(), "stage_url": F.lit(None).cast("string")})
         .select(*EDGE_COLUMNS)
     )
@@ -109,9 +118,9 @@ def stage_name_collisions(
         .when(~(same_database & same_schema), "other_location")
         .when(F.col("deleted").isNotNull(), "dropped_stage")
     )
+    namesakes = scoped_stages(stages, rules).withColumnRenamed("stage_name", TARGET_NAME)
     return (
-        scoped_stages(stages, rules)
-        .join(targets, F.col("stage_name") == F.col("referencing_object_name"))
+        pairing_join(targets, Sized.of(namesakes.drop("stage_url", "created")), [TARGET_NAME])
         .select("stage_id", *TARGET_COLUMNS, cause.alias("cause"))
         .where(F.col("cause").isNotNull())
     )

@@ -7,7 +7,7 @@ from lineloom.functions import identity
 from lineloom.functions.urls import folder_of, leaf_of, loose_form
 from lineloom.operators.reconcile import mark_known, object_keys
 from lineloom.scaling.edit_distance import close_texts
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import Sized, lookup_join, pairing_join
 from lineloom.schemas import ENTITY_KEY, SOURCE_COLUMNS, TARGET_COLUMNS
 from lineloom.scratch import materialize
 
@@ -44,11 +44,10 @@ def near_misses(missing: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.lower("qualified_name") == F.lower("catalog_qualified_name"), "case")
         .otherwise("folder")
     )
-    return (
-        missing.withColumn("loose", loose_form(F.col("qualified_name")))
-        .join(held.withColumn("loose", loose_form(F.col("catalog_qualified_name"))), "loose")
-        .select(*ENTITY_KEY, *held.columns, cause.alias("cause"))
-    )
+    wanted = missing.select(*ENTITY_KEY, loose_form(F.col("qualified_name")).alias("loose"))
+    offered = held.withColumn("loose", loose_form(F.col("catalog_qualified_name")))
+    alike = pairing_join(offered, Sized.of(wanted), ["loose"])
+    return alike.select(*ENTITY_KEY, *held.columns, cause.alias("cause"))
 
 
 def respell_ends(edges: DataFrame, catalog: DataFrame) -> DataFrame:

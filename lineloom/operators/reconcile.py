@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.identity import OBJECT_TYPE_PREFIX, PROCESS_TYPES
 from lineloom.operators.processes import build_processes, catalog_key
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import Sized, lookup_join
 from lineloom.schemas import EDGE_COLUMNS, ENTITY_KEY
 
 PROCESS_KEY = ["process_type_name", "process_qualified_name"]
@@ -21,8 +21,22 @@ def new_processes(
     first_by: Sequence[str] = (),
 ) -> DataFrame:
     """The processes that the catalog lacks although it has both their ends."""
-    processes = build_processes(between_known_ends(edges, catalog), run_time, first_by)
-    return not_in_catalog(processes, catalog)
+    key = catalog_key("process")
+    candidates = between_known_ends(edges, catalog).withColumns(key)
+    missing = lookup_join(candidates, lookup_keys(catalog).toDF(*key), list(key), "left_anti")
+    return build_processes(missing, run_time, first_by)
+
+
+def narrowed_to(edges: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog, cut down to the keys of these edges' ends and processes if those are few.
+
+    That takes no shuffle of the catalog, and spares the lookups all its other keys.
+    """
+    keys = [F.struct(*catalog_key(part).values()) for part in ("source", "target", "process")]
+    wanted = Sized.of(edges.select(F.inline(F.array(*keys))).toDF(*ENTITY_KEY))
+    if not wanted.is_small:
+        return catalog
+    return catalog.select(*ENTITY_KEY).join(wanted.for_join(), ENTITY_KEY, "left_semi")
 
 
 def between_known_ends(edges: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -33,33 +47,37 @@ def between_known_ends(edges: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_known_end(edges: DataFrame, catalog: DataFrame, end: str) -> DataFrame:
     """Edges whose ``source`` or ``target`` is in the catalog."""
     key = catalog_key(end)
-    known = object_keys(catalog).toDF(*key)
+    known = lookup_keys(catalog).toDF(*key)
     return lookup_join(edges.withColumns(key), known, list(key), "left_semi").drop(*key)
 
 
 def not_in_catalog(processes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Processes whose key the catalog does not have. This is what makes a rerun add nothing."""
-    missing = processes.join(process_keys(catalog), ENTITY_KEY, "left_anti")
+    """Processes whose key the catalog does not have."""
+    missing = processes.join(lookup_keys(catalog), ENTITY_KEY, "left_anti")
     return missing.select(*processes.columns)
 
 
+def lookup_keys(catalog: DataFrame) -> DataFrame:
+    """The distinct keys of the catalog's warehouse objects and uploaded processes.
+
+    All lookups use this one table, so Spark scans and shuffles it once for a whole plan.
+    """
+    kind = F.col("type_name")
+    relevant = catalog.where(kind.startswith(OBJECT_TYPE_PREFIX) | kind.isin(PROCESS_TYPES))
+    return relevant.select(*ENTITY_KEY).distinct()
+
+
 def object_keys(catalog: DataFrame) -> DataFrame:
     """The distinct keys of the catalog's warehouse objects."""
     objects = catalog.where(F.col("type_name").startswith(OBJECT_TYPE_PREFIX))
     return objects.select(*ENTITY_KEY).distinct()
 
 
-def process_keys(catalog: DataFrame) -> DataFrame:
-    """The distinct keys of the catalog's entities of an uploaded process type."""
-    return catalog.where(F.col("type_name").isin(PROCESS_TYPES)).select(*ENTITY_KEY).distinct()
-
-
 def mark_known(edges: DataFrame, catalog: DataFrame, *parts: str) -> DataFrame:
     """Add the key of each ``source``, ``target`` or ``process`` part and a ``*_known`` flag."""
     for part in parts:
         key, flag = catalog_key(part), f"{part}_known"
-        keys = process_keys(catalog) if part == "process" else object_keys(catalog)
-        known = keys.toDF(*key).withColumn(flag, F.lit(True))
+        known = lookup_keys(catalog).toDF(*key).withColumn(flag, F.lit(True))
         edges = lookup_join(edges.withColumns(key), known, list(key), "left")
         edges = edges.withColumn(flag, F.isnotnull(flag))
     return edges

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.scaling.joins import scatter
+
 FLAT_RECORDS = """
     query_id string, query_start_time timestamp, user_name string,
     source_object_name string, modified_object_name string
@@ -28,6 +30,22 @@ def flatten(statements: DataFrame) -> DataFrame:
     )
 
 
+def object_pairs(statements: DataFrame) -> DataFrame:
+    """Each object read with each that the same statement writes, once, and with their domains."""
+
+    def objects(column: str) -> Column:
+        def described(each: Column) -> Column:
+            return F.struct(each["object_name"], F.coalesce(each["object_domain"], F.lit("TABLE")))
+
+        return F.array_distinct(F.transform(column, described))
+
+    source = ["source_object_name", "referenced_object_domain"]
+    target = ["modified_object_name", "referencing_object_domain"]
+    reads = statements.select(F.inline(objects("objects_read")), objects("objects_modified"))
+    spread = scatter(reads.toDF(*source, "targets").distinct())
+    return spread.select(*source, F.inline("targets").alias(*target)).distinct()
+
+
 def column_links(statements: DataFrame) -> DataFrame:
     """Each link from a source column to a written column, with how often and when last it ran."""
     statement = ["query_id", "query_start_time"]

@@ -8,6 +8,7 @@ from lineloom.jobs.purge import Purge
 from lineloom.jobs.sync import register_stage_load_type
 from lineloom.operators import catalog_health, hosts
 from lineloom.plans.defaults import REPORTING_HOST, fresh_catalog
+from lineloom.schemas import ENTITY_KEY
 from lineloom.scratch import new_folder
 from lineloom.sources.tables import read_table
 
@@ -19,25 +20,25 @@ def catalog_search(spark: SparkSession, tables: str, term: str = REPORTING_HOST)
 
 def purge_host(spark: SparkSession, tables: str, host_url: str = REPORTING_HOST) -> DataFrame:
     """Delete and return the entities of one source host."""
-    return Purge(fresh_catalog(spark, tables)).host(host_url).drop("reason")
+    return _purge(spark, tables).host(host_url).drop("reason")
 
 
 def purge_mentions(spark: SparkSession, tables: str, term: str = REPORTING_HOST) -> DataFrame:
     """Delete and return everything that a search for a host URL finds, look-alikes included."""
-    return Purge(fresh_catalog(spark, tables)).mentioning(term).drop("reason")
+    return _purge(spark, tables).mentioning(term).drop("reason")
 
 
 def purge_host_cascade(
     spark: SparkSession, tables: str, host_url: str = "sql://ledger.example"
 ) -> DataFrame:
     """Delete and return a host's entities and the processes elsewhere that touch them."""
-    return Purge(fresh_catalog(spark, tables)).host(host_url, cascade=True).drop("name")
+    return _purge(spark, tables).host(host_url, cascade=True).drop("name")
 
 
 def purge_retired_hosts(spark: SparkSession, tables: str) -> DataFrame:
     """Delete the entities of all retired hosts, and count them per host."""
     registered = read_table(spark, tables, "source_hosts")
-    return Purge(fresh_catalog(spark, tables)).retired_hosts(registered)
+    return _purge(spark, tables).retired_hosts(registered)
 
 
 def purge_search_hits(
@@ -45,7 +46,7 @@ def purge_search_hits(
 ) -> DataFrame:
     """Delete what the search service returned for a host, and report on each hit."""
     pages = read_table(spark, tables, "search_pages")
-    return Purge(fresh_catalog(spark, tables)).search_hits(pages, keywords)
+    return _purge(spark, tables).search_hits(pages, keywords)
 
 
 def parse_search_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,7 +60,13 @@ def apply_catalog_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the change feed into a new snapshot, and tell what became of each entity."""
     changes = read_table(spark, tables, "catalog_changes")
     merged = maintenance.apply_changes(fresh_catalog(spark, tables), changes)
-    return merged.drop("inputs", "outputs", "classifications")
+    return merged.select("guid", *ENTITY_KEY, "name", "updated_at", "merge_result")
+
+
+def repair_renamed_ends(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the change feed, point processes at the objects it renames, and list those ends."""
+    changes = read_table(spark, tables, "catalog_changes")
+    return maintenance.apply_changes_and_renames(fresh_catalog(spark, tables), changes)
 
 
 def dedupe_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,3 +101,7 @@ def stage_storage_links(spark: SparkSession, tables: str) -> DataFrame:
     """Each stage with the catalogued storage path that holds its files."""
     stages = read_table(spark, tables, "storage_stages")
     return hosts.storage_links(stages, read_table(spark, tables, "catalog_entities"))
+
+
+def _purge(spark: SparkSession, tables: str) -> Purge:
+    return Purge(fresh_catalog(spark, tables), dry_run=False)

@@ -13,8 +13,9 @@ from lineloom.graph.shortcuts import shortcuts
 from lineloom.graph.traversal import closure
 from lineloom.graph.waves import rebuild_waves
 from lineloom.jobs.sync import derive_edges
+from lineloom.operators.classified import classified_reads, object_tags
 from lineloom.operators.statements import column_links
-from lineloom.plans.defaults import KEY_TABLE
+from lineloom.plans.defaults import HOST, KEY_TABLE
 from lineloom.scratch import write_through
 from lineloom.sources.tables import read_table
 
@@ -95,6 +96,12 @@ def propagate_classifications(spark: SparkSession, tables: str) -> DataFrame:
     return impact.inherited_tags(read_table(spark, tables, "catalog_entities"))
 
 
+def classified_data_readers(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
+    """Who read classified data, including objects that carry a tag only through their lineage."""
+    tags = object_tags(propagate_classifications(spark, tables), host)
+    return classified_reads(read_table(spark, tables, "access_history"), tags)
+
+
 def report_origins(spark: SparkSession, tables: str) -> DataFrame:
     """Each report with the stages and source tables behind it."""
     return impact.report_origins(read_table(spark, tables, "catalog_entities"))

@@ -49,13 +49,13 @@ def remap_domains(spark: SparkSession, tables: str) -> DataFrame:
 
 def resolve_stage(spark: SparkSession, tables: str) -> DataFrame:
     """The edges whose source is a stage named like their target, with that stage's URL."""
-    stages = declared.scoped_stages(scan_stages(spark, tables))
+    stages = declared.measured_stages(scan_stages(spark, tables))
     return declared.resolve_stages(remap_domains(spark, tables), stages).distinct()
 
 
 def backfill_location(spark: SparkSession, tables: str) -> DataFrame:
     """The edges that keep their declared source, its missing location filled in from stages."""
-    stages = declared.scoped_stages(scan_stages(spark, tables))
+    stages = declared.measured_stages(scan_stages(spark, tables))
     return declared.backfill_locations(remap_domains(spark, tables), stages).distinct()
 
 

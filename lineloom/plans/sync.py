@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineloom.jobs.column_mappings import publish_mappings
 from lineloom.jobs.scheduled_sync import ScheduledSync
 from lineloom.jobs.sync import SyncSettings, derive_edges, run_mirror, run_sync
 from lineloom.operators import endpoints, reconcile
@@ -68,6 +69,12 @@ def mirror_lineage(spark: SparkSession, tables: str, host: str = HOST) -> DataFr
     return run_mirror(spark, SyncSettings(host, tables, new_folder(spark, "catalog")))
 
 
+def publish_column_mappings(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
+    """Store on each process which source columns feed which target columns, and list them."""
+    statements = read_table(spark, tables, "access_statements")
+    return publish_mappings(fresh_catalog(spark, tables), statements, host)
+
+
 def reconcile_edges(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
     """A dry run of the sync: for each edge, whether it would be published and, if not, why."""
     catalog = read_table(spark, tables, "catalog_entities")

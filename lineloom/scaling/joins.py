@@ -9,7 +9,7 @@ from lineloom.scratch import materialize_measured
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
-TILE_ROWS = 500
+TILE_ROWS = 250
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -74,8 +74,10 @@ def scatter(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows that are about to multiply among all tasks.
 
     Adaptive execution sizes tasks by their input, and would give so few rows to a single one.
+    Without keys, rows go by a hash of all their columns. Spark would skip a shuffle by those
+    columns themselves if an aggregate had just grouped by them.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows), *(keys or [F.xxhash64(*rows.columns)]))
 
 
 def tiled_join(
@@ -83,15 +85,29 @@ def tiled_join(
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides, where a small input has a large output.
 
-    Each key's left rows are salted into tiles of about ``tile_rows`` and its right rows are sent
-    to every tile. Keys that fit one tile are not replicated.
+    Each key's rows are salted into tiles of about ``tile_rows`` on either side, and every pair of
+    tiles is a piece of work of its own. Keys that fit one tile are not replicated.
     """
-    tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    own_tile = F.pmod(F.xxhash64(*left.columns), F.col("_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    salted = lookup_join(left, tiles, keys).select(*left.columns, own_tile.alias("_tile"))
-    copied = lookup_join(right, tiles, keys).select(*right.columns, every_tile.alias("_tile"))
-    return scatter(salted, *keys, "_tile").join(copied, [*keys, "_tile"]).drop("_tile")
+    tiles = ["_left_tile", "_right_tile"]
+    sides = left.select(*keys, F.lit(tiles[0])).union(right.select(*keys, F.lit(tiles[1])))
+    counts = [F.ceil(F.count_if(F.col("_side") == own) / tile_rows).alias(own) for own in tiles]
+    grid = sides.toDF(*keys, "_side").dropna().groupBy(*keys).agg(*counts)
+    grid = grid.where(F.least(*tiles) > 0)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salt = F.pmod(F.xxhash64(*rows.columns), own)
+        salted = lookup_join(rows, grid, keys).withColumn(own, salt)
+        copied = salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return scatter(copied, *keys, *tiles)
+
+    return tiled(left, *tiles).join(tiled(right, *tiles[::-1]), [*keys, *tiles]).drop(*tiles)
+
+
+def pairing_join(left: DataFrame, right: Sized, keys: list[str]) -> DataFrame:
+    """As ``tiled_join``, but a small right side is sent whole to evenly scattered left rows."""
+    if right.is_small:
+        return scatter(left).join(right.for_join(), keys)
+    return tiled_join(left, right.rows, keys)
 
 
 def prefix_join(rows: DataFrame, url: Column, prefixes: DataFrame, prefix: str) -> DataFrame:

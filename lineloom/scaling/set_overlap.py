@@ -36,10 +36,10 @@ def similar_sets(sets: DataFrame, min_similarity: Fraction, min_size: int) -> Da
         "remaining",
     )
     first_few = materialize(ranked.where(_at_least("remaining", "size", min_similarity)))
-    candidates = _candidate_pairs(first_few, min_similarity)
+    candidates = materialize(_candidate_pairs(first_few, min_similarity))
     union = F.col("small_size") + F.col("large_size") - F.col("shared")
     return (
-        candidates.join(sized.select(F.col("owner").alias("small"), "member"), "small")
+        tiled_join(candidates, sized.select(F.col("owner").alias("small"), "member"), ["small"])
         .join(sized.select(F.col("owner").alias("large"), "member"), ["large", "member"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))

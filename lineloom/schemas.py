@@ -70,6 +70,12 @@ CATALOG_ENTITIES = f"""
     classifications array<string>, updated_at timestamp
 """
 
+# A stored copy also knows the columns that a process maps, and whether its guid came from the feed.
+CATALOG_COPY = f"""
+    {CATALOG_ENTITIES},
+    column_mapping array<struct<source_column: string, target_column: string>>, announced boolean
+"""
+
 CATALOG_CHANGES = """
     change_id bigint, guid string, change_type string, changed_at timestamp,
     type_name string, qualified_name string, name string

@@ -3,11 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lineloom import schemas
 from lineloom.errors import require_settings
+from lineloom.files import FileSystem
+from lineloom.functions.identity import is_placeholder
 from lineloom.sinks.batches import Sender, send_each
-from lineloom.sinks.tables import MAX_DELTAS, KeyedTable, SnapshotTable
+from lineloom.sinks.commits import Written
+from lineloom.sinks.tables import MAX_DELTAS, KeyedTable, Snapshot, SnapshotTable
 from lineloom.sources.tables import read_table
 
 DELETION_COLUMNS = ["guid", "type_name", "qualified_name", "name", "reason"]
@@ -17,25 +22,54 @@ DELETION_COLUMNS = ["guid", "type_name", "qualified_name", "name", "reason"]
 class CatalogCopy:
     """A copy, kept under ``store``, of the catalog export in the folder ``tables``.
 
-    The export itself is only read. Any number of runs can open the same copy, one after another.
+    The export itself is only read; ``export`` starts the copy from other entities instead. Any
+    number of runs can open the same copy. One that would undo another's change fails.
     """
 
     spark: SparkSession
     tables: str
     store: str
+    export: DataFrame | None = None
 
     def __post_init__(self) -> None:
         require_settings(tables=self.tables, store=self.store)
 
+    def current(self, dry_run: bool = False) -> Snapshot:
+        """The entities for a job to work on.
+
+        If the export's files have changed since the last job, the copy is first rebased on them.
+        So it follows the export in the same way after any number of appends and purges. A dry run
+        sees the same entities, but stores nothing.
+        """
+        exported = f"{self.tables}/catalog_entities.parquet"
+        seen = f"{self.store}/exports/{FileSystem(self.spark, exported).fingerprint(exported)}"
+        files, snapshot = FileSystem(self.spark, self.store), self.entities.snapshot()
+        if files.exists(seen):
+            return snapshot
+        if dry_run:
+            return snapshot._replace(rows=_rebased(snapshot.rows, self._exported()))
+        if snapshot.version:
+            self.rebase(self._exported())
+            snapshot = self.entities.snapshot()
+        files.create_empty(seen)
+        return snapshot
+
+    def rebase(self, export: DataFrame) -> Written:
+        """Make a newer export the copy, keeping the published processes that it still lacks."""
+        entities, version = self.entities.snapshot()
+        return self.entities.replace(_rebased(entities, export), version)
+
     @property
     def entities(self) -> SnapshotTable:
         """Objects and processes."""
-        return self._copy_of("catalog_entities")
+        location, seed = f"{self.store}/catalog_entities", _as_copied(self._exported())
+        return SnapshotTable(self.spark, location, schemas.CATALOG_COPY, seed, MAX_DELTAS)
 
     @property
     def types(self) -> SnapshotTable:
         """Type definitions."""
-        return self._copy_of("entity_types")
+        seed = read_table(self.spark, self.tables, "entity_types")
+        return SnapshotTable(self.spark, f"{self.store}/entity_types", schemas.ENTITY_TYPES, seed)
 
     @property
     def deletions(self) -> KeyedTable:
@@ -47,12 +81,24 @@ class CatalogCopy:
         """Note entities, each with a ``reason``, that are about to leave the copy.
 
         ``delete``, if given, is then called with each guid, to remove it from the live catalog.
+        Placeholders mean nothing there and are not passed on.
         """
         self.deletions.upsert(entities.select(*DELETION_COLUMNS))
         if delete is not None:
-            send_each(entities.select("guid"), delete)
+            send_each(entities.select("guid").where(~is_placeholder(F.col("guid"))), delete)
+
+    def _exported(self) -> DataFrame:
+        if self.export is not None:
+            return self.export
+        return read_table(self.spark, self.tables, "catalog_entities")
+
+
+def _rebased(entities: DataFrame, export: DataFrame) -> DataFrame:
+    exported_keys = export.select(*schemas.ENTITY_KEY).distinct()
+    published = entities.where(is_placeholder(F.col("guid")))
+    awaited = published.join(exported_keys, schemas.ENTITY_KEY, "left_anti")
+    return _as_copied(export).unionByName(awaited)
+
 
-    def _copy_of(self, name: str) -> SnapshotTable:
-        export = read_table(self.spark, self.tables, name)
-        location = f"{self.store}/{name}"
-        return SnapshotTable(self.spark, location, schemas.TABLES[name], export, MAX_DELTAS)
+def _as_copied(export: DataFrame) -> DataFrame:
+    return export.to(StructType.fromDDL(schemas.CATALOG_COPY))

@@ -17,11 +17,16 @@ from lineloom.sources.literals import no_rows
 
 FULL = "full"
 DELTA = "delta"
+FOLD = "fold"
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write: a ``full`` snapshot, or a ``delta`` on top of the earlier commits."""
+    """One finished write.
+
+    It is a ``full`` snapshot, a ``delta`` on top of the earlier commits, or a ``fold`` that stands
+    in for all deltas since the last snapshot.
+    """
 
     version: int
     kind: str
@@ -45,23 +50,53 @@ class Written:
     count: int
 
 
-class CommitFolder:
-    """The commits at one location, which has one writer at a time."""
+class CommitLog:
+    """A folder of markers, one for each finished write."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self._files = FileSystem(spark, self.location)
+    def __init__(self, files: FileSystem, folder: str):
+        self._files = files
+        self._folder = folder
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return sorted(map(Commit.parse, self._files.names(f"{self.location}/_commits")))
+        return sorted(map(Commit.parse, self._files.names(self._folder)))
 
     def live_commits(self) -> list[Commit]:
-        """The latest full snapshot, if there is one, and every commit after it."""
-        commits = self.commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == FULL]
-        return commits[max(snapshots, default=0) :]
+        """The commits that no later snapshot or fold stands in for."""
+        live = []
+        for commit in self.commits():
+            if commit.kind != DELTA:
+                live = [base for base in live if base.kind == FULL and commit.kind == FOLD]
+            live.append(commit)
+        return live
+
+    def version(self) -> int:
+        """The number of the latest commit; 0 before the first."""
+        return max((commit.version for commit in self.commits()), default=0)
+
+    def add(self, commit: Commit) -> None:
+        """Mark a write as finished, unless another has taken its version.
+
+        Two writers may both find a version free. Each looks again after marking, so at least one
+        sees the other and withdraws.
+        """
+        marker = f"{self._folder}/{commit.name}"
+        if self.version() < commit.version:
+            self._files.create_empty(marker)
+            if [rival for rival in self.commits() if rival.version == commit.version] == [commit]:
+                return
+            self._files.discard(marker)
+        raise ConcurrentWriteError(f"another run has committed to {self._folder}; run this again")
+
+
+class CommitFolder:
+    """The commits at one location, with their rows."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._files = FileSystem(spark, self.location)
+        self.log = CommitLog(self._files, f"{self.location}/_commits")
 
     def folder(self, commit: Commit) -> str:
         return f"{self.location}/commit={commit.name}"
@@ -77,10 +112,22 @@ class CommitFolder:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
 
-    def write(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> Written:
-        """Write ``rows`` as the next commit. A delta without rows leaves nothing behind."""
-        version = self._latest_version() + 1
-        commit = Commit(version, kind, uuid.uuid4().hex)
+    def write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        read_at: int | None = None,
+        partition_by: str | None = None,
+    ) -> Written:
+        """Write ``rows`` as the commit after version ``read_at``, by default the current one.
+
+        A delta without rows leaves nothing behind.
+
+        Raises:
+            ConcurrentWriteError: if another commit has followed that version.
+        """
+        base = self.log.version() if read_at is None else read_at
+        commit = Commit(base + 1, kind, uuid.uuid4().hex)
         own_folder = self.folder(commit)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
@@ -89,10 +136,5 @@ class CommitFolder:
         if kind == DELTA and count == 0:
             self._files.discard(own_folder)
             return Written(rows.limit(0), 0)
-        if self._latest_version() >= version:
-            raise ConcurrentWriteError(f"{self.location} changed during the write; run it again")
-        self._files.create_empty(f"{self.location}/_commits/{commit.name}")
+        self.log.add(commit)
         return Written(self.spark.read.schema(rows.schema).parquet(own_folder), count)
-
-    def _latest_version(self) -> int:
-        return max((commit.version for commit in self.commits()), default=0)

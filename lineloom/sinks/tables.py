@@ -5,23 +5,32 @@ or not at all. A DataFrame from ``read`` keeps showing the version it was read f
 derive a table's next version from its current one.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.scaling.joins import lookup_join
-from lineloom.sinks.commits import DELTA, FULL, CommitFolder, Written
+from lineloom.sinks.commits import DELTA, FOLD, FULL, Commit, CommitFolder, Written
 
 MAX_DELTAS = 32
 
 
+class Snapshot(NamedTuple):
+    """A table's rows, and the version that they were read at."""
+
+    rows: DataFrame
+    version: int
+
+
 class SnapshotTable:
     """A table that grows by appends and can be replaced by a new snapshot.
 
     With a ``seed`` it is a copy-on-write copy of those rows: they count as its first snapshot,
     but are read in place and never changed.
 
-    After ``max_deltas`` appends, if given, the table is folded into one snapshot. That suits
-    tables which get many small appends and are always read whole.
+    After ``max_deltas`` appends, if given, the appended rows are folded into one folder. The seed
+    or snapshot beneath them is left as it is.
     """
 
     def __init__(
@@ -39,30 +48,51 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self.storage.live_commits()
-        folders = [self.storage.folder(commit) for commit in commits]
-        stored = self.storage.read(folders, self.schema).drop("commit")
-        if self.seed is None or any(commit.kind == FULL for commit in commits):
-            return stored
-        return self.seed.unionByName(stored) if commits else self.seed
-
-    def appended(self, extra_fields: str | None = None) -> DataFrame:
-        """Every row ever appended, with any extra columns that were written beside it."""
-        deltas = [commit for commit in self.storage.commits() if commit.kind == DELTA]
+        return self.snapshot().rows
+
+    def snapshot(self) -> Snapshot:
+        """The current rows with their version, which ``replace`` asks for."""
+        commits = self.storage.log.live_commits()
+        rows = self._rows_of(commits, self.schema)
+        if self.seed is not None and all(commit.kind != FULL for commit in commits):
+            rows = self.seed.unionByName(rows) if commits else self.seed
+        return Snapshot(rows, commits[-1].version if commits else 0)
+
+    def version(self) -> int:
+        """The number of the latest commit; 0 before the first."""
+        return self.storage.log.version()
+
+    def appended(self, extra_fields: str | None = None, after: int = 0) -> DataFrame:
+        """The rows appended ``after`` a version, with any extra columns written beside them."""
+        commits = self.storage.log.commits()
+        deltas = [commit for commit in commits if commit.kind == DELTA and commit.version > after]
         schema = f"{self.schema}, {extra_fields}" if extra_fields else self.schema
-        return self.storage.read(list(map(self.storage.folder, deltas)), schema).drop("commit")
+        return self._rows_of(deltas, schema)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows. Without any, the table does not change at all."""
         written = self.storage.write(rows, DELTA)
-        if written.count and self.max_deltas and len(self.storage.live_commits()) > self.max_deltas:
-            self.replace(self.read())
+        if written.count and self.max_deltas:
+            appends = [commit for commit in self.storage.log.live_commits() if commit.kind != FULL]
+            if len(appends) > self.max_deltas:
+                self.storage.write(self._rows_of(appends, self.schema), FOLD, appends[-1].version)
         return written
 
-    def replace(self, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, read_at: int) -> Written:
+        """Make ``rows``, which were derived from version ``read_at``, the whole table.
+
+        Raises:
+            ConcurrentWriteError: if the table has changed since, as that change would be lost.
+        """
+        return self.storage.write(rows, FULL, read_at)
+
+    def overwrite(self, rows: DataFrame) -> Written:
+        """Make ``rows`` the whole table, whatever it held."""
         return self.storage.write(rows, FULL)
 
+    def _rows_of(self, commits: list[Commit], schema: str) -> DataFrame:
+        return self.storage.read(list(map(self.storage.folder, commits)), schema).drop("commit")
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts.
@@ -86,7 +116,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on any column reach the snapshot's scan."""
-        folders = [self.storage.folder(commit) for commit in self.storage.live_commits()]
+        folders = [self.storage.folder(commit) for commit in self.storage.log.live_commits()]
         schema = f"{self.schema}, withdrawn boolean"
         rows = self.storage.read(folders[:1], schema)
         if folders[1:]:
@@ -109,8 +139,10 @@ class KeyedTable:
                 gone.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True
             )
         self.storage.write(changes, DELTA)
-        if len(self.storage.live_commits()) > self.max_deltas:
-            self.storage.write(self.read().withColumn("withdrawn", F.lit(False)), FULL)
+        commits = self.storage.log.live_commits()
+        if len(commits) > self.max_deltas:
+            current = self.read().withColumn("withdrawn", F.lit(False))
+            self.storage.write(current, FULL, commits[-1].version)
 
 
 class DailyTable:
@@ -126,11 +158,12 @@ class DailyTable:
         """Each day as it was last written. Filters on the day skip whole folders."""
         latest = {
             day: f"{self.storage.folder(commit)}/{day}"
-            for commit in self.storage.commits()
+            for commit in self.storage.log.commits()
             for day in self.storage.partitions(commit)
         }
         return self.storage.read(list(latest.values()), self.schema).drop("commit")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Store complete days. Rebalancing merges small days' files and splits large days."""
-        self.storage.write(rows.hint("rebalance", self.DAY_COLUMN), DELTA, self.DAY_COLUMN)
+        balanced = rows.hint("rebalance", self.DAY_COLUMN)
+        self.storage.write(balanced, DELTA, partition_by=self.DAY_COLUMN)

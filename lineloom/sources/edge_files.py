@@ -5,16 +5,18 @@ quoted field may hold line breaks.
 """
 
 import csv
+import re
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lineloom.errors import ValidationError
-from lineloom.scaling.joins import Sized
 from lineloom.schemas import EDGE_EXTRACTS, EXPORT_COLUMNS, OPTIONAL_EDGE_COLUMNS
+from lineloom.scratch import materialize
 from lineloom.sources.literals import no_rows
 
 CSV_DIALECT = {
@@ -36,45 +38,66 @@ def write_edge_files(exports: DataFrame, folder: str) -> None:
     writer.csv(folder, timestampFormat=TIME_FORMAT)
 
 
-def read_edge_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file in a folder by its own header, with the declared column types.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file`` of every non-empty file in a folder. None of them is opened."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.col("_metadata.file_path").alias("source_file"))
 
-    Each row names its ``source_file``. One that does not fit its header or the types keeps its
-    raw text in ``malformed_record``.
+
+def read_edge_files(files: DataFrame) -> DataFrame:
+    """Read every listed ``source_file`` by its own header, with the declared column types.
+
+    Each row names its file. One that does not fit its header or the types keeps its raw text in
+    ``malformed_record``. The files' names are collected, as Spark's readers need them to plan.
 
     Raises:
         ValidationError: if a file's header lacks a required column or repeats one.
     """
-    headers = Sized.of(_first_lines(spark, folder))
-    parts = []
-    for line, example_file in headers.rows.groupBy("line").agg(F.min("source_file")).collect():
-        header = [name.lower() for name in next(csv.reader([line]))]
-        _check_header(header, example_file)
-        files = headers.for_join().where(F.col("line") == line)
-        parts.append(_read_layout(spark, folder, header).join(files, "source_file", "left_semi"))
+    spark, parts = files.sparkSession, []
+    if names := [name for (name,) in files.select("source_file").collect()]:
+        headers = materialize(_first_lines(spark, names))
+        _check_headers(headers)
+        for line, own_files in headers.groupBy("line").agg(F.collect_list("source_file")).collect():
+            header = [name.lower() for name in next(csv.reader([line]))]
+            parts.append(_read_layout(spark, own_files, header))
     return reduce(DataFrame.unionByName, parts, no_rows(spark, FILE_ROWS))
 
 
-def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _literal_paths(files: list[str]) -> list[str]:
+    """File URIs as paths for a reader, which would take some of their characters for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+
+
+def _first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """Each ``source_file`` with its first ``line``."""
-    lines = spark.read.text(folder).withColumn("position", F.monotonically_increasing_id())
+    lines = spark.read.text(_literal_paths(files))
     return (
-        lines.where(F.col("_metadata.file_block_start") == 0)
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .where(F.col("_metadata.file_block_start") == 0)
         .groupBy(F.col("_metadata.file_path").alias("source_file"))
         .agg(F.min_by("value", "position").alias("line"))
     )
 
 
-def _check_header(header: list[str], example_file: str) -> None:
-    lacking = [name for name in EXPORT_COLUMNS if name not in (*header, *OPTIONAL_EDGE_COLUMNS)]
-    repeated = [name for name in EXPORT_COLUMNS if header.count(name) > 1]
-    for fault, names in (("lacks", lacking), ("repeats", repeated)):
-        if names:
-            raise ValidationError(f"the header of {example_file} {fault} {', '.join(names)}")
-
-
-def _read_layout(spark: SparkSession, folder: str, header: list[str]) -> DataFrame:
-    """The folder's rows, read as if every file had this header."""
+def _check_headers(headers: DataFrame) -> None:
+    names = F.split(F.lower(F.replace("line", F.lit('"'))), ",")
+    required = [name for name in EXPORT_COLUMNS if name not in OPTIONAL_EDGE_COLUMNS]
+    faults = {
+        "lacks": F.array_except(F.lit(required), names),
+        "repeats": F.filter(
+            F.lit(EXPORT_COLUMNS),
+            lambda name: F.size(F.array_remove(names, name)) < F.size(names) - 1,
+        ),
+    }
+    faulty = headers.withColumns(faults).where(F.size(F.concat(*faults)) > 0).drop("line").first()
+    for fault in faults:
+        if faulty and faulty[fault]:
+            columns = ", ".join(faulty[fault])
+            raise ValidationError(f"the header of {faulty.source_file} {fault} {columns}")
+
+
+def _read_layout(spark: SparkSession, files: list[str], header: list[str]) -> DataFrame:
+    """The rows of files that all have this header."""
     declared = StructType.fromDDL(FILE_ROWS)
     fields = [
         declared[name] if name in EXPORT_COLUMNS else StructField(f"extra_{index}", StringType())
@@ -85,7 +108,7 @@ def _read_layout(spark: SparkSession, folder: str, header: list[str]) -> DataFra
     rows = (
         spark.read.schema(StructType([*fields, declared["malformed_record"]]))
         .options(**CSV_DIALECT, multiLine="true", nullValue=unused_marker)
-        .csv(folder, columnNameOfCorruptRecord="malformed_record")
+        .csv(_literal_paths(files), columnNameOfCorruptRecord="malformed_record")
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
     return rows.to(declared)

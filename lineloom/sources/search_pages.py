@@ -5,13 +5,17 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE_FIELDS = "value: array<variant>"
+from lineloom.schemas import text_fields
+
+PAGE_FIELDS = "value: array<string>"
 HIT_FIELDS = {
     "guid": "id",
     "type_name": "entityType",
     "qualified_name": "qualifiedName",
     "name": "name",
 }
+HIT_SCHEMA = text_fields(list(HIT_FIELDS.values()))
+QUOTING_ESCAPES = r'\\(\\|"|u0022)'
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,18 +30,16 @@ def page_items(pages: DataFrame) -> DataFrame:
     holds the offending text.
     """
     readable = F.isnotnull("items")
-    fields = {
-        column: F.try_variant_get("item", f"$.{field}", "string")
-        for column, field in HIT_FIELDS.items()
-    }
+    hit = F.when(F.col("item.is_object"), F.from_json("item.text", HIT_SCHEMA, STRICT_JSON))
     problem = F.when(~F.col("readable"), "unreadable_page").when(F.isnull("guid"), "hit_without_id")
-    raw = F.when(F.isnotnull("problem"), F.coalesce("unreadable_body", F.to_json("item")))
+    raw = F.when(F.isnotnull("problem"), F.coalesce("unreadable_body", "item.text"))
     return (
         pages.withColumn("items", _listed_items(F.col("body")))
         .withColumns({"readable": readable, "unreadable_body": F.when(~readable, F.col("body"))})
         .select("*", F.posexplode_outer("items").alias("position", "item"))
         .where(~F.col("readable") | F.isnotnull("position"))
-        .withColumns(fields)
+        .withColumn("hit", hit)
+        .withColumns({column: F.col("hit")[field] for column, field in HIT_FIELDS.items()})
         .withColumn("problem", problem)
         .select("page_id", "fetched_at", "position", *HIT_FIELDS, "problem", raw.alias("raw"))
     )
@@ -65,16 +67,30 @@ def latest_hits(items: DataFrame) -> DataFrame:
 
 
 def _listed_items(body: Column) -> Column:
+    """Each item's ``text``, and whether it ``is_object`` with fields; null for an unreadable page.
+
+    Items are taken as text so that none can spoil its page. A string may then spell an object, but
+    only with escaped quotes. Once those are blanked out, just a real object still has any.
+    """
+
+    def described(text: Column, blanked: Column) -> Column:
+        is_object = blanked.startswith("{") & blanked.contains('"')
+        return F.struct(text.alias("text"), is_object.alias("is_object"))
+
+    without_escapes = F.regexp_replace(body, QUOTING_ESCAPES, "_")
+    return F.zip_with(_item_texts(body), _item_texts(without_escapes), described)
+
+
+def _item_texts(body: Column) -> Column:
     """The list ``value`` if the whole body is one well-formed JSON object, else null.
 
     Spark's parser stops at the end of the first value and would overlook what follows. So the
     body is parsed inside a list, ahead of a marker that must come out as the very next element.
+    The list and the marker have a random name, which no body can imitate.
     """
-    marker = uuid.uuid4().hex
-    wrapped = F.concat(F.lit('{"parts":['), body, F.lit(f',{{"marker":"{marker}"}}]}}'))
-    schema = f"parts array<struct<{PAGE_FIELDS}, marker: string>>, unparsed string"
+    secret = f"k{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{secret}":['), body, F.lit(f',{{"{secret}":true}}]}}'))
+    schema = f"{secret} array<struct<{PAGE_FIELDS}, {secret}: boolean>>, unparsed string"
     parsed = F.array(F.from_json(wrapped, schema, STRICT_JSON))
-    whole = F.filter(
-        parsed, lambda it: it["unparsed"].isNull() & (F.get(it["parts"], 1)["marker"] == marker)
-    )
-    return F.get(F.get(whole, 0)["parts"], 0)["value"]
+    whole = F.filter(parsed, lambda it: it["unparsed"].isNull() & F.get(it[secret], 1)[secret])
+    return F.get(F.get(whole, 0)[secret], 0)["value"]

@@ -1,16 +1,25 @@
-"""Tables kept by streaming aggregations, which hand over only the rows that a batch changed."""
+"""Aggregates that are kept current by upserting only the rows that a batch changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.functions.names import database_of
+from lineloom.functions.times import DAY, HOUR, SECOND, time_slot
 from lineloom.operators.change_feed import CHANGED_VALUES, deciding_changes
 from lineloom.operators.observed import observed_records
 from lineloom.rules import DEFAULT_RULES, LineageRules
+from lineloom.scaling.joins import Sized, lookup_join
 from lineloom.schemas import FLOW_COLUMNS, LINK_COLUMNS, text_fields
+from lineloom.scratch import materialize
+from lineloom.sinks.ledger import Ledger
 from lineloom.sinks.tables import KeyedTable
 from lineloom.streaming.job import StreamJob
 
+READS = f"""
+    hour_start timestamp, source_database string, query_id string, query_start_time timestamp,
+    {text_fields(FLOW_COLUMNS)}
+"""
+
 
 class LiveTable(StreamJob):
     """A job that upserts the updated rows of an aggregation."""
@@ -69,34 +78,40 @@ class CatalogState(LiveTable):
 class HourlyActivity(LiveTable):
     """Reads and onward writes per source database and UTC hour, each record counted once.
 
-    By default no record is too late, so every record is remembered. Where lateness has a known
-    bound, ``forget_after``, such as ``"14 days"``, bounds the state and ignores older records.
+    No record is too late, so all are kept, in a ledger by day rather than in the stream's state.
+    A batch reads only the days that it touches, and recounts only its own hours and databases.
     """
 
     name = "hourly_activity"
+    output_mode = "append"
     schema = "hour_start timestamp, source_database string, records bigint, write_records bigint"
     keys = ["hour_start", "source_database"]
 
-    def __init__(self, spark: SparkSession, store: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.forget_after = forget_after
+        self.ledger = Ledger(spark, f"{self.location}/reads", READS, time_slot("hour_start", DAY))
 
     def transform(self, history: DataFrame) -> DataFrame:
-        records = history.where(F.isnotnull("source_object_name")).select(
-            "query_id", "query_start_time", *FLOW_COLUMNS
+        hour = F.timestamp_seconds(time_slot("query_start_time", HOUR) * (HOUR // SECOND))
+        return history.where(F.isnotnull("source_object_name")).select(
+            hour.alias("hour_start"),
+            database_of(F.col("source_object_name")).alias("source_database"),
+            "query_id",
+            "query_start_time",
+            *FLOW_COLUMNS,
         )
-        if self.forget_after:
-            records = records.withWatermark("query_start_time", self.forget_after)
-        return (
-            records.dropDuplicates()
-            .groupBy(
-                F.window("query_start_time", "1 hour"),
-                database_of(F.col("source_object_name")).alias("source_database"),
-            )
+
+    def apply(self, batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct())
+        self.ledger.append(arrived)
+        touched = Sized.of(arrived.select(*self.keys).distinct())
+        records = self.ledger.read_beside(touched.rows)
+        self.table.upsert(
+            lookup_join(records, touched.for_join(), self.keys, "left_semi")
+            .distinct()
+            .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("records"),
                 F.count("modified_object_name").alias("write_records"),
             )
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
         )

@@ -1,24 +1,29 @@
 """Streams that turn access records into catalog processes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.errors import require_settings
 from lineloom.jobs.sync import publish
 from lineloom.operators.flows import flow_records
-from lineloom.operators.observed import observed_edges
-from lineloom.operators.reconcile import PROCESS_KEY, mark_known, new_processes
+from lineloom.operators.observed import observed_rows
+from lineloom.operators.reconcile import PROCESS_KEY, mark_known, narrowed_to, new_processes
 from lineloom.operators.view import attach_host
 from lineloom.rules import DEFAULT_RULES, LineageRules
-from lineloom.scaling.joins import lookup_join
+from lineloom.scaling.joins import Sized, lookup_join
 from lineloom.schemas import ENTITY_KEY, FLOW_COLUMNS, text_fields
 from lineloom.scratch import materialize
 from lineloom.sinks.batches import Sender
 from lineloom.sinks.catalog import CatalogCopy
-from lineloom.sinks.tables import MAX_DELTAS, KeyedTable, SnapshotTable
+from lineloom.sinks.ledger import Ledger
+from lineloom.sinks.tables import KeyedTable
 from lineloom.streaming.job import StreamJob
 
-WAIT_COLUMNS = [*PROCESS_KEY, *ENTITY_KEY]
+# A wait is stored under each missing end of its process, and lists them all as ``awaited``.
+WAITS = f"""
+    {text_fields([*PROCESS_KEY, *ENTITY_KEY])}, awaited array<struct<{text_fields(ENTITY_KEY)}>>
+"""
+KEY_BUCKETS = 64
 
 
 class ContinuousSync(StreamJob):
@@ -48,18 +53,23 @@ class ContinuousSync(StreamJob):
         return flow_records(history).select(*FLOW_COLUMNS)
 
     def apply(self, batch: DataFrame) -> None:
-        edges = attach_host(observed_edges(batch, self.rules), self.host)
-        publish(self.catalog, new_processes(edges, self.catalog.entities.read()), self.destination)
+        edges = materialize(attach_host(observed_rows(batch, self.rules), self.host))
+        processes = new_processes(edges, narrowed_to(edges, self.catalog.current().rows))
+        publish(self.catalog, processes.withColumn("job", F.lit(self.name)), self.destination)
 
     def read(self) -> DataFrame:
-        return self.catalog.entities.appended()
+        """The processes that this stream has published, as far as the copy still holds them."""
+        entities = self.catalog.entities
+        own = entities.appended("job string").where(F.col("job") == self.name)
+        return lookup_join(entities.read(), own.select(*ENTITY_KEY), ENTITY_KEY, "left_semi")
 
 
 class PendingEdges(StreamJob):
     """Holds back processes with an uncatalogued end until the change feed announces that end.
 
-    Two tables remember, without limit, which process waits for which end and when each key was
-    first announced. A batch re-examines only the processes that it adds or announces an end of.
+    Two ledgers remember, without limit, which process waits for which end and when each key was
+    announced. Both are cut into buckets by that key. A batch re-examines only the processes that it
+    adds or announces an end of, and reads only the buckets of their ends.
     Waits are kept after release, because a late, earlier announcement moves ``ready_at`` back.
     """
 
@@ -72,8 +82,11 @@ class PendingEdges(StreamJob):
         self.host = host
         self.rules = rules
         key = text_fields(ENTITY_KEY)
-        self.waits = self._growing_table("waits", text_fields(WAIT_COLUMNS))
-        self.announcements = self._growing_table("announcements", f"{key}, announced_at timestamp")
+        bucket = F.pmod(F.xxhash64(*ENTITY_KEY), KEY_BUCKETS)
+        self.waits = Ledger(self.spark, f"{self.location}/waits", WAITS, bucket)
+        self.announcements = Ledger(
+            self.spark, f"{self.location}/announcements", f"{key}, announced_at timestamp", bucket
+        )
         self.released = KeyedTable(
             self.spark, f"{self.location}/released", f"{key}, ready_at timestamp", ENTITY_KEY
         )
@@ -90,44 +103,45 @@ class PendingEdges(StreamJob):
         announced = arrivals.select(*ENTITY_KEY, "announced_at").dropna()
         waits = materialize(self._waits_of(arrivals.where(F.isnull("announced_at"))))
         self.announcements.append(announced)
-        self.waits.append(waits.join(self.waits.read(), WAIT_COLUMNS, "left_anti"))
-
-        all_waits = self.waits.read()
-        woken = lookup_join(all_waits, announced, ENTITY_KEY, "left_semi").unionByName(waits)
-        affected = all_waits.join(woken.select(*PROCESS_KEY), PROCESS_KEY, "left_semi")
-        self.released.upsert(self._ready(affected))
+        self.waits.append(waits)
+        affected = _stored_under(self.waits, announced).unionByName(waits)
+        ends = materialize(affected.select(*PROCESS_KEY, F.inline("awaited")).distinct())
+        self.released.upsert(self._ready(ends))
 
     def read(self) -> DataFrame:
         return self.released.read()
 
-    def _growing_table(self, name: str, schema: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.location}/{name}", schema, max_deltas=MAX_DELTAS)
-
     def _waits_of(self, flows: DataFrame) -> DataFrame:
         """One row per process that the catalog lacks and end of it that the catalog lacks."""
-        edges = attach_host(observed_edges(flows, self.rules), self.host)
-        ends = [
-            F.struct(*[F.col(f"{end}_{name}").alias(name) for name in [*ENTITY_KEY, "known"]])
-            for end in ("source", "target")
-        ]
+        edges = materialize(attach_host(observed_rows(flows, self.rules), self.host))
+        known = narrowed_to(edges, self.catalog.current().rows)
+
+        def if_missing(end: str) -> Column:
+            key = F.struct(*[F.col(f"{end}_{name}").alias(name) for name in ENTITY_KEY])
+            return F.when(~F.col(f"{end}_known"), key)
+
+        awaited = F.array_compact(F.array(if_missing("source"), if_missing("target")))
         return (
-            mark_known(edges, self.catalog.entities.read(), "source", "target", "process")
+            mark_known(edges, known, "source", "target", "process")
             .where(~F.col("process_known"))
-            .select(*PROCESS_KEY, F.inline(F.array(*ends)))
-            .where(~F.col("known"))
-            .select(*WAIT_COLUMNS)
-            .distinct()
+            .select(*PROCESS_KEY, awaited.alias("awaited"))
+            .select(*PROCESS_KEY, F.inline("awaited"), "awaited")
         )
 
-    def _ready(self, waits: DataFrame) -> DataFrame:
+    def _ready(self, ends: DataFrame) -> DataFrame:
         """The processes all of whose awaited ends are announced, with the time of the last."""
-        first_announced = (
-            self.announcements.read().groupBy(*ENTITY_KEY).agg(F.min("announced_at").alias("at"))
-        )
+        announcements = _stored_under(self.announcements, ends)
+        first_announced = announcements.groupBy(*ENTITY_KEY).agg(F.min("announced_at").alias("at"))
         return (
-            lookup_join(waits, first_announced, ENTITY_KEY, "left")
+            lookup_join(ends, first_announced, ENTITY_KEY, "left")
             .groupBy(*PROCESS_KEY)
             .agg(F.when(F.every(F.isnotnull("at")), F.max("at")))
             .toDF(*ENTITY_KEY, "ready_at")
             .where(F.isnotnull("ready_at"))
         )
+
+
+def _stored_under(ledger: Ledger, rows: DataFrame) -> DataFrame:
+    """What a ledger holds for the keys of some rows."""
+    keys = Sized.of(rows.select(*ENTITY_KEY).distinct())
+    return lookup_join(ledger.read_beside(keys.rows), keys.for_join(), ENTITY_KEY, "left_semi")

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineloom.functions.times import further_apart, time_slot
+from lineloom.functions.times import DAY, further_apart, time_slot
 from lineloom.scaling.joins import Sized, lookup_join
-from lineloom.scratch import materialize, materialize_measured
-from lineloom.sinks.tables import KeyedTable, SnapshotTable
+from lineloom.scratch import materialize, materialize_counted, materialize_measured
+from lineloom.sinks.ledger import Ledger
+from lineloom.sinks.tables import KeyedTable
 from lineloom.streaming.job import StreamJob
 
 WRITES = "user_name string, query_start_time timestamp, query_id string, target string, slot bigint"
@@ -23,10 +24,10 @@ USER_SLOT = ["user_name", "slot"]
 class LoadSessions(StreamJob):
     """Sessions end after more than ``gap`` of silence. A late record may join two into one.
 
-    Spark's own session windows need a watermark and cannot count distinct values, so the writes
-    are kept in a ledger. Time is cut into slots as long as the gap, and all of a user's writes in
-    one slot share a session. Sessions are therefore found from one row per slot, and recounted by
-    a join on user and slot; neither brings a busy user's records into one task.
+    Spark's own session windows need a watermark and cannot count distinct values, so the writes are
+    kept in a ledger by day. Time is cut into slots as long as the gap, and all of a user's writes
+    in one slot share a session. Sessions are therefore found from one row per slot, and recounted
+    by a join on user and slot; neither brings a busy user's records into one task.
     """
 
     name = "load_sessions"
@@ -34,7 +35,8 @@ class LoadSessions(StreamJob):
     def __init__(self, spark: SparkSession, store: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, store)
         self.gap = gap
-        self.ledger = SnapshotTable(spark, f"{self.location}/writes", WRITES)
+        day = F.floor(F.col("slot") / max(DAY // gap, 1))
+        self.ledger = Ledger(spark, f"{self.location}/writes", WRITES, day)
         self.table = KeyedTable(
             spark, f"{self.location}/table", SESSIONS, ["user_name", "session_start"]
         )
@@ -50,11 +52,11 @@ class LoadSessions(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         # A repeated batch is appended twice, which the distinct counts do not notice.
-        arrived = self.ledger.append(batch.distinct())
-        if arrived.count == 0:
+        arrived, count = materialize_counted(batch.distinct())
+        if count == 0:
             return
-        fresh, first_write = self._spans_by_slot(arrived.rows)
-        stored = self.table.read().where(F.col("session_end") >= first_write - self.gap)
+        self.ledger.append(arrived)
+        fresh, stored = self._fresh_and_nearby(arrived)
         touched = self._touched_sessions(fresh, stored.select(*SPAN))
         covered = F.sequence(*[time_slot(end, self.gap) for end in SPAN[1:]])
         slots = Sized.of(touched.withColumn("slot", F.explode(covered)))
@@ -66,16 +68,22 @@ class LoadSessions(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _spans_by_slot(self, writes: DataFrame) -> tuple[DataFrame, Column]:
-        """Each user's first and last write per slot, and the time of the earliest of all."""
+    def _fresh_and_nearby(self, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each user's first and last write per slot, and the stored sessions that they may join."""
         spans, measured = materialize_measured(
             writes.groupBy(*USER_SLOT).agg(
                 F.min("query_start_time").alias("session_start"),
                 F.max("query_start_time").alias("session_end"),
             ),
             earliest=F.min(F.unix_micros("session_start")),
+            latest=F.max(F.unix_micros("session_end")),
         )
-        return spans, F.timestamp_micros(F.lit(measured["earliest"]))
+        first, last = (F.timestamp_micros(F.lit(measured[end])) for end in ("earliest", "latest"))
+        in_reach = self.table.read().where(
+            (F.col("session_end") >= first - self.gap) & (F.col("session_start") <= last + self.gap)
+        )
+        users = spans.select("user_name").distinct()
+        return spans, materialize(lookup_join(in_reach, users, ["user_name"], "left_semi"))
 
     def _touched_sessions(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         """The spans of the sessions that hold a new write, once merged with the stored ones."""
@@ -96,11 +104,9 @@ class LoadSessions(StreamJob):
         )
 
     def _recount(self, slots: Sized) -> DataFrame:
-        """Count each session's writes. The range of slots lets the scan skip older files."""
-        first, last = slots.rows.agg(F.min("slot"), F.max("slot")).first()
-        writes = self.ledger.read().where(F.col("slot").between(first, last))
+        """Count each session's writes, reading only the days that these sessions cover."""
         return (
-            lookup_join(writes, slots.for_join(), USER_SLOT)
+            lookup_join(self.ledger.read_beside(slots.rows), slots.for_join(), USER_SLOT)
             .groupBy(*SPAN)
             .agg(
                 F.count_distinct("query_id").alias("statements"),

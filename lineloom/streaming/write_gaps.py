@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.times import further_apart, time_slot
-from lineloom.scratch import materialize
-from lineloom.sinks.tables import KeyedTable
+from lineloom.scaling.joins import Sized
+from lineloom.scratch import materialize, materialize_measured
+from lineloom.sinks.tables import KeyedTable, SnapshotTable
+from lineloom.sources.literals import one_row
 from lineloom.streaming.job import StreamJob
 
 OBJECT = "modified_object_name"
@@ -22,8 +24,9 @@ class WriteGaps(StreamJob):
     last write of each object per slot, however often it is loaded. Records that write nothing are
     kept under a null object, since they too advance the clock that open gaps are measured by.
 
-    That clock concerns every object, so each batch derives the alerts anew from those few rows
-    and stores the differences. A late write thereby shortens, splits or withdraws an alert.
+    A batch derives anew the alerts of the objects that it writes, and of those whose silence has
+    just become too long on that clock. A late write thereby shortens, splits or withdraws an alert.
+    The clock is stored last, so a repeated batch looks at the same objects again.
     """
 
     name = "write_gaps"
@@ -34,6 +37,7 @@ class WriteGaps(StreamJob):
         self.silence = silence
         self.spans = KeyedTable(spark, f"{self.location}/spans", SPANS, [OBJECT, "slot"])
         self.alerts = KeyedTable(spark, f"{self.location}/alerts", ALERTS, [OBJECT, "silent_since"])
+        self._clock = SnapshotTable(spark, f"{self.location}/clock", "micros bigint")
 
     def transform(self, history: DataFrame) -> DataFrame:
         slot = time_slot("query_start_time", self.silence).alias("slot")
@@ -43,20 +47,31 @@ class WriteGaps(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.spans.upsert(batch)
-        due = materialize(self._gaps(self.spans.read()))
-        stored = self.alerts.read()
+        arrived, measured = materialize_measured(batch, latest=F.max(F.unix_micros("last_write")))
+        if measured["latest"] is None:
+            return
+        self.spans.upsert(arrived)
+        checked = self._clock.read().first()
+        micros = max([measured["latest"], *(checked or [])])
+        clock = F.timestamp_micros(F.lit(micros))
+        spans, touched = self.spans.read(), arrived.select(OBJECT)
+        if checked:
+            since = F.timestamp_micros(F.lit(checked.micros)) - self.silence
+            overdue = spans.where(F.col("last_write").between(since, clock - self.silence))
+            touched = touched.union(overdue.select(OBJECT))
+        objects = Sized.of(touched.distinct()).for_join()
+        due = materialize(self._gaps(spans.join(objects, OBJECT, "left_semi"), clock))
+        stored = materialize(self.alerts.read().join(objects, OBJECT, "left_semi"))
         self.alerts.upsert(due.subtract(stored), replacing=stored.subtract(due))
+        self._clock.overwrite(one_row(self.spark, micros=F.lit(micros).cast("long")))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _gaps(self, spans: DataFrame) -> DataFrame:
-        clock = spans.agg(F.max("last_write")).scalar()
+    def _gaps(self, spans: DataFrame, clock: Column) -> DataFrame:
         next_write = F.lead("first_write").over(Window.partitionBy(OBJECT).orderBy("slot"))
         return (
-            spans.where(F.isnotnull(OBJECT))
-            .select(OBJECT, "last_write", next_write)
+            spans.select(OBJECT, "last_write", next_write)
             .toDF(OBJECT, "silent_since", "resumed_at")
             .where(further_apart("silent_since", F.coalesce("resumed_at", clock), self.silence))
         )

@@ -1,10 +1,9 @@
-import os
-
 import pytest
 
+from lineloom.scaling import joins
 from lineloom.session import build_session
 from tests import odd_tables, small_warehouse
-from tests.support import write_tables
+from tests.support import sample_folder, write_tables
 
 
 def pytest_addoption(parser):
@@ -33,13 +32,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+    return sample_folder(request.config.getoption("--scale"))
 
 
 @pytest.fixture(scope="session")
 def larger_sample():
     """Enough rows to judge estimates and models by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +69,16 @@ def session_settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch, session_settings):
+    """Take the paths that tables too large to broadcast would take."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def with_and_without_broadcasts(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("without_broadcasts")

@@ -39,6 +39,11 @@ URLS = [
     "/",
 ]
 OTHER_TYPES = ["bi_report", "sql_table", "storage_path"]
+PAGES_WITH_REPEATED_FIELDS = [
+    '{"value":[{"id":"a1"},{"id":"a2","score":1,"score":2}]}',
+    '{"value":[{"id":"b1","extra":{"x":1,"x":2}}]}',
+]
+FORGED_PAGE = '{}],"parts":[{"value":[{"id":"e_malformed"}]}'
 
 
 def generate(seed: int) -> dict[str, list]:

@@ -1,5 +1,7 @@
 """Building tables from a few rows, and comparing results."""
 
+import inspect
+import os
 import uuid
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +26,12 @@ class Stop(Exception):
     """Stands in for a job being killed."""
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def at(**offset) -> datetime:
     return START + timedelta(**offset)
 
@@ -85,13 +94,39 @@ def values(result: DataFrame, column: str) -> list:
     return sorted(row[column] for row in dicts(result.select(column)))
 
 
+def plans_in(*modules) -> list:
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+def watch(monkeypatch, owner, name: str, note) -> list:
+    """A list that gains ``note(result, *arguments)`` after every call of a function or method."""
+    function, notes = getattr(owner, name), []
+
+    def noting(*arguments, **options):
+        result = function(*arguments, **options)
+        notes.append(note(result, *arguments))
+        return result
+
+    monkeypatch.setattr(owner, name, noting)
+    return notes
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    """How many rows each task of the result's last stage produces, fewest first."""
+    return values(result.groupBy(F.spark_partition_id()).count(), "count")
+
+
 def run_sql(tables: str, text: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for name in TABLES:
-            path = Path(tables) / f"{name}.parquet"
+        for path in Path(tables).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(text).to_arrow_table()
 
 

@@ -5,8 +5,9 @@ import pytest
 from lineloom.errors import ValidationError
 from lineloom.jobs.exports import EdgeFileLoader
 from lineloom.schemas import EXPORT_COLUMNS
+from lineloom.sources import edge_files
 from lineloom.sources.edge_files import write_edge_files
-from tests.support import Stop, at, bag, frame
+from tests.support import Stop, at, bag, frame, watch
 
 # Made up to trip a CSV writer or reader.
 AWKWARD_TEXT = [
@@ -100,3 +101,18 @@ def test_a_stop_between_the_two_writes_is_made_good(spark, tmp_path, store, monk
     restarted.load(folder)
     routed = bag(restarted.outcome(), "destination", "null_columns")
     assert routed == {("edges", None): 1, ("quarantine", "snowflake_host"): 1}
+
+
+def test_a_second_load_opens_only_the_new_file(spark, tmp_path, store, monkeypatch):
+    folder = write_csv(tmp_path / "in" / "old 100%.csv", SOUND)
+    loader = EdgeFileLoader(spark, store)
+    loader.load(folder)
+    write_csv(tmp_path / "in" / "new.csv", SOUND)
+    opened = [
+        watch(monkeypatch, edge_files, reader, lambda rows, *_: rows.inputFiles())
+        for reader in ("_first_lines", "_read_layout")
+    ]
+    loader.load(folder)
+    loader.load(folder)
+    assert opened == [[[(tmp_path / "in" / "new.csv").as_uri()]]] * 2
+    assert loader.edges.read().count() == 2

@@ -48,13 +48,6 @@ def reach(tangle):
     return {node: distances(tangle, node) for pair in tangle for node in pair}
 
 
-@pytest.fixture
-def without_broadcasts(monkeypatch, session_settings):
-    """Take the paths that a graph too large to broadcast would take."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
 @pytest.mark.usefixtures("without_broadcasts")
 class TestAgainstBruteForce:
     def test_closure(self, spark, tangle, reach):
@@ -83,7 +76,7 @@ class TestAgainstBruteForce:
         assert bag(scores.downstream_reach(links_of(spark, tangle))) == expected
 
 
-def test_leaving_out_finished_origins_loses_nothing(spark, tangle, reach, monkeypatch):
+def test_leaving_out_pairs_that_are_not_met_again_loses_nothing(spark, tangle, reach, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 3000)
     expected = Counter((a, b, hops) for a in reach for b, hops in reach[a].items() if a != b)
     assert bag(closure(links_of(spark, tangle))) == expected
@@ -162,6 +155,21 @@ def test_planted_domains_are_found_despite_a_table_that_all_read(spark):
     assert found == [(f"TEAM{team}", set(tables)) for team, tables in enumerate(teams)]
 
 
+def test_planted_domains_stay_apart_however_large_the_graph(spark):
+    teams = [[f"DB.TEAM{team}.T{index}" for index in range(8)] for team in range(1000)]
+    pairs = [pair for tables in teams for pair in combinations(tables, 2)]
+    pairs += [(one[0], other[1]) for one, other in pairwise(teams)]
+    proposals = propose_domains(links_of(spark, pairs))
+    assert bag(proposals, "community_size", "domain_share") == {(8, 1.0): 8000}
+
+
+def test_a_larger_scale_merges_neighbouring_domains(spark):
+    pairs = [("a", "x"), *combinations("abc", 2), *combinations("xyz", 2)]
+    for domain_links, size in [(7, 3), (500, 6)]:
+        proposals = propose_domains(links_of(spark, pairs), domain_links)
+        assert bag(proposals, "community_size") == {(size,): 6}
+
+
 @pytest.mark.parametrize(
     "analysis",
     [closure, components, cycle_groups, propose_domains, shortcuts, scores.downstream_reach],

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lineloom.learning import classifier
 from lineloom.learning.habits import unusual_statements
 from lineloom.learning.noise import classify_noise
 from lineloom.learning.profiles import USAGE_COUNTS, usage_clusters
@@ -14,7 +15,8 @@ from lineloom.learning.suggestions import suggest_sources
 from lineloom.plans import models
 from lineloom.plans.defaults import HOST
 from lineloom.sources.tables import read_table
-from tests.support import access, at, bag, dicts, frame, values
+from tests.small_warehouse import BASE
+from tests.support import access, at, bag, dicts, entity, frame, values
 
 TEST_FROM = datetime(2025, 2, 17, tzinfo=UTC)
 CUTOFF = datetime(2025, 2, 24, tzinfo=UTC)
@@ -105,6 +107,32 @@ def test_lineage_hidden_from_the_catalog_is_suggested_again(spark, larger_sample
     assert not any(name in per_target for (name,) in bag(still_fed))
 
 
+def test_namesakes_and_rare_sources_are_all_open_to_suggestion(spark, store):
+    def table(name):
+        return entity(name, "snowflake_table", f"{BASE}/D/schemas/S/tables/{name}")
+
+    namesakes = [entity(host, "sql_table", f"sql://{host}/s/orders") for host in ("a", "b")]
+    catalog = [*namesakes, *map(table, ["ORDERS", "RARE", "FED"])]
+    history = [access(f"D.X.T{index}", "D.S.FED") for index in range(99)]
+    history.append(access("D.S.RARE", "D.S.FED"))
+    tables = {"catalog_entities": catalog, "access_history": history, "object_dependencies": []}
+    inputs = [frame(spark, rows, name) for name, rows in tables.items()]
+    suggested = suggest_sources(*inputs, HOST, store).rows
+    for_orders = suggested.where(F.col("target_qualified_name").endswith("ORDERS"))
+    assert set(bag(for_orders, "source_qualified_name", "evidence")) == {
+        ("sql://a/s/orders", "same_name"),
+        ("sql://b/s/orders", "same_name"),
+        (table("RARE")["qualified_name"], "usual_in_schema"),
+    }
+
+
+def test_a_model_that_runs_out_of_iterations_says_so(spark, store, monkeypatch, caplog):
+    monkeypatch.setattr(classifier, "MAX_ITERATIONS", 1)
+    examples = spark.range(20).selectExpr("id > 12 AS label", "double(id) AS size")
+    classifier.Classifier(store, ["size"]).train(examples)
+    assert "had not converged" in caplog.text
+
+
 def test_a_night_of_copying_out_is_flagged_and_routine_is_not(spark):
     draw = random.Random(1)
     usual_sources = [f"PRD.SALES.T{index}" for index in range(4)]

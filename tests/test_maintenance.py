@@ -1,9 +1,12 @@
+import pytest
+
+from lineloom.jobs import flow_statistics
 from lineloom.jobs.flow_statistics import FlowStatistics
 from lineloom.jobs.maintenance import apply_changes, remove_duplicates
 from lineloom.operators.exports import edge_versions, edges_as_of
 from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sources.tables import read_table
-from tests.support import access, at, bag, dicts, entity, frame, values, write_tables
+from tests.support import Stop, access, at, bag, dicts, entity, frame, values, watch, write_tables
 
 
 def by_guid(catalog):
@@ -54,6 +57,31 @@ def test_redelivered_statements_count_once_and_a_delivery_can_be_applied_twice(s
     }
 
 
+def test_a_small_delivery_regroups_only_its_own_flows(spark, store, monkeypatch):
+    history = [access("A", f"T{index % 50}", f"q{index}") for index in range(1000)]
+    statistics = FlowStatistics(spark, store)
+    statistics.apply(frame(spark, history, "access_history"), 1)
+    grouped = watch(monkeypatch, flow_statistics, "_merged", lambda _, a, b: a.count() + b.count())
+    statistics.apply(frame(spark, [history[0], access("A", "T0", "z")], "access_history"), 2)
+    assert max(grouped) == 3
+    assert bag(statistics.effect_of(2), "statements") == {(20,): 49, (21,): 1}
+
+
+def test_a_stop_between_the_ledger_and_the_statistics_loses_no_count(spark, store, monkeypatch):
+    def stop(_):
+        raise Stop
+
+    first, second = (frame(spark, [access("A", "B", query)], "access_history") for query in "xy")
+    stopped = FlowStatistics(spark, store)
+    monkeypatch.setattr(stopped.table, "upsert", stop)
+    with pytest.raises(Stop):
+        stopped.apply(first, 1)
+    restarted = FlowStatistics(spark, store)
+    restarted.apply(second, 2)
+    restarted.apply(first, 1)
+    assert bag(restarted.effect_of(2), "statements", "merge_result") == {(2, "updated"): 1}
+
+
 def test_an_edge_that_left_and_returned_is_absent_in_between(spark):
     def exported(week, name):
         return week, at(weeks=week), "h", None, None, name, "T", "D", "S", "N", "T", None, "BY_ID"

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from lineloom.jobs import sync as sync_job
 from lineloom.operators.reconcile import new_processes
 from lineloom.plans import catalog, edges, exports, sync, usage
 from lineloom.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, watch
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition"
 
@@ -21,6 +22,20 @@ def test_the_log_is_scanned_once_for_two_columns_with_the_prefix_pushed_down(spa
     assert not re.search(f"{UNSCALABLE}|rangepartitioning", plan)
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_all_three_lookups_share_one_scan_of_the_catalog(spark, sample):
+    result = sync.new_processes(spark, sample)
+    assert result.collect()
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
+def test_a_focused_sync_looks_up_only_the_keys_around_its_object(spark, sample, monkeypatch):
+    keys = watch(monkeypatch, sync_job, "new_processes", lambda _, edges, known: known.count())
+    sync.sync_focus_object(spark, sample)
+    assert 0 < keys[0] < read_table(spark, sample, "catalog_entities").count() / 2
+
+
 def test_deny_patterns_are_matched_only_after_the_log_is_reduced_to_flows(spark, sample):
     plan = physical_plan(edges.access_edges(spark, sample))
     assert plan.index("hashpartitioning(source_object_name") < plan.index("TEMP")

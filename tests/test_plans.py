@@ -4,27 +4,17 @@ On small tables a plan leaves most cores idle, so the selected cases are compute
 each test waits for its own.
 """
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from lineloom.plans import catalog, edges, exports, graph, models, sql, steps, streams, sync, usage
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, plans_in, write_tables
 
 BATCH_MODULES = [edges, sync, exports, catalog, usage, graph]
 
 
-def plans_in(*modules):
-    return [
-        function
-        for module in modules
-        for _, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-    ]
-
-
 def stated_plans(*modules):
     return [plan for plan in plans_in(*modules) if sql.has_statement(plan.__name__)]
 

@@ -7,6 +7,7 @@ from lineloom.errors import SettingsError
 from lineloom.jobs.purge import Purge
 from lineloom.sinks.catalog import CatalogCopy
 from lineloom.sinks.tables import SnapshotTable
+from tests.odd_tables import FORGED_PAGE, PAGES_WITH_REPEATED_FIELDS
 from tests.support import START, Stop, bag, dicts, entity, frame, values, write_tables
 
 HOST = "https://bi.example"
@@ -33,42 +34,42 @@ def gone_from(catalog):
 
 def test_deleted_and_kept_entities_are_the_old_catalog(catalog, caplog):
     before = dicts(catalog.entities.read())
-    deleted = values(Purge(catalog).host(HOST), "guid")
+    deleted = values(Purge(catalog, dry_run=False).host(HOST), "guid")
     assert deleted == values(catalog.deletions.read(), "guid") == ["report", "service"]
     assert dicts(catalog.entities.read()) == [row for row in before if row["guid"] not in deleted]
     assert "no entity matches" not in caplog.text
 
-    assert Purge(catalog).host(HOST).isEmpty()
+    assert Purge(catalog, dry_run=False).host(HOST).isEmpty()
     assert f"no entity matches {HOST}" in caplog.text
 
 
 def test_cascade_also_takes_processes_that_point_at_the_host(catalog):
-    Purge(catalog).host(HOST, cascade=True)
+    Purge(catalog, dry_run=False).host(HOST, cascade=True)
     assert gone_from(catalog) == {"service", "report", "copier"}
 
 
 def test_purging_by_mention_also_takes_lookalikes(catalog):
-    Purge(catalog).mentioning(HOST)
+    Purge(catalog, dry_run=False).mentioning(HOST)
     assert gone_from(catalog) == GUIDS - {"copier", "bystander"}
 
 
 @pytest.mark.parametrize("host", ["", "  ", None])
 def test_an_empty_host_is_refused(catalog, host):
     with pytest.raises(SettingsError):
-        Purge(catalog).host(host)
+        Purge(catalog, dry_run=False).host(host)
     with pytest.raises(SettingsError):
-        Purge(catalog).mentioning(host)
+        Purge(catalog, dry_run=False).mentioning(host)
 
 
-def test_a_dry_run_changes_nothing(catalog, store):
-    assert Purge(catalog, dry_run=True).host(HOST).count() == 2
+def test_by_default_a_purge_is_a_dry_run_that_changes_nothing(catalog, store):
+    assert Purge(catalog).host(HOST).count() == 2
     assert not Path(store).exists()
 
 
 def test_the_live_catalog_is_told_each_guid(catalog, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
-    Purge(catalog, delete=lambda guid: (calls / guid).touch()).host(HOST)
+    Purge(catalog, dry_run=False, delete=lambda guid: (calls / guid).touch()).host(HOST)
     assert {call.name for call in calls.iterdir()} == {"report", "service"}
 
 
@@ -78,9 +79,9 @@ def test_a_stopped_purge_is_finished_by_a_rerun_and_recorded_once(catalog, monke
 
     with monkeypatch.context() as patched, pytest.raises(Stop):
         patched.setattr(SnapshotTable, "replace", stop)
-        Purge(catalog).host(HOST)
+        Purge(catalog, dry_run=False).host(HOST)
     assert gone_from(catalog) == set()
-    Purge(catalog).host(HOST)
+    Purge(catalog, dry_run=False).host(HOST)
     assert gone_from(catalog) == {"report", "service"}
     assert values(catalog.deletions.read(), "guid") == ["report", "service"]
 
@@ -88,7 +89,7 @@ def test_a_stopped_purge_is_finished_by_a_rerun_and_recorded_once(catalog, monke
 def test_an_entity_of_two_retired_hosts_counts_twice_but_is_recorded_once(spark, catalog, caplog):
     hosts = [(HOST, "bi", START), (f"{HOST}/r", "bi", START), ("x://idle", "bi", START)]
     hosts.append((f"{HOST}.org", "bi", None))
-    report = Purge(catalog).retired_hosts(frame(spark, hosts, "source_hosts"))
+    report = Purge(catalog, dry_run=False).retired_hosts(frame(spark, hosts, "source_hosts"))
     assert set(bag(report)) == {(HOST, 2, 2), (f"{HOST}/r", 1, 1), ("x://idle", 0, 0)}
     assert gone_from(catalog) == {"report", "service"}
     assert values(catalog.deletions.read(), "guid") == ["report", "service"]
@@ -98,10 +99,20 @@ def test_an_entity_of_two_retired_hosts_counts_twice_but_is_recorded_once(spark,
 def test_search_hits_are_deleted_whatever_their_host(spark, catalog, caplog):
     body = json.dumps({"value": [{"id": "bystander"}, {"id": "bystander"}, {"id": "unknown"}]})
     pages = frame(spark, [(1, HOST, START, body)], "search_pages")
-    report = Purge(catalog).search_hits(pages, HOST)
+    report = Purge(catalog, dry_run=False).search_hits(pages, HOST)
     outcomes = {("bystander", "deleted", 1), ("unknown", "not_found", 1)}
     assert set(bag(report, "guid", "outcome", "page_count")) == outcomes
     assert gone_from(catalog) == {"bystander"}
 
-    assert Purge(catalog).search_hits(pages, "x://other").isEmpty()
+    assert Purge(catalog, dry_run=False).search_hits(pages, "x://other").isEmpty()
     assert "x://other has no hits" in caplog.text
+
+
+def test_repeated_fields_spare_no_hit_and_a_forged_page_deletes_nothing(spark, tmp_path, store):
+    entities = [entity(guid, "t", guid) for guid in ("a1", "a2", "b1", "e_malformed")]
+    catalog = CatalogCopy(spark, write_tables(tmp_path, catalog_entities=entities), store)
+    bodies = enumerate([*PAGES_WITH_REPEATED_FIELDS, FORGED_PAGE])
+    pages = frame(spark, [(index, HOST, START, body) for index, body in bodies], "search_pages")
+    report = Purge(catalog, dry_run=False).search_hits(pages, HOST)
+    assert values(report.where("outcome = 'deleted'"), "guid") == ["a1", "a2", "b1"]
+    assert values(catalog.entities.read(), "guid") == ["e_malformed"]

@@ -1,7 +1,8 @@
 import json
 
 from lineloom.jobs.maintenance import SearchPageLoader
-from tests.support import at, bag, frame
+from tests.odd_tables import FORGED_PAGE, PAGES_WITH_REPEATED_FIELDS
+from tests.support import at, bag, frame, values
 
 # Responses made up for the test, each broken in one way.
 UNREADABLE = [
@@ -24,6 +25,7 @@ UNREADABLE = [
     '{"value": [{"id": "x", "score": NaN}]}',
     '{"value": [{"id": "x"},]}',
     '{"value": [{"id": "x\ny"}]}',
+    FORGED_PAGE,
 ]
 
 
@@ -55,3 +57,14 @@ def test_the_latest_hit_wins_even_with_absent_fields(spark, store):
     newer = [{"id": "x", "name": "first"}, {"id": "x", "name": "é\n", "more": [1]}]
     loader = load(spark, store, [json.dumps({"value": hits}) for hits in (older, newer)])
     assert bag(loader.entities.read()) == {("x", None, None, "é\n", at(), 3): 1}
+
+
+def test_a_repeated_field_spoils_neither_its_hit_nor_its_page(spark, store):
+    loader = load(spark, store, PAGES_WITH_REPEATED_FIELDS)
+    assert values(loader.entities.read(), "guid") == ["a1", "a2", "b1"]
+    assert loader.quarantine.read().isEmpty()
+
+
+def test_escapes_neither_hide_an_object_nor_make_one_of_a_string(spark, store):
+    body = r'{"value": [{"id": "a\\"}, "{\u0022id\u0022: 1}", {"id": "\"\\u0022"}]}'
+    assert values(load(spark, store, [body]).entities.read(), "guid") == ['"\\u0022', "a\\"]

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lineloom import scratch
 from lineloom.errors import ConcurrentWriteError, SettingsError
+from lineloom.sinks.commits import DELTA, Commit
+from lineloom.sinks.ledger import Ledger
 from lineloom.sinks.tables import DailyTable, KeyedTable, SnapshotTable
 from tests.support import bag, frame, values
 
@@ -26,12 +29,12 @@ def test_tables_that_were_never_written_are_empty(spark, store):
 def test_a_seeded_table_grows_and_a_snapshot_supersedes_it(spark, store, rows):
     table = SnapshotTable(spark, store, SCHEMA, seed=rows(("seed", 0)))
     assert table.append(rows(("a", 1))).count == 1
-    earlier = table.read()
-    table.replace(earlier.where("key = 'a'"))
+    earlier, version = table.snapshot()
+    table.replace(earlier.where("key = 'a'"), version)
     table.append(rows(("b", 2)))
     assert values(table.read(), "key") == ["a", "b"]
     assert values(earlier, "key") == ["a", "seed"]
-    table.replace(rows())
+    table.overwrite(rows())
     assert table.read().isEmpty()
 
 
@@ -39,7 +42,7 @@ def test_many_appends_are_folded_without_losing_the_seed_or_their_history(spark,
     table = SnapshotTable(spark, store, SCHEMA, seed=rows(("seed", 0)), max_deltas=2)
     for key in "abcd":
         table.append(rows((key, 1)))
-    assert [commit.kind for commit in table.storage.live_commits()] == ["full", "delta"]
+    assert [commit.kind for commit in table.storage.log.live_commits()] == ["fold", "delta"]
     assert values(table.read(), "key") == [*"abcd", "seed"]
     assert values(table.appended(), "key") == [*"abcd"]
 
@@ -51,12 +54,12 @@ def test_an_empty_append_leaves_no_trace(spark, store, rows):
 
 def test_a_failed_write_leaves_the_old_snapshot_readable(spark, store, rows):
     table = SnapshotTable(spark, store, SCHEMA)
-    table.replace(rows(("old", 1)))
+    table.overwrite(rows(("old", 1)))
     fails_late = spark.range(8).select(
         F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("new").alias("key")
     )
     with pytest.raises(Exception, match="lost"):
-        table.replace(fails_late)
+        table.overwrite(fails_late)
     assert values(table.read(), "key") == ["old"]
 
 
@@ -67,13 +70,33 @@ def test_complete_files_without_a_marker_are_invisible(spark, store, rows):
     assert values(table.read(), "key") == ["marked"]
 
 
-def test_a_write_that_was_overtaken_is_refused(spark, store, rows, monkeypatch):
-    table = SnapshotTable(spark, store, SCHEMA)
-    versions = iter([0, 1])
-    monkeypatch.setattr(table.storage, "_latest_version", lambda: next(versions))
+def test_a_snapshot_that_would_lose_an_append_is_refused(spark, store, rows):
+    table = SnapshotTable(spark, store, SCHEMA, seed=rows(("seed", 0)))
+    earlier, version = table.snapshot()
+    SnapshotTable(spark, store, SCHEMA).append(rows(("meanwhile", 1)))
     with pytest.raises(ConcurrentWriteError):
-        table.append(rows(("slow", 1)))
-    assert table.read().isEmpty()
+        table.replace(earlier, version)
+    assert values(table.read(), "key") == ["meanwhile", "seed"]
+
+
+def test_of_writers_that_race_for_one_version_at_most_one_wins(spark, store):
+    log = SnapshotTable(spark, store, SCHEMA).storage.log
+    commits = [Commit(1, DELTA, f"writer{index}") for index in range(8)]
+    with ThreadPoolExecutor(len(commits)) as pool:
+        errors = {commit: pool.submit(log.add, commit).exception for commit in commits}
+    winners = [commit for commit in commits if not errors[commit]()]
+    assert log.commits() == winners == winners[:1]
+
+
+def test_a_ledger_reads_and_compacts_only_the_parts_concerned(spark, store, rows):
+    ledger = Ledger(spark, store, SCHEMA, F.col("value"), max_deltas=2)
+    ledger.append(rows(("a", 1), ("idle", -2)))
+    idle_files = ledger.read_beside(rows(("", -2))).inputFiles()
+    for key in "ab":
+        ledger.append(rows((key, 1)))
+    busy = ledger.read_beside(rows(("", 1), ("", 3)))
+    assert (values(busy, "key"), len(busy.inputFiles())) == (["a", "b"], 1)
+    assert ledger.read_beside(rows(("", -2))).inputFiles() == idle_files != []
 
 
 def test_upserts_overwrite_withdraw_and_restore_keys_across_compaction(spark, store, rows):
@@ -84,7 +107,7 @@ def test_upserts_overwrite_withdraw_and_restore_keys_across_compaction(spark, st
     table.upsert(rows((None, 3)))
     table.upsert(rows(("b", 4)))
     assert bag(table.read()) == {("a", 2): 1, (None, 3): 1, ("b", 4): 1}
-    assert [commit.kind for commit in table.storage.live_commits()] == ["full", "delta"]
+    assert [commit.kind for commit in table.storage.log.live_commits()] == ["full", "delta"]
 
 
 def session_on(master, settings):

@@ -4,12 +4,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lineloom.plans import streams
-from lineloom.sinks.commits import CommitFolder
+from lineloom.sinks.commits import CommitLog
+from lineloom.sinks.ledger import Ledger
+from lineloom.sinks.tables import KeyedTable
 from lineloom.sources.tables import stream_table
+from lineloom.streaming import publishing
 from lineloom.streaming.job import STATE_SETTINGS
-from lineloom.streaming.live_tables import HourlyActivity, LiveEdges
+from lineloom.streaming.live_tables import LiveEdges
+from lineloom.streaming.write_gaps import WriteGaps
 from tests import odd_tables
-from tests.support import Stop, access, add_file, assert_matches_sql, at, bag, write_tables
+from tests.small_warehouse import BASE, process_between
+from tests.support import (
+    Stop,
+    access,
+    add_file,
+    assert_matches_sql,
+    at,
+    bag,
+    entity,
+    values,
+    watch,
+    write_tables,
+)
 
 PLANS = [
     streams.stream_sync_lineage,
@@ -26,21 +42,21 @@ PLANS = [
 def test_batches_order_and_a_stop_change_nothing(spark, tmp_path, store, monkeypatch, plan):
     rows = odd_tables.generate(seed=2)
     tables = write_tables(tmp_path, catalog_entities=rows["catalog_entities"])
-    write = CommitFolder.write
+    commit = CommitLog.add
 
     def deliver(third):
         for name in ("access_history", "catalog_changes"):
             add_file(tables, name, rows[name][third::3])
 
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def commit_and_stop(*arguments):
+        commit(*arguments)
         raise Stop
 
     deliver(0)
     plan(spark, tables, store)
     deliver(1)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stop"):
-        patched.setattr(CommitFolder, "write", write_and_stop)
+        patched.setattr(CommitLog, "add", commit_and_stop)
         plan(spark, tables, store)
     deliver(2)
     result = plan(spark, tables, store)
@@ -86,10 +102,51 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, store):
     assert bag(job.read(), "first_seen", "last_seen") == {(at(days=1), at(days=5)): 1}
 
 
-def test_records_beyond_a_given_lateness_are_ignored(spark, tmp_path, store):
-    tables = write_tables(tmp_path, access_history=[access("D.T", None, days=30)])
-    job = HourlyActivity(spark, store, forget_after="14 days")
-    job.catch_up(stream_table(spark, tables, "access_history"))
-    add_file(tables, "access_history", [access("D.T", None, days=day) for day in (1, 20, 30)])
-    counted = job.catch_up(stream_table(spark, tables, "access_history"))
-    assert set(bag(counted, "hour_start", "records")) == {(at(days=20), 1), (at(days=30), 1)}
+@pytest.mark.parametrize("plan", [streams.stream_hourly_activity, streams.stream_load_sessions])
+def test_late_records_recount_only_their_own_days(spark, tmp_path, store, monkeypatch, plan):
+    history = [access("D.S.T", "U", f"q{hour}", hours=hour) for hour in range(0, 24 * 20, 6)]
+    tables = write_tables(tmp_path, access_history=history)
+    plan(spark, tables, store)
+    add_file(tables, "access_history", [access("D.S.T", "V", "late", days=day) for day in (0, 19)])
+    read = watch(monkeypatch, Ledger, "read_beside", lambda rows, *_: rows.count())
+    upserted = watch(monkeypatch, KeyedTable, "upsert", lambda _, table, rows: rows.count())
+    assert_matches_sql(plan(spark, tables, store), tables, plan.__name__)
+    assert (read, upserted) == ([2 * 5], [2])
+
+
+def test_gaps_are_derived_only_for_written_and_newly_overdue_objects(
+    spark, tmp_path, store, monkeypatch
+):
+    history = [access(None, f"T{day}", days=day, hours=12) for day in range(40)]
+    tables = write_tables(tmp_path, access_history=history)
+    streams.stream_write_gaps(spark, tables, store)
+    add_file(tables, "access_history", [access(None, "T3", days=40, hours=18)])
+    derived = watch(monkeypatch, WriteGaps, "_gaps", lambda _, job, spans, clock: bag(spans))
+    assert_matches_sql(streams.stream_write_gaps(spark, tables, store), tables, "stream_write_gaps")
+    assert {span[0] for span in derived[0]} == {"T3", "T31", "T32"}
+
+
+def table_url(name):
+    return f"{BASE}/PRD_A/schemas/S/tables/{name}"
+
+
+def test_an_announcement_wakes_only_the_edges_that_wait_for_it(spark, tmp_path, store, monkeypatch):
+    history = [access("PRD_A.S.KNOWN", f"PRD_A.S.T{index}") for index in range(640)]
+    known = [entity("g", "snowflake_table", table_url("KNOWN"))]
+    tables = write_tables(tmp_path, access_history=history, catalog_entities=known)
+    assert streams.stream_pending_edges(spark, tables, store).isEmpty()
+    created = 1, "n", "CREATE", at(), "snowflake_table", table_url("T7")
+    add_file(tables, "catalog_changes", [created])
+    read = watch(monkeypatch, Ledger, "read_beside", lambda rows, *_: rows.count())
+    released = values(streams.stream_pending_edges(spark, tables, store), "qualified_name")
+    assert released == [process_between(table_url("KNOWN"), table_url("T7"))]
+    assert 0 < sum(read) < len(history) / 20
+
+
+def test_a_batch_looks_up_only_its_own_keys(spark, tmp_path, store, monkeypatch):
+    known = [entity(f"g{index}", "snowflake_table", table_url(index)) for index in range(500)]
+    history = [access("PRD_A.S.1", "PRD_A.S.2")]
+    tables = write_tables(tmp_path, access_history=history, catalog_entities=known)
+    looked_up = watch(monkeypatch, publishing, "new_processes", lambda _, edges, keys: keys.count())
+    assert streams.stream_sync_lineage(spark, tables, store).count() == 1
+    assert looked_up == [2]

@@ -33,9 +33,9 @@ def test_sync_adds_each_new_process_once_and_a_rerun_adds_nothing(spark, setting
     assert published.count == 2
     assert "published 2 new processes" in caplog.text
 
-    commits = catalog.entities.storage.commits()
+    commits = catalog.entities.storage.log.commits()
     assert run_sync(spark, settings).count == 0
-    assert catalog.entities.storage.commits() == commits
+    assert catalog.entities.storage.log.commits() == commits
     after = dicts(catalog.entities.read())
     assert len(after) == len(before) + 2
     assert all(row in after for row in before)
@@ -62,7 +62,7 @@ def test_one_invalid_edge_stops_the_sync_before_anything_is_published(spark, tmp
     add_file(tables, "object_dependencies", [dependency("A.B.C", "TABLE", "PRD_RAW.-.V", "VIEW")])
     with pytest.raises(ValidationError, match="referencing_schema"):
         run_sync(spark, SyncSettings(HOST, tables, store))
-    assert CatalogCopy(spark, tables, store).entities.storage.commits() == []
+    assert CatalogCopy(spark, tables, store).entities.storage.log.commits() == []
 
 
 def test_respelling_finds_a_materialized_view_that_is_filed_as_a_view(spark, warehouse, store):
@@ -96,7 +96,7 @@ def test_mirror_inserts_and_deletes_in_one_snapshot_and_then_rests(spark, settin
     assert values(catalog.deletions.read(), "guid") == ["outdated"]
 
     assert values(run_mirror(spark, settings), "merge_action") == ["keep"] * 3
-    assert len(catalog.entities.storage.commits()) == 1
+    assert len(catalog.entities.storage.log.commits()) == 1
 
 
 def test_mirror_tells_the_live_catalog_of_both_kinds_of_change(spark, settings, tmp_path):
