@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy (Kim, EMNLP 2014).
 
 A word's vector is the sum of the embeddings of its hash and of its stems' hashes. Filters of
-several widths slide over the vectors, each keeps its maximum over the whole text, and a logistic
-unit weighs those maxima.
+several widths slide over the vectors, max pooling keeps the strongest responses of each over the
+whole text, and a logistic unit weighs those. Keeping three maxima rather than one (Kalchbrenner et
+al., ACL 2014) tells sustained abuse from a single stray word, which most long texts have.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ import numpy as np
 from lineloom.llm.words import NON_ASCII, Words, bounds_of
 
 WORD_BYTES = (ascii_letters + digits).encode() + NON_ASCII
-STEM_BYTES = (4, 6)
+STEM_BYTES = (3, 4, 5, 7)
 BUCKET_BITS = 24
 COMMON_BUCKETS = 64
 TELLING_BUCKETS = 4096
@@ -24,6 +25,7 @@ MIN_SURPRISE = 10.83
 DIMENSIONS = 12
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA_PER_FILTER = 3
 
 EPOCHS = 6
 MIN_STEPS = 300
@@ -60,9 +62,13 @@ class ConvNet:
 
     def probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """The chance of label 1 for each of the hashed texts."""
+        return _sigmoid(self.logits(texts))
+
+    def logits(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The log odds of label 1 for each of the hashed texts."""
         rows, bounds = _laid_out([self.rows_of(text) for text in texts])
-        maxima = np.maximum.reduceat(self._responses(self._vectors(rows)), bounds[:-1], axis=1)
-        return _sigmoid(self._summary(maxima.T) @ self.output)
+        _, maxima = _max_pooled(self._responses(self._vectors(rows)), bounds)
+        return self._summary(maxima) @ self.output
 
     def rows_of(self, text: np.ndarray) -> np.ndarray:
         """The embedding rows of a hashed text."""
@@ -85,7 +91,8 @@ class ConvNet:
 
     def _summary(self, maxima: np.ndarray) -> np.ndarray:
         """What the logistic unit sees of each text: the rectified maxima, and a constant."""
-        return np.column_stack([np.maximum(maxima + self.filter_bias, 0), np.ones(len(maxima))])
+        rectified = np.maximum(maxima + self.filter_bias, 0).reshape(len(maxima), -1)
+        return np.column_stack([rectified, np.ones(len(maxima))])
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -100,11 +107,12 @@ class ConvNet:
         """
         rows, bounds = _laid_out(texts)
         vectors = self._vectors(rows)
-        responses = self._responses(vectors)
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)])
-        summary = self._summary(responses[np.arange(len(responses)), peaks]) * scale
+        peaks, maxima = _max_pooled(self._responses(vectors), bounds)
+        summary = self._summary(maxima) * scale
         errors = _sigmoid(summary @ self.output) - labels
-        at_peaks = (errors[:, None] * self.output * scale * (summary > 0))[:, : len(responses)]
+        at_summary = errors[:, None] * self.output * scale * (summary > 0)
+        peaks = np.concatenate(peaks)
+        at_peaks = at_summary[:, :-1].reshape(peaks.shape).astype(self.embeddings.dtype)
         embeddings, filters = np.zeros_like(self.embeddings), []
         per_bank = (np.hsplit(values, len(self.filters)) for values in (peaks, at_peaks))
         for bank, starts, blame in zip(self.filters, *per_bank):
@@ -175,7 +183,8 @@ def _initial(buckets: np.ndarray, ratios: np.ndarray, random: np.random.Generato
         bank[0, :, 0] += 1
         filters.append(bank)
     count = FILTERS_PER_WIDTH * len(FILTER_WIDTHS)
-    return ConvNet(buckets, embeddings, filters, -random.uniform(0, 1, count), np.zeros(count + 1))
+    output = np.zeros(MAXIMA_PER_FILTER * count + 1)
+    return ConvNet(buckets, embeddings, filters, -random.uniform(0, 1, count), output)
 
 
 def _laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -185,5 +194,18 @@ def _laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows, bounds_of([len(gap) + len(text) for text in texts])
 
 
+def _max_pooled(responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the strongest ``responses``, by text, rank and filter.
+
+    Those are struck out of ``responses``. A text with too few windows has minus infinity for them.
+    """
+    filters, peaks, maxima = np.arange(len(responses)), [], []
+    for _ in range(MAXIMA_PER_FILTER):
+        peaks.append(np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)]))
+        maxima.append(responses[filters, peaks[-1]])
+        responses[filters, peaks[-1]] = -np.inf
+    return np.stack(peaks, axis=1), np.stack(maxima, axis=1)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

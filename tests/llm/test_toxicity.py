@@ -54,7 +54,7 @@ def test_gradients_match_finite_differences(network):
         steepest, losses = np.abs(gradient).argmax(), []
         for step in (1e-6, -1e-6):
             values.flat[steepest] += step
-            losses.append(-np.log(np.abs(1 - labels - net.probabilities(texts))).sum())
+            losses.append(np.logaddexp(0, (1 - 2 * labels) * net.logits(texts)).sum())
         assert (losses[0] - losses[1]) / 1e-6 == pytest.approx(gradient.flat[steepest], rel=0.01)
 
 
@@ -73,6 +73,14 @@ def test_wide_filters_learn_word_order():
     assert np.mean((scores >= 0.5) == labels[400:]) > 0.95
 
 
+def test_a_stray_word_is_told_from_repeated_abuse():
+    uses = [[], ["grubnik"], ["grubnik", *words(4, 0)] * 3]
+    texts = hashed([text_with(n, *uses[n % 3]) for n in range(600)])
+    labels = np.arange(600) % 3 // 2
+    scores = fit(texts[:400], labels[:400]).probabilities(texts[400:])
+    assert np.mean((scores >= 0.5) == labels[400:]) > 0.95
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark, network):
     pairs = [("shy", 0.1, 0.3), (None, 0.7, 0.9), ("clear", 0.1, 0.9)] * 6 + [("rare", 0.0, 0.1)]
     rows = [(lang, score, label) for lang, *pair in pairs for label, score in enumerate(pair)]
