@@ -27,8 +27,9 @@ from lineloom.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
-# A paragraph ends at a blank line, or at a line break that follows the end of a sentence.
-PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
+# A paragraph ends at a blank line, and at a line break that cannot come from wrapping: one after
+# the end of a sentence and its closing marks, or after a line that is longer than any margin.
+PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?][\p{Punct} \r]{0,4}\n)|(?<=[^\n]{160}\n))"
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 FUNCTION_WORDS = "a|an|and|are|as|at|be|for|in|is|it|of|on|or|that|the|this|to|was|with"
 

@@ -60,6 +60,12 @@ def test_a_prediction_counts_only_once_a_template_confirms_it(spark, model):
     assert 0.5 < row["probability"] <= 1
 
 
+@pytest.mark.parametrize("before", ['"Er kam mit dem Rad." ', "mit | " * 30])
+def test_a_notice_on_its_own_line_is_not_swayed_by_the_line_before(spark, model, before):
+    scanned = scan_licenses(documents(spark, [(1, f"{before}\nAll rights reserved.")]), model)
+    assert bag(scanned, "license") == {("proprietary",): 1}
+
+
 def test_exactly_the_sample_documents_with_a_notice_are_found(corpus, model):
     scanned = scan_licenses(corpus, model)
     has_notice = F.col("text").rlike("(?i)licensed under|MIT License|rights reserved")
