@@ -32,7 +32,7 @@ ENDED_BY = {
 class Node:
     """A block element or, without a tag, a run of text and inline markup between blocks.
 
-    The counts cover the whole subtree once it has been measured.
+    Once it has been measured, the counts cover the whole subtree and ``opening`` is its first run.
     """
 
     tag: str
@@ -45,6 +45,12 @@ class Node:
     tags: int = 0
     link_tags: int = 0
     headlines: int = 0
+    opening: "Node | None" = None
+
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        """The tag and the class, which elements made by one part of a page's template share."""
+        return self.tag, self.attributes.get("class")
 
     def subtree(self) -> list["Node"]:
         """This node and all below it, in page order."""

@@ -3,11 +3,16 @@
 Articles have many characters per tag and few of them in links; menus have the opposite. Every node
 gets such a density, and the article is the subtree whose children's densities have the greatest
 sum. The lowest density on the path from there to the body is the threshold that further parts of
-the article must reach. Elements that the page itself declares to be furniture are removed first.
+the article must reach.
+
+Reader comments and legal notices are as dense as any article. So what the page itself declares to
+be furniture is removed first, and so are threads of signed posts.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, takewhile
 from math import e, log
 
 import pyarrow as pa
@@ -29,9 +34,10 @@ LAYOUT_WORDS = {"has", "no", "with", "without"}
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 ARTICLE_TAGS = {"article", "main"}
-PROSE_TAGS = HEADINGS | set("blockquote dd dl figure li ol p pre ul".split())
+PROSE_TAGS = HEADINGS | set("blockquote dd dl figure li ol p pre table tbody ul".split())
 CONTINUATION_SHARE = 0.5
 LINK_LIST_SHARE = 0.7
+BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -49,7 +55,8 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     body = parse(html)
     _measure(body)
-    _remove_furniture(body)
+    for node in body.subtree():
+        node.children = [child for child in _without_posts(node) if not _is_furniture(child, body)]
     _measure(body)
     content = {node for part in _article_parts(body) for node in part.subtree()}
     for node in content:
@@ -76,10 +83,13 @@ def _main_texts(pages: list[bytes]) -> pa.Array:
 def _measure(body: Node) -> None:
     """Give every element the counts of its subtree."""
     for node in reversed(body.subtree()):
+        node.opening = node
         if node.tag:
             node.chars = node.link_chars = node.tags = node.link_tags = 0
             node.headlines = int(node.tag == "h1")
         for child in node.children:
+            if not node.chars:
+                node.opening = child.opening
             node.chars += child.chars
             node.link_chars += child.link_chars
             node.tags += child.tags + bool(child.tag)
@@ -87,9 +97,28 @@ def _measure(body: Node) -> None:
             node.headlines += child.headlines
 
 
-def _remove_furniture(body: Node) -> None:
-    for node in body.subtree():
-        node.children = [child for child in node.children if not _is_furniture(child, body)]
+def _without_posts(node: Node) -> list[Node]:
+    """The children, less any run of like posts that closes the element, and less its caption."""
+    closing = defaultdict(list)
+    for child in takewhile(lambda child: child.tag != "p", reversed(node.children)):
+        closing[child.kind].append(child)
+    threads = (like for like in closing.values() if len(like) > 1 and all(map(_is_post, like)))
+    posts = set(chain.from_iterable(threads))
+    others = [child for child in node.children if child not in posts]
+    only_caption = not node.headlines and sum(child.chars for child in others) <= BYLINE_CHARS
+    return [] if posts and only_caption else others
+
+
+def _is_post(node: Node) -> bool:
+    """Whether an element opens with a name or a date, rather than a heading or a sentence."""
+    byline = node.opening
+    return (
+        (node.tag in ("article", "div") or (node.tag == "li" and byline.link_tags > 0))
+        and not node.headlines
+        and 0 < byline.chars < min(node.chars, BYLINE_CHARS)
+        and byline.parent.tag not in HEADINGS
+        and not "".join(byline.fragments).rstrip().endswith((".", "!", "?"))
+    )
 
 
 def _is_furniture(node: Node, body: Node) -> bool:
@@ -119,24 +148,43 @@ def _article_parts(body: Node) -> Iterator[Node]:
     """The subtree with the greatest density sum, and those beside its path that continue it."""
     density = {node: composite_density(node, body) for node in body.subtree()}
     sums = {node: sum(density[child] for child in node.children) for node in density}
-    densest = max(sums, key=sums.get)
+    densest = max(_within_marked_articles(body) or sums, key=sums.get)
     threshold = min(density[node] for node in densest.path_to_body())
     core = _whole_of(densest)
     yield core
     if core.tag == "article":
         return
     for step in core.path_to_body()[:-1]:
+        is_titled = step.opening.parent.tag == ("h1" if step.parent.headlines else "h2")
         for other in step.parent.children:
             if other is step or 2 * other.link_chars > other.chars:
                 continue
-            if other.tag in HEADINGS and (step is core or other.tag == "h1"):
+            if (other.tag in HEADINGS and step is core) or _supplies_title(other, step):
                 yield other
             elif density[other] >= threshold:
                 best = max(other.subtree(), key=sums.get)
                 if _is_same_kind(other, core) or (other.tag == "p" and step.parent is not body):
                     yield other
                 elif sums[best] >= CONTINUATION_SHARE * sums[densest]:
-                    yield best
+                    # Beyond the element that the title opens, only more of the same belongs.
+                    if best.kind == densest.kind or not is_titled:
+                        yield best
+
+
+def _supplies_title(node: Node, text: Node) -> bool:
+    """Whether an element opens with the headline that a text lacks. A link names a site instead."""
+    lacks_title = not text.headlines and (text.opening.parent.tag != "h2" or node.tag == "h1")
+    return lacks_title and node.opening.parent.tag == "h1" and not node.opening.link_chars
+
+
+def _within_marked_articles(body: Node) -> list[Node]:
+    """The nodes of all ``article`` elements that have a headline and more, in page order."""
+    within: dict[Node, None] = {}
+    for node in body.subtree():
+        is_marked = node.tag == "article" and node.headlines and node.chars > node.opening.chars
+        if is_marked or node.parent in within:
+            within[node] = None
+    return list(within)
 
 
 def _whole_of(densest: Node) -> Node:
@@ -153,6 +201,4 @@ def _whole_of(densest: Node) -> Node:
 
 def _is_same_kind(node: Node, other: Node) -> bool:
     """Whether two elements are sections, or of one named class, and so parts of one text."""
-    kind = node.attributes.get("class")
-    alike = (node.tag, kind) == (other.tag, other.attributes.get("class"))
-    return alike and (node.tag == "section" or bool(kind))
+    return node.kind == other.kind and (node.tag == "section" or "class" in node.attributes)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from lineloom.llm import plans
 from lineloom.llm.dom import Node
 from lineloom.llm.html_extraction import composite_density, extract_main_text, main_text
+from tests.llm.sites import STYLES, Page
 from tests.llm.texts import PAGES, prose, with_clashing_columns, words
 from tests.support import bag, frame, physical_plan
 
@@ -42,6 +43,9 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td>{title}{opening}{ending}<tr><td>{blurb}</table>",
     "wrapped in a form": """<form><div>{menu}</div><div>{title}{opening}{ending}<div hidden>{essay}
         </div><form><label>{blurb}</label><button>Go</button></form></div></form>""",
+    "more replies than article": """<article>{title}{opening}{ending}</article>
+        <section><h3>Replies</h3>{replies}{replies}{replies}{replies}{essay}</section>""",
+    "replies within": "<div>{title}{opening}{ending}<div><h3>Replies</h3>{replies}</div></div>",
     "deeply nested": "<div>" * 5000 + "{title}{opening}{ending}",
 }
 
@@ -51,6 +55,15 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)) == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_random_pages_keep_their_whole_article_and_seldom_more(style):
+    pages = [Page(seed, style) for seed in range(1000, 1300)]
+    found = [(page.article, main_text(page.html)) for page in pages]
+    assert all(article in text for article, text in found)
+    exact = sum(article == text for article, text in found) / len(pages)
+    assert exact >= (0.85 if style == "anonymous" else 1)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
