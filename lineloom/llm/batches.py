@@ -4,11 +4,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lineloom.scaling.joins import scatter
 
 PORTION_BYTES = 1024**2
 ITEM_OVERHEAD_BYTES = 64
+BLOCK_ROWS = 128
 
 
 def portions(items: Iterable, size: Callable = len, limit: int = PORTION_BYTES) -> Iterator[list]:
@@ -44,6 +48,18 @@ def map_texts(texts: Column, function: Callable[[list[bytes]], pa.Array], result
     return F.arrow_udf(apply, result)(texts)
 
 
+def map_cells(
+    cells: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Apply ``work`` to blocks that cut no ``cell``. Small cells share a block and its overhead."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "cell", BLOCK_ROWS):
+            yield from work(block).to_batches()
+
+    return scatter(cells, "cell").sortWithinPartitions("cell").mapInArrow(apply, schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` into tables of about ``rows``, cutting no group."""
     waiting = []

@@ -29,8 +29,12 @@ class Similarity:
         odds = (comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total))
         return max(1, sum(missed <= self.miss_rate for missed in accumulate(odds)))
 
+    def margin(self, overlap: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        """By how many hundredths of a shingle the overlap of two sets exceeds the threshold."""
+        return 100 * overlap - self.percent * (summed_sizes - overlap)
+
     def is_reached(self, overlap: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= self.percent * (summed_sizes - overlap)
+        return self.margin(overlap, summed_sizes) >= 0
 
 
 def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:

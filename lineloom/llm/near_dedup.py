@@ -7,37 +7,36 @@
    lists of one group of near copies thus become one piece of work.
 4. Tasks count the collisions within each unit and confirm the matches on the full shingle sets.
    They return a label per node rather than pairs.
-5. A unit too large for one task is cut into tiles that each hold the leader. Only nodes that do not
-   reach the leader there go on to meet the other tiles, so no pair is left out, and a group in
-   which all resemble the leader costs no more than its size.
-6. The connected components of the labels are the groups.
+5. The connected components of the labels are the groups.
+6. A large unit is cut into tiles that each hold the leader, so a group in which all resemble the
+   leader costs no more than its size. Members of different tiles meet only if the exact bound in
+   ``strays`` cannot rule out a further link between them.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lineloom.errors import SettingsError, require_positive
 from lineloom.graph.components import connecting_merges
 from lineloom.graph.merging import compose
 from lineloom.graph.passes import keep, keep_measured
-from lineloom.llm.batches import map_texts, whole_groups
+from lineloom.llm.batches import map_cells, map_texts
 from lineloom.llm.corpus import keyed, unwrap, utf8_of
 from lineloom.llm.minhash import Similarity, connect, shingle_sets, signatures
+from lineloom.llm.strays import undecided_members
 from lineloom.llm.words import scramble
-from lineloom.scaling.joins import Sized, lookup_join, row_bytes, scatter
+from lineloom.scaling.joins import Sized, lookup_join, row_bytes
 from lineloom.scratch import materialize, write_through
 
 TILE_SHINGLES = 400_000
 NODE_OVERHEAD_SHINGLES = 256
-BLOCK_ROWS = 128
 
+IN_UNIT = ["leader", "node"]
 SKETCH = "n_shingles bigint, fingerprint binary, signature array<bigint>, marks binary"
 
 
@@ -87,8 +86,8 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
     # Dropping the exact copies any earlier would take a shuffle of all signatures.
     prefixes = _prefix_postings(sketches, similarity).join(sets, "node", "left_semi")
     members = _tiled_units(write_through(prefixes), sketches, tile_shingles)
-    labels = _label_members(_with_texts(members, rows, similarity), similarity, tile_shingles)
-    return lookup_join(sketches, _firsts(sets, labels), ["fingerprint"], "left").select(
+    groups = _group_members(_with_texts(members, rows, similarity), similarity, tile_shingles)
+    return lookup_join(sketches, _firsts(sets, groups), ["fingerprint"], "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
     )
 
@@ -120,13 +119,18 @@ def _tiled_units(prefixes: DataFrame, sketches: DataFrame, tile_shingles: int) -
     pairs = lookup_join(prefixes, leaders, ["token"]).select("leader", "node").distinct()
     members = materialize(pairs.join(sketches.drop("signature", "fingerprint"), "node"))
     units = members.groupBy("leader").agg(_tiles_for(F.lit(True), tile_shingles).alias("tiles"))
-    every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
-    own_tile = F.array(F.pmod(F.xxhash64("node"), "tiles"))
-    tiles = F.when(F.col("node") == F.col("leader"), every_tile).otherwise(own_tile)
-    tiled = lookup_join(members, units, ["leader"]).withColumn("tile", F.explode(tiles))
+    leads = F.col("node") == F.col("leader")
+    tiled = _deal(lookup_join(members, units, ["leader"]), "tile", "tiles", to_all=leads)
     return tiled.withColumn("cell", F.xxhash64("leader", "tile"))
 
 
+def _deal(members: DataFrame, tile: str, tiles: str, to_all: Column) -> DataFrame:
+    """Give each member one of so many ``tiles``, or a copy in each where ``to_all`` holds."""
+    every_tile = F.sequence(F.lit(0), F.col(tiles) - 1)
+    own_tile = F.array(F.pmod(F.xxhash64("node"), tiles))
+    return members.withColumn(tile, F.explode(F.when(to_all, every_tile).otherwise(own_tile)))
+
+
 def _tiles_for(counted: Column, tile_shingles: int) -> Column:
     """How many tiles the members for which ``counted`` holds fill; never more than one each."""
     weight = F.least(F.col("n_shingles") + NODE_OVERHEAD_SHINGLES, F.lit(tile_shingles))
@@ -136,72 +140,61 @@ def _tiles_for(counted: Column, tile_shingles: int) -> Column:
 def _with_texts(members: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Fetch the texts of the members, except of those that their signatures already rule out."""
     screen = partial(_screen, similarity=similarity)
-    hopeful = _map_cells(members, screen, members.drop("marks").schema)
+    hopeful = map_cells(members, screen, members.drop("marks").schema)
     hopeful, key_bytes = keep_measured(hopeful, F.sum(row_bytes(hopeful.select("key"))))
     wanted = rows.join(Sized(hopeful.select("key"), key_bytes).for_join(), "key", "left_semi")
     return hopeful.join(wanted.select("key", "text"), "key").drop("key")
 
 
-def _label_members(members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Each ``node`` with a ``label`` per cell: the smallest node that it is connected to there."""
-    label = partial(_label, similarity=similarity)
-    cells = members.withColumns({"label": F.col("node"), "anchored": F.lit(False)})
-    stray = (F.col("tiles") > 1) & ~F.col("anchored")
-    within = _map_cells(cells, label, cells.schema)
-    within = within.withColumn("text", F.when(F.col("tiles") > 1, F.col("text")))
-    within, strays = keep_measured(within, F.count_if(stray))
-    if not strays:
-        return within.select("node", "label")
-    cells = _cells_across_tiles(within.where(F.col("tiles") > 1), tile_shingles)
-    across = materialize(_map_cells(cells, label, cells.schema).select("node", "label").distinct())
-    return within.select("node", "label").unionByName(across)
-
-
-def _cells_across_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tile the strays and the anchored members apart, and pair each stray tile with every tile."""
-    anchored, draw = F.col("anchored"), F.xxhash64("node")
-    members = members.where((F.col("node") != F.col("leader")) | (F.col("tile") == 0))
-    units = members.groupBy("leader").agg(
-        _tiles_for(~anchored, tile_shingles).alias("stray_tiles"),
-        _tiles_for(anchored, tile_shingles).alias("anchored_tiles"),
-    )
-    stray_tiles, anchored_tiles = F.col("stray_tiles"), F.col("anchored_tiles")
-    own = F.when(anchored, stray_tiles + F.pmod(draw, anchored_tiles))
-    partners = F.when(anchored, stray_tiles).otherwise(stray_tiles + anchored_tiles)
-    cell = F.xxhash64("leader", F.least("tile", "partner"), F.greatest("tile", "partner"))
-    return (
-        lookup_join(members, units.where(stray_tiles > 0), ["leader"])
-        .withColumn("tile", own.otherwise(F.pmod(draw, stray_tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("label", F.when(anchored, F.col("leader")).otherwise(F.col("label")))
-        .select(cell.alias("cell"), "leader", "node", "text", "label", "anchored")
+def _group_members(members: DataFrame, similarity: Similarity, tile_shingles: int) -> Sized:
+    """Each ``node`` with a ``group`` that it shares with all that it is connected to."""
+
+    def labelled(cells: DataFrame) -> DataFrame:
+        return map_cells(cells, partial(_label, similarity=similarity), cells.schema)
+
+    is_tiled = F.col("tiles") > 1
+    within = labelled(members.withColumn("label", F.col("node")))
+    within = within.withColumn("text", F.when(is_tiled, F.col("text")))
+    within, tiled_rows = keep_measured(within, F.count_if(is_tiled))
+    groups = _components(within.select("node", "label"))
+    if not tiled_rows:
+        return groups
+    tiles = within.where(is_tiled).select("cell", "leader", "node", "text")
+    undecided = undecided_members(tiles, groups, similarity)
+    if undecided.is_empty:
+        return groups
+    cells = tiles.drop("cell").join(_cells_across_tiles(undecided.rows, tile_shingles), IN_UNIT)
+    return _components(materialize(labelled(cells).select("node", "label").union(groups.rows)))
+
+
+def _cells_across_tiles(undecided: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tile a unit's seekers and its other rows apart, with a ``cell`` wherever two tiles cross."""
+    seeks = F.col("seeks")
+    grids = undecided.groupBy("leader").agg(
+        _tiles_for(seeks, tile_shingles).alias("rows"),
+        _tiles_for(~seeks, tile_shingles).alias("columns"),
     )
+    cells = lookup_join(undecided, grids.dropna(), ["leader"])
+    cells = _deal(_deal(cells, "row", "rows", to_all=~seeks), "column", "columns", to_all=seeks)
+    return cells.select(*IN_UNIT, "label", F.xxhash64("leader", "row", "column").alias("cell"))
 
 
-def _firsts(sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each set's ``fingerprint`` with the ``first`` key of its component."""
+def _components(labels: DataFrame) -> Sized:
+    """Each ``node`` with its ``group``, given that nodes with a common ``label`` are connected."""
     homes = Sized.of(labels.groupBy("node").agg(F.min("label").alias("group")))
     ends = labels.join(homes.for_join(), "node").select("group", "label").toDF("src", "dst")
     bridges = keep(ends.where(F.col("src") != F.col("dst")).distinct())
-    merges = [homes] if bridges.is_empty else [homes, *connecting_merges(bridges.rows)]
-    placed = sets.join(homes.bounding(compose(merges)).for_join(), "node", "left")
+    return homes if bridges.is_empty else keep(compose([homes, *connecting_merges(bridges.rows)]))
+
+
+def _firsts(sets: DataFrame, groups: Sized) -> DataFrame:
+    """Each set's ``fingerprint`` with the ``first`` key of its component."""
+    placed = sets.join(groups.for_join(), "node", "left")
     placed = materialize(placed.withColumn("group", F.coalesce("group", "node")))
     firsts = placed.groupBy("group").agg(F.min("first").alias("first"))
     return lookup_join(placed.select("fingerprint", "group"), firsts, ["group"]).drop("group")
 
 
-def _map_cells(
-    cells: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    """Apply ``work`` to blocks of whole cells. Small cells share a block, to share its overhead."""
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "cell", BLOCK_ROWS):
-            yield from work(block).to_batches()
-
-    return scatter(cells, "cell").sortWithinPartitions("cell").mapInArrow(apply, schema)
-
-
 def _sketch(texts: list[bytes], similarity: Similarity) -> pa.Array:
     """The columns of ``SKETCH``. The ``marks`` are the signature cut to one byte per coordinate."""
     sets = shingle_sets(texts, similarity.shingle_words)
@@ -227,16 +220,10 @@ def _screen(block: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _label(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """Renew a block's last two columns: ``label``, and whether the node reached its leader."""
+    """Give each row as its ``label`` the smallest node that it is connected to in the block."""
     nodes, rows, node_of_row = np.unique(block["node"], return_index=True, return_inverse=True)
     sets = shingle_sets(block["text"].take(rows).to_pylist(), similarity.shingle_words)
     merged = connect(sets, block["label"].to_numpy()[rows], similarity)
     _, smallest, group_of_node = np.unique(merged, return_index=True, return_inverse=True)
-    labels = nodes[smallest][group_of_node]
-    label_of = dict(zip(nodes.tolist(), labels.tolist()))
-    leader_labels = [label_of.get(leader, -1) for leader in block["leader"].to_pylist()]
-    return (
-        block.drop_columns(["label", "anchored"])
-        .append_column("label", pa.array(labels[node_of_row]))
-        .append_column("anchored", pa.array(labels[node_of_row] == leader_labels))
-    )
+    labels = pa.array(nodes[smallest][group_of_node][node_of_row])
+    return block.set_column(block.schema.get_field_index("label"), "label", labels)

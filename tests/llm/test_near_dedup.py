@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lineloom.llm import near_dedup, plans
+from lineloom.llm import near_dedup, plans, strays
 from lineloom.llm.batches import whole_groups
 from lineloom.llm.minhash import Similarity, connect, shingle_sets, signatures
 from lineloom.llm.near_dedup import drop_near_copies, near_copy_groups
@@ -18,7 +18,7 @@ from tests.llm.texts import (
     prose,
     with_clashing_columns,
 )
-from tests.support import bag, watch
+from tests.support import bag, frame, watch
 
 
 def shingles(text: str, width: int) -> set:
@@ -35,6 +35,11 @@ def brute_force_components(texts: list[str], similarity: Similarity) -> list[int
     return list(firsts)
 
 
+def watch_cells(monkeypatch) -> list[Counter]:
+    """The rows per cell of each step that screens or compares members."""
+    return watch(monkeypatch, near_dedup, "map_cells", lambda _, rows, *rest: bag(rows, "cell"))
+
+
 @given(st.lists(st.text("aAéÉ\0 \n\u00a0", max_size=40), min_size=1), st.integers(1, 5))
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     hashed = [set(own) for own in shingle_sets([text.encode() for text in texts], width)]
@@ -84,12 +89,54 @@ def test_no_link_is_lost_between_the_tiles_of_a_ragged_group(spark):
 def test_a_large_group_costs_about_one_row_per_member(spark, monkeypatch):
     base = prose(100, "base")
     docs = documents(spark, [(n, f"{base} tail{n % 3000}") for n in range(6000)])
-    cells = watch(monkeypatch, near_dedup, "_map_cells", lambda _, rows, *rest: bag(rows, "cell"))
+    cells = watch_cells(monkeypatch)
     groups = near_copy_groups(docs, tile_shingles=40_000)
     assert bag(groups, "component_id", "kept") == {(0, True): 1, (0, False): 5999}
     assert all(sizes.total() < 3 * 3000 and max(sizes.values()) < 200 for sizes in cells)
 
 
+@given(st.lists(st.sets(st.sampled_from("abcdefgh"), min_size=1), min_size=1, max_size=7))
+def test_shared_deviations_bound_the_margin_of_members_of_different_groups(sets):
+    count, leader = len(sets), sets[0]
+    labels = [node % 3 for node in range(count)]
+    texts = [" ".join(own).encode() for own in sets]
+    names = ["leader", "node", "label", "stray", "text"]
+    block = pa.table([[0] * count, range(count), labels, [True] * count, texts], names)
+    rows = strays._compare_with_leaders(block, Similarity(1, 85)).to_pylist()
+    for row, own in zip(rows, sets):
+        others = [node for node in range(count) if labels[node] != row["label"]]
+        posted = {deviation for node in others for deviation in rows[node]["posted"]}
+        shared = row["shared"] + len(posted.intersection(row["posted"]))
+        assert shared == len((own ^ leader) & leader.union(*(sets[node] for node in others)))
+        for node in others:
+            common = len((own ^ leader) & (sets[node] ^ leader))
+            margin = 100 * len(own & sets[node]) - 85 * len(own | sets[node])
+            assert margin == 15 * len(leader) - row["loss"] - rows[node]["loss"] + 185 * common
+            assert common <= shared
+
+
+def test_a_link_that_only_the_crossing_of_two_tiles_can_show_is_found(spark, monkeypatch):
+    spans = [range(100), range(10, 100), range(25, 100), range(70), range(60, 160)]
+    texts = [" ".join(map(str, span)).encode() for span in spans]
+    rows = [(tile, 0, 4, node, texts[node]) for tile in range(1, 5) for node in (0, tile)]
+    tiles = frame(spark, rows, "cell bigint, leader bigint, tiles bigint, node bigint, text binary")
+    cells = watch_cells(monkeypatch)
+    group = dict(bag(near_dedup._group_members(tiles, Similarity(1), 400).rows).keys())
+    assert [group[node] == group[0] for node in range(5)] == [True, True, True, False, False]
+    assert len(cells) == 2
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    pages = [f"{prose(150, 'template')} {prose(30 + n % 20, n)}" for n in range(2000)]
+    twins = [f"{page} again" for page in pages[::4]]
+    cells = watch_cells(monkeypatch)
+    groups = near_copy_groups(documents(spark, enumerate(pages + twins)), tile_shingles=20_000)
+    expected = Counter(enumerate([*range(2000), *range(0, 2000, 4)]))
+    assert bag(groups, "doc_id", "component_id") == expected
+    screened, within_tiles = cells
+    assert within_tiles.total() <= screened.total() < 5 * len(expected)
+
+
 def test_one_row_of_each_group_stays_even_if_rows_repeat_or_lack_an_id(spark):
     one, other = prose(100, 1), prose(100, 2)
     rows = [(1, one), (1, one), (None, edited(one, 1, 0)), (1, other)]
