@@ -32,10 +32,10 @@ def keep_with_measures(rows: DataFrame, /, **measures: Column) -> tuple[Sized, d
     return Sized(_without_estimate(kept), measured["size"] or 0), measured
 
 
-def keep_with_part(rows: DataFrame, part: Column) -> tuple[DataFrame, Sized]:
-    """Materialise ``rows``, and also return and measure those for which ``part`` holds."""
-    kept, size = keep_measured(rows, F.sum(F.when(part, row_bytes(rows))))
-    return kept, Sized(kept.where(part), size)
+def keep_with_part(rows: DataFrame, part: Column) -> tuple[Sized, Sized]:
+    """Materialise and measure ``rows``, and also those for which ``part`` holds."""
+    kept, measured = keep_with_measures(rows, part=F.sum(F.when(part, row_bytes(rows))))
+    return kept, Sized(kept.rows.where(part), measured["part"] or 0)
 
 
 class Pile:

@@ -86,23 +86,26 @@ def spread(
 ) -> DataFrame:
     """Let nodes pass values to each other until none changes.
 
+    Once only a few of many nodes are still offered anything, the others are no longer rewritten.
+
     Args:
         values: the starting rows of ``node`` and ``value``, one per node.
         offers: given the rows that just changed and all rows, the values sent to other nodes.
         merge: an aggregate, such as ``min``, for which repeats and order make no difference.
     """
-    changed = keep(values)
-    values = changed.rows
+    stored = changed = keep(values)
+    values, recent = stored.rows, stored.rows.limit(0)
     while not changed.is_empty:
-        merged, changed = keep_with_part(
-            values.withColumn("before", F.col("value"))
-            .unionByName(offers(changed.for_join(), values), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(merge(F.col("value")).alias("value"), F.max("before").alias("before"))
-            .select("node", "value", F.equal_null("value", "before").alias("settled")),
-            ~F.col("settled"),
-        )
-        values = merged.drop("settled")
+        offered = offers(changed.for_join(), values)
+        nodes = offered.select("node").union(recent.select("node")).distinct()
+        if stored.is_small or not changed.is_small or not (touched := keep(nodes)).is_small:
+            stored, changed = _merge_offers(values, offered, merge)
+            values, recent = stored.rows, stored.rows.limit(0)
+        else:
+            own = values.join(touched.for_join(), "node", "left_semi")
+            merged, changed = _merge_offers(own, offered, merge)
+            recent = merged.rows
+            values = stored.rows.join(touched.for_join(), "node", "left_anti").unionByName(recent)
     return values
 
 
@@ -118,6 +121,21 @@ def closure(links: DataFrame) -> DataFrame:
     return others.withColumn("hops", F.col("hops") + 1)
 
 
+def _merge_offers(
+    values: DataFrame, offered: DataFrame, merge: Callable[[Column], Column]
+) -> tuple[Sized, Sized]:
+    """Each node's value merged with those offered to it, and the rows that this has changed."""
+    merged = (
+        values.withColumn("before", F.col("value"))
+        .unionByName(offered, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(merge(F.col("value")).alias("value"), F.max("before").alias("before"))
+        .select("node", "value", F.equal_null("value", "before").alias("settled"))
+    )
+    everything, changed = keep_with_part(merged, ~F.col("settled"))
+    return everything.bounding(everything.rows.drop("settled")), changed
+
+
 def _search(seeds: DataFrame, legs: list[Leg]) -> DataFrame:
     frontier = keep(seeds.select(*PAIR).distinct())
     reached, reached_bytes = Pile(frontier.rows.withColumn("hops", F.lit(0))), frontier.size_bytes

@@ -28,7 +28,7 @@ def rebuild_waves(dependencies: DataFrame) -> DataFrame:
         if released.is_empty:
             break
         earliest.add(released.rows.select("dst", F.lit(wave).alias("wave")))
-        waiting = marked.where("held").drop("held")
+        waiting = marked.rows.where("held").drop("held")
     blocked = F.some(F.isnull("wave"))
     return (
         earliest.rows.unionByName(waiting.select("dst"), allowMissingColumns=True)

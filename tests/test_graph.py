@@ -3,8 +3,9 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from lineloom.graph import impact, scores
+from lineloom.graph import impact, scores, traversal
 from lineloom.graph.communities import propose_domains
 from lineloom.graph.components import components
 from lineloom.graph.cycles import cycle_groups
@@ -13,7 +14,7 @@ from lineloom.graph.shortcuts import shortcuts
 from lineloom.graph.traversal import closure
 from lineloom.graph.waves import rebuild_waves
 from lineloom.scaling import joins
-from tests.support import access, at, bag, dicts, entity, frame
+from tests.support import access, at, bag, dicts, entity, frame, watch
 
 
 def links_of(spark, pairs):
@@ -48,6 +49,21 @@ def reach(tangle):
     return {node: distances(tangle, node) for pair in tangle for node in pair}
 
 
+def test_late_passes_of_a_spread_rewrite_only_the_nodes_that_still_move(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    pairs = chain(6) + [(f"a{n}", f"b{n}") for n in range(100)]
+    links, nodes = links_of(spark, pairs), {node for pair in pairs for node in pair}
+    rewritten = watch(monkeypatch, traversal, "_merge_offers", lambda out, *_: out[0].rows.count())
+    least = traversal.spread(
+        frame(spark, zip(nodes, nodes), "node string, value string"),
+        lambda changed, _: traversal.along(links, changed),
+        F.min,
+    )
+    roots = Counter((node, "n0000" if node[0] == "n" else f"a{node[1:]}") for node in nodes)
+    assert bag(least) == roots
+    assert rewritten == [206, 206, 3, 3, 3, 3]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 class TestAgainstBruteForce:
     def test_closure(self, spark, tangle, reach):
