@@ -15,6 +15,7 @@
 
 import hashlib
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,13 @@ from lineloom.llm.corpus import keyed, unwrap, utf8_of
 from lineloom.llm.minhash import Similarity, connect, shingle_sets, signatures
 from lineloom.llm.strays import undecided_members
 from lineloom.llm.words import scramble
-from lineloom.scaling.joins import Sized, lookup_join, row_bytes
+from lineloom.scaling.joins import Sized, lookup_join, row_bytes, task_count
 from lineloom.scratch import materialize, write_through
 
 TILE_SHINGLES = 400_000
 NODE_OVERHEAD_SHINGLES = 256
+MANY_MEMBERS = 256
+MIN_TILE_MEMBERS = 64
 
 IN_UNIT = ["leader", "node"]
 SKETCH = "n_shingles bigint, fingerprint binary, signature array<bigint>, marks binary"
@@ -85,7 +88,8 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
     )
     # Dropping the exact copies any earlier would take a shuffle of all signatures.
     prefixes = _prefix_postings(sketches, similarity).join(sets, "node", "left_semi")
-    members = _tiled_units(write_through(prefixes), sketches, tile_shingles)
+    units = _units(write_through(prefixes)).join(sketches.drop("signature", "fingerprint"), "node")
+    members = _in_tiles(materialize(units), tile_shingles)
     groups = _group_members(_with_texts(members, rows, similarity), similarity, tile_shingles)
     return lookup_join(sketches, _firsts(sets, groups), ["fingerprint"], "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
@@ -108,17 +112,29 @@ def _prefix_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.where(F.col("rank") >= similarity.min_collisions).drop("rank")
 
 
-def _tiled_units(prefixes: DataFrame, sketches: DataFrame, tile_shingles: int) -> DataFrame:
-    """The members of each ``leader``'s unit, in tiles. A ``cell`` is the work of one tile."""
+def _units(prefixes: DataFrame) -> DataFrame:
+    """Each ``leader`` with every ``node`` of its unit, itself included.
+
+    Where members of a group differ from its leader, they form further lists with other leaders.
+    So each leader hands its lists on to the one that leads most of its own prefix.
+    """
     leaders = (
         prefixes.groupBy("token")
         .agg(F.max(F.struct("centrality", "node")).alias("most"), F.count("*").alias("length"))
         .where(F.col("length") > 1)
         .select("token", F.col("most.node").alias("leader"))
     )
-    pairs = lookup_join(prefixes, leaders, ["token"]).select("leader", "node").distinct()
-    members = materialize(pairs.join(sketches.drop("signature", "fingerprint"), "node"))
-    units = members.groupBy("leader").agg(_tiles_for(F.lit(True), tile_shingles).alias("tiles"))
+    led = keep(lookup_join(prefixes, leaders, ["token"]).groupBy(*IN_UNIT).count())
+    chief = F.max(F.struct("count", "leader"))["leader"]
+    chiefs = led.bounding(led.rows.groupBy("node").agg(chief).toDF("leader", "chief"))
+    merged = lookup_join(led.rows, chiefs.for_join(), ["leader"])
+    return merged.select("chief", F.explode(F.array("node", "chief"))).toDF(*IN_UNIT).distinct()
+
+
+def _in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add the number of ``tiles`` of each member's unit, and its own tile's ``cell``."""
+    tiles = _tiles_for(F.lit(True), tile_shingles, task_count(members))
+    units = members.groupBy("leader").agg(tiles.alias("tiles"))
     leads = F.col("node") == F.col("leader")
     tiled = _deal(lookup_join(members, units, ["leader"]), "tile", "tiles", to_all=leads)
     return tiled.withColumn("cell", F.xxhash64("leader", "tile"))
@@ -131,10 +147,16 @@ def _deal(members: DataFrame, tile: str, tiles: str, to_all: Column) -> DataFram
     return members.withColumn(tile, F.explode(F.when(to_all, every_tile).otherwise(own_tile)))
 
 
-def _tiles_for(counted: Column, tile_shingles: int) -> Column:
-    """How many tiles the members for which ``counted`` holds fill; never more than one each."""
+def _tiles_for(counted: Column, tile_shingles: int, tasks: int) -> Column:
+    """How many tiles the members for which ``counted`` holds get; never more than one each.
+
+    That is as many as memory demands. Many members get more, if that shares them among ``tasks``.
+    """
     weight = F.least(F.col("n_shingles") + NODE_OVERHEAD_SHINGLES, F.lit(tile_shingles))
-    return F.ceil(F.sum(F.when(counted, weight)) / tile_shingles)
+    needed = F.ceil(F.sum(F.when(counted, weight)) / tile_shingles)
+    members = F.count_if(counted)
+    helpful = F.least(F.floor(members / MIN_TILE_MEMBERS), F.lit(tasks))
+    return F.greatest(needed, F.when(members > MANY_MEMBERS, helpful))
 
 
 def _with_texts(members: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,10 +191,10 @@ def _group_members(members: DataFrame, similarity: Similarity, tile_shingles: in
 
 def _cells_across_tiles(undecided: DataFrame, tile_shingles: int) -> DataFrame:
     """Tile a unit's seekers and its other rows apart, with a ``cell`` wherever two tiles cross."""
-    seeks = F.col("seeks")
+    seeks, per_side = F.col("seeks"), isqrt(task_count(undecided))
     grids = undecided.groupBy("leader").agg(
-        _tiles_for(seeks, tile_shingles).alias("rows"),
-        _tiles_for(~seeks, tile_shingles).alias("columns"),
+        _tiles_for(seeks, tile_shingles, per_side).alias("rows"),
+        _tiles_for(~seeks, tile_shingles, per_side).alias("columns"),
     )
     cells = lookup_join(undecided, grids.dropna(), ["leader"])
     cells = _deal(_deal(cells, "row", "rows", to_all=~seeks), "column", "columns", to_all=seeks)

@@ -134,7 +134,7 @@ def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
     expected = Counter(enumerate([*range(2000), *range(0, 2000, 4)]))
     assert bag(groups, "doc_id", "component_id") == expected
     screened, within_tiles = cells
-    assert within_tiles.total() <= screened.total() < 5 * len(expected)
+    assert within_tiles.total() <= screened.total() < 2 * len(expected)
 
 
 def test_one_row_of_each_group_stays_even_if_rows_repeat_or_lack_an_id(spark):
