@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lineloom.graph.links import both_ways
 from lineloom.graph.merging import compose, describe_groups, relabel
-from lineloom.graph.passes import keep
+from lineloom.graph.passes import keep_compact
 from lineloom.scaling.joins import Sized
 
 
@@ -27,8 +27,8 @@ def connecting_merges(links: DataFrame) -> list[Sized]:
     remaining = links
     merges = []
     for seed in count():
-        merges.append(Sized.of(_choose_groups(remaining, seed)))
-        contracted = keep(_contract(remaining, merges[-1]))
+        merges.append(keep_compact(_choose_groups(remaining, seed)))
+        contracted = keep_compact(_contract(remaining, merges[-1]))
         if contracted.is_empty:
             return merges
         remaining = contracted.rows

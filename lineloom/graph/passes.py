@@ -13,6 +13,7 @@ from lineloom.scaling.joins import Sized, row_bytes
 from lineloom.scratch import materialize_measured, write_through
 
 MAX_PILE_PARTS = 12
+MIN_TASK_BYTES = 1024**2
 
 
 def keep_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
@@ -26,6 +27,15 @@ def keep(rows: DataFrame) -> Sized:
     return Sized(*keep_measured(rows, F.sum(row_bytes(rows))))
 
 
+def keep_compact(rows: DataFrame) -> Sized:
+    """As ``keep``, for rows that may be far fewer than those they came from.
+
+    They are read back by as many tasks as their size is worth, not by as many as wrote them.
+    """
+    kept = keep(rows)
+    return kept.bounding(kept.rows.coalesce(kept.size_bytes // MIN_TASK_BYTES + 1))
+
+
 def keep_with_measures(rows: DataFrame, /, **measures: Column) -> tuple[Sized, dict]:
     """Materialise ``rows``, measure their size and take the named aggregates."""
     kept, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)), **measures)
