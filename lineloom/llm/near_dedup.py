@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from lineloom.errors import SettingsError, require_positive
 from lineloom.graph.components import connecting_merges
 from lineloom.graph.merging import compose
-from lineloom.graph.passes import keep, keep_measured
+from lineloom.graph.passes import keep_compact, keep_measured
 from lineloom.llm.batches import map_cells, map_texts
 from lineloom.llm.corpus import keyed, unwrap, utf8_of
 from lineloom.llm.minhash import Similarity, connect, shingle_sets, signatures
 from lineloom.llm.strays import undecided_members
 from lineloom.llm.words import scramble
-from lineloom.scaling.joins import Sized, lookup_join, row_bytes, task_count
+from lineloom.scaling.joins import Sized, lookup_join, task_count
 from lineloom.scratch import materialize, write_through
 
 TILE_SHINGLES = 400_000
@@ -88,8 +88,9 @@ def _groups(rows: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
     )
     # Dropping the exact copies any earlier would take a shuffle of all signatures.
     prefixes = _prefix_postings(sketches, similarity).join(sets, "node", "left_semi")
-    units = _units(write_through(prefixes)).join(sketches.drop("signature", "fingerprint"), "node")
-    members = _in_tiles(materialize(units), tile_shingles)
+    units = _units(write_through(prefixes), similarity)
+    described = keep_compact(units.join(sketches.drop("signature", "fingerprint"), "node"))
+    members = _in_tiles(described.rows, tile_shingles)
     groups = _group_members(_with_texts(members, rows, similarity), similarity, tile_shingles)
     return lookup_join(sketches, _firsts(sets, groups), ["fingerprint"], "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
@@ -112,11 +113,12 @@ def _prefix_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.where(F.col("rank") >= similarity.min_collisions).drop("rank")
 
 
-def _units(prefixes: DataFrame) -> DataFrame:
+def _units(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``leader`` with every ``node`` of its unit, itself included.
 
     Where members of a group differ from its leader, they form further lists with other leaders.
-    So each leader hands its lists on to the one that leads most of its own prefix.
+    So each leader hands its lists on to its *chief*, who leads most of its own prefix. Nodes that
+    share enough with it to differ from the chief's group, like twins within a template, also stay.
     """
     leaders = (
         prefixes.groupBy("token")
@@ -124,11 +126,14 @@ def _units(prefixes: DataFrame) -> DataFrame:
         .where(F.col("length") > 1)
         .select("token", F.col("most.node").alias("leader"))
     )
-    led = keep(lookup_join(prefixes, leaders, ["token"]).groupBy(*IN_UNIT).count())
+    led = keep_compact(lookup_join(prefixes, leaders, ["token"]).groupBy(*IN_UNIT).count())
     chief = F.max(F.struct("count", "leader"))["leader"]
     chiefs = led.bounding(led.rows.groupBy("node").agg(chief).toDF("leader", "chief"))
     merged = lookup_join(led.rows, chiefs.for_join(), ["leader"])
-    return merged.select("chief", F.explode(F.array("node", "chief"))).toDF(*IN_UNIT).distinct()
+    allowed_difference = similarity.coordinates * (100 - similarity.percent) / 100
+    own = F.when(F.col("count") >= allowed_difference / 2, F.col("leader"))
+    placed = merged.withColumn("leader", F.explode(F.array_compact(F.array("chief", own))))
+    return placed.select("leader", F.explode(F.array("node", "leader"))).toDF(*IN_UNIT).distinct()
 
 
 def _in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -162,9 +167,8 @@ def _tiles_for(counted: Column, tile_shingles: int, tasks: int) -> Column:
 def _with_texts(members: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Fetch the texts of the members, except of those that their signatures already rule out."""
     screen = partial(_screen, similarity=similarity)
-    hopeful = map_cells(members, screen, members.drop("marks").schema)
-    hopeful, key_bytes = keep_measured(hopeful, F.sum(row_bytes(hopeful.select("key"))))
-    wanted = rows.join(Sized(hopeful.select("key"), key_bytes).for_join(), "key", "left_semi")
+    hopeful = keep_compact(map_cells(members, screen, members.drop("marks").schema)).rows
+    wanted = rows.join(Sized.of(hopeful.select("key")).for_join(), "key", "left_semi")
     return hopeful.join(wanted.select("key", "text"), "key").drop("key")
 
 
@@ -178,7 +182,7 @@ def _group_members(members: DataFrame, similarity: Similarity, tile_shingles: in
     within = labelled(members.withColumn("label", F.col("node")))
     within = within.withColumn("text", F.when(is_tiled, F.col("text")))
     within, tiled_rows = keep_measured(within, F.count_if(is_tiled))
-    groups = _components(within.select("node", "label"))
+    groups = _components(within)
     if not tiled_rows:
         return groups
     tiles = within.where(is_tiled).select("cell", "leader", "node", "text")
@@ -186,7 +190,7 @@ def _group_members(members: DataFrame, similarity: Similarity, tile_shingles: in
     if undecided.is_empty:
         return groups
     cells = tiles.drop("cell").join(_cells_across_tiles(undecided.rows, tile_shingles), IN_UNIT)
-    return _components(materialize(labelled(cells).select("node", "label").union(groups.rows)))
+    return _components(labelled(cells).select("node", "label").union(groups.rows))
 
 
 def _cells_across_tiles(undecided: DataFrame, tile_shingles: int) -> DataFrame:
@@ -203,10 +207,13 @@ def _cells_across_tiles(undecided: DataFrame, tile_shingles: int) -> DataFrame:
 
 def _components(labels: DataFrame) -> Sized:
     """Each ``node`` with its ``group``, given that nodes with a common ``label`` are connected."""
-    homes = Sized.of(labels.groupBy("node").agg(F.min("label").alias("group")))
+    labels = keep_compact(labels.select("node", "label")).rows
+    homes = keep_compact(labels.groupBy("node").agg(F.min("label").alias("group")))
     ends = labels.join(homes.for_join(), "node").select("group", "label").toDF("src", "dst")
-    bridges = keep(ends.where(F.col("src") != F.col("dst")).distinct())
-    return homes if bridges.is_empty else keep(compose([homes, *connecting_merges(bridges.rows)]))
+    bridges = keep_compact(ends.where(F.col("src") != F.col("dst")).distinct())
+    if bridges.is_empty:
+        return homes
+    return keep_compact(compose([homes, *connecting_merges(bridges.rows)]))
 
 
 def _firsts(sets: DataFrame, groups: Sized) -> DataFrame:

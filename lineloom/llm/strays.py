@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.graph.passes import keep
+from lineloom.graph.passes import keep_compact
 from lineloom.llm.batches import map_cells
 from lineloom.llm.minhash import Similarity, shingle_sets
 from lineloom.llm.words import bounds_of
 from lineloom.scaling.joins import Sized, lookup_join
-from lineloom.scratch import materialize, write_through
+from lineloom.scratch import write_through
 
 MEMBER = ["leader", "node", "label"]
 COMPARED = """
@@ -43,13 +43,13 @@ def undecided_members(tiles: DataFrame, groups: Sized, similarity: Similarity) -
     members = tiles.join(groups.for_join().toDF("node", "label"), "node")
     members = lookup_join(members, groups.for_join().toDF("leader", "home"), ["leader"])
     members = members.withColumn("stray", F.col("label") != F.col("home"))
-    ragged = Sized.of(members.where("stray").select("leader").distinct())
+    ragged = keep_compact(members.where("stray").select("leader").distinct())
     if ragged.is_empty:
         return ragged
     members = lookup_join(members, ragged.for_join(), ["leader"], "left_semi")
     compare = partial(_compare_with_leaders, similarity=similarity)
     compared = write_through(map_cells(members, compare, COMPARED))
-    return keep(_sides(materialize(_with_gains(compared, similarity))))
+    return keep_compact(_sides(keep_compact(_with_gains(compared, similarity)).rows))
 
 
 def _sides(bounded: DataFrame) -> DataFrame:
