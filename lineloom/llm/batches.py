@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lineloom.scaling.joins import scatter
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024**2
 PORTION_BYTES = 1024**2
 ITEM_OVERHEAD_BYTES = 64
 BLOCK_ROWS = 128
@@ -45,9 +47,16 @@ def map_texts(texts: Column, function: Callable[[list[bytes]], pa.Array], result
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(portion) for portion in portions(values_of(batch))])
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, result)(texts)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """Apply ``function`` to the Arrow batches of each partition."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_cells(
     cells: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
@@ -57,7 +66,7 @@ def map_cells(
         for block in whole_groups(batches, "cell", BLOCK_ROWS):
             yield from work(block).to_batches()
 
-    return scatter(cells, "cell").sortWithinPartitions("cell").mapInArrow(apply, schema)
+    return map_batches(scatter(cells, "cell").sortWithinPartitions("cell"), apply, schema)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
@@ -73,3 +82,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
             waiting.append(part.slice(last_group))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Bound the batches unless the session does: a task holds several copies outside the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

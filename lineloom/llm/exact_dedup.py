@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.errors import require_positive
-from lineloom.llm.batches import portions, rows_of
+from lineloom.llm.batches import map_batches, portions, rows_of
 from lineloom.llm.corpus import keyed, text_of, unwrap
 from lineloom.llm.radix_trie import NODE_OVERHEAD_BYTES, Entry, RadixTrie
 from lineloom.scaling.joins import Sized, lookup_join, row_bytes, task_count
@@ -83,14 +83,13 @@ def _groups_of_copies(entries: DataFrame, trie_bytes: int) -> Sized:
     """The digest, owner and number of copies of every content that occurs more than once."""
     combine = partial(_combine, trie_bytes=trie_bytes)
     settle = partial(_settle, trie_bytes=trie_bytes)
-    unsettled, tasks = entries.mapInArrow(combine, ENTRY), task_count(entries)
+    unsettled, tasks = map_batches(entries, combine, ENTRY), task_count(entries)
     spilled = F.col("content").isNotNull()
     groups, group_bytes = [], 0
     for attempt in count():
         address = [F.length("content"), F.xxhash64("content", F.lit(attempt))]
-        outcome = unsettled.repartition(tasks, *address).mapInArrow(
-            settle, f"{ENTRY}, content_sha256 binary"
-        )
+        dealt = unsettled.repartition(tasks, *address)
+        outcome = map_batches(dealt, settle, f"{ENTRY}, content_sha256 binary")
         outcome, measured = materialize_measured(
             outcome,
             settled=F.sum(F.when(~spilled, row_bytes(outcome))),

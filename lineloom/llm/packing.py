@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from lineloom.errors import require_positive
-from lineloom.llm.batches import portions, values_of
+from lineloom.llm.batches import map_batches, portions, values_of
 from lineloom.llm.corpus import keyed, text_of
 from lineloom.llm.tokens import encode_texts
 from lineloom.scaling.joins import Sized, lookup_join
@@ -94,13 +94,13 @@ def pack_documents(
     pooled, pools = (_pools_as_stored if in_stored_order else _pools_by_hash)(docs, pool_bytes)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     pack = partial(_pack_pool, definition=definition, sequences=sequences)
-    return (
+    dealt = (
         pooled.repartitionById(pools, "pool")
         .sortWithinPartitions("order")
         .select("pool", "doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
-        .mapInArrow(pack, from_arrow_schema(PIECE))
-        .withColumn("ids_crc32", F.crc32("ids"))
     )
+    pieces = map_batches(dealt, pack, from_arrow_schema(PIECE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def has_stored_order(docs: DataFrame) -> bool:
