@@ -5,6 +5,8 @@ the last return the columns that they were given. Nulls, empty and very long tex
 extra columns and empty tables are treated as each stage's operator says.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.llm import recipes
@@ -13,7 +15,9 @@ from lineloom.llm.mixing import plan_mix
 from lineloom.llm.near_dedup import drop_near_copies
 from lineloom.llm.packing import has_stored_order, pack_documents
 from lineloom.llm.quality import drop_low_quality, train_line_labeller
-from lineloom.scratch import new_folder, write_through
+from lineloom.scratch import new_folder
+from lineloom.session import build_session
+from lineloom.sinks.commits import FULL, CommitFolder
 from lineloom.sources.tables import read_as_stored
 
 
@@ -64,9 +68,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet under ``store``.
+
+    That is by default a new folder within the shared one. Given the store of a stopped run, it
+    resumes after the last stage which that run finished.
+    """
+    store = store or new_folder(spark, "corpus")
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir), new_folder(spark, name))
+        results = CommitFolder(spark, f"{store}/{name}")
+        if not results.log.commits():
+            results.write(stage(spark, docs, sf_dir), FULL)
+        docs = spark.read.parquet(results.folder(results.log.commits()[-1]))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("store", help="folder for the stages' results; reuse it only to resume")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.store)

@@ -2,10 +2,12 @@ import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
 from lineloom.llm import plans
+from lineloom.llm.__main__ import main
 from lineloom.llm.html_extraction import main_text
 from lineloom.scratch import write_through
 from tests.llm.texts import (
@@ -17,7 +19,7 @@ from tests.llm.texts import (
     words,
     write_corpus,
 )
-from tests.support import bag, plans_in
+from tests.support import Stop, bag, plans_in
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample):
@@ -46,6 +48,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample):
     assert packed == {(doc_id,): count for doc_id, count in ids["mixing"].items()}
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, sample, store, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, tables: docs.where(condition)
+
+    def stop(*_):
+        raise Stop
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping("doc_id < 5")), ("b", stop)])
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, sample, store)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stop), ("b", keeping("doc_id > 2"))])
+    assert bag(corpus_pipeline.run(spark, sample, store), "doc_id") == {(3,): 1, (4,): 1}
+
+
+def test_a_plan_runs_from_the_command_line(spark, sample, store, monkeypatch):
+    monkeypatch.setattr("lineloom.llm.__main__.build_session", lambda: spark)
+    main(["page_texts", sample, store])
+    assert bag(spark.read.parquet(store)) == bag(plans.page_texts(spark, sample))
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     tables = write_corpus(tmp_path)
     jobs = [corpus_pipeline.run, *plans_in(plans)]
