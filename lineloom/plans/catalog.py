@@ -66,7 +66,7 @@ def apply_catalog_changes(spark: SparkSession, tables: str) -> DataFrame:
 def repair_renamed_ends(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the change feed, point processes at the objects it renames, and list those ends."""
     changes = read_table(spark, tables, "catalog_changes")
-    return maintenance.apply_changes_and_renames(fresh_catalog(spark, tables), changes)
+    return maintenance.apply_changes_and_renames(fresh_catalog(spark, tables), changes).ends
 
 
 def dedupe_catalog(spark: SparkSession, tables: str) -> DataFrame:
