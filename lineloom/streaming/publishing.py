@@ -71,18 +71,26 @@ class PendingEdges(StreamJob):
     announced. Both are cut into buckets by that key. A batch re-examines only the processes that it
     adds or announces an end of, and reads only the buckets of their ends.
     Waits are kept after release, because a late, earlier announcement moves ``ready_at`` back.
+
+    Choose far more ``key_buckets`` than a batch has keys, and keep that number for the store.
     """
 
     name = "pending_edges"
 
-    def __init__(self, catalog: CatalogCopy, host: str, rules: LineageRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        catalog: CatalogCopy,
+        host: str,
+        rules: LineageRules = DEFAULT_RULES,
+        key_buckets: int = KEY_BUCKETS,
+    ):
         super().__init__(catalog.spark, catalog.store)
         require_settings(host=host)
         self.catalog = catalog
         self.host = host
         self.rules = rules
         key = text_fields(ENTITY_KEY)
-        bucket = F.pmod(F.xxhash64(*ENTITY_KEY), KEY_BUCKETS)
+        bucket = F.pmod(F.xxhash64(*ENTITY_KEY), key_buckets)
         self.waits = Ledger(self.spark, f"{self.location}/waits", WAITS, bucket)
         self.announcements = Ledger(
             self.spark, f"{self.location}/announcements", f"{key}, announced_at timestamp", bucket
