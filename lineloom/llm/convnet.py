@@ -8,7 +8,7 @@ al., ACL 2014) tells sustained abuse from a single stray word, which most long t
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, pairwise
 from string import ascii_letters, digits
 
 import numpy as np
@@ -151,10 +151,7 @@ def _telling_buckets(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.nd
 
     Given an embedding for every rare word, the network would learn its texts by heart.
     """
-    present = [_distinct(text) for text in texts]
-    buckets, which = np.unique(np.concatenate([np.zeros(0, int), *present]), return_inverse=True)
-    positive = np.repeat(labels == 1, list(map(len, present)))
-    counts = np.bincount(2 * which + positive, minlength=2 * len(buckets)).reshape(-1, 2).T
+    buckets, counts = _texts_per_bucket(texts, labels)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     expected = shares * np.maximum(counts.sum(axis=0), 1)
     surprise = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
@@ -165,6 +162,19 @@ def _telling_buckets(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.nd
     return buckets[chosen], np.log(ones / zeros)
 
 
+def _texts_per_bucket(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur, and for either label in how many of its texts each does."""
+    tallies = []
+    for label in (0, 1):
+        present = [np.zeros(0, np.int32), *map(_distinct, compress(texts, labels == label))]
+        tallies.append(np.unique(np.concatenate(present), return_counts=True))
+    buckets = np.union1d(*(own for own, _ in tallies))
+    counts = np.zeros((2, len(buckets)), np.int64)
+    for row, (own, tally) in zip(counts, tallies):
+        row[np.searchsorted(buckets, own)] = tally
+    return buckets, counts
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values, axis=None)
     return values[np.diff(values, prepend=-1) != 0]
