@@ -8,21 +8,23 @@ Modularity would prefer ever larger communities as the graph grows. The objectiv
 constant Potts model instead (Traag et al., "Narrow scope for resolution-limit-free community
 detection", 2011), with degrees as node weights: each pair in a community adds its link's weight,
 less the product of its degrees over a fixed scale. No other part of the graph enters into that.
-"""
 
-from dataclasses import dataclass
-from itertools import count
+So moves among different communities are independent, and need not each wait for a pass over the
+whole graph. Nearby communities are dealt to blocks of bounded size, and a task sweeps its block to
+the end. Joins then find the moves between blocks, and the two alternate until neither finds one.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.errors import require_positive
 from lineloom.functions.names import name_pieces
 from lineloom.graph.links import both_ways, nodes_of
 from lineloom.graph.merging import compose, relabel
-from lineloom.graph.passes import keep, keep_with_measures
+from lineloom.graph.passes import keep, keep_compact, keep_with_measures
+from lineloom.graph.sweeps import SETTLED_SCHEMA, settle_block
 from lineloom.scaling.joins import Sized, lookup_join
-from lineloom.scratch import materialize
+from lineloom.scratch import materialize, write_through
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 LINK_WEIGHT = 100
@@ -30,15 +32,11 @@ LINK_WEIGHT = 100
 # that a table which everyone reads does not glue all domains together.
 HUB_DEGREE = 10
 DOMAIN_LINKS = 500
-
-
-@dataclass(frozen=True)
-class _Grouping:
-    """Each ``node`` with its ``group``, its best ``choice`` and the ``gain`` of moving there."""
-
-    nodes: Sized
-    quality: int
-    keenest_node: int | None
+# About how many nodes and ties a task holds at once.
+BLOCK_ROWS = 100_000
+# Regions only decide which nodes start in the same block. Any node can still move to any other.
+REGION_PASSES = 6
+REGION_SCALE = 3_000_000
 
 
 def propose_domains(links: DataFrame, domain_links: int = DOMAIN_LINKS) -> DataFrame:
@@ -65,13 +63,17 @@ def communities(links: DataFrame, domain_links: int = DOMAIN_LINKS) -> DataFrame
     ``domain_links`` sets the scale: a community with that many links attracts no further object.
     """
     require_positive(domain_links=domain_links)
-    ties = _weighted_ties(links)
-    merges = []
+    scale = 2 * domain_links * LINK_WEIGHT
+    ties, regions, merges = _weighted_ties(links), None, []
     while True:
-        grouping = _settle(ties, scale=2 * domain_links * LINK_WEIGHT)
-        merges.append(grouping.nodes.bounding(grouping.nodes.rows.select("node", "group")))
-        if not grouping.quality:
+        nodes, blocks = _nodes_with_ties(ties, scale)
+        if regions is None:
+            regions = _regions(nodes, blocks)
+        settled, quality = _settle(nodes, regions, blocks, scale)
+        merges.append(settled.bounding(settled.rows.select("node", "group")))
+        if not quality:
             break
+        regions = settled.rows.groupBy("group").min("region").toDF("node", "region")
         merged = relabel(ties, merges[-1]).groupBy("src", "dst")
         ties = keep(merged.agg(F.sum("weight").alias("weight"))).rows
     names = nodes_of(links).toDF("object_name").withColumn("node", F.xxhash64("object_name"))
@@ -90,66 +92,111 @@ def _weighted_ties(links: DataFrame) -> DataFrame:
     return keep(ties.select("src", "dst", weight.alias("weight"))).rows
 
 
-def _settle(ties: DataFrame, scale: int) -> _Grouping:
-    """Start with each node alone, at quality 0, and sweep until no node gains by moving.
+def _nodes_with_ties(ties: DataFrame, scale: int) -> tuple[DataFrame, int]:
+    """Each ``node`` with its ``degree`` and its ``ties``, and the number of blocks that they fill.
 
-    Moves that are each good can together overfill a community. Such a sweep is undone and tried
-    with half the movers. The keenest node always moves, and alone it is sure to raise the quality.
+    A node whose degree reaches the scale loses by sharing a community with any other. Its ties
+    count in the degrees but are not listed, so no list is longer than the scale.
     """
-    degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    ties = ties.where(F.col("src") != F.col("dst"))
-    best, share = _assess(ties, keep(degrees.withColumn("group", F.col("node"))), scale), 1.0
-    for sweep in count():
-        if best.keenest_node is None:
-            return best
-        trial = _assess(ties, keep(_move(ties, best, share, sweep)), scale)
-        if trial.quality > best.quality:
-            best, share = trial, min(2 * share, 1.0)
-        else:
-            share /= 2
-
-
-def _assess(ties: DataFrame, state: Sized, scale: int) -> _Grouping:
-    """Score every node in its own group and in each neighbouring one."""
-    neighbours = state.for_join().select(F.col("node").alias("dst"), F.col("group").alias("choice"))
-    pulls = (
-        lookup_join(ties, neighbours, ["dst"])
-        .select("src", "choice", "weight")
-        .union(state.rows.select("node", "group", F.lit(0)))
-        .groupBy(F.col("src").alias("node"), "choice")
-        .agg(F.sum("weight").alias("pull"))
+    degrees = ties.groupBy("src").agg(F.sum("weight").alias("degree"))
+    heavy = Sized.of(degrees.where(F.col("degree") >= scale))
+    for end in ("src", "dst"):
+        ties = lookup_join(ties, heavy.for_join().toDF(end, f"heavy_{end}"), [end], "left")
+    binds = (F.col("src") != F.col("dst")) & F.isnull("heavy_src") & F.isnull("heavy_dst")
+    nodes = ties.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("degree"),
+        F.collect_list(F.when(binds, F.struct("dst", "weight"))).alias("ties"),
     )
-    masses = state.bounding(state.rows.groupBy("group").sum("degree").toDF("choice", "mass"))
-    options = lookup_join(pulls, state.for_join(), ["node"])
-    stays = F.col("choice") == F.col("group")
-    mass_of_others = F.col("mass") - F.when(stays, F.col("degree")).otherwise(0)
-    score = F.col("pull") * scale - F.col("degree").cast("decimal(18)") * mass_of_others
-    best, own = F.max(F.struct(score.alias("score"), stays, "choice")), F.max(F.when(stays, score))
-    nodes = (
-        lookup_join(options, masses.for_join(), ["choice"])
-        .groupBy("node", "degree", "group")
-        .agg(best["choice"].alias("choice"), (best["score"] - own).alias("gain"), own.alias("own"))
+    nodes = write_through(nodes.withColumn("rows", F.size("ties") + 1))
+    return nodes, (nodes.agg(F.sum("rows")).first()[0] or 0) // BLOCK_ROWS + 1
+
+
+def _regions(nodes: DataFrame, blocks: int) -> DataFrame:
+    """Each ``node`` with a ``region`` that fits a block and that most of its neighbours share."""
+    if blocks == 1:
+        return nodes.select("node", F.col("node").alias("region"))
+    ties, merges = nodes.select(F.col("node").alias("src"), F.inline("ties")), []
+    for _ in range(REGION_PASSES):
+        if merges:
+            merged = relabel(ties, merges[-1]).groupBy("src", "dst")
+            ties = keep_compact(merged.agg(F.sum("weight").alias("weight"))).rows
+        merges.append(keep_compact(_join_closest(ties)))
+    placed = nodes.join(compose(merges), "node", "left")
+    placed = materialize(placed.select("node", "rows", F.coalesce("group", "node").alias("group")))
+    parts = placed.groupBy("group").agg(F.ceil(F.sum("rows") / BLOCK_ROWS).alias("parts"))
+    region = F.xxhash64("group", F.pmod("node", "parts")).alias("region")
+    return lookup_join(placed, parts, ["group"]).select("node", region)
+
+
+def _join_closest(ties: DataFrame) -> DataFrame:
+    """Merge each node with the neighbour whose tie is strongest for their degrees."""
+    degrees = keep_compact(ties.groupBy("src").agg(F.sum("weight").alias("degree")))
+    for end in ("dst", "src"):
+        ties = lookup_join(ties, degrees.for_join().toDF(end, f"{end}_degree"), [end])
+    strength = F.col("weight") / (F.col("src_degree").cast("double") * F.col("dst_degree"))
+    close = (F.col("src") != F.col("dst")) & (strength * REGION_SCALE > 1)
+    rank = F.struct(strength, F.col("src").bitwiseXOR(F.col("dst")), "dst")
+    closest = F.coalesce(F.max(F.when(close, rank))["dst"], "src")
+    first = keep_compact(ties.groupBy("src").agg(closest).toDF("node", "group"))
+    # Two nodes that chose each other agree on the smaller, and those behind them follow.
+    onward = lookup_join(first.rows, first.for_join().toDF("group", "next"), ["group"])
+    agreed = keep_compact(onward.select("node", F.least("group", "next").alias("group")))
+    return compose([agreed, agreed])
+
+
+def _settle(nodes: DataFrame, regions: DataFrame, blocks: int, scale: int) -> tuple[Sized, int]:
+    """Start with each node alone, at quality 0, and go on until no node gains by moving."""
+    placed = nodes.join(regions, "node").withColumn("group", F.col("node"))
+    quality = F.sum(F.col("own").cast("decimal(38)"))
+    while True:
+        swept = (
+            placed.withColumns({"block": F.pmod("region", blocks), "seed": F.xxhash64("node")})
+            .repartition(blocks, "block")
+            .groupBy("block")
+            .applyInArrow(lambda block: settle_block(block, scale), SETTLED_SCHEMA)
+        )
+        settled, measured = keep_with_measures(swept, quality=quality)
+        if blocks == 1 or (moves := keep_compact(_compatible(_crossings(settled, scale)))).is_empty:
+            return settled, int(measured["quality"] or 0)
+        moved = settled.rows.join(moves.for_join(), "node", "left").select(
+            "node",
+            F.coalesce("choice", "group").alias("group"),
+            F.coalesce("choice_region", "region").alias("region"),
+        )
+        placed = nodes.join(moved, "node")
+
+
+def _crossings(settled: Sized, scale: int) -> DataFrame:
+    """The best ``choice`` of each node that would gain by joining a group in another block."""
+    mover = ["node", "degree", "group"]
+    outside = settled.rows.select(*mover, "own", F.inline("outside"))
+    hosts = settled.for_join().select("node", "group", "mass", "region")
+    score = F.sum("weight") * scale - F.col("degree").cast("decimal(18)") * F.col("mass")
+    return (
+        lookup_join(outside, hosts.toDF("dst", "choice", "mass", "region"), ["dst"])
+        .groupBy(*mover, "own", "choice", "mass")
+        .agg((score - F.col("own")).alias("gain"), F.min("region").alias("choice_region"))
+        .where(F.col("gain") > 0)
+        .groupBy(*mover)
+        .agg(F.max(F.struct("gain", "choice", "choice_region")).alias("best"))
+        .select(*mover, "best.*")
     )
-    keenest = F.max(F.when(F.col("gain") > 0, F.struct("gain", "node")))["node"]
-    kept, measured = keep_with_measures(nodes, quality=F.sum("own"), keenest=keenest)
-    return _Grouping(kept, int(measured["quality"] or 0), measured["keenest"])
 
 
-def _move(ties: DataFrame, grouping: _Grouping, share: float, sweep: int) -> DataFrame:
-    """Move a ``share`` of the nodes that would gain.
+def _compatible(moves: DataFrame) -> DataFrame:
+    """Moves that are sure to raise the quality when made together. The keenest is always one.
 
-    Where one would join the group that a neighbour is leaving, only the keener of the two moves.
+    A group is either entered or left, as its keenest mover decides. A move must also gain more
+    than it can lose through the keener ones that leave or enter with it.
     """
-    drawn = F.xxhash64("node", F.lit(sweep)) / 2.0**64 + 0.5 <= share
-    wants = (F.col("gain") > 0) & (drawn | (F.col("node") == grouping.keenest_node))
-    move = F.struct("gain", "node", "group", "choice")
-    movers = grouping.nodes.bounding(grouping.nodes.rows.where(wants).select("node", move))
-    pairs = lookup_join(ties, movers.for_join().toDF("src", "one"), ["src"])
-    pairs = lookup_join(pairs, movers.for_join().toDF("dst", "other"), ["dst"])
-    one, other = F.col("one"), F.col("other")
-    clash = (one["choice"] == other["group"]) | (other["choice"] == one["group"])
-    yielding = pairs.where(clash & (one < other)).select("src", F.lit(True)).distinct()
-    yielding = grouping.nodes.bounding(yielding.toDF("node", "yields"))
-    group = F.when(wants & F.isnull("yields"), F.col("choice")).otherwise(F.col("group"))
-    nodes = grouping.nodes.rows.join(yielding.for_join(), "node", "left")
-    return nodes.select("node", "degree", group.alias("group"))
+    ends = moves.select("*", F.posexplode(F.array("group", "choice")).alias("enters", "place"))
+    by_gain = Window.partitionBy("place").orderBy(F.desc("gain"), F.desc("node"))
+    ends = ends.withColumn("agrees", F.first("enters").over(by_gain) == F.col("enters"))
+    company = F.sum(F.when(F.col("agrees"), F.col("degree"))).over(by_gain) - F.col("degree")
+    return (
+        ends.withColumn("loss", F.col("degree").cast("decimal(18)") * company)
+        .groupBy("node", "gain", "choice", "choice_region")
+        .agg((F.every("agrees") & (F.col("gain") > F.sum("loss"))).alias("sure"))
+        .where("sure")
+        .select("node", "choice", "choice_region")
+    )
