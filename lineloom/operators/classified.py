@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lineloom.functions.identity import dotted_name
 from lineloom.functions.names import unquoted
 from lineloom.operators.catalog_health import SCHEMA_URL_PATTERN
-from lineloom.scaling.joins import Sized, lookup_join, pairing_join
+from lineloom.scaling.joins import Sized, balanced_join
 
 OBJECT_URL_PATTERN = f"(?s){SCHEMA_URL_PATTERN}[^/]+/(.+)"
 
@@ -32,22 +32,16 @@ def classified_reads(history: DataFrame, tags: DataFrame) -> DataFrame:
 
     Every read counts, whether or not its statement writes. Unnamed users count as one.
     """
-    tags = Sized.of(tags)
-    tagged = tags.bounding(tags.rows.select("object_name").distinct())
-    records = history.withColumn("object_name", unquoted(F.col("source_object_name")))
-    reads = (
-        lookup_join(records, tagged.for_join(), ["object_name"], "left_semi")
-        .groupBy("user_name", "object_name", "query_id")
-        .agg(F.max("query_start_time").alias("last_read"))
-    )
+    source = unquoted(F.col("source_object_name")).alias("object_name")
+    reads = history.select("user_name", source, "query_id", "query_start_time")
     inherited = F.when(F.col("inherited"), F.col("object_name"))
     return (
-        pairing_join(reads, tags, ["object_name"])
+        balanced_join(reads, Sized.of(tags), ["object_name"])
         .groupBy("user_name", "classification")
         .agg(
             F.count_distinct("object_name").alias("object_count"),
             F.count_distinct(inherited).alias("inherited_objects"),
             F.count_distinct("query_id").alias("statements"),
-            F.max("last_read").alias("last_read"),
+            F.max("query_start_time").alias("last_read"),
         )
     )

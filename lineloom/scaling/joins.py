@@ -10,6 +10,8 @@ from lineloom.scratch import materialize_measured
 BROADCAST_BYTES = 8 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
 TILE_ROWS = 250
+TASK_ROWS = 500_000
+SLICES_PER_TASK = 8
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -110,6 +112,36 @@ def pairing_join(left: DataFrame, right: Sized, keys: list[str]) -> DataFrame:
     return tiled_join(left, right.rows, keys)
 
 
+def balanced_join(facts: DataFrame, right: Sized, keys: list[str]) -> DataFrame:
+    """As ``pairing_join``, for a long log in which one key may hold millions of facts.
+
+    Unless the right side can be broadcast, each key's work is counted first. A busy key is cut into
+    slices, and there is a task for every ``TASK_ROWS`` of work. A task holds only its share of the
+    right side, and the facts stream past it unsorted.
+    """
+    if right.is_small:
+        return pairing_join(facts.join(right.for_join(), keys, "left_semi"), right, keys)
+    facts = facts.dropna(subset=keys)
+    sides = facts.select(*keys, F.lit(True)).union(right.rows.select(*keys, F.lit(False)))
+    matches = F.count_if(~F.col("_is_fact"))
+    work = F.count_if("_is_fact") * F.greatest(matches, F.lit(1)) + matches
+    loads, measured = materialize_measured(
+        sides.toDF(*keys, "_is_fact").groupBy(*keys).agg(work.alias("_work")), work=F.sum("_work")
+    )
+    slices = F.ceil(F.col("_work") * SLICES_PER_TASK / TASK_ROWS)
+    busy = Sized.of(loads.where(slices > 1).select(*keys, slices.alias("_slices")))
+    tasks = max(task_count(facts), measured["work"] // TASK_ROWS + 1)
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        marked = lookup_join(rows, busy.for_join(), keys, "left").fillna({"_slices": 1})
+        numbered = marked.select(*rows.columns, number.alias("_slice"))
+        return numbered.repartition(tasks, *keys, "_slice")
+
+    dealt = sliced(facts, F.pmod(F.xxhash64(*facts.columns), "_slices"))
+    copied = sliced(right.rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    return dealt.join(copied.hint("shuffle_hash"), [*keys, "_slice"]).drop("_slice")
+
+
 def prefix_join(rows: DataFrame, url: Column, prefixes: DataFrame, prefix: str) -> DataFrame:
     """Pair each row with every prefix that its URL equals or continues after a slash.
 
