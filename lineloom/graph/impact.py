@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.names import is_denied
-from lineloom.graph.links import catalog_legs, links_between
+from lineloom.graph.links import NumberedGraph, catalog_legs, links_between
 from lineloom.graph.traversal import along, breadth_first, leading_to, reachable, spread
 from lineloom.operators.flows import flow_records
 from lineloom.rules import DEFAULT_RULES, LineageRules
@@ -30,14 +30,18 @@ def downstream_of(links: DataFrame, start: str) -> DataFrame:
 
 
 def upstream_roots(links: DataFrame) -> DataFrame:
-    """Each object with every root it is built from. A root is an object without sources."""
-    fed = links.select(F.col("dst").alias("src")).distinct()
-    first_steps = lookup_join(links, fed, ["src"], "left_anti").toDF("origin", "node")
-    return breadth_first(first_steps, links).select(
-        F.col("node").alias("object_name"),
-        F.col("origin").alias("root_name"),
-        (F.col("hops") + 1).alias("hops"),
-    )
+    """Each object with every root it is built from. A root is an object without sources.
+
+    The search shuffles its pairs once per hop, so it runs on numbers and names them at the end.
+    Links out of roots can only be first steps, and stay out of the later hops.
+    """
+    graph = NumberedGraph.of(links)
+    fed = graph.links.select(F.col("dst").alias("src"), F.lit(True).alias("is_fed")).distinct()
+    marked = materialize(lookup_join(graph.links, fed, ["src"], "left"))
+    first_steps = marked.where(F.isnull("is_fed")).select("src", "dst").toDF("origin", "node")
+    pairs = breadth_first(first_steps, marked.where("is_fed").select("src", "dst"))
+    numbered = pairs.select("node", "origin", F.col("hops") + 1).toDF("src", "dst", "hops")
+    return graph.named_links(numbered).toDF("object_name", "root_name", "hops")
 
 
 def column_origins(column_links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ a pass costs the same however late it comes.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lineloom.scaling.joins import Sized, row_bytes
@@ -19,7 +19,7 @@ MIN_TASK_BYTES = 1024**2
 def keep_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
     """Materialise ``rows`` and take an aggregate of them, 0 if it is null."""
     kept, measured = materialize_measured(rows, value=measure)
-    return _without_estimate(kept), measured["value"] or 0
+    return without_estimate(kept), measured["value"] or 0
 
 
 def keep(rows: DataFrame) -> Sized:
@@ -27,6 +27,13 @@ def keep(rows: DataFrame) -> Sized:
     return Sized(*keep_measured(rows, F.sum(row_bytes(rows))))
 
 
+def keep_as_table(rows: DataFrame) -> Sized:
+    """As ``keep``, in a Parquet table, for many rows that later passes scan again and again."""
+    observation = Observation()
+    table = write_through(rows.observe(observation, F.sum(row_bytes(rows)).alias("size")))
+    return Sized(table, observation.get["size"] or 0)
+
+
 def keep_compact(rows: DataFrame) -> Sized:
     """As ``keep``, for rows that may be far fewer than those they came from.
 
@@ -39,7 +46,7 @@ def keep_compact(rows: DataFrame) -> Sized:
 def keep_with_measures(rows: DataFrame, /, **measures: Column) -> tuple[Sized, dict]:
     """Materialise ``rows``, measure their size and take the named aggregates."""
     kept, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)), **measures)
-    return Sized(_without_estimate(kept), measured["size"] or 0), measured
+    return Sized(without_estimate(kept), measured["size"] or 0), measured
 
 
 def keep_with_part(rows: DataFrame, part: Column) -> tuple[Sized, Sized]:
@@ -64,8 +71,8 @@ class Pile:
         return reduce(DataFrame.unionByName, self._parts)
 
 
-def _without_estimate(kept: DataFrame) -> DataFrame:
-    """The same checkpointed rows, without the size estimate of the plan that produced them.
+def without_estimate(kept: DataFrame) -> DataFrame:
+    """The same stored rows, without the size estimate of the plan that produced them.
 
     Joins multiply estimates. Passed from one checkpoint to the next, they reach millions of digits
     within a few dozen passes and planning grinds to a halt. The rows stay in the JVM.

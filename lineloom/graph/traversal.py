@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.graph.links import reverse
-from lineloom.graph.passes import Pile, keep, keep_with_part
+from lineloom.graph.passes import Pile, keep, keep_as_table, keep_with_part, without_estimate
 from lineloom.scaling.joins import TILE_ROWS, Sized, lookup_join, scatter, tiled_join
 from lineloom.scratch import materialize
 
 PAIR = ["origin", "node"]
+# Sifting the visited pairs takes two more passes, which pay once they outweigh a hop this much.
+SIFTING_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -140,23 +142,29 @@ def _search(seeds: DataFrame, legs: list[Leg]) -> DataFrame:
     frontier = keep(seeds.select(*PAIR).distinct())
     reached, reached_bytes = Pile(frontier.rows.withColumn("hops", F.lit(0))), frontier.size_bytes
     for hops in count(1):
+        visited = Sized(reached.rows.select(*PAIR), reached_bytes)
         if frontier.is_empty:
-            return reached.rows
+            return reached.rows if visited.is_small else without_estimate(reached.rows)
         for leg in legs[:-1]:
             frontier = keep(leg.follow(frontier).distinct())
-        visited = Sized(reached.rows.select(*PAIR), reached_bytes)
-        frontier = keep(_unvisited(legs[-1].follow(frontier), visited))
-        reached.add(frontier.rows.withColumn("hops", F.lit(hops)))
+        sift = not visited.is_small and reached_bytes > SIFTING_RATIO * frontier.size_bytes
+        unvisited = _unvisited(legs[-1].follow(frontier), visited.rows, sift)
+        if frontier.is_small:
+            found = frontier = keep(unvisited)
+        else:
+            found = keep_as_table(unvisited)
+            # Pairs compress so well that the table's size would pass them for a broadcast.
+            frontier = found.bounding(without_estimate(found.rows))
+        reached.add(found.rows.withColumn("hops", F.lit(hops)))
         reached_bytes += frontier.size_bytes
 
 
-def _unvisited(arrivals: DataFrame, visited: Sized) -> DataFrame:
+def _unvisited(arrivals: DataFrame, earlier: DataFrame, sift: bool) -> DataFrame:
     """The distinct pairs that no earlier hop has reached.
 
-    Of many visited pairs only those at the arrivals' nodes are shuffled, if these nodes are few.
+    With ``sift``, only earlier pairs at the arrivals' nodes are shuffled, if these nodes are few.
     """
-    earlier = visited.rows
-    if not visited.is_small:
+    if sift:
         arrivals = keep(arrivals.distinct()).rows
         nodes = Sized.of(arrivals.select(F.hash("node").alias("mark")).distinct())
         if nodes.is_small:
