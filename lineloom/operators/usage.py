Gather each statement's reads once in co_read_pairs

Symptom: co_read_pairs shuffled 7.8 times the size of the access log that it read.
Evidence: On 0.066 GB, 254 of 517 MB were three shuffles of all reads (distinct, fingerprint, join back), and even two-object statements then went through the joins meant for very wide ones.
Fix: Shuffle reads by statement once, fold equal sets there and pair small sets within their row; only wide statements take the tiled join, and giant ones are still shared among tasks.
Effect: at 1 GB of input CPU 1015 -> 568 s, shuffle 6.03 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.68 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 436 -> 143 MB; at 6 GB of input CPU 3485 -> 1762 s, shuffle 37.53 -> 15.71 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 4.11 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 773 -> 438 MB; with hot keys, at 1 GB of input CPU 912 -> 582 s, shuffle 7.91 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 436 -> 219 MB.

@@ -91,7 +91,7 @@ def last_writers(history: DataFrame) -> DataFrame:
 
 def co_read_pairs(history: DataFrame, min_statements: int = 5) -> DataFrame:
     """Pairs of objects that at least ``min_statements`` statements read together."""
-    reads = history.select("query_id", "source_object_name").dropna().distinct()
+    reads = history.select("query_id", "source_object_name").dropna()
     return frequent_pairs(reads.toDF("owner", "member"), min_statements).select(
         F.col("member_a").alias("object_a"),
         F.col("member_b").alias("object_b"),

@@ -1,6 +1,7 @@
-"""Exact overlap searches on sets given as distinct rows of ``owner`` and ``member``.
+"""Exact overlap searches on sets given as rows of ``owner`` and ``member``.
 
-No set is ever gathered in one row or one task, so a set may be of any size.
+Only small sets are gathered in one row, and a giant one is shared among tasks, so a set may be of
+any size.
 """
 
 from fractions import Fraction
@@ -8,13 +9,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineloom.scaling.joins import lookup_join, tiled_join
+from lineloom.scaling.joins import TASK_ROWS, Sized, lookup_join, task_count, tiled_join
 from lineloom.scaling.ordered import running_total
-from lineloom.scratch import materialize
+from lineloom.scratch import materialize, materialize_measured
+
+BUCKETS_PER_TASK = 1_000
+BUSY_BUCKET_ROWS = 50_000
+# Up to here a set has under four pairs per member, which cost less to count than to rule out.
+SMALL_SET = 8
 
 
 def similar_sets(sets: DataFrame, min_similarity: Fraction, min_size: int) -> DataFrame:
-    """All pairs of owners whose sets reach a Jaccard similarity.
+    """All pairs of owners whose sets, given as distinct rows, reach a Jaccard similarity.
 
     With members ordered from rare to common, similar sets must share one of their first few
     (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). A member
@@ -57,19 +63,26 @@ def similar_sets(sets: DataFrame, min_similarity: Fraction, min_size: int) -> Da
 def frequent_pairs(sets: DataFrame, min_owners: int) -> DataFrame:
     """All pairs of members that at least ``min_owners`` sets have in common.
 
-    Equal sets are folded into one with a weight, and members that are too rare are dropped. Each
-    member then sets aside its largest sets, as long as they weigh less than ``min_owners``. A
+    Repeated rows count once, and equal sets are folded into one with a weight. A small set is
+    paired within its own row. From the others, members that are too rare are dropped. Each member
+    then sets aside the largest of those sets, as long as they weigh less than ``min_owners``. A
     frequent pair must also occur outside those, so they are never expanded into pairs; they are
     only consulted to complete the count of the pairs found elsewhere.
 
     Returns ``member_a``, ``member_b``, ``owners``, and each member's own ``owners_a``/``owners_b``.
     """
-    folded = materialize(_fold_equal_sets(materialize(sets)))
-    totals = folded.groupBy("member").agg(F.sum("weight").alias("total"))
-    common = totals.where(F.col("total") >= min_owners)
-    members = materialize(lookup_join(folded, common, ["member"]))
+    lists = materialize(_member_lists(sets))
+    folded = lists.withColumn("member", F.explode("members"))
+    is_large = F.isnotnull("owner")
+    totals = folded.groupBy("member").agg(
+        F.sum("weight").alias("total"),
+        F.sum(F.when(is_large, F.col("weight")).otherwise(0)).alias("in_large"),
+    )
+    common = materialize(totals.where(F.col("total") >= min_owners))
+    large = folded.where(is_large).select("owner", "member", "weight")
+    members = materialize(lookup_join(large, common.where("in_large > 0"), ["member"], "left_semi"))
 
-    largest_first = Window.partitionBy("member").orderBy(F.desc("size"), "owner")
+    largest_first = Window.partitionBy("member").orderBy(F.desc("owner.size"), "owner")
     aside = materialize(
         members.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_owners)
@@ -79,20 +92,32 @@ def frequent_pairs(sets: DataFrame, min_owners: int) -> DataFrame:
     )
     expanded = materialize(members.join(aside, ["owner", "member"], "left_anti"))
 
-    pair = ["member_a", "member_b", "owners_a", "owners_b"]
-    left = expanded.select("owner", "weight", *_as_side("a"))
-    found = materialize(
-        tiled_join(left, expanded.select("owner", *_as_side("b")), ["owner"])
+    pair = ["member_a", "member_b"]
+    left = expanded.select("owner", "weight", F.col("member").alias("member_a"))
+    right = expanded.select("owner", F.col("member").alias("member_b"))
+    found = (
+        tiled_join(left, right, ["owner"])
+        .select(*pair, "weight")
+        .union(folded.where(~is_large).select("member", F.explode("members"), "weight"))
         .where(F.col("member_a") < F.col("member_b"))
         .groupBy(*pair)
         .agg(F.sum("weight").alias("weight"))
     )
-    return (
-        found.unionByName(_shared_aside(found.select(*pair), aside, members))
-        .groupBy(*pair)
+    for side in "ab":
+        found = lookup_join(found, common.select(*_as_side(side)), [f"member_{side}"])
+        found = found.where(F.col("weight") + F.col(f"in_large_{side}") >= min_owners)
+    found = materialize(found)
+
+    described = [*pair, "owners_a", "owners_b"]
+    may_be_aside = F.least("in_large_a", "in_large_b") > 0
+    unfinished = found.where(may_be_aside).select(*described, "weight")
+    completed = (
+        unfinished.unionByName(_shared_aside(unfinished.select(*described), aside, members))
+        .groupBy(*described)
         .agg(F.sum("weight").alias("owners"))
-        .where(F.col("owners") >= min_owners)
     )
+    finished = found.where(~may_be_aside).select(*described, F.col("weight").alias("owners"))
+    return finished.unionByName(completed).where(F.col("owners") >= min_owners)
 
 
 def _at_least(part: str, whole: str, ratio: Fraction) -> Column:
@@ -123,23 +148,75 @@ def _candidate_pairs(first_few: DataFrame, min_similarity: Fraction) -> DataFram
     )
 
 
-def _fold_equal_sets(sets: DataFrame) -> DataFrame:
-    """Keep one owner per distinct set, with the set's ``size`` and its ``weight`` in owners.
+def _member_lists(sets: DataFrame) -> DataFrame:
+    """The sets as lists of distinct ``members``, with equal ones folded into a ``weight``.
+
+    A small set is one list without an ``owner``. A larger one, and any in the bucket of a giant,
+    has its fingerprint as ``owner`` and a list for each member.
+    """
+    quiet, busy = _split_off_giants(sets)
+    whole = Window.partitionBy("owner")
+    in_order = whole.orderBy("member")
+    member, is_small = F.col("member"), F.col("size") <= SMALL_SET
+    first_few = F.collect_list(F.when(F.col("place") <= SMALL_SET, member))
+    summary = {**_fingerprint(), "members": first_few}
+    gathered = (
+        quiet.withColumn("place", F.dense_rank().over(in_order))
+        .withColumn("previous", F.lag(member).over(in_order))
+        .where(~member.eqNullSafe(F.col("previous")))
+        .withColumns({name: part.over(whole) for name, part in summary.items()})
+        .where(~is_small | F.isnull("previous"))
+        .select(
+            F.when(~is_small, F.struct(*_fingerprint())).alias("owner"),
+            F.when(is_small, F.col("members")).otherwise(F.array(member)).alias("members"),
+            F.lit(1).alias("weight"),
+        )
+    )
+    spread = _fold_equal_sets(materialize(busy.distinct()))
+    return (
+        gathered.union(spread.select("owner", F.array(member), "weight"))
+        .groupBy("owner", "members")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _split_off_giants(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the owners that one task can take whole, and the rows of all others.
 
-    Sets are recognised by a 128-bit fingerprint that can be aggregated in any order.
+    Rows are counted by bucket of owners, so the number of counts follows that of the tasks.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")]
+    bucket = F.pmod(F.xxhash64("owner"), BUCKETS_PER_TASK * task_count(sets))
+    bucketed = sets.select("owner", "member", bucket.alias("bucket"))
+    counts, total = materialize_measured(bucketed.groupBy("bucket").count(), rows=F.sum("count"))
+    busy = Sized.of(counts.where(F.col("count") > BUSY_BUCKET_ROWS).select("bucket")).for_join()
+    quiet = lookup_join(bucketed, busy, ["bucket"], "left_anti").drop("bucket")
+    others = lookup_join(bucketed, busy, ["bucket"], "left_semi").drop("bucket")
+    # Repeated rows compress so well that adaptive execution would give a task too many to sort.
+    tasks = max(task_count(sets), (total["rows"] or 0) // TASK_ROWS + 1)
+    return quiet.repartition(tasks, "owner"), others
+
+
+def _fingerprint() -> dict[str, Column]:
+    """Aggregates that recognise a set, in any order of its members: its size and 128 bits."""
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in ("high", "low")}
+    return {"size": F.count("*"), **halves}
+
+
+def _fold_equal_sets(sets: DataFrame) -> DataFrame:
+    """Keep each distinct set once, with its fingerprint as ``owner`` and its ``weight``."""
     kinds = (
         sets.groupBy("owner")
-        .agg(F.count("*").alias("size"), *halves)
-        .groupBy("high", "low", "size")
+        .agg(F.struct(*[part.alias(name) for name, part in _fingerprint().items()]).alias("kind"))
+        .groupBy("kind")
         .agg(F.min("owner").alias("owner"), F.count("*").alias("weight"))
     )
-    return lookup_join(sets, kinds.select("owner", "size", "weight"), ["owner"])
+    kept = lookup_join(sets, kinds, ["owner"])
+    return kept.select(F.col("kind").alias("owner"), "member", "weight")
 
 
 def _as_side(side: str) -> list[Column]:
-    return [F.col("member").alias(f"member_{side}"), F.col("total").alias(f"owners_{side}")]
+    names = {"member": "member", "total": "owners", "in_large": "in_large"}
+    return [F.col(old).alias(f"{new}_{side}") for old, new in names.items()]
 
 
 def _shared_aside(pairs: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:

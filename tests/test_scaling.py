@@ -6,12 +6,13 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from lineloom.scaling import joins
+from lineloom.operators.usage import co_read_pairs
+from lineloom.scaling import joins, set_overlap
 from lineloom.scaling.edit_distance import close_texts
 from lineloom.scaling.joins import Sized, lookup_join, tiled_join
 from lineloom.scaling.ordered import running_max, running_total
 from lineloom.scaling.set_overlap import frequent_pairs, similar_sets
-from tests.support import bag, frame, physical_plan
+from tests.support import access, bag, frame, physical_plan, rows_per_task, watch
 
 SETS = "owner int, member int"
 
@@ -170,3 +171,48 @@ def test_a_giant_set_is_counted_without_being_expanded_into_pairs(spark):
         "member", "member div 2 * 4 + copy AS owner"
     )
     assert bag(frequent_pairs(giant.unionByName(couples), 5), "owners") == {(5,): 30_000}
+
+
+def test_only_large_sets_are_paired_by_a_join(spark, monkeypatch):
+    joined = watch(monkeypatch, set_overlap, "tiled_join", lambda _, left, *rest: left.count())
+    large = set(range(100, 101 + set_overlap.SMALL_SET))
+    sets = {owner: {0, owner} for owner in range(1, 50)} | {50: large, 51: large}
+    found = frequent_pairs(membership(spark, sets), 1)
+    assert bag(found, "owners") == {(1,): 49, (2,): len(list(combinations(large, 2)))}
+    assert joined == [len(large)]
+
+
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_repeated_rows_count_once_in_small_large_and_giant_sets(spark, sets, monkeypatch):
+    monkeypatch.setattr(set_overlap, "BUSY_BUCKET_ROWS", 20)
+    # Equal sets come with different numbers of rows, so only some of them count as giants.
+    rows = [(owner, member) for owner in sets for member in [*sets[owner]] * (1 + owner % 4)]
+    totals = Counter(member for members in sets.values() for member in members)
+    counts = Counter(pair for members in sets.values() for pair in combinations(sorted(members), 2))
+    expected = {(a, b, n, totals[a], totals[b]): 1 for (a, b), n in counts.items() if n >= 5}
+    found = frequent_pairs(frame(spark, rows, SETS), 5)
+    assert bag(found, "member_a", "member_b", "owners", "owners_a", "owners_b") == expected
+
+
+def test_a_giant_set_is_not_gathered_in_one_task(hot_rows, monkeypatch):
+    monkeypatch.setattr(set_overlap, "BUSY_BUCKET_ROWS", 1_000)
+    quiet, busy = set_overlap._split_off_giants(hot_rows.selectExpr("key AS owner", "id AS member"))
+    assert quiet.where("owner = 0").isEmpty()
+    assert 10_000 <= busy.count() == 30_000 - quiet.count() < 10_100
+
+
+def test_the_tasks_that_gather_sets_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(set_overlap, "TASK_ROWS", 1_000)
+    repeated = spark.range(30_000).selectExpr("id div 10 AS owner", "0 AS member")
+    quiet, _ = set_overlap._split_off_giants(repeated)
+    assert max(rows_per_task(quiet)) < 1_500
+
+
+def test_co_reads_leave_out_nulls_and_count_repeats_once(spark):
+    reads = {"p": ["", "A", "A", None], "q": ["A", "", "a"], "r": ["A"], "s": [None]}
+    reads[None] = ["", "A"]
+    rows = [access(source, None, query) for query in reads for source in reads[query]]
+    assert bag(co_read_pairs(frame(spark, rows, "access_history"), 2)) == {
+        ("", "A", 2, 1.0, 2 / 3): 1
+    }
+    assert co_read_pairs(frame(spark, [], "access_history")).isEmpty()
