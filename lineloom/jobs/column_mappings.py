Keep rows that need no join out of the shuffles of publish_column_mappings

Symptom: publish_column_mappings shuffled 5.2 times the size of the tables that it read.
Evidence: On 0.035 GB, 65 of 181 MB were the whole catalog going through the merge, 29 MB were its keys of both kinds for every lookup, and 15 MB spread reads that mostly have a single target.
Fix: Merge only the host's own processes and copy other entities straight through; look up ends among objects only, spread only statements with several targets, and deduplicate only updated keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 536 s, shuffle 1.93 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 211 -> 137 MB; at 6 GB of input CPU 1618 -> 1435 s, shuffle 11.35 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 5.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 579 -> 327 MB; with hot keys, at 1 GB of input CPU 559 -> 580 s, shuffle 1.92 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 211 -> 137 MB.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.errors import require_settings
+from lineloom.functions import identity
 from lineloom.operators.observed import observed_records
 from lineloom.operators.processes import build_processes, catalog_key
-from lineloom.operators.reconcile import between_known_ends, not_in_catalog
+from lineloom.operators.reconcile import between_known_ends, not_in_catalog, object_keys
 from lineloom.operators.statements import column_links, object_pairs
 from lineloom.operators.view import attach_host
 from lineloom.rules import DEFAULT_RULES, LineageRules
@@ -31,28 +32,41 @@ def publish_mappings(
     """
     require_settings(host=host)
     entities, version = catalog.current()
-    edges = materialize(between_known_ends(_mapped_edges(statements, host, rules), entities))
+    objects = object_keys(entities)
+    uploaded, others = _split_off_uploaded(entities, host)
+    edges = materialize(between_known_ends(_mapped_edges(statements, host, rules), objects))
     mappings = (
         edges.select(*catalog_key("process").values(), F.explode("entries"))
         .toDF(*ENTITY_KEY, "entry")
         .groupBy(*ENTITY_KEY)
         .agg(F.sort_array(F.collect_set("entry")).alias("mapping"))
     )
-    inserts = materialize(not_in_catalog(build_processes(edges), entities))
+    inserts = materialize(not_in_catalog(build_processes(edges), uploaded))
     if destination is not None:
         deliver_processes(inserts, destination)
-    everything = entities.withColumn("merge_result", F.lit("updated")).unionByName(
+    processes = uploaded.withColumn("merge_result", F.lit("updated")).unionByName(
         inserts.withColumn("merge_result", F.lit("inserted")), allowMissingColumns=True
     )
-    merged = lookup_join(everything, mappings, ENTITY_KEY, "left").withColumns(
+    merged = lookup_join(processes, mappings, ENTITY_KEY, "left").withColumns(
         {
             "column_mapping": F.coalesce("mapping", "column_mapping"),
             "merge_result": F.when(F.isnotnull("mapping"), F.col("merge_result")),
         }
     )
-    stored = catalog.entities.replace(merged.drop("mapping"), version).rows
-    upserted = stored.where(F.isnotnull("merge_result"))
-    return upserted.select(*ENTITY_KEY, F.inline("column_mapping"), "merge_result").distinct()
+    everything = merged.drop("mapping").unionByName(others, allowMissingColumns=True)
+    stored = catalog.entities.replace(everything, version).rows
+    listed = stored.select(*ENTITY_KEY, F.inline("column_mapping"), "merge_result")
+    # Only a key that the catalog already had can be stored under several guids.
+    updated = listed.where(F.col("merge_result") == "updated").distinct()
+    return updated.union(listed.where(F.col("merge_result") == "inserted"))
+
+
+def _split_off_uploaded(entities: DataFrame, host: str) -> tuple[DataFrame, DataFrame]:
+    """The host's uploaded processes, which alone can match an edge, and all other entities."""
+    is_process = F.col("type_name").isin(identity.PROCESS_TYPES)
+    of_host = F.col("qualified_name").startswith(identity.uploaded_process_prefix(host))
+    is_uploaded = is_process & of_host
+    return entities.where(is_uploaded), entities.where(~is_uploaded.eqNullSafe(True))
 
 
 def _mapped_edges(statements: DataFrame, host: str, rules: LineageRules) -> DataFrame:
@@ -63,5 +77,5 @@ def _mapped_edges(statements: DataFrame, host: str, rules: LineageRules) -> Data
         .agg(F.collect_list(F.struct("source_column", "target_column")))
         .toDF(*FLOW_COLUMNS, "entries")
     )
-    edges = observed_records(object_pairs(statements), rules)
-    return attach_host(edges.join(entries, FLOW_COLUMNS), host)
+    pairs = object_pairs(statements).join(entries, FLOW_COLUMNS)
+    return attach_host(observed_records(pairs, rules).drop(*FLOW_COLUMNS), host)

@@ -31,7 +31,10 @@ def flatten(statements: DataFrame) -> DataFrame:
 
 
 def object_pairs(statements: DataFrame) -> DataFrame:
-    """Each object read with each that the same statement writes, once, and with their domains."""
+    """Each object read with each that the same statement writes, once, and with their domains.
+
+    Only the reads of a statement with several targets multiply, so only those are spread first.
+    """
 
     def objects(column: str) -> Column:
         def described(each: Column) -> Column:
@@ -41,8 +44,13 @@ def object_pairs(statements: DataFrame) -> DataFrame:
 
     source = ["source_object_name", "referenced_object_domain"]
     target = ["modified_object_name", "referencing_object_domain"]
-    reads = statements.select(F.inline(objects("objects_read")), objects("objects_modified"))
-    spread = scatter(reads.toDF(*source, "targets").distinct())
+    single, multiple = (
+        statements.where(chosen)
+        .select(F.inline(objects("objects_read")), objects("objects_modified"))
+        .toDF(*source, "targets")
+        for chosen in (F.size("objects_modified") == 1, F.size("objects_modified") > 1)
+    )
+    spread = single.union(scatter(multiple.distinct()))
     return spread.select(*source, F.inline("targets").alias(*target)).distinct()
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lineloom.jobs import column_mappings
 from lineloom.jobs.column_mappings import publish_mappings
 from lineloom.jobs.maintenance import (
     apply_changes,
@@ -11,11 +12,12 @@ from lineloom.jobs.maintenance import (
 )
 from lineloom.jobs.purge import Purge
 from lineloom.jobs.sync import SyncSettings, sync_into
+from lineloom.operators import statements as statements_module
 from lineloom.sinks import catalog as catalog_module
 from lineloom.sinks.catalog import CatalogCopy
 from tests import small_warehouse
 from tests.small_warehouse import HOST, KPI, NEW_PROCESSES, ORDERS, SALES, process_between
-from tests.support import add_file, at, bag, dicts, entity, frame, values, write_tables
+from tests.support import add_file, at, bag, dicts, entity, frame, values, watch, write_tables
 
 STAGE_LOAD, TABLE_LOAD = NEW_PROCESSES
 
@@ -159,3 +161,55 @@ def test_column_mappings_are_upserted_and_outlive_other_jobs(spark, catalog):
     publish_mappings(catalog, log, HOST)
     Purge(catalog, dry_run=False).host("https://bi.example")
     assert by_guid(catalog) == {guid: row for guid, row in after.items() if guid != "report"}
+
+
+def copying(source, *targets):
+    """A statement that copies one column into each target, given as name and domain."""
+    written = [(*target, [("A", [(source, "a")])]) for target in targets]
+    return "q", at(), "ann", [(source, None, None)], written
+
+
+def test_only_the_hosts_processes_are_joined_with_the_mappings(spark, catalog, monkeypatch):
+    foreign = entity("foreign", "Process", TABLE_LOAD.replace(HOST, f"{HOST}.org"))
+    add_file(catalog.tables, "catalog_entities", [foreign])
+    joined = watch(monkeypatch, column_mappings, "lookup_join", lambda rows, *_: rows)
+    log = [copying("PRD_RAW.LAND.SALES", ("PRD_INT.CORE.ORDERS", None))]
+    assert publish_mappings(catalog, frame(spark, log, "access_statements"), HOST).count() == 1
+    processes = [process_between(ORDERS, KPI), process_between(KPI, SALES), TABLE_LOAD]
+    assert [values(rows, "qualified_name") for rows in joined] == [sorted(processes)]
+
+
+def test_mappings_reach_every_copy_of_a_key_and_leave_entities_without_one(spark, catalog):
+    existing = process_between(ORDERS, KPI)
+    keyless = [entity("untyped", None, existing), entity("unnamed", "Process", None)]
+    add_file(catalog.tables, "catalog_entities", [entity("twin", "Process", existing), *keyless])
+    statement = copying(
+        "PRD_INT.CORE.ORDERS", ("PRD_PDT.MART.V_KPI", "VIEW"), ("PRD_RAW.LAND.SALES", None)
+    )
+    log, before = frame(spark, [statement] * 2, "access_statements"), by_guid(catalog)
+    assert bag(publish_mappings(catalog, log, HOST).drop("type_name")) == {
+        (existing, "a", "A", "updated"): 1,
+        (process_between(ORDERS, SALES), "a", "A", "inserted"): 1,
+    }
+    for guid in ("earlier", "twin"):
+        before[guid]["column_mapping"] = [{"source_column": "a", "target_column": "A"}]
+    assert {guid: row for guid, row in by_guid(catalog).items() if guid in before} == before
+    assert catalog.current().rows.count() == len(before) + 1
+
+
+def test_only_reads_with_several_targets_are_spread_before_pairing(spark, monkeypatch):
+    spread = watch(monkeypatch, statements_module, "scatter", lambda rows, *_: rows.count())
+    log = [
+        copying("A", ("B", None)),
+        copying("A", ("B", "TABLE"), ("C", "VIEW")),
+        copying("D", ("B", None)),
+        copying("E"),
+        ("q", at(), "ann", [("F", None, None)], None),
+        ("q", at(), "ann", None, [("G", None, None)]),
+    ]
+    assert bag(statements_module.object_pairs(frame(spark, log * 2, "access_statements"))) == {
+        ("A", "TABLE", "B", "TABLE"): 1,
+        ("A", "TABLE", "C", "VIEW"): 1,
+        ("D", "TABLE", "B", "TABLE"): 1,
+    }
+    assert spread == [1]
