@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions import identity
 from lineloom.functions.urls import folder_of, leaf_of, loose_form
-from lineloom.operators.reconcile import mark_known, object_keys
+from lineloom.operators.reconcile import mark_known, object_keys, warehouse_objects
 from lineloom.scaling.edit_distance import close_texts
 from lineloom.scaling.joins import Sized, lookup_join, pairing_join
 from lineloom.schemas import ENTITY_KEY, SOURCE_COLUMNS, TARGET_COLUMNS
@@ -24,7 +24,7 @@ def missing_endpoints(edges: DataFrame, catalog: DataFrame) -> DataFrame:
         for end, other in (("source", "target"), ("target", "source"))
     ]
     return (
-        mark_known(edges, catalog, "source", "target")
+        mark_known(edges, warehouse_objects(catalog), "source", "target")
         .select(F.inline(F.array(*ends)))
         .where(~F.col("known"))
         .groupBy(*ENTITY_KEY)

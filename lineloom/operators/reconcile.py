@@ -67,10 +67,14 @@ def lookup_keys(catalog: DataFrame) -> DataFrame:
     return relevant.select(*ENTITY_KEY).distinct()
 
 
+def warehouse_objects(catalog: DataFrame) -> DataFrame:
+    """The entities that can be the end of an edge."""
+    return catalog.where(F.col("type_name").startswith(OBJECT_TYPE_PREFIX))
+
+
 def object_keys(catalog: DataFrame) -> DataFrame:
     """The distinct keys of the catalog's warehouse objects."""
-    objects = catalog.where(F.col("type_name").startswith(OBJECT_TYPE_PREFIX))
-    return objects.select(*ENTITY_KEY).distinct()
+    return warehouse_objects(catalog).select(*ENTITY_KEY).distinct()
 
 
 def mark_known(edges: DataFrame, catalog: DataFrame, *parts: str) -> DataFrame:

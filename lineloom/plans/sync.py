@@ -110,4 +110,5 @@ def recoverable_processes(spark: SparkSession, tables: str, host: str = HOST) ->
 def rename_candidates(spark: SparkSession, tables: str, host: str = HOST) -> DataFrame:
     """For each missing object, the catalog entity that it was probably renamed from."""
     catalog = read_table(spark, tables, "catalog_entities")
-    return endpoints.rename_candidates(missing_endpoints(spark, tables, host), catalog)
+    objects = reconcile.warehouse_objects(catalog)
+    return endpoints.rename_candidates(missing_endpoints(spark, tables, host), objects)

@@ -1,6 +1,7 @@
 """Find all pairs of texts within two edits of each other, without comparing all pairs.
 
-Two exact filters propose the pairs that are then measured:
+In a group with few entries, measuring them all costs less than shuffling a probe's search keys.
+In any other, two exact filters propose the pairs that are then measured:
 
 * Cut an entry in three. Two edits leave one segment whole, and move it by at most two places, so
   a probe need only look up a few of its substrings (Li et al., "Pass-Join", VLDB 2011).
@@ -17,6 +18,7 @@ from lineloom.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
+FEW_ENTRIES = 100
 
 
 def close_texts(
@@ -27,10 +29,27 @@ def close_texts(
     Variants take over where more than ``crowded`` entries share a segment; by default, where they
     outnumber the variants of one of them. The choice has no effect on the result.
     """
-    probes = _numbered(probes.select(*group, "probe").distinct(), "probe")
-    entries = entries.select(*group, "entry").distinct()
-    probed_groups = probes.select(*group).distinct()
-    entries = _numbered(lookup_join(entries, probed_groups, group, "left_semi"), "entry")
+    entries = materialize(entries.select(*group, "entry"))
+    sizes = entries.groupBy(*group).agg((F.count("*") <= FEW_ENTRIES).alias("few"))
+    probes = _numbered(lookup_join(probes.select(*group, "probe"), sizes, group), "probe")
+    probed_groups = probes.select(*group, "few").distinct()
+    entries = _numbered(lookup_join(entries, probed_groups, group), "entry")
+
+    pair, few = [*group, "probe", "entry"], F.col("few")
+    all_pairs = probes.where(few).join(entries.where(few), group)
+    proposed = _proposed_pairs(probes.where(~few), entries.where(~few), group, crowded)
+    return (
+        all_pairs.select(*pair)
+        .union(proposed.select(*pair))
+        .withColumn("distance", F.levenshtein("probe", "entry", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+    )
+
+
+def _proposed_pairs(
+    probes: DataFrame, entries: DataFrame, group: list[str], crowded: int | None
+) -> DataFrame:
+    """The numbered probes and entries of one group that pass either filter, each pair once."""
     segments = _segment_keys(entries, group, "entry", slack=0)
     substrings = _segment_keys(probes, group, "probe", slack=MAX_EDITS)
 
@@ -57,14 +76,12 @@ def close_texts(
         .distinct()
         .join(probes, "probe_id")
         .join(entries, ["entry_id", *group])
-        .select(*group, "probe", "entry", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
     )
 
 
 def _numbered(texts: DataFrame, text: str) -> DataFrame:
-    """The texts with a pinned id, so that their many keys need not carry the group."""
-    return materialize(texts.withColumn(f"{text}_id", F.monotonically_increasing_id()))
+    """The distinct texts with a pinned id, so that their many keys need not carry the group."""
+    return materialize(texts.distinct().withColumn(f"{text}_id", F.monotonically_increasing_id()))
 
 
 def _segment_keys(texts: DataFrame, group: list[str], text: str, slack: int) -> DataFrame:

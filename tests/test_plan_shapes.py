@@ -5,10 +5,11 @@ import re
 import pytest
 
 from lineloom.jobs import sync as sync_job
+from lineloom.operators import endpoints
 from lineloom.operators.reconcile import new_processes
 from lineloom.plans import catalog, edges, exports, sync, usage
 from lineloom.sources.tables import read_table
-from tests.support import physical_plan, watch
+from tests.support import physical_plan, values, watch
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition"
 
@@ -36,6 +37,16 @@ def test_a_focused_sync_looks_up_only_the_keys_around_its_object(spark, sample,
     assert 0 < keys[0] < read_table(spark, sample, "catalog_entities").count() / 2
 
 
+def test_renamed_ends_are_sought_among_warehouse_objects_only(spark, warehouse, monkeypatch):
+    searched = [
+        watch(monkeypatch, endpoints, step, lambda _, sought, entities, *rest: entities)
+        for step in ("mark_known", "close_texts")
+    ]
+    sync.rename_candidates(spark, warehouse)
+    object_types = {"snowflake_stage", "snowflake_table", "snowflake_view"}
+    assert [set(values(entities, "type_name")) for (entities,) in searched] == [object_types] * 2
+
+
 def test_deny_patterns_are_matched_only_after_the_log_is_reduced_to_flows(spark, sample):
     plan = physical_plan(edges.access_edges(spark, sample))
     assert plan.index("hashpartitioning(source_object_name") < plan.index("TEMP")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineloom.operators.usage import co_read_pairs
+from lineloom.scaling import edit_distance as edit_search
 from lineloom.scaling import joins, set_overlap
 from lineloom.scaling.edit_distance import close_texts
 from lineloom.scaling.joins import Sized, lookup_join, tiled_join
@@ -98,7 +99,8 @@ def edit_distance(one, other):
 
 
 @pytest.mark.parametrize("crowded", [0, None, 10_000], ids=["variants", "both", "segments"])
-def test_no_close_text_is_overlooked_by_either_filter(spark, crowded):
+def test_no_close_text_is_overlooked_by_either_filter(spark, crowded, monkeypatch):
+    monkeypatch.setattr(edit_search, "FEW_ENTRIES", 0)
     draw = random.Random(3)
 
     def texts():
@@ -120,6 +122,30 @@ def test_no_close_text_is_overlooked_by_either_filter(spark, crowded):
     assert set(bag(found)) == expected
 
 
+def test_only_texts_of_large_groups_are_given_search_keys(spark, monkeypatch):
+    keyed = watch(monkeypatch, edit_search, "_segment_keys", lambda _, texts, *rest: texts)
+    names = {"large": [f"T_{n:03}" for n in range(150)], "small": ["T_001", "T_01", "V", "😀"]}
+    entries = [(group, name) for group in names for name in names[group]]
+    probes = list(product(["large", "small", "empty"], ["T_001", "T_9", "ab"]))
+    found = close_texts(
+        frame(spark, probes * 2, "g string, probe string"),
+        frame(spark, entries * 2, "g string, entry string"),
+        ["g"],
+    )
+    assert bag(found) == {
+        (group, probe, entry, distance): 1
+        for (group, probe), (same, entry) in product(probes, entries)
+        if group == same and (distance := edit_distance(probe, entry)) <= 2
+    }
+    assert [set(bag(texts, "g")) for texts in keyed] == [{("large",)}] * 2
+
+
+def test_null_texts_and_groups_are_close_to_nothing(spark):
+    texts = frame(spark, [("x", ""), ("x", None), (None, ""), (None, None)], "g string, t string")
+    found = close_texts(texts.toDF("g", "probe"), texts.toDF("g", "entry"), ["g"])
+    assert bag(found) == {("x", "", "", 0): 1}
+
+
 def test_a_large_group_with_one_prefix_is_searched_without_comparing_all_pairs(spark):
     tail = F.substring(F.md5(F.hex("id")), 1, 10)
     names = spark.range(40_000).withColumns({"g": F.lit("x"), "tail": tail})
